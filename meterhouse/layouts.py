@@ -118,6 +118,12 @@ def parse_filename(filename: str) -> tuple[Service, str]:
     return service_named(match[1]), match[2]
 
 
+def parse_month(text: str) -> str:
+    """A month given as `2021-1` or `2021-01`, in the second form."""
+    year, _, month = text.partition("-")
+    return format_month(int(year), int(month))
+
+
 def format_month(year: int, month: int) -> str:
     if not 1 <= month <= 12:
         raise ValueError(f"month must be from 1 to 12, not {month}")

@@ -44,15 +44,6 @@ def _for_each_service(
     return run_together(dataset.spark, lambda batch: load(*batch), (b for b in batches if b[1]))
 
 
-def _required_files(
-    dataset: Dataset, root: str, service: Service | None, months: Months
-) -> list[TripFile]:
-    files = find_trip_files(dataset.spark, root, service, months)
-    if not files:
-        raise FileNotFoundError(f"{root} has no trip files from {months.first} to {months.last}")
-    return files
-
-
 def load_rowstore(
     dataset: Dataset,
     deliveries: str,
@@ -71,7 +62,7 @@ def load_rowstore(
         table.load(parsed.records)
         return parsed.rejected
 
-    files = _required_files(dataset, deliveries, service, Months.of(year, month))
+    files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))
     return reduce(DataFrame.union, _for_each_service(dataset, ROWSTORE, files, load))
 
 
@@ -99,7 +90,7 @@ def load_partitioned(
         table.merge(_replace_month_tables(table, table.hashed(parsed.records), months))
         return parsed.rejected
 
-    files = _required_files(dataset, deliveries, service, Months.of(year, month))
+    files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))
     return reduce(DataFrame.union, _for_each_service(dataset, PARTITIONED, files, load))
 
 
@@ -169,5 +160,5 @@ def backfill(
     def load(table: RawTable, files: Sequence[TripFile]) -> None:
         table.load(read_monthly_files(dataset.spark, files, table.service, dialect.format.types))
 
-    files = _required_files(dataset, root, service, Months(first_month, last_month))
+    files = find_trip_files(dataset.spark, root, service, Months(first_month, last_month))
     _for_each_service(dataset, dialect, files, load)
