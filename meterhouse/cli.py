@@ -272,10 +272,11 @@ def build_star_schema(spark: SparkSession, args: Arguments) -> int:
     DATA,
     required("--table", "folder of the stored trip table"),
     optional("--policy", "which records count", choices=("late", "high-water", "replace")),
+    optional("--daily", "the table is partitioned by day, not by month", action="store_true"),
 )
 def refresh_table(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored trip table up to date; by default late and corrected records count."""
-    table = refresh.open_trip_table(spark, args.table)
+    table = refresh.open_trip_table(spark, args.table, args.daily)
     raw, lookups = read_raw_trips(spark, args.data), read_lookups(spark, args.data)
     if args.policy == "high-water":
         refresh.extend_fact(table, raw, lookups)

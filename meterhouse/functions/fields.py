@@ -4,22 +4,23 @@ Spark's CSV reader repairs stray quotes, skips blank-looking lines and accepts m
 number. A loader that must say exactly why a line is bad needs the stricter rules stated here.
 """
 
+from collections.abc import Iterable, Mapping
+
 from meterhouse.functions.text import literal, matches
 
-# The valid forms of a value.
-INTEGER = r"-?\d{1,9}"
-INTEGER_WITH_POINT = rf"{INTEGER}(?:\.0)?"
-NUMBER = r"-?(?:\d{1,9}+(?:\.\d\d?)?|\.\d\d?)"
+# The valid forms of a value. Possessive quantifiers keep matching linear on very long lines.
+INTEGER = r"-?+\d{1,9}+"
+INTEGER_WITH_POINT = rf"{INTEGER}(?:\.0)?+"
+NUMBER = r"-?+(?:\d{1,9}+(?:\.\d\d?+)?+|\.\d\d?+)"
 _DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 TIME = rf"(?!0000)(?:\d{{4}}-(?:{_DAY})|(?:{_LEAP_YEAR})-02-29) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 FORMS = {"bigint": INTEGER, "double": NUMBER, "decimal(38,9)": NUMBER, "timestamp_ntz": TIME}
 
-# Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-BARE_FIELD = r'[^",]*+'
+_BARE = r'[^",]*+'
 _ENCLOSED = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"({_ENCLOSED})"|({BARE_FIELD}))'
+_FIELD = rf'(?:"({_ENCLOSED})"|({_BARE}))'
 
 
 def split_fields(line: str) -> str:
@@ -38,10 +39,24 @@ def is_valid(value: str, form: str) -> str:
     return f"coalesce({matches(value, f'{form}|')}, true)"
 
 
+def is_plain_line(line: str, forms: Iterable[str | None]) -> str:
+    """Whether a line has no quotes and one valid field per form; without a form, any text is."""
+    return matches(line, ",".join(f"(?:{form})?+" if form else _BARE for form in forms))
+
+
+def first_invalid(values: str, forms: Mapping[str, str | None]) -> str:
+    """The name of the first column whose entry in the array `values` lacks its form, if any.
+
+    One pattern matches as many leading values as are valid, and their number is that position.
+    """
+    steps = (f"(?:(?:{form or r'[^\n]*+'})?+\n" for form in forms.values())
+    pattern = r"\A" + "".join(steps) + ")?+" * len(forms)
+    valid = rf"regexp_extract(concat(array_join({values}, '\n', ''), '\n'), {literal(pattern)}, 0)"
+    return rf"get(array({', '.join(map(literal, forms))}), regexp_count({valid}, '\n'))"
+
+
 def typed(value: str, data_type: str) -> str:
     """A valid value as its column's type; an empty one is null."""
-    if data_type == "string":
-        return f"nullif({value}, '')"
     if data_type == "bigint":
         value = f"substring_index({value}, '.', 1)"
-    return f"try_cast({value} AS {data_type})"
+    return f"try_cast(nullif({value}, '') AS {data_type})"

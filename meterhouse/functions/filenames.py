@@ -5,6 +5,11 @@ def base_name(path: str) -> str:
     return f"substring_index({path}, '/', -1)"
 
 
+def parent_name(path: str) -> str:
+    """The name of the folder that a file lies in."""
+    return f"substring_index(substring_index({path}, '/', -2), '/', 1)"
+
+
 def file_service(filename: str) -> str:
     """`yellow` or `green`."""
     return f"substring_index({filename}, '_', 1)"

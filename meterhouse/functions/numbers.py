@@ -6,10 +6,10 @@ _PLAIN_FORMAT = "0." + "#" * 340
 def exact(amount: str) -> str:
     """An amount as decimal(18,6), so that sums are exact and 7.55 stays 7.55.
 
-    Going through an integer takes half the time of a direct cast, which prints every double.
+    An interval counts whole microseconds, which are the decimal's six places. That route is
+    several times faster than a direct cast, which prints each double and parses it again.
     """
-    millionths = f"CAST(CAST(rint({amount} * 1e6) AS bigint) AS decimal(18,0))"
-    return f"CAST({millionths} * 0.000001 AS decimal(18,6))"
+    return f"CAST({amount} * INTERVAL 1 SECOND AS decimal(18,6))"
 
 
 def cents(amount: str) -> str:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from meterhouse.functions.hashes import row_hash
 from meterhouse.functions.numbers import plain_number
+from meterhouse.functions.times import utc_wall_clock
 from meterhouse.layouts import MEASURES, PARTITIONED_TYPES, ROWSTORE_TYPES, TIMES
 from meterhouse.sinks.tables import Partitioning, by_day, by_month
 from meterhouse.sources.records import PositionalFormat
@@ -27,7 +28,7 @@ class Dialect:
         return row_hash(map(self._as_hashed, self.hashed_columns))
 
     def partitioning(self, time: str) -> Partitioning:
-        return by_day(time) if self.warehouse_style else by_month(time)
+        return by_day(utc_wall_clock(time)) if self.warehouse_style else by_month(time)
 
     def _as_hashed(self, column: str) -> str:
         if column in MEASURES:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.filenames import parent_name
 from meterhouse.functions.numbers import exact
 from meterhouse.layouts import parse_filename
 from meterhouse.operators.columns import derive, summarize
@@ -39,7 +40,7 @@ def export_totals(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Control totals of exported folders, from the data as it was written."""
     rows = spark.read.schema("month int, total_amount double").parquet(*folders)
     return summarize(
-        derive(rows, folder_name="split_part(_metadata.file_path, '/', -2)"),
+        derive(rows, folder_name=parent_name("_metadata.file_path")),
         ["folder_name", "month"],
         row_count="count(*)",
         total_amount=f"sum({exact('total_amount')})",

@@ -1,9 +1,13 @@
 """Repairs to stored tables: withdrawing a bad file and compacting small files."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterhouse.functions.filenames import parent_name
 from meterhouse.functions.numbers import exact
 from meterhouse.layouts import parse_filename
 from meterhouse.loading.raw_tables import RawTable
@@ -14,8 +18,6 @@ from meterhouse.storage import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_FOLDER = "split_part(_metadata.file_path, '/', -2)"
-
 
 def withdraw_file(
     table: RawTable, filename: str, sources: DataFrame, withdrawn_before: Collection[str] = ()
@@ -52,7 +54,7 @@ def partition_files(table: StoredTable) -> DataFrame:
     """Per partition `folder`: its number of `data_files` and their `bytes`; no data is read."""
     folders = [f"{table.path}/{name}" for name in table.partitions()]
     files = table.spark.read.format("binaryFile").load(folders)
-    located = files.selectExpr("split_part(path, '/', -2) AS folder", "length")
+    located = files.selectExpr(f"{parent_name('path')} AS folder", "length")
     return summarize(located, ["folder"], data_files="count(*)", bytes="sum(length)")
 
 
@@ -66,16 +68,25 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> set[st
     compacted = set()
     while True:
         sized = derive(partition_files(table), wanted=f"ceil(bytes / {target_bytes})")
-        plan = materialize(sized.where("data_files > wanted").select("folder", "wanted"), "plan")
-        wanted = dict(plan.collect())
-        if not wanted:
-            return compacted
-        rows = table.scan(wanted).selectExpr(
-            "*", f"{_FOLDER} AS _folder", "hash(_metadata.file_name, _metadata.row_index) AS _file"
-        )
-        rows = look_up(rows, "_folder", plan, "folder", {"_wanted": "wanted"})
-        rows = derive(rows, _file="pmod(_file, _wanted)")
-        table.replace(rows.drop(table.partitioning.column, "_folder", "_wanted"), wanted, "_file")
-        compacted.update(wanted)
-        if max(wanted.values()) == 1:
+        wanted = dict(sized.where("data_files > wanted").select("folder", "wanted").collect())
+        if wanted:
+            table.replace(_one_task_per_file(table, wanted), wanted, arranged=True)
+            compacted.update(wanted)
+        if max(wanted.values(), default=1) == 1:
             return compacted
+
+
+def _one_task_per_file(table: StoredTable, wanted: Mapping[str, int]) -> DataFrame:
+    """Deal each partition's rows evenly, copies included, to as many tasks as it wants files."""
+    starts = accumulate(wanted.values(), initial=0)
+    plan = table.spark.createDataFrame(
+        pa.table({"folder": list(wanted), "files": list(wanted.values()), "start": list(starts)[:-1]})
+    )
+    rows = table.scan(wanted).selectExpr(
+        "*",
+        f"{parent_name('_metadata.file_path')} AS _folder",
+        "hash(_metadata.file_name, _metadata.row_index) AS _lot",
+    )
+    planned = look_up(rows, "_folder", plan, "folder", {"_files": "files", "_start": "start"})
+    task = F.expr("CAST(_start + pmod(_lot, _files) AS int)")
+    return planned.repartitionById(sum(wanted.values()), task).select(table.schema.names)

@@ -111,12 +111,8 @@ class RawTable:
         if not self.dialect.warehouse_style:
             return rows
         times = {name: utc_wall_clock(name) for name in TIMES}
-        rows = derive(rows, unique_row_id="hex(unique_row_id)", **times)
-        return derive(
-            rows,
-            unique_row_id="translate(unique_row_id, 'ABCDEF', 'abcdef')",
-            pickup_date=day_of("pickup_datetime"),
-        )
+        rows = derive(rows, unique_row_id="lower(hex(unique_row_id))", **times)
+        return derive(rows, pickup_date=day_of("pickup_datetime"))
 
 
 def set_up_tables(dataset: Dataset, dialect: Dialect) -> list[RawTable]:

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.storage import materialize
+
 
 def look_up(
     rows: DataFrame, value: str, lookup: DataFrame, key: str, columns: Mapping[str, str]
@@ -49,7 +51,7 @@ def rows_to_insert(
     claims = batch.select(key, source)
     if stored is not None:
         claims = claims.union(stored.selectExpr(key, "''"))
-    kept_out = later_claims(claims, [key], source)
+    kept_out = materialize(later_claims(claims, [key], source), "kept-out")
     return batch.join(kept_out, [key, source], "left_anti").select(*batch.columns)
 
 

@@ -6,8 +6,8 @@
 | `refresh_fact` | every record of the new files | yields to a preferred record |
 | `upsert_trips` | every record of the batch | is always replaced |
 
-The tables are partitioned by pickup month. A trip's id covers its pickup, so a trip never moves
-and only the months that a batch touches are rewritten.
+The tables are partitioned by pickup month or day. A trip's id covers its pickup, so a trip never
+moves and only the partitions that a batch touches are rewritten.
 """
 
 from collections.abc import Collection
@@ -22,13 +22,14 @@ from meterhouse.operators.ranking import keep_first
 from meterhouse.plans.marts import Lookups, trip_fact
 from meterhouse.plans.staging import stage_all
 from meterhouse.plans.trips import PREFERRED_RECORD, unique_trips
-from meterhouse.sinks.tables import NULL_PARTITION, StoredTable, by_month
+from meterhouse.sinks.tables import NULL_PARTITION, StoredTable, by_day, by_month
 from meterhouse.sources.tables import RawTrips, files_between, list_filenames
 from meterhouse.storage import Storage
 
 
-def open_trip_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, by_month("pickup_datetime"))
+def open_trip_table(spark: SparkSession, path: str, daily: bool = False) -> StoredTable:
+    """With `daily` partitions a merge rewrites less, which pays once a day fills several files."""
+    return StoredTable(spark, path, (by_day if daily else by_month)("pickup_datetime"))
 
 
 def months_of(filenames: Collection[str]) -> list[str]:
@@ -36,10 +37,10 @@ def months_of(filenames: Collection[str]) -> list[str]:
 
 
 def high_water_mark(fact: StoredTable) -> str | None:
-    """The latest stored pickup, as text. Only the newest month that has rows is read."""
-    months = (name for name in fact.partitions() if not name.endswith(NULL_PARTITION))
-    for month in sorted(months, key=lambda name: (len(name), name), reverse=True):
-        mark = fact.read([month]).selectExpr("CAST(max(pickup_datetime) AS string)").first()[0]
+    """The latest stored pickup, as text. Only the newest partition with rows is read."""
+    dated = (name for name in fact.partitions() if not name.endswith(NULL_PARTITION))
+    for partition in sorted(dated, key=lambda name: (len(name), name), reverse=True):
+        mark = fact.read([partition]).selectExpr("CAST(max(pickup_datetime) AS string)").first()[0]
         if mark is not None:
             return mark
     return None

@@ -15,7 +15,7 @@ class Dataset:
     """A database, created at `location` unless it is present.
 
     Its tables are external, so a session with a fresh catalogue finds their rows again, and
-    dropping a definition never removes data.
+    replacing a table's definition never removes data.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):

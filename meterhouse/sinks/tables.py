@@ -2,10 +2,12 @@
 
 Plain Parquet has no transactions: a job that dies while committing leaves half an append, or a
 partition deleted and not yet replaced. So every change is first written in full to a draft folder,
-then noted in a numbered journal entry, and only then published. Publishing can be repeated, and
-opening a table finishes the change that a stopped run had noted.
+then noted in a numbered journal entry, and only then moved into place. The moves can be repeated,
+and opening a table finishes the change that a stopped run had noted.
 
-The table itself stays an ordinary partitioned folder that any Parquet reader can use.
+The table itself stays an ordinary partitioned folder that any Parquet reader can use. No stored
+file is ever deleted: the partitions that a change replaces are kept beside its journal entry, in
+`_journal/<version>.before`, so that a bad change can be inspected and undone.
 """
 
 import json
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from meterhouse.functions.times import day_of, month_start
-from meterhouse.operators.columns import no_rows
+from meterhouse.operators.columns import derive, no_rows
 from meterhouse.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,11 +30,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the expression that derives it from a row."""
+    """A partition column and the expression that derives it from a row.
+
+    Rows are handed to the writing tasks by `spread`, which may be finer than the partitions.
+    """
 
     column: str
     data_type: DataType
     expression: str
+    spread: str
 
     @property
     def folder(self) -> str:
@@ -42,16 +48,17 @@ class Partitioning:
 
 
 def by_day(time: str, column: str = "pickup_date") -> Partitioning:
-    return Partitioning(column, DateType(), day_of(time))
+    return Partitioning(column, DateType(), day_of(time), spread=day_of(time))
 
 
 def by_month(time: str, column: str = "pickup_month") -> Partitioning:
-    return Partitioning(column, DateType(), month_start(time))
+    return Partitioning(column, DateType(), month_start(time), spread=day_of(time))
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """For tables without a time; the column's name pins the number of buckets."""
-    return Partitioning(f"bucket_of_{buckets}", IntegerType(), f"pmod(hash({key}), {buckets})")
+    bucket = f"pmod(hash({key}), {buckets})"
+    return Partitioning(f"bucket_of_{buckets}", IntegerType(), bucket, spread=bucket)
 
 
 class StoredTable:
@@ -109,13 +116,12 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return self.scan(wanted).drop(self.partitioning.column)
 
-    def scan(self, partitions: Collection[str], root: str | None = None) -> DataFrame:
+    def scan(self, partitions: Collection[str]) -> DataFrame:
         """A file scan of existing partitions; the files of the others are not even listed."""
-        root = root or self.path
         partition = StructField(self.partitioning.column, self.partitioning.data_type)
         reader = self.spark.read.schema(StructType([*self.schema, partition]))
-        folders = [f"{root}/{name}" for name in sorted(partitions)]
-        return reader.option("basePath", root).parquet(*folders)
+        folders = [f"{self.path}/{name}" for name in sorted(partitions)]
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         self.replace(rows, partitions=())
@@ -139,26 +145,22 @@ class StoredTable:
         finally:
             batch.unpersist()
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str], file_column: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str], arranged: bool = False) -> None:
         """In one change, drop the rows of `partitions` and add `rows`, which may derive from them.
 
         Files are sized by adaptive execution, which also spreads a hot partition over many
-        tasks. With `file_column`, a partition's rows with one value of it share a file instead.
+        tasks. Rows that are already `arranged` in tasks are written as they are.
         """
         column = self.partitioning.column
         placed = rows.selectExpr("*", f"{self.partitioning.expression} AS {column}")
-        if file_column:
-            placed = placed.repartition(column, file_column).drop(file_column)
-        else:
-            placed = placed.hint("rebalance", column)
+        if not arranged:
+            placed = derive(placed, _spread=self.partitioning.spread)
+            placed = placed.hint("rebalance", "_spread").drop("_spread")
         draft = self._storage.new_draft(self._journal)
         change = {
             "draft": draft.rsplit("/", 1)[1],
             "replaces": sorted(self.partitions().intersection(partitions)),
-            "whole_files": bool(file_column),
-            "schema": StructType(placed.schema.fields[:-1]).toNullable().jsonValue(),
+            "schema": placed.drop(column).schema.toNullable().jsonValue(),
         }
         placed.write.partitionBy(column).parquet(draft)
         try:
@@ -167,7 +169,7 @@ class StoredTable:
             self._storage.discard(draft)
             raise ConcurrentWriteError(f"another job has changed {self.path}") from None
         self._version += 1
-        self._finish(change)
+        self._finish(self._version, change)
         self._storage.discard(draft)
 
     def _entry(self, version: int, kind: str) -> str:
@@ -175,46 +177,37 @@ class StoredTable:
 
     def _resume(self) -> None:
         versions = [int(name[:10]) for name in self._storage.names(self._journal, "*.json")]
+        self._version = max(versions, default=0)
         for version in reversed(versions):
             try:
                 change = json.loads(self._storage.read_text(self._entry(version, "json")))
             except json.JSONDecodeError:
                 # The run stopped while noting this change, so none of it was published.
                 continue
-            self._version = version
-            self._finish(change)
-            break
-        self._version = max(versions, default=0)
+            self._finish(version, change)
+            return
 
-    def _finish(self, change: dict) -> None:
+    def _finish(self, version: int, change: dict) -> None:
+        """Publish a noted change, or whatever is left of it."""
         self._schema = StructType.fromJson(change["schema"])
         self._written = True
-        done = self._entry(self._version, "done")
-        if not self._storage.exists(done):
-            self._publish(change)
-            self._storage.create(done)
-
-    def _publish(self, change: dict) -> None:
-        draft = f"{self._journal}/{change['draft']}"
-        if not self._storage.exists(draft):
-            raise FileNotFoundError(f"the unfinished change of {self.path} has lost {draft}")
-        drafted = set(self._storage.names(draft, "*=*"))
-        replaced = set(change["replaces"])
-        if drafted & replaced:
-            rows = self.scan(drafted & replaced, root=draft)
-            if change["whole_files"]:
-                rows = rows.repartition("_metadata.file_path")
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partitioning.column).parquet(self.path)
-        for emptied in replaced - drafted:
-            no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{emptied}", "overwrite")
-        self._move_in(draft, drafted - replaced)
+        if self._storage.exists(self._entry(version, "done")):
+            return
+        self._keep_replaced(change["replaces"], self._entry(version, "before"))
+        self._move_in(f"{self._journal}/{change['draft']}")
         if self.catalog_name:
-            self.spark.catalog.recoverPartitions(self.catalog_name)
+            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
+        self._storage.create(self._entry(version, "done"))
+
+    def _keep_replaced(self, partitions: Collection[str], history: str) -> None:
+        if partitions:
+            self._storage.make_folder(history)
+            for partition in set(partitions) - set(self._storage.names(history)):
+                self._storage.move(f"{self.path}/{partition}", f"{history}/{partition}")
 
-    def _move_in(self, draft: str, partitions: Collection[str]) -> None:
+    def _move_in(self, draft: str) -> None:
         present = self.partitions()
-        for partition in partitions:
+        for partition in self._storage.names(draft, "*=*"):
             if partition in present:
                 files = self._storage.names(f"{draft}/{partition}", "part-*")
                 entries = [f"{partition}/{name}" for name in files]

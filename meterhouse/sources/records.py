@@ -5,22 +5,14 @@ matched to the service's layout either by position, whatever the header says, or
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from meterhouse.functions import fields
 from meterhouse.functions.filenames import base_name, file_service
-from meterhouse.functions.text import matches
-from meterhouse.layouts import (
-    GREEN,
-    PLAIN_TYPES,
-    TRIP_COLUMNS,
-    YELLOW,
-    ColumnTypes,
-    Service,
-)
+from meterhouse.layouts import GREEN, PLAIN_TYPES, TRIP_COLUMNS, YELLOW, ColumnTypes, Service
 from meterhouse.operators.columns import derive, derive_once, summarize
 from meterhouse.operators.ranking import add_ordinal
 from meterhouse.storage import materialize
@@ -40,7 +32,7 @@ class ParsedFiles:
     rejected: DataFrame
 
 
-def per_service(expression_for) -> str:
+def per_service(expression_for: Callable[[Service], str | int]) -> str:
     """One expression that picks `expression_for(service)` by the row's `service`."""
     return f"if(service = '{YELLOW.name}', {expression_for(YELLOW)}, {expression_for(GREEN)})"
 
@@ -66,13 +58,16 @@ def with_fields(records: DataFrame) -> DataFrame:
     return derive_once(records, fields=fields.split_fields("line_text"))
 
 
-def first_invalid(forms: Mapping[str, tuple[str, str]]) -> str:
-    """The name of the first column whose value lacks its form; `forms` maps a name to both."""
-    cases = " ".join(
-        f"WHEN NOT {fields.is_valid(value, form)} THEN '{name}'"
-        for name, (value, form) in forms.items()
-    )
-    return f"CASE {cases} END"
+def _diagnose(records: DataFrame, width: str, invalid: str, allows_surplus: bool) -> DataFrame:
+    """Add `fields` and, for a bad record, the `reason` and the `column_name` of a bad value."""
+    fits = f"size(fields) {'>=' if allows_surplus else '='} {width}"
+    reason = f"""CASE
+        WHEN size(fields) < {width} THEN 'too_few_fields'
+        WHEN NOT {fits} THEN 'too_many_fields'
+        WHEN column_name IS NOT NULL THEN 'invalid_value'
+    END"""
+    checked = derive_once(with_fields(records), column_name=f"if({fits}, {invalid}, NULL)")
+    return derive(checked, reason=reason)
 
 
 @dataclass(frozen=True)
@@ -82,42 +77,20 @@ class PositionalFormat:
     types: ColumnTypes
     allows_surplus_fields: bool = False
 
-    def is_plainly_good(self) -> str:
-        """One pattern that passes the usual line, valid and unquoted, without splitting it."""
+    def _forms(self, service: Service) -> dict[str, str | None]:
+        return {service.own_name(c): fields.FORMS.get(self.types[c]) for c in service.columns}
 
-        def check(service: Service) -> str:
-            forms = (fields.FORMS.get(self.types[name]) for name in service.columns)
-            line = ",".join(f"(?:{form})?" if form else fields.BARE_FIELD for form in forms)
-            return matches("line_text", line)
-
-        return per_service(check)
+    def is_plainly_good(self) -> str:
+        """A quick test that passes the usual line, valid and unquoted, without splitting it."""
+        return per_service(lambda s: fields.is_plain_line("line_text", self._forms(s).values()))
 
     def invalid_column(self) -> str:
         """The first column of the layout whose entry in `fields` is invalid, if any."""
+        return per_service(lambda service: fields.first_invalid("fields", self._forms(service)))
 
-        def check(service: Service) -> str:
-            return first_invalid(
-                {
-                    service.own_name(name): (f"get(fields, {at})", fields.FORMS[self.types[name]])
-                    for at, name in enumerate(service.columns)
-                    if self.types[name] != "string"
-                }
-            )
-
-        return per_service(check)
-
-    def _diagnose(self, records: DataFrame, known_good: str = "false") -> DataFrame:
+    def _diagnose(self, records: DataFrame) -> DataFrame:
         width = per_service(lambda service: len(service.columns))
-        too_many = "false" if self.allows_surplus_fields else f"size(fields) > {width}"
-        miscounted = f"""CASE
-            WHEN size(fields) < {width} THEN 'too_few_fields'
-            WHEN {too_many} THEN 'too_many_fields'
-        END"""
-        unchecked = f"{known_good} OR {miscounted} IS NOT NULL"
-        checked = derive_once(
-            with_fields(records), column_name=f"if({unchecked}, NULL, {self.invalid_column()})"
-        )
-        return derive(checked, reason=f"if(column_name IS NULL, {miscounted}, 'invalid_value')")
+        return _diagnose(records, width, self.invalid_column(), self.allows_surplus_fields)
 
     def _typed(self, records: DataFrame) -> DataFrame:
         def value(name: str) -> str:
@@ -135,8 +108,7 @@ class PositionalFormat:
 
     def good_records(self, lines: DataFrame) -> DataFrame:
         """Every record that is not among the bad ones, typed."""
-        checked = self._diagnose(records_of(lines), known_good=self.is_plainly_good())
-        return self._typed(checked.where("reason IS NULL"))
+        return self._typed(self._diagnose(records_of(lines)).where("reason IS NULL"))
 
     def parse_files(self, lines: DataFrame) -> ParsedFiles:
         """Type the records of all files, leaving out whole any file that has a bad one."""
@@ -192,26 +164,12 @@ def parse_files_by_name(lines: DataFrame, numbered_within: str = "file_path") ->
     """
     forms = {**fields.FORMS, "bigint": fields.INTEGER_WITH_POINT}
     values = {name: f"get(fields, positions[{at}])" for at, name in enumerate(TRIP_COLUMNS)}
-    invalid = first_invalid(
-        {
-            name: (value, forms[PLAIN_TYPES[name]])
-            for name, value in values.items()
-            if PLAIN_TYPES[name] != "string"
-        }
-    )
-    headers = materialize(_header_positions(lines), "headers")
-    records = records_of(lines)
-
-    checked = derive_once(
-        with_fields(records.join(headers, "file_path")),
-        column_name=f"if(size(fields) = width, {invalid}, NULL)",
+    invalid = fields.first_invalid(
+        f"array({', '.join(values.values())})", {c: forms.get(PLAIN_TYPES[c]) for c in values}
     )
-    reason = """CASE
-        WHEN size(fields) < width THEN 'too_few_fields'
-        WHEN size(fields) > width THEN 'too_many_fields'
-        WHEN column_name IS NOT NULL THEN 'invalid_value'
-    END"""
-    rejected = _reject_files(derive(checked, reason=reason).where("reason IS NOT NULL"))
+    headers, records = materialize(_header_positions(lines), "headers"), records_of(lines)
+    checked = _diagnose(records.join(headers, "file_path"), "width", invalid, allows_surplus=False)
+    rejected = _reject_files(checked.where("reason IS NOT NULL"))
 
     accepted = derive(records.join(rejected, "file_path", "left_anti"), block=LINE_BLOCK)
     block = ["block"] if numbered_within == "file_path" else ["file_path", "block"]
