@@ -1,9 +1,11 @@
 import os
+import uuid
 
 import pytest
 
 from meterhouse.session import build_session
 from meterhouse.sinks.catalog import scratch_dataset
+from meterhouse.sources.database import Database
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -29,8 +31,11 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def lookup_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("lookups")
+    (folder / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,N,Quay,\n")
+    (folder / "payment_type_lookup.csv").write_text("payment_type,description\n1,Card\n")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +58,13 @@ def dataset(spark):
     return scratch_dataset(spark, "test")
 
 
+@pytest.fixture
+def database(spark, tmp_path_factory):
+    log = tmp_path_factory.getbasetemp() / "derby.log"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
+    return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", max_connections=4)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""
