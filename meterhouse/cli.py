@@ -29,7 +29,6 @@ from meterhouse.retrieval.store import open_store
 from meterhouse.session import build_session
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.files import store_result
-from meterhouse.sources.csv import read_monthly_files
 from meterhouse.sources.database import CHUNK_ROWS, Database, raw_source, read_source_trips
 from meterhouse.sources.deliveries import Months, find_trip_files, read_lines
 from meterhouse.sources.json import read_response_files
@@ -75,6 +74,7 @@ DATASET = (
 )
 PROPERTIES = optional("--properties", "local JSON file of JDBC properties, such as the password")
 DATABASE = (required("--database", "JDBC address"), PROPERTIES)
+MULTI_LINE = optional("--multi-line", "allow line breaks inside quotes", action="store_true")
 MONTH_RANGE = (
     optional("--first", "first file month, YYYY-MM", type=parse_month, default=Months.first),
     optional("--last", "last file month, YYYY-MM", type=parse_month, default=Months.last),
@@ -94,6 +94,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 
 
+def _report_rejected(rejected: DataFrame) -> int:
+    count = rejected.count()
+    print(f"{count} file(s) rejected")
+    return FINDINGS if count else 0
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module."""
     modules = [importlib.import_module(f"meterhouse.{name}.queries") for name in QUERY_PACKAGES]
@@ -141,7 +147,7 @@ def ingest_month(spark: SparkSession, args: Arguments) -> int:
     left_out = ingest.ingest_month(
         spark, args.deliveries, _database(args), args.year, args.month, args.table, args.chunk_rows
     )
-    return 0 if left_out.isEmpty() else FINDINGS
+    return _report_rejected(left_out)
 
 
 @command("load-zones", required("--file", "the zone lookup as CSV"), *DATABASE)
@@ -183,14 +189,16 @@ def load(spark: SparkSession, args: Arguments) -> int:
     else:
         landing = args.landing or dataset.path("landing")
         rejected = loaders.load_partitioned(dataset, args.deliveries, landing, *chosen)
-    return 0 if rejected.isEmpty() else FINDINGS
+    return _report_rejected(rejected)
 
 
-@command("backfill", *DATASET, DIALECT, DELIVERIES, SERVICE, *MONTH_RANGE)
+@command("backfill", *DATASET, DIALECT, DELIVERIES, SERVICE, *MONTH_RANGE, MULTI_LINE)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load a range of monthly files in one pass."""
     dataset, dialect = _dataset(spark, args), DIALECTS[args.dialect]
-    loaders.backfill(dataset, args.deliveries, args.service, args.first, args.last, dialect)
+    loaders.backfill(
+        dataset, args.deliveries, args.service, args.first, args.last, dialect, args.multi_line
+    )
 
 
 @command(
@@ -198,12 +206,13 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     *DATASET,
     DIALECT,
     DELIVERIES,
+    MULTI_LINE,
     optional("--interval", "keep running and look this often, such as '10 minutes'"),
 )
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the monthly files that have arrived since the last run."""
     dataset, dialect = _dataset(spark, args), DIALECTS[args.dialect]
-    wait_for(start_monthly_loads(dataset, args.deliveries, dialect, args.interval))
+    wait_for(start_monthly_loads(dataset, args.deliveries, dialect, args.interval, args.multi_line))
 
 
 @command(
@@ -219,7 +228,7 @@ def withdraw(spark: SparkSession, args: Arguments) -> None:
     """Undo the load of a file; --first and --last give the months that have been loaded."""
     service, dialect = parse_filename(args.file)[0], DIALECTS[args.dialect]
     loaded = find_trip_files(spark, args.deliveries, service, Months(args.first, args.last))
-    sources = read_monthly_files(spark, loaded, service, dialect.format.types)
+    sources = dialect.format.parse_files(read_lines(spark, loaded)).records
     table = RawTable(_dataset(spark, args), service, dialect)
     maintenance.withdraw_file(table, args.file, sources, args.withdrawn_before)
 
@@ -254,17 +263,18 @@ def export_months(spark: SparkSession, args: Arguments) -> None:
 )
 def build_star_schema(spark: SparkSession, args: Arguments) -> int:
     """Build the star schema and run its data test."""
-    dataset = _dataset(spark, args)
+    dataset, status = _dataset(spark, args), 0
     if args.deliveries:
         lookups = build.load_lookups(dataset, args.lookups)
-        built = build.load_and_build(dataset, args.deliveries, lookups)
+        built, rejected = build.load_and_build(dataset, args.deliveries, lookups)
+        status = _report_rejected(rejected)
     else:
         source = raw_source(_database(args)) if args.database else build.dataset_source(dataset)
         built = build.build_all(dataset, {"raw": source}, args.lookups, args.full_refresh)
     _show(built.outcomes())
     if args.sql:
         _show(spark.sql(args.sql))
-    return FINDINGS if built.fare_test.failures else 0
+    return FINDINGS if built.fare_test.failures else status
 
 
 @command(
@@ -307,13 +317,14 @@ def train(spark: SparkSession, args: Arguments) -> None:
     "predict",
     required("--input", "trip CSV file, folder or pattern"),
     OUTPUT,
+    MULTI_LINE,
     required("--model", "path of a saved model or, with --served, module:function"),
     optional("--served", "the function connects to an outside model", action="store_true"),
 )
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Write trip files again with a predicted tip."""
     model = served.served_scorer(pkgutil.resolve_name(args.model)) if args.served else args.model
-    scoring.score_files(spark, args.input, args.output, model)
+    scoring.score_files(spark, args.input, args.output, model, args.multi_line)
 
 
 @command(

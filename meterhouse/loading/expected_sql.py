@@ -18,7 +18,9 @@ SELECT replace(filename[:-5], '-', '_') AS folder_name, filename[-6:-5]::int AS
 FROM records GROUP BY ALL"""
 
 ROWS_AFTER_WITHDRAWAL = f"""WITH {RECORDS}, {HASHED_RECORDS},
-marked AS (SELECT *, filename > min(filename) OVER (PARTITION BY service_type) AS stays FROM hashed),
+marked AS (
+    SELECT *, filename > min(filename) OVER (PARTITION BY service_type) AS stays FROM hashed
+),
 judged AS (
     SELECT *, filename = min(filename) OVER same AS before,
         filename = min(filename) FILTER (stays) OVER same AS after

@@ -1,15 +1,16 @@
 """Exports of monthly files to Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.filenames import parent_name
+from meterhouse.functions.filenames import file_month, parent_name
 from meterhouse.functions.numbers import exact
 from meterhouse.layouts import parse_filename
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.session import run_together
 from meterhouse.sources.tables import RawTrips, files_between, list_filenames
+from meterhouse.storage import Storage
 
 
 def export_files(raw: RawTrips, root: str, filenames: Sequence[str]) -> list[str]:
@@ -18,16 +19,29 @@ def export_files(raw: RawTrips, root: str, filenames: Sequence[str]) -> list[str
     A folder is named like `green_tripdata_2021_01`. Exporting a file again replaces its folder
     and no other. Returns the folders written.
     """
-
-    def export(filename: str) -> str:
-        service, month = parse_filename(filename)
-        rows = raw[service].where(f"filename = '{filename}'")
-        folder = f"{root}/{service.month_table(month)}"
-        derive(rows, month=str(int(month[-2:]))).write.parquet(folder, mode="overwrite")
-        return folder
-
     spark = next(iter(raw.values())).sparkSession
-    return run_together(spark, export, filenames)
+    folders = {service: {} for service in raw}
+    for filename in filenames:
+        service, month = parse_filename(filename)
+        folders[service][filename] = f"{root}/{service.month_table(month)}"
+    run_together(spark, lambda service: _export(raw[service], root, folders[service]), raw)
+    return [folder for of_service in folders.values() for folder in of_service.values()]
+
+
+def _export(trips: DataFrame, root: str, folders: Mapping[str, str]) -> None:
+    """Overwrite the folders that exist one by one, and write all new ones in a single pass."""
+    storage = Storage(trips.sparkSession, root)
+    rows = derive(trips, month=f"CAST(right({file_month('filename')}, 2) AS int)")
+    new = [filename for filename, folder in folders.items() if not storage.exists(folder)]
+    for filename in folders.keys() - new:
+        rows.where(rows["filename"] == filename).write.parquet(folders[filename], mode="overwrite")
+    if new:
+        draft = storage.new_draft(root)
+        tagged = derive(rows.where(rows["filename"].isin(new)), file="filename")
+        tagged.write.partitionBy("file").parquet(draft)
+        for written in storage.names(draft, "file=*"):
+            storage.move(f"{draft}/{written}", folders[written.removeprefix("file=")])
+        storage.discard(draft)
 
 
 def export_months(raw: RawTrips, root: str, month: str | None = None) -> list[str]:

@@ -30,6 +30,8 @@ from meterhouse.sources.deliveries import (
 
 Result = TypeVar("Result")
 
+_LANDED_CSV = """csv OPTIONS (header true, escape '"', recursiveFileLookup true)"""
+
 
 def _for_each_service(
     dataset: Dataset,
@@ -77,14 +79,17 @@ def load_partitioned(
     """Land the delivered files, read them in place and merge them by the five-field hash.
 
     Each month leaves an external table of its landed lines, such as `green_tripdata_2021_01_ext`,
-    and a table of its accepted, hashed rows, `green_tripdata_2021_01`. Surplus trailing fields are
-    ignored. Files are chosen, rejected and reported as in `load_rowstore`.
+    and a table of its accepted, hashed rows, `green_tripdata_2021_01`. For ad-hoc queries,
+    `green_tripdata_landed` shows all landed files as unchecked columns. Surplus trailing fields
+    are ignored. Files are chosen, rejected and reported as in `load_rowstore`.
     """
 
     def load(table: RawTable, files: Sequence[TripFile]) -> DataFrame:
         months = sorted({file.month for file in files})
         folder = f"{landing}/{table.service.table}"
         _land(dataset, files, folder)
+        columns = table.service.schema(PARTITIONED.format.types)
+        dataset.define_table(f"{table.service.table}_landed", columns, _LANDED_CSV, folder)
         landed = (_external_lines(dataset, table.service, month, folder) for month in months)
         parsed = PARTITIONED.format.parse_files(number_lines(reduce(DataFrame.union, landed)))
         table.merge(_replace_month_tables(table, table.hashed(parsed.records), months))
@@ -117,14 +122,16 @@ def _external_lines(dataset: Dataset, service: Service, month: str, folder: str)
     The table shows whole lines, because no mode of the CSV reader accepts surplus fields while
     refusing missing ones.
     """
-    landed = dataset.define_table(
-        f"{service.month_table(month)}_ext",
+    table = f"{service.month_table(month)}_ext"
+    dataset.define_table(
+        table,
         "value string, delivery string, part string",
         "text",
         f"{folder}/file_month={month}",
         partition_by=["delivery", "part"],
     )
-    return locate_lines(landed, f"concat(delivery, '/{service.filename(month)}')", "part")
+    file_path = f"concat(delivery, '/{service.filename(month)}')"
+    return locate_lines(dataset.read(table), file_path, "part")
 
 
 def _replace_month_tables(table: RawTable, hashed: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -134,13 +141,10 @@ def _replace_month_tables(table: RawTable, hashed: DataFrame, months: Sequence[s
     writer = derive(hashed, file_month=file_month("filename")).write.partitionBy("file_month")
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
     columns = hashed.schema.toNullable().toDDL()
-    month_tables = (
-        dataset.define_table(
-            service.month_table(month), columns, "parquet", f"{folder}/file_month={month}"
-        )
-        for month in months
-    )
-    return reduce(DataFrame.union, month_tables)
+    locations = {service.month_table(month): f"{folder}/file_month={month}" for month in months}
+    for name, location in locations.items():
+        dataset.define_table(name, columns, "parquet", location)
+    return dataset.spark.read.schema(columns).parquet(*locations.values())
 
 
 def backfill(
@@ -150,6 +154,7 @@ def backfill(
     first_month: str = Months.first,
     last_month: str = Months.last,
     dialect: Dialect = ROWSTORE,
+    multi_line: bool = False,
 ) -> None:
     """Load the monthly files of a range of months (`YYYY-MM`, both ends included).
 
@@ -158,7 +163,8 @@ def backfill(
     """
 
     def load(table: RawTable, files: Sequence[TripFile]) -> None:
-        table.load(read_monthly_files(dataset.spark, files, table.service, dialect.format.types))
+        types = dialect.format.types
+        table.load(read_monthly_files(dataset.spark, files, table.service, types, multi_line))
 
     files = find_trip_files(dataset.spark, root, service, Months(first_month, last_month))
     _for_each_service(dataset, dialect, files, load)

@@ -13,7 +13,7 @@ from meterhouse.layouts import parse_filename
 from meterhouse.loading.raw_tables import RawTable
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import look_up, rows_to_insert
-from meterhouse.sinks.tables import StoredTable
+from meterhouse.sinks.tables import StoredTable, files_of
 from meterhouse.storage import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -32,16 +32,16 @@ def withdraw_file(
     if parse_filename(filename)[0] != table.service:
         raise ValueError(f"{filename} is not a file of {table.service.table}")
     stored = table.stored
-    withdrawn = stored.read().where(f"filename = '{filename}'")
-    partitions = stored.partitions_of(withdrawn)
-    if not partitions:
+    withdrawn = stored.locate().where(f"filename = '{filename}'")
+    files = files_of(withdrawn)
+    if not files:
         return
     freed = materialize(withdrawn.select("unique_row_id").distinct(), "freed")
     remaining = sources.where(~sources["filename"].isin(filename, *withdrawn_before))
     heirs = materialize(table.hashed(remaining).join(freed, "unique_row_id", "left_semi"), "heirs")
     restored = rows_to_insert(heirs, "unique_row_id", "file_path").drop("file_path")
-    kept = stored.read(partitions).where(f"filename != '{filename}'")
-    stored.replace(kept.unionByName(restored), partitions)
+    kept = stored.read(files).where(f"filename != '{filename}'")
+    stored.replace(kept.unionByName(restored), files)
 
 
 def file_totals(rows: DataFrame) -> DataFrame:
@@ -50,6 +50,18 @@ def file_totals(rows: DataFrame) -> DataFrame:
     return summarize(rows, ["filename"], row_count="count(*)", total_amount=amount)
 
 
+def partition_totals(table: StoredTable) -> DataFrame:
+    """Control totals per partition of a trip table; compaction may only change `data_files`."""
+    return summarize(
+        table.locate(),
+        [f"{table.partitioning.expression} AS {table.partitioning.column}"],
+        row_count="count(*)",
+        source_files="count(DISTINCT filename)",
+        total_amount=f"sum({exact('total_amount')})",
+        data_files="count(DISTINCT data_file)",
+    )
+
+
 def partition_files(table: StoredTable) -> DataFrame:
     """Per partition `folder`: its number of `data_files` and their `bytes`; no data is read."""
     folders = [f"{table.path}/{name}" for name in table.partitions()]
@@ -78,15 +90,15 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> set[st
 
 def _one_task_per_file(table: StoredTable, wanted: Mapping[str, int]) -> DataFrame:
     """Deal each partition's rows evenly, copies included, to as many tasks as it wants files."""
-    starts = accumulate(wanted.values(), initial=0)
+    files = list(wanted.values())
     plan = table.spark.createDataFrame(
-        pa.table({"folder": list(wanted), "files": list(wanted.values()), "start": list(starts)[:-1]})
+        pa.table({"folder": list(wanted), "files": files, "end": list(accumulate(files))})
     )
-    rows = table.scan(wanted).selectExpr(
+    rows = table.read(wanted).selectExpr(
         "*",
         f"{parent_name('_metadata.file_path')} AS _folder",
         "hash(_metadata.file_name, _metadata.row_index) AS _lot",
     )
-    planned = look_up(rows, "_folder", plan, "folder", {"_files": "files", "_start": "start"})
-    task = F.expr("CAST(_start + pmod(_lot, _files) AS int)")
-    return planned.repartitionById(sum(wanted.values()), task).select(table.schema.names)
+    planned = look_up(rows, "_folder", plan, "folder", {"_files": "files", "_end": "end"})
+    task = F.expr("CAST(_end - 1 - pmod(_lot, _files) AS int)")
+    return planned.repartitionById(sum(files), task).select(table.schema.names)

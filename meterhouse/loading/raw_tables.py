@@ -66,7 +66,7 @@ class RawTable:
         return StructType.fromDDL(", ".join(columns))
 
     def hashed(self, records: DataFrame) -> DataFrame:
-        """Records (`file_path`, `filename`, shared columns) as rows of this table, plus the path."""
+        """Records (`file_path`, `filename`, shared columns) as this table's rows, plus the path."""
         types, own_name = self.dialect.format.types, self.service.own_name
         row_id = self.dialect.row_id
         values = {name: f"CAST({name} AS {types[name]})" for name in self.service.columns}

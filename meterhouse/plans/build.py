@@ -104,8 +104,9 @@ def _usable_rows(dataset: Dataset, service: Service, rows: DataFrame) -> DataFra
     if not text_ids:
         return rows
     readable = " AND ".join(is_valid(name, INTEGER) for name in text_ids)
-    table = f"{service.table}_set_aside"
-    count = dataset.reload_table(table, rows.where(f"NOT ({readable})")).count()
+    table, unreadable = f"{service.table}_set_aside", rows.where(f"NOT ({readable})")
+    count = unreadable.count()
+    dataset.reload_table(table, unreadable if count else rows.limit(0))
     if count:
         log.warning("%d row(s) with an id that is no integer are set aside in %s", count, table)
     return rows.where(readable)
@@ -128,6 +129,7 @@ def build_models(
     )
     extend_fact(fact, raw, lookups, full_refresh)
     stored = fact.read()
+    stored.createOrReplaceTempView("fct_trips")
     return StarSchema(lookups, views, stored, check_positive_fares(stored))
 
 
@@ -138,10 +140,16 @@ def build_all(
     return build_models(dataset, sources, load_lookups(dataset, lookup_folder), full_refresh)
 
 
-def load_and_build(dataset: Dataset, deliveries: str, lookups: Lookups) -> StarSchema:
-    """The whole chain: delivered files into the raw tables, then a full build and the test.
+def load_and_build(
+    dataset: Dataset, deliveries: str, lookups: Lookups
+) -> tuple[StarSchema, DataFrame]:
+    """The whole chain: load the delivered files, store the fact and its dimensions, and test.
 
-    Every step can be repeated, so after a stop the chain is simply run again.
+    Returns the build and the rejected files. Every step can be repeated, so after a stop the
+    chain is simply run again.
     """
-    load_rowstore(dataset, deliveries)
-    return build_models(dataset, {"raw": dataset_source(dataset)}, lookups, full_refresh=True)
+    rejected = load_rowstore(dataset, deliveries)
+    built = build_models(dataset, {"raw": dataset_source(dataset)}, lookups, full_refresh=True)
+    for dimension in ("dim_zones", "dim_vendors"):
+        dataset.reload_table(dimension, built.views[dimension])
+    return built, rejected

@@ -7,7 +7,7 @@
 | `upsert_trips` | every record of the batch | is always replaced |
 
 The tables are partitioned by pickup month or day. A trip's id covers its pickup, so a trip never
-moves and only the partitions that a batch touches are rewritten.
+moves, and a batch is looked up only in its own partitions.
 """
 
 from collections.abc import Collection
@@ -15,20 +15,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.text import literal
-from meterhouse.layouts import parse_filename
+from meterhouse.layouts import Service, parse_filename
 from meterhouse.operators.columns import derive
-from meterhouse.operators.joins import upsert
 from meterhouse.operators.ranking import keep_first
 from meterhouse.plans.marts import Lookups, trip_fact
 from meterhouse.plans.staging import stage_all
 from meterhouse.plans.trips import PREFERRED_RECORD, unique_trips
 from meterhouse.sinks.tables import NULL_PARTITION, StoredTable, by_day, by_month
-from meterhouse.sources.tables import RawTrips, files_between, list_filenames
+from meterhouse.sources.tables import RawTrips, count_by_file, files_between, list_filenames
 from meterhouse.storage import Storage
 
 
 def open_trip_table(spark: SparkSession, path: str, daily: bool = False) -> StoredTable:
-    """With `daily` partitions a merge rewrites less, which pays once a day fills several files."""
+    """With `daily` partitions a merge searches less, which pays once a day fills many files."""
     return StoredTable(spark, path, (by_day if daily else by_month)("pickup_datetime"))
 
 
@@ -61,13 +60,19 @@ def extend_fact(
     mark = high_water_mark(fact)
     if mark is None:
         return
-    newer = {
-        service: rows.where(f"{service.own_name('pickup_datetime')} > TIMESTAMP_NTZ '{mark}'")
-        for service, rows in raw.items()
-    }
+    newer = {service: _after(rows, service, mark) for service, rows in raw.items()}
     fact.append(trip_fact(newer, lookups))
 
 
+def _after(raw: DataFrame, service: Service, mark: str) -> DataFrame:
+    """The records picked up after `mark`; a raw table's earlier partitions are not read."""
+    time = f"TIMESTAMP_NTZ '{mark}'"
+    for partitioning in (by_month(time), by_day(time)):
+        if partitioning.column in raw.columns:
+            raw = raw.where(f"{partitioning.column} >= {partitioning.expression}")
+    return raw.where(f"{service.own_name('pickup_datetime')} > {time}")
+
+
 def extend_fact_monthly(fact: StoredTable, raw: RawTrips, lookups: Lookups) -> None:
     """Catch up on history with one build per file month, each seeing the files up to then."""
     months = months_of(list_filenames(raw))
@@ -93,18 +98,22 @@ def _prefer_record_and_newest_month(stored: DataFrame, batch: DataFrame) -> Data
 def refresh_fact(fact: StoredTable, raw: RawTrips, lookups: Lookups) -> list[str]:
     """Take in the files that the fact has not seen, so that it equals a full rebuild.
 
-    Each trip also gets `last_file_month`, the newest file month with a record of it. A file is
-    recorded under `_taken_in` after its month is merged; merging a month twice changes nothing,
-    so a stop in between is harmless. Returns the files taken in.
+    Each trip also gets `last_file_month`, the newest file month with a record of it. After its
+    month is merged, a file is recorded under `_taken_in` with its row count, so that it comes up
+    again if it grows. Merging a month twice changes nothing, so a stop in between is harmless.
+    Returns the files taken in.
     """
     storage, ledger = Storage(fact.spark, fact.path), f"{fact.path}/_taken_in"
-    new_files = sorted(set(list_filenames(raw)) - set(storage.names(ledger)))
+    entries = {name: f"{name}.{count}-rows" for name, count in count_by_file(raw).items()}
+    recorded = set(storage.names(ledger))
+    new_files = [filename for filename, entry in entries.items() if entry not in recorded]
     for month in months_of(new_files):
         trips = trip_fact(files_between(raw, month, month), lookups)
-        fact.merge(derive(trips, last_file_month=literal(month)), _prefer_record_and_newest_month)
+        batch = derive(trips, last_file_month=literal(month))
+        fact.merge(batch, ["trip_id"], _prefer_record_and_newest_month)
         for filename in new_files:
             if parse_filename(filename)[1] == month:
-                storage.create(f"{ledger}/{filename}")
+                storage.create(f"{ledger}/{entries[filename]}")
     if not fact.exists():
         fact.append(derive(trip_fact(raw, lookups), last_file_month="CAST(NULL AS string)"))
     return new_files
@@ -118,4 +127,4 @@ def upsert_trips(table: StoredTable, raw: RawTrips, payment_types: DataFrame) ->
     batches = [files_between(raw, month, month) for month in months_of(list_filenames(raw))]
     for batch in batches or [raw]:
         trips = unique_trips(stage_all(batch, ["filename"]), payment_types, ["filename"])
-        table.merge(trips, lambda stored, new: upsert(stored, new, ["trip_id"]))
+        table.merge(trips, ["trip_id"])

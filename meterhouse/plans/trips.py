@@ -31,17 +31,21 @@ def _with_payment_code(staged: DataFrame) -> DataFrame:
     return derive(staged, payment_type="coalesce(payment_type, 0)")
 
 
-def unique_trips(staged: DataFrame, payment_types: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def with_payment_label(rows: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Add the lookup's `payment_type_description`, or `Unknown` where it has none."""
+    found = look_up(rows, "payment_type", payment_types, "payment_type", {"label": "description"})
+    return derive(found, payment_type_description="coalesce(label, 'Unknown')").drop("label")
+
+
+def unique_trips(
+    staged: DataFrame, payment_types: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """The preferred record of each trip, with its `trip_id` and the lookup's payment label."""
     columns = ["vendorid", "service_type", *STAGED_COLUMNS[1:]]
     records = _with_payment_code(staged).selectExpr(*columns, *keep)
     trips = keep_first(records, TRIP_KEY, PREFERRED_RECORD)
-    labelled = look_up(trips, "payment_type", payment_types, "payment_type", {"label": "description"})
-    return labelled.selectExpr(
-        f"{trip_id()} AS trip_id",
-        *columns,
-        "coalesce(label, 'Unknown') AS payment_type_description",
-        *keep,
+    return with_payment_label(trips, payment_types).selectExpr(
+        f"{trip_id()} AS trip_id", *columns, "payment_type_description", *keep
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.hashes import fingerprint
 from meterhouse.functions.numbers import exact
+from meterhouse.functions.times import month_start
 from meterhouse.layouts import TRIP_COLUMNS
 from meterhouse.loading.dialects import DIALECTS, PARTITIONED, ROWSTORE
 from meterhouse.operators.columns import derive, summarize
@@ -117,3 +118,29 @@ def match_refunds(records: DataFrame) -> DataFrame:
         charge_file="min(filename) FILTER (WHERE fare_amount > 0)",
         refund_file="min(filename) FILTER (WHERE fare_amount < 0)",
     )
+
+
+def reconcile_with_raw(records: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per service and pickup month: the way from raw rows and revenue to those of the fact.
+
+    In both, raw less `no_vendor` less `superseded` is the fact.
+    """
+    place = ["service_type", f"{month_start('pickup_datetime')} AS pickup_month"]
+    staged_or_not = "if(vendorid IS NULL, 'no_vendor', 'staged') AS step"
+    steps = records.selectExpr(*place, staged_or_not, f"{exact('total_amount')} AS amount").union(
+        trips.selectExpr(*place, "'fact'", "total_amount")
+    )
+    signs = {
+        "raw": "if(step = 'fact', 0, 1)",
+        "no_vendor": "if(step = 'no_vendor', 1, 0)",
+        "superseded": "CASE step WHEN 'staged' THEN 1 WHEN 'fact' THEN -1 ELSE 0 END",
+        "fact": "if(step = 'fact', 1, 0)",
+    }
+    keys = ["service_type", "pickup_month"]
+    totals = summarize(steps, [*keys, "step"], n="count(*)", amount="coalesce(sum(amount), 0)")
+    rows = {f"{name}_rows": f"sum({sign} * n)" for name, sign in signs.items()}
+    amounts = {
+        f"{name}_amount": f"CAST(sum({sign} * amount) AS decimal(28,6))"
+        for name, sign in signs.items()
+    }
+    return summarize(totals, keys, **rows, **amounts)

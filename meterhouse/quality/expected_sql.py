@@ -1,9 +1,9 @@
 """What the quality queries return, restated in DuckDB SQL; the tests compare the two."""
 
-from meterhouse.layouts import CHARGES, PLAIN_TYPES, SERVICES, TRIP_COLUMNS
+from meterhouse.layouts import CHARGES, PLAIN_TYPES, ROWSTORE_TYPES, SERVICES, TRIP_COLUMNS
 from meterhouse.loading.expected_sql import HASHED_RECORDS
 from meterhouse.plans.expected_sql import HIGH_WATER_FACT, MODELS
-from meterhouse.sources.expected_sql import LINES, RECORDS, RECORDS_BY_NAME
+from meterhouse.sources.expected_sql import LINES, RECORDS, RECORDS_BY_NAME, typed_fields
 
 _VARIANT = f"({', '.join(TRIP_COLUMNS)})"
 _JOURNEY = "vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid"
@@ -13,7 +13,8 @@ TYPED_RECORDS_BY_NAME = f"WITH {RECORDS_BY_NAME} FROM records_by_name"
 INFERRED_TYPES = f"""WITH {LINES},
 inferred AS (
     SELECT file_path, pos, CASE WHEN bool_and(is_integer) THEN 'bigint'
-        WHEN bool_and(is_number) THEN 'double' WHEN bool_and(is_time) THEN 'timestamp_ntz' END AS fit
+        WHEN bool_and(is_number) THEN 'double'
+        WHEN bool_and(is_time) THEN 'timestamp_ntz' END AS fit
     FROM cells JOIN headers USING (file_path) WHERE field_count = len(fields) GROUP BY ALL
 )
 SELECT file_path, pos::int AS column_position, name AS column_name,
@@ -169,7 +170,8 @@ FROM records WHERE fare_amount <> 0 GROUP BY ALL HAVING refund_count > 0"""
 FILE_PERIODS = f"""WITH {RECORDS},
 dated AS (SELECT *, (filename[-11:-5] || '-01')::timestamp AS opens FROM records),
 files AS (
-    SELECT filename, opens, count(*) AS row_count, count(*) - count(pickup_datetime) AS null_pickups,
+    SELECT filename, opens, count(*) AS row_count,
+        count(*) - count(pickup_datetime) AS null_pickups,
         count(*) FILTER (pickup_datetime < opens) AS before_month,
         count(*) FILTER (date_trunc('month', pickup_datetime) = opens) AS in_month,
         count(*) FILTER (pickup_datetime >= opens + INTERVAL 1 MONTH) AS after_month,
@@ -200,3 +202,44 @@ SELECT service_type, vendorid,
         AS vendor_label,
     count(*) AS row_count
 FROM records GROUP BY ALL"""
+
+DELIVERY_NOVELTY = f"""WITH {LINES},
+good AS (
+    SELECT file_path, service_type, {typed_fields(ROWSTORE_TYPES)}
+    FROM file_records ANTI JOIN bad_records USING (file_path, line_no)
+),
+judged AS (
+    SELECT file_path, CASE
+        WHEN rank() OVER (PARTITION BY service_type, {", ".join(TRIP_COLUMNS)}
+            ORDER BY file_path) > 1 THEN 'repeated'
+        WHEN rank() OVER (PARTITION BY service_type, vendorid, pickup_datetime, pulocationid
+            ORDER BY file_path) > 1 THEN 'corrected'
+        ELSE 'new' END AS status
+    FROM good
+)
+SELECT file_path, count(*) FILTER (status = 'new') AS new_records,
+    count(*) FILTER (status = 'repeated') AS repeated_records,
+    count(*) FILTER (status = 'corrected') AS corrected_records,
+    CASE WHEN 2 * new_records > count(*) THEN 'instalment'
+        WHEN repeated_records = count(*) THEN 'repeat' ELSE 'correction' END AS kind
+FROM judged GROUP BY file_path"""
+
+FACT_RECONCILIATION = f"""WITH {MODELS},
+raw AS (
+    SELECT service_type, date_trunc('month', pickup_datetime)::date AS pickup_month,
+        count(*) AS n, count(vendorid) AS staged_n,
+        coalesce(sum(total_amount::decimal(18,6)), 0) AS amount,
+        coalesce(sum(total_amount::decimal(18,6)) FILTER (vendorid NOTNULL), 0) AS staged_amount
+    FROM records GROUP BY ALL
+),
+kept AS (
+    SELECT service_type, date_trunc('month', pickup_datetime)::date AS pickup_month,
+        count(*) AS n, sum(total_amount) AS amount
+    FROM fact GROUP BY ALL
+)
+SELECT r.service_type, r.pickup_month, r.n AS raw_rows, r.n - staged_n AS no_vendor_rows,
+    staged_n - coalesce(k.n, 0) AS superseded_rows, coalesce(k.n, 0) AS fact_rows,
+    r.amount AS raw_amount, r.amount - staged_amount AS no_vendor_amount,
+    staged_amount - coalesce(k.amount, 0) AS superseded_amount, coalesce(k.amount, 0) AS fact_amount
+FROM raw r LEFT JOIN kept k
+    ON r.service_type = k.service_type AND r.pickup_month IS NOT DISTINCT FROM k.pickup_month"""

@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from meterhouse.functions import fields
+from meterhouse.functions.hashes import surrogate_key
 from meterhouse.functions.text import literal
-from meterhouse.layouts import SCORING_TYPES, TIMES, Service
+from meterhouse.layouts import SCORING_TYPES, TIMES, TRIP_COLUMNS, Service
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
 from meterhouse.operators.columns import summarize
+from meterhouse.operators.joins import later_claims
 from meterhouse.operators.ranking import add_ordinal, top_per_group
 from meterhouse.session import run_together
 from meterhouse.sinks.files import store_result
@@ -58,7 +60,7 @@ def quarantine(lines: DataFrame, good_path: str, bad_path: str) -> DataFrame:
 
 
 def header_differences(lines: DataFrame) -> DataFrame:
-    """The columns that are missing, extra or moved in a header, which a load by position misreads."""
+    """The missing, extra and moved columns of each header, which a load by position misreads."""
 
     def layout(service: Service) -> str:
         return f"array({', '.join(literal(service.own_name(name)) for name in service.columns)})"
@@ -85,11 +87,14 @@ def header_differences(lines: DataFrame) -> DataFrame:
 
 
 def inferred_types(lines: DataFrame, declared: Mapping[str, str] = DECLARED_TYPES) -> DataFrame:
-    """Per file and header field: the narrowest type of all its values, and the type to read it as."""
+    """Per file and header field: the narrowest type of its values, and the type to read it as."""
     headers = materialize(headers_of(lines), "headers")
     widths = headers.selectExpr("file_path", "size(header) AS width")
-    complete = with_fields(records_of(lines).join(widths, "file_path")).where("size(fields) = width")
-    values = complete.selectExpr("file_path", "posexplode(fields) AS (position, value)")
+    values = (
+        with_fields(records_of(lines).join(widths, "file_path"))
+        .where("size(fields) = width")
+        .selectExpr("file_path", "posexplode(fields) AS (position, value)")
+    )
     # One bit per type that a value fits: bigint 1, double 2, timestamp 4.
     fits = f"""CASE
         WHEN {fields.is_valid("value", fields.NUMBER)} THEN if(contains(value, '.'), 2, 3)
@@ -138,3 +143,36 @@ def plan_chunks(lines: DataFrame, chunk_sizes: Sequence[int]) -> DataFrame:
         for name in ("file_path", "line_no")
     )
     return chunks.selectExpr("filename", "chunk_size", "chunk_no", "row_count", *bounds)
+
+
+def delivery_novelty(lines: DataFrame) -> DataFrame:
+    """Per file: how many of its good records are new, repeated or corrected, and so what it is.
+
+    A record is repeated if an earlier file of the service has the same values, however they are
+    written, and corrected if an earlier file has its trip with other values.
+    """
+    trip = ["pickup_datetime", "pulocationid", "vendorid", "service"]
+    records = ROWSTORE.format.good_records(lines)
+    variants = summarize(records, ["file_path", "service", *TRIP_COLUMNS], n="count(*)")
+    same_values = f"OVER (PARTITION BY service, {', '.join(TRIP_COLUMNS)})"
+    variants = variants.selectExpr(
+        "file_path",
+        "n",
+        f"{surrogate_key(trip)} AS trip",
+        f"file_path > min(file_path) {same_values} AS is_repeat",
+    )
+    variants = materialize(variants, "variants")
+    known = later_claims(variants, ["trip"], "file_path").selectExpr("*", "true AS is_known")
+    counts = summarize(
+        variants.join(known, ["trip", "file_path"], "left"),
+        ["file_path"],
+        new_records="sum(if(is_known, 0, n))",
+        repeated_records="sum(if(is_repeat, n, 0))",
+        corrected_records="sum(if(is_known AND NOT is_repeat, n, 0))",
+    )
+    kind = """CASE
+        WHEN new_records > repeated_records + corrected_records THEN 'instalment'
+        WHEN new_records + corrected_records = 0 THEN 'repeat'
+        ELSE 'correction'
+    END"""
+    return counts.selectExpr("*", f"{kind} AS kind")

@@ -12,7 +12,7 @@ from meterhouse.plans.staging import stage_all
 from meterhouse.plans.trips import trip_values
 from meterhouse.quality import audits, checks, files, freshness, profiles
 from meterhouse.sources.records import parse_files_by_name
-from meterhouse.sources.tables import read_raw_trips, read_table, read_trip_records
+from meterhouse.sources.tables import read_raw_trips, read_table, read_trip_records, trip_records
 from meterhouse.storage import scratch_path
 
 log = logging.getLogger(__name__)
@@ -63,6 +63,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_differences(_lines(spark, data_dir))
 
 
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered file is an instalment, a repeat or a correction of earlier ones."""
+    return files.delivery_novelty(_lines(spark, data_dir))
+
+
 def check_positive_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data test: the trips of the fact whose fare is zero or negative."""
     trips = trip_values(stage_all(read_raw_trips(spark, data_dir)), "fare_amount")
@@ -111,6 +116,12 @@ def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.match_refunds(read_trip_records(spark, data_dir))
 
 
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rows and the revenue go between the raw tables and the fact."""
+    raw = read_raw_trips(spark, data_dir)
+    return audits.reconcile_with_raw(trip_records(raw), trip_values(stage_all(raw), "total_amount"))
+
+
 def file_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pickups of each monthly file fit its month."""
     return freshness.period_report(read_trip_records(spark, data_dir))

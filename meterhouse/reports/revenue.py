@@ -7,6 +7,7 @@ from meterhouse.functions.times import day_of, month_start
 from meterhouse.operators.columns import summarize
 from meterhouse.operators.joins import look_up
 from meterhouse.plans.marts import with_zone
+from meterhouse.plans.trips import with_payment_label
 
 REVENUE_AMOUNTS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount")
 
@@ -79,12 +80,11 @@ def payment_mix(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
         tips=f"CAST(sum(tip_amount) {tipped} AS double)",
         fares=f"CAST(sum(fare_amount) {tipped} AS double)",
     )
-    named = look_up(mix, "payment_type", payment_types, "payment_type", {"label": "description"})
-    return named.selectExpr(
+    return with_payment_label(mix, payment_types).selectExpr(
         "pickup_month",
         "service_type",
         "payment_type",
-        "coalesce(label, 'Unknown') AS payment_type_description",
+        "payment_type_description",
         "trip_count",
         "trip_count / sum(trip_count) OVER (PARTITION BY pickup_month, service_type) AS trip_share",
         "tips / fares AS tip_rate",

@@ -25,7 +25,8 @@ def greet_crew(responses: DataFrame, greeting: str = "Hello! :)") -> DataFrame:
     )
     usable = "coalesce(http_status < 400, false) AND number IS NOT NULL AND people IS NOT NULL"
     fallback = ", ".join(
-        f"struct({literal(name)} AS name, {literal(craft)} AS craft)" for name, craft in FALLBACK_CREW
+        f"struct({literal(name)} AS name, {literal(craft)} AS craft)"
+        for name, craft in FALLBACK_CREW
     )
     people = derive(read, used_fallback=f"NOT ({usable})").selectExpr(
         "response_id",

@@ -1,5 +1,7 @@
 """What the response queries return, restated in DuckDB SQL; the tests compare the two."""
 
+from meterhouse.responses.health import PAYLOAD_KEYS
+
 
 def document(text: str) -> str:
     return f"if(json_valid({text}), {text}, NULL)::json"
@@ -83,7 +85,8 @@ QUALIFY row_number() OVER (
 
 PRICE_PERIODS = f"""WITH {_LISTINGS},
 observations AS (
-    SELECT product_id, fetched_at, last(price ORDER BY response_id, position)::decimal(18,2) AS price
+    SELECT product_id, fetched_at,
+        last(price ORDER BY response_id, position)::decimal(18,2) AS price
     FROM products WHERE product_id IS NOT NULL AND products.price IS NOT NULL GROUP BY ALL
 ),
 changes AS (
@@ -136,4 +139,20 @@ SELECT response_id, position::int AS position, used_fallback,
     if(used_fallback, 12, {integer(at("answer", "number"))}) AS people_count,
     {string(at("person", "name"))} AS name, {string(at("person", "craft"))} AS craft,
     name || ' is currently in space flying on the ' || craft || '! Hello! :)' AS message
-FROM (SELECT *, unnest(people) AS person, generate_subscripts(people, 1) AS position FROM answers)"""
+FROM (
+    SELECT *, unnest(people) AS person, generate_subscripts(people, 1) AS position FROM answers
+)"""
+
+DAILY_OUTCOMES = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, fetched_at::date AS fetch_date,
+        count(*) FILTER (NOT fine) AS failed_calls,
+        count(*) FILTER (fine AND kind IS DISTINCT FROM 'OBJECT') AS unreadable_calls,
+        count(*) FILTER (fine AND kind = 'OBJECT' AND NOT has_key) AS incomplete_calls,
+        count(*) FILTER (fine AND has_key) AS good_calls
+    FROM (
+        SELECT fetched_at, coalesce(http_status < 400, false) AS fine, {document("body")} AS answer,
+            json_type(answer) AS kind, json_exists(answer, '$.{key}') AS has_key
+        FROM {table}
+    ) GROUP BY ALL"""
+    for table, key in PAYLOAD_KEYS.items()
+)

@@ -37,7 +37,8 @@ def upsert_products(catalog: StoredTable, responses: DataFrame) -> None:
     The fetch time decides, not the order of batches, so late and replayed batches are harmless.
     """
     seen = derive(_identified(responses), first_seen="fetched_at", last_seen="fetched_at")
-    catalog.merge(_newest(seen, "position"), lambda stored, new: _newest(stored.unionByName(new)))
+    batch = _newest(seen, "position")
+    catalog.merge(batch, ["product_id"], lambda stored, new: _newest(stored.unionByName(new)))
 
 
 def upsert_products_in_batches(catalog: StoredTable, responses: DataFrame, batches: int) -> None:

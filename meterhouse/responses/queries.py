@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.responses import brands, crew, history, images, products
+from meterhouse.responses import brands, crew, health, history, images, products
 from meterhouse.sinks.files import store_result
 from meterhouse.sources.tables import read_table
 from meterhouse.storage import scratch_path
@@ -54,3 +54,9 @@ def daily_download_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def crew_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A greeting for each person in each crew response."""
     return crew.greet_crew(read_table(spark, data_dir, "crew_responses"))
+
+
+def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed, unreadable, incomplete and good calls per web service and day."""
+    tables = {table: read_table(spark, data_dir, table) for table in health.PAYLOAD_KEYS}
+    return health.daily_outcomes(tables)

@@ -89,8 +89,8 @@ def _store_answers(prompts: DataFrame, model: ChatModel, path: str) -> DataFrame
             yield pd.Series(answers, dtype=object)
 
     # Waiting for a model takes far longer than the size of the prompts suggests to the planner.
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, "question_id")
-    answers = derive(spread, model=literal(model.name)).select(
+    tasks = prompts.sparkSession.sparkContext.defaultParallelism
+    answers = derive(prompts.repartition(tasks, "question_id"), model=literal(model.name)).select(
         "question_id",
         "prompt",
         "note_ids",

@@ -88,8 +88,9 @@ def _assigned(vectors: DataFrame, clustering: Clustering) -> DataFrame:
     def assign(batches):
         for rows, units in unit_slices(batches):
             own = _nearest(units, anchors)
+            distances = np.linalg.norm(units - centres[own], axis=1)
             rows = rows.append_column("cluster_id", pa.array(own.astype("int32")))
-            yield rows.append_column("distance", pa.array(np.linalg.norm(units - centres[own], axis=1)))
+            yield rows.append_column("distance", pa.array(distances))
 
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cluster_id int, distance double")
 

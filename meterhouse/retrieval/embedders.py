@@ -20,9 +20,8 @@ def hashed_words(dimensions: int = 512) -> Embedder:
     """Word counts hashed into a unit vector. It needs no model, and depends on the text alone."""
 
     def embed(rows: DataFrame, text: str) -> DataFrame:
-        counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=dimensions).transform(
-            derive(rows, _words=words(text))
-        )
+        counter = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=dimensions)
+        counted = counter.transform(derive(rows, _words=words(text)))
         scaled = Normalizer(inputCol="_counts", outputCol="_unit").transform(counted)
         return scaled.select(*rows.columns, vector_to_array("_unit", "float32").alias("embedding"))
 

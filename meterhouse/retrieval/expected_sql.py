@@ -40,12 +40,14 @@ SELECT question_id, hit_rank, note_id, url, score FROM hits JOIN notes USING (no
 
 PROMPTS = f"""WITH {_HITS},
 context AS (
-    SELECT question_id, list(note_id ORDER BY hit_rank) AS ids, list(body ORDER BY hit_rank) AS texts
+    SELECT question_id, list(note_id ORDER BY hit_rank) AS ids,
+        list(body ORDER BY hit_rank) AS texts
     FROM hits JOIN notes USING (note_id) GROUP BY ALL
 )
 SELECT question_id, coalesce(ids, []) AS note_ids,
     coalesce(array_to_string(
-        [p FOR p IN [system_message] || coalesce(texts, []) || [prompt] IF p <> ''], repeat(chr(10), 2)
+        [p FOR p IN [system_message] || coalesce(texts, []) || [prompt] IF p <> ''],
+        repeat(chr(10), 2)
     ), '') AS grounded_prompt,
     coalesce(array_to_string(
         [p FOR p IN [system_message, prompt] IF p <> ''], repeat(chr(10), 2)

@@ -69,7 +69,8 @@ def answer_without_retrieval(
     spark: SparkSession, data_dir: str, model: answers.ChatModel = answers.QUOTING_STAND_IN
 ) -> DataFrame:
     """Stored answers that were given without context."""
-    return answers.answer_unaided(_questions(spark, data_dir), scratch_path(spark, "answers"), model)
+    questions = _questions(spark, data_dir)
+    return answers.answer_unaided(questions, scratch_path(spark, "answers"), model)
 
 
 def approx_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

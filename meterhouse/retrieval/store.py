@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.text import has_word
-from meterhouse.operators.joins import look_up, upsert
+from meterhouse.operators.joins import look_up
 from meterhouse.operators.ranking import keep_first
 from meterhouse.retrieval.embedders import DEFAULT_EMBEDDER, Embedder
 from meterhouse.sinks.tables import StoredTable, by_hash
@@ -45,5 +45,4 @@ def update_store(
     newer = compared.where("old_version IS NULL OR (fetched_at, note_id) > old_version")
     unchanged = newer.where("body = old_body").select(*NOTE_COLUMNS, "embedding")
     changed = newer.where("NOT body <=> old_body").select(*NOTE_COLUMNS)
-    batch = embedder(changed, "body").unionByName(unchanged)
-    store.merge(batch, lambda stored, new: upsert(stored, new, ["url"]))
+    store.merge(embedder(changed, "body").unionByName(unchanged), ["url"])

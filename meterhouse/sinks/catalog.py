@@ -63,7 +63,7 @@ class Dataset:
         file_format: str,
         location: str,
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+    ) -> None:
         """Create or replace a table over files that stay where they are."""
         name = self.qualified(table)
         partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -76,7 +76,6 @@ class Dataset:
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
-        return self.read(table)
 
     def reload_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create an unpartitioned table unless it is present, and leave only `rows` in it."""

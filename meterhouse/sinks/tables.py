@@ -6,12 +6,12 @@ then noted in a numbered journal entry, and only then moved into place. The move
 and opening a table finishes the change that a stopped run had noted.
 
 The table itself stays an ordinary partitioned folder that any Parquet reader can use. No stored
-file is ever deleted: the partitions that a change replaces are kept beside its journal entry, in
+file is ever deleted: the files that a change replaces are kept beside its journal entry, in
 `_journal/<version>.before`, so that a bad change can be inspected and undone.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,13 @@ from pyspark.sql.types import DataType, DateType, IntegerType, StructField, Stru
 
 from meterhouse.functions.times import day_of, month_start
 from meterhouse.operators.columns import derive, no_rows
+from meterhouse.operators.joins import having_key, upsert
 from meterhouse.storage import Storage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one had opened it."""
@@ -61,12 +64,18 @@ def by_hash(key: str, buckets: int) -> Partitioning:
     return Partitioning(f"bucket_of_{buckets}", IntegerType(), bucket, spread=bucket)
 
 
+def files_of(located: DataFrame) -> set[str]:
+    """The files that rows from `StoredTable.locate` lie in."""
+    return {row.data_file for row in located.select("data_file").distinct().collect()}
+
+
 class StoredTable:
     """A table opened for writing; there must be one writer at a time.
 
-    Partitions are named by their folders, such as `pickup_date=2021-01-31`. Of two jobs that
-    open the same state, the second to commit fails with `ConcurrentWriteError` and changes
-    nothing. `catalog_name` names a catalogue table on this folder that is to be kept in step.
+    A part is a partition, named by its folder as in `pickup_date=2021-01-31`, or a file, named by
+    folder and file name. Of two jobs that open the same state, the second to commit fails with
+    `ConcurrentWriteError` and changes nothing. `catalog_name` names a catalogue table on this
+    folder that is to be kept in step.
     """
 
     def __init__(
@@ -108,45 +117,47 @@ class StoredTable:
         """The partitions that these rows belong in."""
         return {row[0] for row in rows.selectExpr(self.partitioning.folder).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all partitions, without the partition column."""
-        present = self.partitions()
-        wanted = present if partitions is None else present.intersection(partitions)
-        if not wanted:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts; the files of other partitions are not even listed."""
+        present = self.partitions() if parts is None else self._present(parts)
+        if not present:
             return no_rows(self.spark, self.schema)
-        return self.scan(wanted).drop(self.partitioning.column)
-
-    def scan(self, partitions: Collection[str]) -> DataFrame:
-        """A file scan of existing partitions; the files of the others are not even listed."""
         partition = StructField(self.partitioning.column, self.partitioning.data_type)
         reader = self.spark.read.schema(StructType([*self.schema, partition]))
-        folders = [f"{self.path}/{name}" for name in sorted(partitions)]
-        return reader.option("basePath", self.path).parquet(*folders)
+        paths = [f"{self.path}/{part}" for part in sorted(present)]
+        return reader.option("basePath", self.path).parquet(*paths).drop(partition.name)
+
+    def locate(self, parts: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, with each row's `data_file`."""
+        return derive(self.read(parts), data_file="substring_index(input_file_name(), '/', -2)")
 
     def append(self, rows: DataFrame) -> None:
-        self.replace(rows, partitions=())
+        self.replace(rows, parts=())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay readable until the new ones are complete."""
         self.replace(rows, self.partitions())
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the batch touches with `combine(their rows, batch)`.
+    def merge(self, batch: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
+        """Upsert a batch that has one row per key; a key must determine its partition.
 
-        The batch has one row per key, and a key must determine its partition.
+        Only the files that hold a key of the batch are rewritten, as `combine(their rows, batch)`.
+        By default the batch's rows replace the stored ones.
         """
         if not self.partitions():
             self.append(batch)
             return
         batch.persist()
         try:
-            touched = self.partitions_of(batch)
-            self.replace(combine(self.read(touched), batch), touched)
+            nearby = self.locate(self.partitions_of(batch))
+            files = files_of(having_key(nearby, batch.select(*key)))
+            stored = self.read(files)
+            self.replace(combine(stored, batch) if combine else upsert(stored, batch, key), files)
         finally:
             batch.unpersist()
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], arranged: bool = False) -> None:
-        """In one change, drop the rows of `partitions` and add `rows`, which may derive from them.
+    def replace(self, rows: DataFrame, parts: Collection[str], arranged: bool = False) -> None:
+        """In one change, drop the rows of `parts` and add `rows`, which may derive from them.
 
         Files are sized by adaptive execution, which also spreads a hot partition over many
         tasks. Rows that are already `arranged` in tasks are written as they are.
@@ -159,7 +170,7 @@ class StoredTable:
         draft = self._storage.new_draft(self._journal)
         change = {
             "draft": draft.rsplit("/", 1)[1],
-            "replaces": sorted(self.partitions().intersection(partitions)),
+            "replaces": sorted(self._present(parts)),
             "schema": placed.drop(column).schema.toNullable().jsonValue(),
         }
         placed.write.partitionBy(column).parquet(draft)
@@ -172,6 +183,10 @@ class StoredTable:
         self._finish(self._version, change)
         self._storage.discard(draft)
 
+    def _present(self, parts: Collection[str]) -> set[str]:
+        partitions = self.partitions() if parts else ()
+        return {part for part in parts if part.partition("/")[0] in partitions}
+
     def _entry(self, version: int, kind: str) -> str:
         return f"{self._journal}/{version:010d}.{kind}"
 
@@ -199,11 +214,12 @@ class StoredTable:
             self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
         self._storage.create(self._entry(version, "done"))
 
-    def _keep_replaced(self, partitions: Collection[str], history: str) -> None:
-        if partitions:
-            self._storage.make_folder(history)
-            for partition in set(partitions) - set(self._storage.names(history)):
-                self._storage.move(f"{self.path}/{partition}", f"{history}/{partition}")
+    def _keep_replaced(self, parts: Collection[str], history: str) -> None:
+        for part in parts:
+            kept = f"{history}/{part}"
+            if not self._storage.exists(kept):
+                self._storage.make_folder(kept.rpartition("/")[0])
+                self._storage.move(f"{self.path}/{part}", kept)
 
     def _move_in(self, draft: str) -> None:
         present = self.partitions()

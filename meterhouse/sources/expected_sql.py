@@ -1,6 +1,15 @@
 """DuckDB building blocks that restate how trips and delivered lines are read."""
 
-from meterhouse.layouts import GREEN, MEASURES, SERVICES, TIMES, TRIP_COLUMNS, YELLOW
+from meterhouse.layouts import (
+    GREEN,
+    MEASURES,
+    SERVICES,
+    TIMES,
+    TRIP_COLUMNS,
+    YELLOW,
+    ColumnTypes,
+    Service,
+)
 
 RECORDS = f"""records AS (
     SELECT 'Yellow' AS service_type, filename, {", ".join(YELLOW.shared_columns())}
@@ -72,6 +81,20 @@ bad_records AS (
     WHERE len(fields) <> width OR first_invalid IS NOT NULL
 )"""
 
+
+def typed_fields(types: ColumnTypes) -> str:
+    """Select list that takes the shared columns from a record's `fields`, by position."""
+
+    def field(service: Service, name: str) -> str:
+        return f"fields[{service.columns.index(name) + 1}]" if name in service.columns else "NULL"
+
+    return ", ".join(
+        f"try_cast(if(service_type = 'Yellow', {field(YELLOW, name)}, {field(GREEN, name)}) "
+        f"AS {types[name].removesuffix('_ntz')}) AS {name}"
+        for name in TRIP_COLUMNS
+    )
+
+
 _CASTS = {"text": "", "time": "::timestamp", "number": "::double", "integer": "::double::bigint"}
 _NAMED_VALUES = ", ".join(
     f"(max(value) FILTER (shared_name = '{name}')){_CASTS[_kind(name)]} AS {name}"

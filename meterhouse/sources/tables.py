@@ -5,8 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.filenames import file_month
-from meterhouse.layouts import GREEN, SERVICES, YELLOW, Service
+from meterhouse.layouts import GREEN, SERVICES, YELLOW, Service, parse_filename
 
 RawTrips = Mapping[Service, DataFrame]
 
@@ -74,11 +73,15 @@ def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_records(read_raw_trips(spark, data_dir))
 
 
+def count_by_file(raw: RawTrips) -> dict[str, int]:
+    """The number of records in each file, oldest month first: one entry per service and month."""
+    names = reduce(DataFrame.union, (rows.select("filename") for rows in raw.values()))
+    counts = names.groupBy("filename").count().collect()
+    return dict(sorted(counts, key=lambda row: (parse_filename(row.filename)[1], row.filename)))
+
+
 def list_filenames(raw: RawTrips) -> list[str]:
-    """The monthly files that have records, oldest month first: one name per service and month."""
-    names = reduce(DataFrame.union, (rows.select("filename") for rows in raw.values())).distinct()
-    months_and_names = names.selectExpr(file_month("filename"), "filename").collect()
-    return [filename for _, filename in sorted(months_and_names)]
+    return list(count_by_file(raw))
 
 
 def files_between(raw: RawTrips, first_month: str, last_month: str) -> RawTrips:

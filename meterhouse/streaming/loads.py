@@ -11,7 +11,11 @@ from meterhouse.streaming.sinks import append_to_folder, for_each_batch
 
 
 def start_monthly_loads(
-    dataset: Dataset, inbox: str, dialect: Dialect, interval: str | None = None
+    dataset: Dataset,
+    inbox: str,
+    dialect: Dialect,
+    interval: str | None = None,
+    multi_line: bool = False,
 ) -> list[StreamingQuery]:
     """Merge the monthly files that appear in `inbox` into the raw tables, one query per service.
 
@@ -19,9 +23,10 @@ def start_monthly_loads(
     batches in turn, so each table has one load at a time. A malformed file fails its batch, which
     is tried again at the next start, so no later month gets ahead of it.
     """
+    types = dialect.format.types
     return [
         for_each_batch(
-            stream_monthly_files(dataset.spark, inbox, table.service, dialect.format.types),
+            stream_monthly_files(dataset.spark, inbox, table.service, types, multi_line),
             table.load,
             dataset.path(f"{table.service.table}_progress"),
             interval,

@@ -60,7 +60,9 @@ def stream_hourly_zone_demand(
     return demand.read()
 
 
-def stream_fare_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_fare_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """One alert for each trip and fare of zero or less."""
     output, checkpoint = _folders(spark, work_dir)
     raw, alerts = stream_raw_trips(spark, data_dir), open_trip_table(spark, output)
@@ -69,7 +71,9 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
     return alerts.read()
 
 
-def stream_tip_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_tip_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Every trip record with the tip that the saved model predicts."""
     output, checkpoint = _folders(spark, work_dir)
     raw = stream_raw_trips(spark, data_dir)

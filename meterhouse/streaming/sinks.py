@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterhouse.operators.joins import upsert
 from meterhouse.sinks.tables import StoredTable
 
 
@@ -33,11 +32,7 @@ def keep_totals(
     totals: DataFrame, key: Sequence[str], table: StoredTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Mirror a running aggregate in a table. A batch holds whole totals, not increments."""
-
-    def apply(changed: DataFrame) -> None:
-        table.merge(changed, lambda stored, new: upsert(stored, new, key))
-
-    return for_each_batch(totals, apply, checkpoint, interval)
+    return for_each_batch(totals, lambda changed: table.merge(changed, key), checkpoint, interval)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

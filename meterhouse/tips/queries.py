@@ -7,6 +7,11 @@ from meterhouse.storage import scratch_path
 from meterhouse.tips import monitoring, scoring, served, training
 
 
+def build_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON requests that would have an outside model score all trips."""
+    return served.request_bodies(read_trip_records(spark, data_dir))
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances of saved scoring calls, each with the prediction that it got."""
     return served.pair_saved_calls(read_table(spark, data_dir, "scoring_calls"))

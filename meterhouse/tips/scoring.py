@@ -27,10 +27,7 @@ PREDICTION = "predicted_tip_amount"
 # Anything that appends the prediction to trips, keeping their rows and columns.
 Scorer = Callable[[DataFrame], DataFrame]
 
-SCORED_FILE_TYPES = {
-    PREDICTION: "double",
-    **{s.own_name(name): kind for s in SERVICES for name, kind in SCORING_TYPES.items()},
-}
+_INPUT_TYPES = {s.own_name(name): kind for s in SERVICES for name, kind in SCORING_TYPES.items()}
 
 
 def linear_scorer(weights: DataFrame) -> Scorer:
@@ -76,13 +73,19 @@ def pipeline_scorer(model: PipelineModel) -> Scorer:
     return score
 
 
-def score_files(spark: SparkSession, input_path: str, output_path: str, model: str | Scorer) -> None:
+def score_files(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model: str | Scorer,
+    multi_line: bool = False,
+) -> None:
     """Write the rows of trip CSV files with a prediction after their last column.
 
     The input is a file, folder or pattern of files that share a header. `model` is the path of a
     saved model, or any scorer. Rows are scored in place, so no step relies on their order.
     """
-    trips = read_csv(spark, input_path, SCORED_FILE_TYPES)
+    trips = read_csv(spark, input_path, _INPUT_TYPES, multi_line=multi_line)
     score = load_scorer(spark, model) if isinstance(model, str) else model
     write_csv(score(trips), output_path)
     log.info("wrote predictions to %s", output_path)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.json import as_number, as_string, elements, first_or_self, member
-from meterhouse.operators.columns import derive, derive_once
+from meterhouse.operators.columns import derive, derive_once, summarize
+from meterhouse.operators.ranking import rank_all
 from meterhouse.sources.json import parse_json
 from meterhouse.tips.scoring import CATEGORY_FEATURES, FEATURES, PREDICTION, Scorer
 
@@ -19,9 +20,15 @@ INSTANCE_KEYS = {name: name for name in FEATURES} | {
     "pulocationid": "PULocationID",
     "dolocationid": "DOLocationID",
 }
+_INSTANCE_FIELDS = [
+    f"CAST({name} AS {'string' if name in CATEGORY_FEATURES else 'double'}) AS {key}"
+    for name, key in INSTANCE_KEYS.items()
+]
 
+REQUEST_ROWS = 1_000
 
-def served_scorer(connect: Callable[[], Predict], request_rows: int = 1_000) -> Scorer:
+
+def served_scorer(connect: Callable[[], Predict], request_rows: int = REQUEST_ROWS) -> Scorer:
     """A scorer that calls an outside model from the executors.
 
     `connect` runs once per task and returns the function that answers one request of up to
@@ -44,11 +51,25 @@ def served_scorer(connect: Callable[[], Predict], request_rows: int = 1_000) ->
                 values += ask(predict, instances[start : start + request_rows])
             yield pd.Series(values, dtype="float64")
 
-    features = ", ".join(
-        f"CAST({name} AS {'string' if name in CATEGORY_FEATURES else 'double'}) AS {key}"
-        for name, key in INSTANCE_KEYS.items()
+    instance = f"struct({', '.join(_INSTANCE_FIELDS)})"
+    return lambda trips: trips.withColumn(PREDICTION, predictions(F.expr(instance)))
+
+
+def request_bodies(trips: DataFrame, request_rows: int = REQUEST_ROWS) -> DataFrame:
+    """The calls for a model that takes files of requests: `call_id` and JSON `request_body`.
+
+    Equal features get equal predictions, so each different instance is sent only once.
+    """
+    distinct = trips.selectExpr(*_INSTANCE_FIELDS).distinct()
+    as_json = distinct.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+    return summarize(
+        rank_all(as_json.toDF("instance"), [F.asc("instance")], "place"),
+        [f"(place - 1) DIV {request_rows} + 1 AS call_id"],
+        instance_count="count(*)",
+        request_body="""concat(
+            '{"instances":[', array_join(sort_array(collect_list(instance)), ','), ']}'
+        )""",
     )
-    return lambda trips: trips.withColumn(PREDICTION, predictions(F.expr(f"struct({features})")))
 
 
 def pair_saved_calls(calls: DataFrame) -> DataFrame:

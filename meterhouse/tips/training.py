@@ -20,12 +20,12 @@ from meterhouse.storage import materialize
 from meterhouse.tips.scoring import FEATURES, PREDICTION, load_scorer, pipeline_scorer
 
 # Numeric features are clipped to these ranges, so that one wild value cannot bend the fit.
-_UPPER_BOUNDS = {"fare_amount": 500, "tolls_amount": 100, "trip_distance": 200, "passenger_count": 9}
+_UPPER_BOUNDS = {"fare_amount": 500, "tolls_amount": 30, "trip_distance": 50, "passenger_count": 9}
 _ZONE_BUCKETS = 512
 
-_BACKTEST_SCHEMA = (
-    "file_month string, train_rows bigint, test_rows bigint, baseline_rmse double, model_rmse double"
-)
+_BACKTEST_SCHEMA = """
+    file_month string, train_rows bigint, test_rows bigint, baseline_rmse double, model_rmse double
+"""
 
 
 def eligible_rows(records: DataFrame) -> DataFrame:
@@ -48,9 +48,12 @@ def tip_pipeline() -> Pipeline:
         name: f"least(greatest(coalesce({name}, 0), 0), {bound})"
         for name, bound in _UPPER_BOUNDS.items()
     }
+    code = "try_cast(payment_type AS bigint)"
+    ways = {known: f"{code} = {known}" for known in PAYMENT_LABELS}
+    ways["other"] = f"({code} IN {tuple(PAYMENT_LABELS)}) IS NOT TRUE"
     terms = {
-        f"{name}_paid_by_{code}": f"if(try_cast(payment_type AS bigint) = {code}, {value}, 0D)"
-        for code in PAYMENT_LABELS
+        f"{name}_paid_by_{way}": f"if({applies}, {value}, 0D)"
+        for way, applies in ways.items()
         for name, value in {"is": "1D", **values}.items()
     }
     prepared = ", ".join(f"{value} AS {name}" for name, value in terms.items())

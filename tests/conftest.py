@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -33,7 +34,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def lookup_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("lookups")
-    (folder / "taxi_zone_lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,N,Quay,\n")
+    zones = "LocationID,Borough,Zone,service_zone\n1,N,Quay,\n"
+    (folder / "taxi_zone_lookup.csv").write_text(zones)
     (folder / "payment_type_lookup.csv").write_text("payment_type,description\n1,Card\n")
     return str(folder)
 

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All rows, damaged text included, are made up for the tests.
+"""Input tables full of edge cases. All rows, damaged text included, are made up for the tests.
 
 Values are drawn from few choices, so that keys, ties and hashes collide often.
 """
@@ -78,8 +78,10 @@ def _monthly_trips(rng: random.Random, size: int) -> dict[str, list[dict]]:
     # These pairs hash alike although their fields differ.
     base, time = _trip(rng, MONTHS[0]) | {"vendorid": 1}, datetime(2019, 5, 5, 5)
     for month, zones, times in [(0, (1, 23), (time, None)), (2, (12, 3), (None, time))]:
-        files[MONTHS[month]].append(base | dict(zip(["pulocationid", "dolocationid"], zones)))
-        files[MONTHS[month]].append(base | dict(zip(["pickup_datetime", "dropoff_datetime"], times)))
+        files[MONTHS[month]] += [
+            base | dict(zip(["pulocationid", "dolocationid"], zones)),
+            base | dict(zip(["pickup_datetime", "dropoff_datetime"], times)),
+        ]
     return files
 
 
@@ -251,7 +253,9 @@ def _retrieval_tables(rng: random.Random) -> dict[str, list[tuple]]:
     vectors += [[1.0, 1.0, 1.0, bad] for bad in (None, float("nan"), float("-inf"))]
     return {
         "release_notes": notes,
-        "chat_questions": [(n, rng.choice([None, "", "Be brief."]), p) for n, p in enumerate(prompts)],
+        "chat_questions": [
+            (n, rng.choice([None, "", "Be brief."]), prompt) for n, prompt in enumerate(prompts)
+        ],
         "embeddings": list(enumerate(vectors)),
     }
 
@@ -267,6 +271,10 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         ]
         for service, size in [(YELLOW, 90), (GREEN, 40)]
     }
+    for number, flag in enumerate(["two\nlines", "N\r\n", "\r"]):
+        broken = _trip(rng, MONTHS[1]) | {"store_and_fwd_flag": flag, "pulocationid": 500 + number}
+        values = (broken[name] for name in YELLOW.columns)
+        tables["yellow_trips"].append((YELLOW.filename(MONTHS[1]), *values))
     tables["trip_file_lines"] = _file_lines(rng)
     tables["taxi_zone_lookup"] = [
         (1, "North", 'Quay, "Old"', "N/A"),

@@ -59,7 +59,8 @@ def test_a_rejected_file_shows_in_the_exit_status(run, dataset, database, tmp_pa
 
 def test_database_commands(run, spark, database, odd_dir, lookup_dir, tmp_path):
     assert run("load-zones", file=f"{lookup_dir}/taxi_zone_lookup.csv", database=database.url) == 0
-    stored = sum(database.replace(s.table, rows) for s, rows in read_raw_trips(spark, odd_dir).items())
+    raw = read_raw_trips(spark, odd_dir)
+    stored = sum(database.replace(service.table, rows) for service, rows in raw.items())
     assert run("control-totals", database=database.url, output=tmp_path) == 0
     assert sum(column(spark.read.parquet(str(tmp_path)), "row_count")) == stored
 
@@ -78,16 +79,17 @@ def test_brand_prices_from_response_files(run, spark, tmp_path):
 
 def test_a_trained_model_scores_a_file(run, spark, odd_dir, tmp_path):
     deliver(tmp_path / "in", "2021-01", [trip(), trip(pulocationid=12345)])
-    assert run("train", data=odd_dir, model=tmp_path / "model") == 0
-    assert run("predict", input=tmp_path / "in", output=tmp_path / "out", model=tmp_path / "model") == 0
-    assert spark.read.csv(str(tmp_path / "out"), header=True).dropna(
-        subset="predicted_tip_amount"
-    ).count() == 2
+    model, output = tmp_path / "model", tmp_path / "out"
+    assert run("train", data=odd_dir, model=model) == 0
+    assert run("predict", input=tmp_path / "in", output=output, model=model) == 0
+    scored = spark.read.csv(str(output), header=True)
+    assert scored.dropna(subset="predicted_tip_amount").count() == 2
 
 
 def test_jobs_on_a_data_folder(run, odd_dir, tmp_path):
     embedder = "meterhouse.retrieval.embedders:DEFAULT_EMBEDDER"
     assert run("export", data=odd_dir, output=tmp_path / "export", month="2020-12") == 0
     assert run("refresh", data=odd_dir, table=tmp_path / "fact", policy="high-water") == 0
-    assert run("ask", data=odd_dir, output=tmp_path / "a", store=tmp_path / "s", embedder=embedder) == 0
+    folders = {"output": tmp_path / "answers", "store": tmp_path / "store"}
+    assert run("ask", data=odd_dir, **folders, embedder=embedder) == 0
     assert len(list((tmp_path / "export").iterdir())) == 2

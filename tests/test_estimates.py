@@ -56,9 +56,8 @@ def test_frequent_routes_are_all_found(spark, data_dir, records):
     routes = Counter(r for r in values(records, "pulocationid", "dolocationid") if None not in r)
     total = routes.total()
     expected = [(*route, n, total) for route, n in routes.items() if n * 500 >= total]
-    assert sorted(map(tuple, queries.approx_frequent_routes(spark, data_dir).collect())) == sorted(
-        expected
-    )
+    found = queries.approx_frequent_routes(spark, data_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_a_sample_is_drawn_from_each_file_without_replacement(spark, data_dir, records):
@@ -72,7 +71,8 @@ def test_a_sample_is_drawn_from_each_file_without_replacement(spark, data_dir, r
 
 
 def test_zone_scores_are_left_unchanged_by_a_step_of_the_walk(spark, data_dir):
-    zones = {zone: at for at, zone in enumerate(run_sql(ZONES, data_dir)["location_id"].to_pylist())}
+    ids = run_sql(ZONES, data_dir)["location_id"].to_pylist()
+    zones = {zone: at for at, zone in enumerate(ids)}
     trips = run_sql(UNIQUE_TRIPS, data_dir).to_pylist()
     flows = np.zeros((len(zones), len(zones)))
     for origin, goal in values(trips, "pickup_locationid", "dropoff_locationid"):
@@ -88,7 +88,8 @@ def test_zone_scores_are_left_unchanged_by_a_step_of_the_walk(spark, data_dir):
 
 def test_vendor_labels_are_a_parameter(spark, odd_dir):
     counts = profiles.vendor_counts(read_trip_records(spark, odd_dir), {5: "Newcomer"}).collect()
-    assert {(row.vendorid, row.vendor_label) for row in counts if row.vendor_label} == {(5, "Newcomer")}
+    labels = {row.vendorid: row.vendor_label for row in counts if row.vendor_label}
+    assert labels == {5: "Newcomer"}
 
 
 def test_the_create_statement_recreates_the_columns(spark, odd_dir):

@@ -53,7 +53,8 @@ def test_fields_of_every_short_line(spark):
 
 def test_very_long_lines_are_split_whole(spark):
     lines = ['"' + '""' * 100_000 + '"', '"a",' * 50_000]
-    assert evaluate(spark, f"size({fields.split_fields('line')})", "line string", lines) == [1, 50_001]
+    count = f"size({fields.split_fields('line')})"
+    assert evaluate(spark, count, "line string", lines) == [1, 50_001]
 
 
 def test_time_form_knows_the_calendar():
@@ -69,7 +70,7 @@ def test_time_form_knows_the_calendar():
 
 def test_first_invalid_column(spark):
     forms = {"code": fields.INTEGER, "note": None, "fare": fields.NUMBER}
-    rows = [(["1", "x", ".5"],), (["", "", None],), (["1.0", "", "7."],), (["-1", "", "7.123", "x"],)]
+    rows = [["1", "x", ".5"], ["", "", None], ["1.0", "", "7."], ["-1", "", "7.123", "x"]]
     found = evaluate(spark, fields.first_invalid("v", forms), "v array<string>", rows)
     assert found == [None, None, "code", "fare"]
 
@@ -101,7 +102,8 @@ def test_plain_numbers(spark):
 def test_amounts_and_means_are_exact(spark, cases):
     rows = [(cents / 100, count) for cents, count in cases]
     expression = f"struct({exact('x')} AS total, {mean_to_cent(exact('x'), 'n')} AS mean)"
-    for (cents, count), found in zip(cases, evaluate(spark, expression, "x double, n bigint", rows)):
+    results = evaluate(spark, expression, "x double, n bigint", rows)
+    for (cents, count), found in zip(cases, results):
         assert found.total == Decimal(cents) / 100
         assert found.mean == (found.total / count).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
@@ -122,7 +124,8 @@ def test_times_that_the_session_zone_skips(spark):
 
 
 def test_words_labels_and_literals(spark):
-    assert evaluate(spark, words("t"), "t string", ["Über_v2.0 ЖУК"]) == [["über", "v2", "0", "жук"]]
+    (found,) = evaluate(spark, words("t"), "t string", ["Über_v2.0 ЖУК"])
+    assert found == ["über", "v2", "0", "жук"]
     label = decode("c", {1: "it's \\"}, "other")
     assert evaluate(spark, label, "c int", [1, 2, None]) == ["it's \\", "other", "other"]
     assert evaluate(spark, f"coalesce({decode('c', {})}, {literal('x')})", "c int", [1]) == ["x"]

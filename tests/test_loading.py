@@ -195,12 +195,14 @@ def test_compaction_merges_small_files_and_leaves_the_rest(spark, tmp_path):
 
 
 def test_an_export_replaces_its_own_folder_only(spark, tmp_path):
-    folders = export.export_months(raw_trips(spark, {"2020-12": [A], "2021-01": [B]}), str(tmp_path))
+    original = raw_trips(spark, {"2020-12": [A], "2021-01": [B]})
     corrected = raw_trips(spark, {"2020-12": [A, B, C], "2021-01": [A, A]})
+    folders = export.export_months(original, str(tmp_path))
     export.export_months(corrected, str(tmp_path), "2021-01")
-    assert bag(export.export_totals(spark, folders), "folder_name", "month", "row_count") == Counter(
-        [("yellow_tripdata_2020_12", 12, 1), ("yellow_tripdata_2021_01", 1, 2)]
-    )
+    totals = bag(export.export_totals(spark, folders), "folder_name", "month", "row_count")
+    assert totals == {("yellow_tripdata_2020_12", 12, 1): 1, ("yellow_tripdata_2021_01", 1, 2): 1}
+    for folder in folders:
+        assert spark.read.parquet(folder).columns == [*original[YELLOW].columns, "month"]
 
 
 def test_set_up_describes_every_column_and_keeps_rows(spark, odd_dir):

@@ -2,8 +2,9 @@ from collections import Counter
 
 import pytest
 
+from meterhouse.layouts import GREEN
 from meterhouse.loading import loaders
-from meterhouse.loading.dialects import PARTITIONED
+from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
 from meterhouse.plans import build, refresh
 from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality.freshness import past_high_water
@@ -77,7 +78,8 @@ def test_a_stopped_build_does_not_move_the_mark_past_missing_trips(spark, lookup
     refresh.extend_fact(reopen(), raw_trips(spark, {"2021-01": days}), lookups)
     assert column(reopen().read(), "fare_amount") == [1, 2, 3, 4, 5]
 
-    refresh.extend_fact(reopen(), raw_trips(spark, {"2021-01": days[1:2]}), lookups, full_refresh=True)
+    fewer = raw_trips(spark, {"2021-01": days[1:2]})
+    refresh.extend_fact(reopen(), fewer, lookups, full_refresh=True)
     assert column(reopen().read(), "fare_amount") == [2]
 
 
@@ -91,6 +93,12 @@ def test_a_refresh_in_any_order_equals_a_rebuild(spark, odd_dir, lookups, reopen
     assert bag(reopen(daily=True).read().drop("last_file_month")) == bag(trip_fact(raw, lookups))
 
 
+def test_a_refresh_takes_a_file_in_again_when_it_has_grown(spark, lookups, reopen):
+    for trips in ([trip()], [trip(), on("2021-01-06", 1.0)]):
+        refresh.refresh_fact(reopen(), raw_trips(spark, {"2021-01": trips}), lookups)
+    assert column(reopen().read(), "fare_amount") == [1, 7]
+
+
 def test_an_upsert_lets_even_a_refund_replace_its_charge(spark, lookups, reopen):
     files = {
         "2021-01": [trip(tip_amount=2.0), on("2021-01-06", 1.0)],
@@ -102,9 +110,11 @@ def test_an_upsert_lets_even_a_refund_replace_its_charge(spark, lookups, reopen)
 
 
 def test_the_chain_sets_unreadable_ids_aside_and_keeps_failing_fares(dataset, lookups, tmp_path):
-    deliver(tmp_path, "2021-01", [trip(), trip(vendorid="1.0"), on("2021-01-06", 0.0)])
+    deliver(tmp_path, "2021-01", [trip(vendorid="1.0"), on("2021-01-06", 0.0)])
+    deliver(tmp_path, "2021-01", [trip()], GREEN)
     for _ in range(2):
-        built = build.load_and_build(dataset, str(tmp_path), lookups)
+        built, rejected = build.load_and_build(dataset, str(tmp_path), lookups)
+    assert rejected.isEmpty() and column(dataset.read("dim_vendors"), "vendorid") == [1]
     assert column(dataset.read("fct_trips"), "fare_amount") == [0, 7]
     assert column(dataset.read("yellow_tripdata_set_aside"), "vendorid") == ["1.0"]
     assert (built.fare_test.status, built.fare_test.failures) == ("fail", 1)
@@ -118,5 +128,16 @@ def test_a_build_reads_lookup_files_and_warehouse_tables(spark, dataset, lookup_
     assert len(outcomes) == 10
     assert outcomes["int_trips_union"] == ("view", 2, "ok")
     assert outcomes["check_positive_fare"] == ("test", 0, "pass")
-    assert bag(built.fact, "pickup_datetime", "pickup_zone") == {(at("2021-01-05 10:00"), "Quay"): 1}
+    (stored,) = built.fact.collect()
+    assert (stored.pickup_datetime, stored.pickup_zone) == (at("2021-01-05 10:00"), "Quay")
     assert spark.sql("SELECT payment_type_description FROM int_trips").first()[0] == "Card"
+
+
+@pytest.mark.parametrize("dialect", [ROWSTORE, PARTITIONED], ids=lambda dialect: dialect.name)
+def test_a_later_build_adds_the_rest_of_the_marks_day(dataset, lookups, dialect, tmp_path):
+    later = trip("2021-01-05 10:00:01", fare_amount=2.0)
+    for month, trips in [("2021-01", [trip()]), ("2021-02", [on("2021-01-05", 1.0), later])]:
+        deliver(tmp_path, month, trips)
+        loaders.backfill(dataset, str(tmp_path), dialect=dialect)
+        built = build.build_models(dataset, {"raw": build.dataset_source(dataset)}, lookups)
+    assert column(built.fact, "fare_amount") == [2, 7]

@@ -84,13 +84,14 @@ def test_the_model_gets_each_assembled_prompt(spark, odd_dir, query, sent):
     found = query(spark, odd_dir, echo).collect()
     assert sorted(row.question_id for row in found) == sorted(expected)
     for row in found:
-        assert (row.model, row.answer) == ("echo", expected[row.question_id] if row.prompt else None)
+        assert row.model == "echo"
+        assert row.answer == (expected[row.question_id] if row.prompt else None)
 
 
 def test_the_stand_in_quotes_the_notes_or_admits_to_having_none(spark, tmp_path):
     asked = [(1, "Be brief.", "Do uploads retry?"), (2, None, "Any dragons?")]
     questions = spark.createDataFrame(asked, SCHEMAS["chat_questions"])
-    fetched = notes(spark, ("a", 1, "# 2.0\nUploads retry twice.\nFaster start."), ("b", 2, "Fonts"))
+    fetched = notes(spark, ("a", 1, "# 2.0\nUploads retry twice.\nFaster."), ("b", 2, "Fonts"))
     table = store.open_store(spark, str(tmp_path / "store"))
     found = answers.answer_from_notes(questions, fetched, table, str(tmp_path / "answers"))
     expected = {1: "Uploads retry twice.", 2: answers.NO_ANSWER}

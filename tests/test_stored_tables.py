@@ -3,7 +3,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from meterhouse.operators.joins import upsert
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.tables import ConcurrentWriteError, StoredTable, by_day, by_month
 from meterhouse.storage import Storage, scratch_path
@@ -17,32 +16,29 @@ def rows(spark, value: str, *keys: int):
     return spark.sql(f"VALUES {listed} AS t(key, time, value)")
 
 
-def replacing(stored, batch):
-    return upsert(stored, batch, ["key"])
-
-
 @pytest.fixture
 def reopen(spark, tmp_path):
     return lambda: StoredTable(spark, str(tmp_path / "table"), by_day("time"))
 
 
-def test_merge_rewrites_only_the_touched_partitions(spark, reopen):
+def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, reopen):
     table = reopen()
-    table.append(rows(spark, "old", 1, 2, 3, 4))
-    before = data_files(table.path)
-    table.merge(rows(spark, "new", 2, 4, 5), replacing)
+    table.append(rows(spark, "old", 1, 3))
+    untouched = data_files(table.path)
+    table.append(rows(spark, "old", 2, 4))
+    table.merge(rows(spark, "new", 2, 4, 5), ["key"])
     found = bag(spark.read.parquet(table.path), "key", "value")
     assert found == Counter([(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new")])
-    assert [f.parent.name for f in before & data_files(table.path)] == ["pickup_date=2021-01-02"]
-    history = spark.read.parquet(f"{table.path}/_journal/0000000002.before")
-    assert column(history, "key") == [1, 2, 4]
+    assert untouched < data_files(table.path)
+    history = spark.read.parquet(f"{table.path}/_journal/0000000003.before")
+    assert column(history, "key") == [2, 4]
 
 
 @pytest.mark.parametrize("step", [*(("move", n) for n in range(1, 6)), ("create", 2)], ids=str)
 def test_reopening_finishes_a_merge_that_was_stopped_anywhere(spark, reopen, step):
     reopen().append(rows(spark, "old", 1, 2, 3, 4))
     with stopped_at(Storage, *step):
-        reopen().merge(rows(spark, "new", 2, 4, 5), replacing)
+        reopen().merge(rows(spark, "new", 2, 4, 5), ["key"])
     found = bag(reopen().read(), "key", "value")
     assert found == Counter([(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new")])
 

@@ -13,7 +13,7 @@ from meterhouse.storage import Storage
 from meterhouse.streaming import expected_sql, queries
 from meterhouse.streaming.loads import start_monthly_loads
 from meterhouse.streaming.sinks import wait_for
-from tests.builders import bag, data_files, deliver, stopped_at, trip
+from tests.builders import bag, column, data_files, deliver, stopped_at, trip
 from tests.expected import assert_matches_sql
 from tests.odd_tables import odd_rows, write_table
 
@@ -69,13 +69,14 @@ def test_scheduled_runs_take_up_only_new_files(dataset, dialect, tmp_path):
     run()
     first_files = data_files(dataset.path(GREEN.table))
 
-    deliver(tmp_path, "2021-03", [repeated, late, late, trip(None)], GREEN)
+    deliver(tmp_path / "later", "2021-03", [repeated, late, late, trip(None)], GREEN)
     with stopped_at(Storage, "move", 2):
         run()
     run()
     assert dataset.read("green_tripdata_staging").count() == 4
     assert first_files < data_files(dataset.path(GREEN.table))
-    stored = bag(loaded_records(dataset, dialect), "year(pickup_datetime)", "substr(filename, -6, 2)")
+    records = loaded_records(dataset, dialect)
+    stored = bag(records, "year(pickup_datetime)", "substr(filename, -6, 2)")
     assert stored == {(2020, "01"): 1, (2021, "01"): 2, (2009, "03"): 2, (None, "03"): 1}
 
 
@@ -87,4 +88,4 @@ def test_a_repaired_file_is_loaded_in_its_turn(dataset, tmp_path):
         wait_for(start_monthly_loads(dataset, str(tmp_path), ROWSTORE))
     deliver(tmp_path, "2021-01", [trip()])
     wait_for(start_monthly_loads(dataset, str(tmp_path), ROWSTORE))
-    assert bag(loaded_records(dataset, ROWSTORE), "filename") == {("yellow_tripdata_2021-01.csv",): 1}
+    assert column(loaded_records(dataset, ROWSTORE), "filename") == ["yellow_tripdata_2021-01.csv"]

@@ -6,8 +6,14 @@ import pytest
 from meterhouse.operators.columns import derive
 from meterhouse.sources.tables import read_trip_records, table_path
 from meterhouse.tips import queries, training
-from meterhouse.tips.scoring import FEATURES, PREDICTION, load_scorer, score_files
-from meterhouse.tips.served import served_scorer
+from meterhouse.tips.scoring import (
+    CATEGORY_FEATURES,
+    FEATURES,
+    PREDICTION,
+    load_scorer,
+    score_files,
+)
+from meterhouse.tips.served import pair_saved_calls, request_bodies, served_scorer
 from tests.builders import bag, write_lines
 
 TRIP_FILE = [
@@ -57,6 +63,16 @@ def test_an_outside_model_gets_instances_and_may_answer_with_lists(spark, odd_di
         served_scorer(lambda: lambda _: [1.0], request_rows=7)(records).collect()
 
 
+def test_requests_read_back_as_the_distinct_features(spark, data_dir):
+    records = read_trip_records(spark, data_dir)
+    calls = request_bodies(records, request_rows=50)
+    sent = pair_saved_calls(derive(calls, http_status="500", body="''"))
+    as_sent = (f"string({name})" if name in CATEGORY_FEATURES else name for name in FEATURES)
+    assert bag(sent, *FEATURES) == bag(records.selectExpr(*as_sent).distinct())
+    sizes = [row.instance_count for row in calls.orderBy("call_id").collect()]
+    assert set(sizes[:-1]) == {50} and 0 < sizes[-1] <= 50
+
+
 def test_the_trained_model_beats_a_line_on_the_fare(spark, sample_dir, odd_dir, tmp_path):
     records, model = read_trip_records(spark, sample_dir), str(tmp_path / "model")
     predicted = training.predict_newest_month(records, model).toPandas()

@@ -90,7 +90,8 @@ def test_clusters_do_not_depend_on_the_partitioning(spark, odd_dir, tmp_path):
 
 def test_few_directions_give_few_clusters(spark, tmp_path):
     vectors = table(spark, [[1, 2], [2, 4], [1, 2], [0, 1], [-1, 0]])
-    found = [row.cluster_id for row in sorted(clusters.build_index(vectors, str(tmp_path)).collect())]
+    index = clusters.build_index(vectors, str(tmp_path))
+    found = [row.cluster_id for row in sorted(index.collect())]
     assert sorted(set(found)) == [0, 1, 2] and len(set(found[:3])) == 1
 
 
