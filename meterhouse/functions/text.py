@@ -38,7 +38,7 @@ def words(text: str) -> str:
     return f"transform({runs}, run -> lower(run))"
 
 
-def decode(code: str, labels: Mapping[int, str], default: str | None = None) -> str:
+def decode(code: str, labels: Mapping[int | str, str], default: str | None = None) -> str:
     """The label of a code; `default` for null and for codes outside the mapping."""
     fallback = f"CAST({literal(default)} AS string)"
     cases = " ".join(f"WHEN {literal(key)} THEN {literal(label)}" for key, label in labels.items())

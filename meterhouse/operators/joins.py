@@ -1,16 +1,15 @@
-"""Lookups and the two kinds of merge.
-
-Nothing here forces a broadcast. Spark broadcasts a side whose measured size is under its
-threshold; above it, the join is shuffled and adaptive execution splits the hot keys.
-"""
+"""Lookups and the two kinds of merge."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.storage import materialize
 
+SALTED_ROWS = 16_384
+
 
 def look_up(
     rows: DataFrame, value: str, lookup: DataFrame, key: str, columns: Mapping[str, str]
@@ -19,7 +18,7 @@ def look_up(
 
     Rows without a match stay, with nulls. The lookup must have one row per key.
     """
-    wanted = lookup.selectExpr(
+    wanted = broadcast_if_small(lookup).selectExpr(
         f"{key} AS _lookup_key", *(f"{source} AS {name}" for name, source in columns.items())
     )
     return rows.join(wanted, F.expr(f"{value} = _lookup_key"), "left").drop("_lookup_key")
@@ -32,11 +31,13 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(wanted, F.expr(agree), "left_semi")
 
 
-def later_claims(claims: DataFrame, key: Sequence[str], source: str) -> DataFrame:
-    """The distinct pairs of key and source for which an earlier source has the key too."""
-    pairs = claims.select(*key, source).distinct()
+def later_claims(
+    claims: DataFrame, key: Sequence[str], source: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows of key, source and `keep` whose key an earlier source has too."""
+    distinct = claims.select(*key, source, *keep).distinct()
     first = f"min({source}) OVER (PARTITION BY {', '.join(key)}) AS _first"
-    return pairs.selectExpr("*", first).where(f"{source} > _first").drop("_first")
+    return distinct.selectExpr("*", first).where(f"{source} > _first").drop("_first")
 
 
 def rows_to_insert(
@@ -45,14 +46,18 @@ def rows_to_insert(
     """What insert-only merges would add if the batch's sources were merged one by one, in order.
 
     A row is kept out when `stored` or an earlier source has its key; repeats within one source
-    all stay. `source` is a non-empty text that sorts in order of arrival. The decision is made on
-    distinct keys, so copies of a row are never gathered in one task.
+    all stay. `source` is a non-empty text that sorts in order of arrival.
+
+    `batch` is a scan of Parquet files. A row's place in them salts the join, so that even a key
+    with billions of copies is spread over many tasks, at no cost for the other keys.
     """
-    claims = batch.select(key, source)
+    salt = f"hash(_metadata.file_name, _metadata.row_index DIV {SALTED_ROWS}) AS _salt"
+    salted = batch.selectExpr("*", salt)
+    claims = salted.select(key, source, "_salt")
     if stored is not None:
-        claims = claims.union(stored.selectExpr(key, "''"))
-    kept_out = materialize(later_claims(claims, [key], source), "kept-out")
-    return batch.join(kept_out, [key, source], "left_anti").select(*batch.columns)
+        claims = claims.union(stored.selectExpr(key, "''", "0"))
+    kept_out = materialize(later_claims(claims, [key], source, keep=["_salt"]), "kept-out")
+    return salted.join(kept_out, claims.columns, "left_anti").selectExpr(*batch.columns)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

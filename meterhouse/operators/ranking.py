@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.storage import materialize
 
@@ -41,8 +42,9 @@ def add_ordinal(
     keys = [*group, *block]
     sizes = summarize(rows, keys, n="count(*)")
     offsets = sizes.selectExpr(*keys, f"sum(n) {over(group, block)} - n AS _before")
+    offsets = broadcast_if_small(materialize(offsets, "offsets"))
     ordinal = f"_before + row_number() {over(keys, order)} - 1 AS {name}"
-    return rows.join(materialize(offsets, "offsets"), keys).selectExpr("*", ordinal).drop("_before")
+    return rows.join(offsets, keys).selectExpr("*", ordinal).drop("_before")
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

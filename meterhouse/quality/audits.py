@@ -6,10 +6,12 @@ counts copies before it shuffles, so a record repeated a billion times costs one
 
 from pyspark.sql import DataFrame
 
+from meterhouse.functions.filenames import file_month
 from meterhouse.functions.hashes import fingerprint
 from meterhouse.functions.numbers import exact
+from meterhouse.functions.text import decode
 from meterhouse.functions.times import month_start
-from meterhouse.layouts import TRIP_COLUMNS
+from meterhouse.layouts import SERVICES, TRIP_COLUMNS
 from meterhouse.loading.dialects import DIALECTS, PARTITIONED, ROWSTORE
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import having_key, later_claims
@@ -80,10 +82,11 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
     values = [name for name in TRIP_COLUMNS if name not in key]
     records = records.where("vendorid IS NOT NULL")
     repeated = summarize(records, key, n="count(*)").where("n > 1").drop("n")
+    copies = summarize(records, [*key, "filename", *values], n="count(*)")
     groups = summarize(
-        having_key(records, materialize(repeated, "repeated")),
+        having_key(copies, materialize(repeated, "repeated")),
         key,
-        row_count="count(*)",
+        row_count="sum(n)",
         file_count="count(DISTINCT filename)",
         variant_count=f"count(DISTINCT struct({', '.join(values)}))",
         dropoffs_equal="""min(dropoff_datetime) <=> max(dropoff_datetime)
@@ -107,16 +110,31 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
 def match_refunds(records: DataFrame) -> DataFrame:
     """Negative fares against the charges of the same size for the same journey."""
     key = ["service_type", *PARTITIONED.hashed_columns, "fare_size"]
-    fares = derive(records.where("fare_amount != 0"), fare_size=exact("abs(fare_amount)"))
-    refunded = materialize(fares.where("fare_amount < 0").select(*key).distinct(), "refunded")
-    return summarize(
-        having_key(fares, refunded),
+    fares = derive(
+        records.where("fare_amount != 0"),
+        fare_size=exact("abs(fare_amount)"),
+        is_refund="fare_amount < 0",
+        # The minimum of a date needs no sort, unlike that of the file name.
+        month=f"to_date({file_month('filename')})",
+    )
+    groups = summarize(
+        fares,
         key,
-        charge_count="count_if(fare_amount > 0)",
-        refund_count="count_if(fare_amount < 0)",
-        unmatched_refunds="greatest(count_if(fare_amount < 0) - count_if(fare_amount > 0), 0)",
-        charge_file="min(filename) FILTER (WHERE fare_amount > 0)",
-        refund_file="min(filename) FILTER (WHERE fare_amount < 0)",
+        charge_count="count_if(NOT is_refund)",
+        refund_count="count_if(is_refund)",
+        charge_month="min(month) FILTER (WHERE NOT is_refund)",
+        refund_month="min(month) FILTER (WHERE is_refund)",
+    )
+    table = decode("service_type", {service.label: service.table for service in SERVICES})
+    return groups.where("refund_count > 0").selectExpr(
+        *key,
+        "charge_count",
+        "refund_count",
+        "greatest(refund_count - charge_count, 0) AS unmatched_refunds",
+        *(
+            f"concat({table}, '_', left(string({kind}_month), 7), '.csv') AS {kind}_file"
+            for kind in ("charge", "refund")
+        ),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.numbers import cents
 from meterhouse.layouts import CHARGES, GREEN
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import summarize
 from meterhouse.operators.quantiles import values_at
 from meterhouse.plans.marts import ROUTE
@@ -103,7 +104,7 @@ def fare_outliers(trips: DataFrame, spreads: int = 3, min_trips: int = 5) -> Dat
     quartiles = values_at(paid, ROUTE, "fare_amount", positions).where(f"n >= {min_trips}")
     margin = f"{spreads} * (upper_quartile - lower_quartile)"
     return (
-        paid.join(materialize(quartiles, "quartiles"), list(ROUTE))
+        paid.join(broadcast_if_small(materialize(quartiles, "quartiles")), list(ROUTE))
         .where(f"fare_amount NOT BETWEEN lower_quartile - {margin} AND upper_quartile + {margin}")
         .select("trip_id", *ROUTE, "fare_amount", *positions)
     )

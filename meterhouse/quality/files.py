@@ -9,6 +9,7 @@ from meterhouse.functions.hashes import surrogate_key
 from meterhouse.functions.text import literal
 from meterhouse.layouts import SCORING_TYPES, TIMES, TRIP_COLUMNS, Service
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import summarize
 from meterhouse.operators.joins import later_claims
 from meterhouse.operators.ranking import add_ordinal, top_per_group
@@ -89,7 +90,7 @@ def header_differences(lines: DataFrame) -> DataFrame:
 def inferred_types(lines: DataFrame, declared: Mapping[str, str] = DECLARED_TYPES) -> DataFrame:
     """Per file and header field: the narrowest type of its values, and the type to read it as."""
     headers = materialize(headers_of(lines), "headers")
-    widths = headers.selectExpr("file_path", "size(header) AS width")
+    widths = broadcast_if_small(headers).selectExpr("file_path", "size(header) AS width")
     values = (
         with_fields(records_of(lines).join(widths, "file_path"))
         .where("size(fields) = width")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import top_per_group
 from meterhouse.retrieval.clusters import fit_clusters
@@ -72,7 +73,7 @@ def _search_cells(
     grid = summarize(queries, ["cell"], query_blocks=blocks).join(
         summarize(members, ["cell"], member_blocks=blocks), "cell"
     )
-    grid = materialize(grid, "blocks")
+    grid = broadcast_if_small(materialize(grid, "blocks"))
 
     def in_blocks(rows: DataFrame, own: str, other: str):
         placed = rows.join(grid, "cell").selectExpr(

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.text import has_word, words
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import top_per_group
 from meterhouse.retrieval.embedders import DEFAULT_EMBEDDER, Embedder
@@ -45,7 +46,7 @@ def search_by_words(
         "question_id", "word", f"uses * rarity * rarity / {question_length} AS gain"
     )
     shared = summarize(
-        postings.join(materialize(asked, "asked"), "word"),
+        postings.join(broadcast_if_small(materialize(asked, "asked")), "word"),
         ["question_id", "note_id"],
         gain="sum(uses * gain)",
     )
@@ -75,4 +76,5 @@ def search_by_embedding(
 
 def with_note_column(hits: DataFrame, notes: DataFrame, column: str) -> DataFrame:
     """Add a column of the notes to the hits, without shuffling the notes if the hits are few."""
-    return materialize(hits, "hits").join(notes.select("note_id", column), "note_id")
+    hits = broadcast_if_small(materialize(hits, "hits"))
+    return hits.join(notes.select("note_id", column), "note_id")

@@ -55,7 +55,9 @@ def by_day(time: str, column: str = "pickup_date") -> Partitioning:
 
 
 def by_month(time: str, column: str = "pickup_month") -> Partitioning:
-    return Partitioning(column, DateType(), month_start(time), spread=day_of(time))
+    """Rows are grouped by day for writing, in up to eight shares so that a hot day is no burden."""
+    spread = f"struct({day_of(time)}, spark_partition_id() % 8)"
+    return Partitioning(column, DateType(), month_start(time), spread)
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from meterhouse.functions import fields
 from meterhouse.functions.filenames import base_name, file_service
 from meterhouse.layouts import GREEN, PLAIN_TYPES, TRIP_COLUMNS, YELLOW, ColumnTypes, Service
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, derive_once, summarize
 from meterhouse.operators.ranking import add_ordinal
 from meterhouse.storage import materialize
@@ -113,12 +114,12 @@ class PositionalFormat:
     def parse_files(self, lines: DataFrame) -> ParsedFiles:
         """Type the records of all files, leaving out whole any file that has a bad one."""
         rejected = _reject_files(self.bad_records(lines))
-        accepted = records_of(lines).join(rejected, "file_path", "left_anti")
+        accepted = _without_files(records_of(lines), rejected)
         return ParsedFiles(self._typed(with_fields(accepted)), rejected)
 
 
 def _reject_files(bad_records: DataFrame) -> DataFrame:
-    """Summarize and log the files that have bad records, each with its first problem."""
+    """The files that have bad records, each with its first problem; the first few are logged."""
     summary = summarize(
         bad_records,
         ["file_path"],
@@ -137,6 +138,10 @@ def _reject_files(bad_records: DataFrame) -> DataFrame:
     return rejected
 
 
+def _without_files(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    return records.join(broadcast_if_small(rejected), "file_path", "left_anti")
+
+
 def _header_positions(lines: DataFrame) -> DataFrame:
     """Per file: its header's `width` and, for each shared column, its position there or -1."""
 
@@ -167,11 +172,12 @@ def parse_files_by_name(lines: DataFrame, numbered_within: str = "file_path") ->
     invalid = fields.first_invalid(
         f"array({', '.join(values.values())})", {c: forms.get(PLAIN_TYPES[c]) for c in values}
     )
-    headers, records = materialize(_header_positions(lines), "headers"), records_of(lines)
+    headers = broadcast_if_small(materialize(_header_positions(lines), "headers"))
+    records = records_of(lines)
     checked = _diagnose(records.join(headers, "file_path"), "width", invalid, allows_surplus=False)
     rejected = _reject_files(checked.where("reason IS NOT NULL"))
 
-    accepted = derive(records.join(rejected, "file_path", "left_anti"), block=LINE_BLOCK)
+    accepted = derive(_without_files(records, rejected), block=LINE_BLOCK)
     block = ["block"] if numbered_within == "file_path" else ["file_path", "block"]
     numbered = add_ordinal(accepted, [numbered_within], block, ["line_no"], "row_index")
     typed = with_fields(numbered.join(headers, "file_path")).selectExpr(

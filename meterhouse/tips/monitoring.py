@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import over
 from meterhouse.storage import materialize
@@ -42,7 +43,8 @@ def feature_drift(records: DataFrame) -> DataFrame:
         least(n * previous_size, lag(n) {same_bin} * size),
         0
     )"""
-    compared = derive(counts.join(materialize(files, "files"), "filename"), overlap=overlap)
+    files = broadcast_if_small(materialize(files, "files"))
+    compared = derive(counts.join(files, "filename"), overlap=overlap)
     whole = "max(size * previous_size)"
     return summarize(
         compared.where("previous_filename IS NOT NULL"),

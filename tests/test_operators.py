@@ -10,6 +10,7 @@ from meterhouse.operators.pagerank import walk_shares
 from meterhouse.operators.quantiles import percentiles
 from meterhouse.operators.ranking import add_ordinal, rank_all
 from meterhouse.operators.sampling import sample_per_group
+from meterhouse.storage import materialize
 from tests.builders import bag
 
 
@@ -20,7 +21,7 @@ def test_one_merge_of_many_sources_equals_merging_them_in_turn(spark):
     for source in "abcd":
         expected += [row for row in rows if row[1] == source and row[0] not in known]
         known |= {key for key, _ in expected}
-    batch = spark.createDataFrame(rows, "key int, source string")
+    batch = materialize(spark.createDataFrame(rows, "key int, source string"), "batch")
     stored = spark.createDataFrame([(0,), (1,), (1,), (2,)], "key int")
     assert bag(rows_to_insert(batch, "key", "source", stored)) == Counter(expected)
 

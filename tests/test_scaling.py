@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.operators import broadcasts, joins
 from meterhouse.operators.joins import look_up, rows_to_insert
 from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality import queries as quality
 from meterhouse.reports import queries as reports
 from meterhouse.responses import queries as responses
-from meterhouse.sinks.tables import StoredTable, by_month
+from meterhouse.sinks.tables import StoredTable, by_day, by_month
 from meterhouse.sources.tables import files_between, read_raw_trips
+from meterhouse.storage import materialize
 from tests.builders import data_files
 
 ROWS = 60_000
@@ -29,17 +31,22 @@ def largest_task(rows) -> int:
 
 
 @pytest.fixture
-def skewed(spark, settings):
+def nothing_is_small(settings, monkeypatch):
+    settings(autoBroadcastJoinThreshold=100)
+    monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 100)
+
+
+@pytest.fixture
+def skewed(spark, settings, nothing_is_small):
     """Rows with a hot key, and thresholds scaled down so that they count as big data."""
     settings(
-        autoBroadcastJoinThreshold=-1,
         shuffle_partitions=32,
         adaptive_advisoryPartitionSizeInBytes="64k",
         adaptive_coalescePartitions_minPartitionSize="1k",
         adaptive_skewJoin_skewedPartitionThresholdInBytes="64k",
     )
     return spark.range(0, ROWS, 1, 16).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "string(id % 2) AS source", "md5(string(id)) AS payload"
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
     )
 
 
@@ -50,8 +57,7 @@ def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, sample_dir
     assert re.search(r"WindowGroupLimit .* Partial", text)
 
 
-def test_lookups_above_the_size_threshold_are_not_broadcast(spark, sample_dir, settings):
-    settings(autoBroadcastJoinThreshold=100)
+def test_lookups_above_the_size_threshold_are_not_broadcast(spark, sample_dir, nothing_is_small):
     fact = trip_fact(read_raw_trips(spark, sample_dir), read_lookups(spark, sample_dir))
     assert "Broadcast" not in plan(fact)
 
@@ -91,13 +97,18 @@ def test_a_hot_key_is_split_in_a_shuffled_lookup(spark, skewed):
     assert largest_task(look_up(skewed, "key", lookup, "id", {"name": "name"})) < ROWS / 10
 
 
-def test_a_hot_hash_is_split_in_a_merge(skewed):
-    batch = skewed.withColumn("source", F.expr("if(payload < '01', 'later', 'first')"))
-    assert largest_task(rows_to_insert(batch, "key", "source")) < ROWS / 10
+def test_a_hot_hash_is_salted_in_a_merge(skewed, settings, monkeypatch):
+    settings(adaptive_enabled=False)
+    monkeypatch.setattr(joins, "SALTED_ROWS", 500)
+    batch = materialize(skewed.selectExpr("*", "if(payload < '01', 'b', 'a') AS source"), "batch")
+    inserted = rows_to_insert(batch, "key", "source")
+    assert largest_task(inserted) < ROWS / 10
+    assert inserted.count() == ROWS - batch.where("key = 0 AND source = 'b'").count()
 
 
-def test_a_hot_day_is_written_by_many_tasks(spark, skewed, tmp_path):
+@pytest.mark.parametrize("partitioning", [by_day, by_month])
+def test_a_hot_day_is_written_by_many_tasks(spark, skewed, partitioning, tmp_path):
     dated = skewed.withColumn("day", F.expr("DATE '2021-01-01' + int(key % 59)"))
-    StoredTable(spark, str(tmp_path), by_month("day")).append(dated)
+    StoredTable(spark, str(tmp_path), partitioning("day")).append(dated)
     sizes = [pq.read_metadata(file).num_rows for file in data_files(str(tmp_path))]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
