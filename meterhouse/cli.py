@@ -318,12 +318,12 @@ def train(spark: SparkSession, args: Arguments) -> None:
     required("--input", "trip CSV file, folder or pattern"),
     OUTPUT,
     MULTI_LINE,
-    required("--model", "path of a saved model or, with --served, module:function"),
-    optional("--served", "the function connects to an outside model", action="store_true"),
+    required("--model", "path of a saved model, or the HTTP address of a model server"),
 )
 def predict(spark: SparkSession, args: Arguments) -> None:
     """Write trip files again with a predicted tip."""
-    model = served.served_scorer(pkgutil.resolve_name(args.model)) if args.served else args.model
+    is_served = args.model.startswith(("http://", "https://"))
+    model = served.served_scorer(served.model_server(args.model)) if is_served else args.model
     scoring.score_files(spark, args.input, args.output, model, args.multi_line)
 
 
@@ -332,21 +332,25 @@ def predict(spark: SparkSession, args: Arguments) -> None:
     DATA,
     OUTPUT,
     optional("--store", "folder of the document store; without it, no context is retrieved"),
-    optional("--model", "a ChatModel, as module:name", type=pkgutil.resolve_name),
+    optional("--model", "chat-completions address and model", nargs=2, metavar=("URL", "NAME")),
+    optional("--key-variable", "environment variable on the executors that holds the model's key"),
     optional("--embedder", "search with this Embedder, as module:name", type=pkgutil.resolve_name),
 )
 def ask(spark: SparkSession, args: Arguments) -> None:
     """Answer the standing questions, with or without the release notes."""
     questions = read_table(spark, args.data, "chat_questions")
-    options = {"model": args.model} if args.model else {}
+    model = answers.QUOTING_STAND_IN
+    if args.model:
+        model = answers.hosted_chat_model(*args.model, args.key_variable)
     if not args.store:
-        _show(answers.answer_unaided(questions, args.output, **options))
+        _show(answers.answer_unaided(questions, args.output, model))
         return
+    options = {}
     if args.embedder:
         search = partial(search_by_embedding, embedder=args.embedder)
-        options |= {"embedder": args.embedder, "search": search}
+        options = {"embedder": args.embedder, "search": search}
     notes, store = read_table(spark, args.data, "release_notes"), open_store(spark, args.store)
-    _show(answers.answer_from_notes(questions, notes, store, args.output, **options))
+    _show(answers.answer_from_notes(questions, notes, store, args.output, model, **options))
 
 
 def build_parser() -> argparse.ArgumentParser:

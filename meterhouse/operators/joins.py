@@ -1,4 +1,4 @@
-"""Lookups and the two kinds of merge."""
+"""Lookups, filters by key, and the insert-only merge."""
 
 from collections.abc import Mapping, Sequence
 
@@ -24,11 +24,20 @@ def look_up(
     return rows.join(wanted, F.expr(f"{value} = _lookup_key"), "left").drop("_lookup_key")
 
 
+def _filter_by_key(rows: DataFrame, keys: DataFrame, join_type: str) -> DataFrame:
+    listed = keys.selectExpr(*(f"{name} AS _listed_{name}" for name in keys.columns))
+    agree = " AND ".join(f"{name} <=> _listed_{name}" for name in keys.columns)
+    return rows.join(listed, F.expr(agree), join_type)
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns, nulls being equal."""
-    wanted = keys.selectExpr(*(f"{name} AS _wanted_{name}" for name in keys.columns))
-    agree = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
-    return rows.join(wanted, F.expr(agree), "left_semi")
+    return _filter_by_key(rows, keys, "left_semi")
+
+
+def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `having_key` leaves out."""
+    return _filter_by_key(rows, keys, "left_anti")
 
 
 def later_claims(
@@ -58,10 +67,3 @@ def rows_to_insert(
         claims = claims.union(stored.selectExpr(key, "''", "0"))
     kept_out = materialize(later_claims(claims, [key], source, keep=["_salt"]), "kept-out")
     return salted.join(kept_out, claims.columns, "left_anti").selectExpr(*batch.columns)
-
-
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch, plus the stored rows whose key (nulls being equal) is not in it."""
-    incoming = batch.selectExpr(*(f"{name} AS _incoming_{name}" for name in key))
-    same_key = " AND ".join(f"{name} <=> _incoming_{name}" for name in key)
-    return stored.join(incoming, F.expr(same_key), "left_anti").unionByName(batch)

@@ -35,6 +35,11 @@ def months_of(filenames: Collection[str]) -> list[str]:
     return sorted({parse_filename(name)[1] for name in filenames})
 
 
+def _monthly_batches(raw: RawTrips) -> list[RawTrips]:
+    """One batch per file month, oldest first; without records, one empty batch."""
+    return [files_between(raw, month, month) for month in months_of(list_filenames(raw))] or [raw]
+
+
 def high_water_mark(fact: StoredTable) -> str | None:
     """The latest stored pickup, as text. Only the newest partition with rows is read."""
     dated = (name for name in fact.partitions() if not name.endswith(NULL_PARTITION))
@@ -74,12 +79,13 @@ def _after(raw: DataFrame, service: Service, mark: str) -> DataFrame:
 
 
 def extend_fact_monthly(fact: StoredTable, raw: RawTrips, lookups: Lookups) -> None:
-    """Catch up on history with one build per file month, each seeing the files up to then."""
-    months = months_of(list_filenames(raw))
-    if not months:
-        extend_fact(fact, raw, lookups)
-    for month in months:
-        extend_fact(fact, files_between(raw, months[0], month), lookups)
+    """Catch up on history with one build per file month.
+
+    After a build no record seen so far lies beyond the mark, so each build needs only its own
+    month's files.
+    """
+    for batch in _monthly_batches(raw):
+        extend_fact(fact, batch, lookups)
 
 
 def prefer_record(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -124,7 +130,6 @@ def upsert_trips(table: StoredTable, raw: RawTrips, payment_types: DataFrame) ->
 
     The services share no trip id, so their files of one month are applied together.
     """
-    batches = [files_between(raw, month, month) for month in months_of(list_filenames(raw))]
-    for batch in batches or [raw]:
+    for batch in _monthly_batches(raw):
         trips = unique_trips(stage_all(batch, ["filename"]), payment_types, ["filename"])
         table.merge(trips, ["trip_id"])

@@ -15,7 +15,14 @@ from meterhouse.operators.joins import later_claims
 from meterhouse.operators.ranking import add_ordinal, top_per_group
 from meterhouse.session import run_together
 from meterhouse.sinks.files import store_result
-from meterhouse.sources.records import LINE_BLOCK, headers_of, per_service, records_of, with_fields
+from meterhouse.sources.records import (
+    LAYOUT_WIDTH,
+    LINE_BLOCK,
+    headers_of,
+    per_service,
+    records_of,
+    with_fields,
+)
 from meterhouse.storage import materialize
 
 DECLARED_TYPES = {name: kind for name, kind in SCORING_TYPES.items() if name not in TIMES}
@@ -25,7 +32,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file: its counts of short, long and invalid records, and which loader would take it."""
     records = records_of(lines)
     suspects = with_fields(records.where(f"NOT {ROWSTORE.format.is_plainly_good()}"))
-    surplus = f"size(fields) - {per_service(lambda service: len(service.columns))}"
+    surplus = f"size(fields) - {LAYOUT_WIDTH}"
     problems = suspects.selectExpr(
         "file_path",
         f"{surplus} < 0 AS is_short",

@@ -1,6 +1,7 @@
 """Prompts for a language model, and its stored answers."""
 
 import heapq
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from meterhouse.retrieval.search import Search, search_by_words, with_note_colum
 from meterhouse.retrieval.store import rebuild_store
 from meterhouse.sinks.files import store_result
 from meterhouse.sinks.tables import StoredTable
+from meterhouse.sources.web import post_json
 
 NO_ANSWER = "I have no notes on this question."
 
@@ -32,6 +34,25 @@ class ChatModel:
     connect: Callable[[], Callable[[str, Sequence[str], str], str]]
 
 
+def hosted_chat_model(url: str, name: str, key_variable: str | None = None) -> ChatModel:
+    """A model behind a chat-completions endpoint.
+
+    The key is read from the executors' environment variable `key_variable`, so that it appears in
+    no plan or log.
+    """
+
+    def connect():
+        headers = {"Authorization": f"Bearer {os.environ[key_variable]}"} if key_variable else {}
+
+        def ask(prompt: str, passages: Sequence[str], question: str) -> str:
+            payload = {"model": name, "messages": [{"role": "user", "content": prompt}]}
+            return post_json(url, payload, headers)["choices"][0]["message"]["content"]
+
+        return ask
+
+    return ChatModel(name, connect)
+
+
 def _quote_context(prompt: str, passages: Sequence[str], question: str) -> str:
     def words(text: str) -> set[str]:
         return set(re.findall(r"[^\W_]+", text.lower()))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.columns import summarize
 from meterhouse.retrieval.vectors import list_array, unit_matrix, unit_slices
 from meterhouse.sinks.files import store_result
+from meterhouse.storage import cached
 
 log = logging.getLogger(__name__)
 
@@ -124,13 +125,10 @@ def fit_clusters(
 
 def build_index(vectors: DataFrame, path: str, count: int = 16) -> DataFrame:
     """Cluster usable vectors, store `centres` and `assignment` under `path`, return the latter."""
-    vectors.persist()
-    try:
+    with cached(vectors):
         clustering = fit_clusters(vectors, count)
         assignment = _assigned(vectors, clustering).drop("embedding")
         assignment = store_result(assignment, f"{path}/assignment")
-    finally:
-        vectors.unpersist()
     centres = pa.table(
         {
             "cluster_id": pa.array(range(len(clustering.centres)), pa.int32()),

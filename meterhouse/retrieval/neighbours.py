@@ -20,7 +20,7 @@ from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import top_per_group
 from meterhouse.retrieval.clusters import fit_clusters
 from meterhouse.retrieval.vectors import list_array, unit_matrix, unit_slices
-from meterhouse.storage import materialize
+from meterhouse.storage import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -104,11 +104,9 @@ def exact_neighbours(
 
 def _cell_centres(vectors: DataFrame, size: int) -> np.ndarray:
     cells = min(math.isqrt(size), MAX_CELLS)
-    training = vectors.sample(min(1.0, cells * TRAINING_ROWS_PER_CELL / size), seed=0).persist()
-    try:
+    share = min(1.0, cells * TRAINING_ROWS_PER_CELL / size)
+    with cached(vectors.sample(share, seed=0)) as training:
         centres = fit_clusters(training, cells, settled_share=0.8).centres
-    finally:
-        training.unpersist()
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
 

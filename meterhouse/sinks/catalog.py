@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ class Dataset:
         self.location = self._storage.qualify(location)
         database = identifier(name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.location)}")
-        registered = spark.catalog.getDatabase(database).locationUri
+        registered = unquote(spark.catalog.getDatabase(database).locationUri)
         if registered.rstrip("/") != self.location:
             raise ValueError(f"dataset {name} already exists at {registered}")
 
@@ -80,11 +81,11 @@ class Dataset:
     def reload_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create an unpartitioned table unless it is present, and leave only `rows` in it."""
         name = self.qualified(table)
+        rows.write.parquet(self.path(table), mode="overwrite")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toNullable().toDDL()})
             USING parquet LOCATION {literal(self.path(table))}"""
         )
-        rows.write.parquet(self.path(table), mode="overwrite")
         self.spark.catalog.refreshTable(name)
         return self.read(table)
 

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from meterhouse.functions.times import day_of, month_start
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, no_rows
-from meterhouse.operators.joins import having_key, upsert
-from meterhouse.storage import Storage
+from meterhouse.operators.joins import having_key, lacking_key
+from meterhouse.storage import Storage, cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -143,20 +144,19 @@ class StoredTable:
     def merge(self, batch: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
         """Upsert a batch that has one row per key; a key must determine its partition.
 
-        Only the files that hold a key of the batch are rewritten, as `combine(their rows, batch)`.
-        By default the batch's rows replace the stored ones.
+        Only the files that hold a key of the batch are rewritten. The batch's rows replace the
+        stored ones, unless `combine(stored rows with these keys, batch)` is given to decide.
         """
         if not self.partitions():
             self.append(batch)
             return
-        batch.persist()
-        try:
-            nearby = self.locate(self.partitions_of(batch))
-            files = files_of(having_key(nearby, batch.select(*key)))
-            stored = self.read(files)
-            self.replace(combine(stored, batch) if combine else upsert(stored, batch, key), files)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            nearby = self.locate(self.partitions_of(batch)).select(*key, "data_file")
+            with cached(having_key(nearby, batch.select(*key))) as matches:
+                files = files_of(matches)
+                stored, matched = self.read(files), broadcast_if_small(matches).select(*key)
+                winners = combine(having_key(stored, matched), batch) if combine else batch
+                self.replace(lacking_key(stored, matched).unionByName(winners), files)
 
     def replace(self, rows: DataFrame, parts: Collection[str], arranged: bool = False) -> None:
         """In one change, drop the rows of `parts` and add `rows`, which may derive from them.
@@ -210,26 +210,18 @@ class StoredTable:
         self._written = True
         if self._storage.exists(self._entry(version, "done")):
             return
-        self._keep_replaced(change["replaces"], self._entry(version, "before"))
+        self._storage.move_missing(self.path, self._entry(version, "before"), change["replaces"])
         self._move_in(f"{self._journal}/{change['draft']}")
         if self.catalog_name:
             self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
         self._storage.create(self._entry(version, "done"))
 
-    def _keep_replaced(self, parts: Collection[str], history: str) -> None:
-        for part in parts:
-            kept = f"{history}/{part}"
-            if not self._storage.exists(kept):
-                self._storage.make_folder(kept.rpartition("/")[0])
-                self._storage.move(f"{self.path}/{part}", kept)
-
     def _move_in(self, draft: str) -> None:
-        present = self.partitions()
-        for partition in self._storage.names(draft, "*=*"):
-            if partition in present:
-                files = self._storage.names(f"{draft}/{partition}", "part-*")
-                entries = [f"{partition}/{name}" for name in files]
-            else:
-                entries = [partition]
-            for entry in entries:
-                self._storage.move(f"{draft}/{entry}", f"{self.path}/{entry}")
+        """Move new partitions in whole, and the files of the others one by one."""
+        drafted, present = set(self._storage.names(draft, "*=*")), self.partitions()
+        files = [
+            f"{partition}/{name}"
+            for partition in drafted & present
+            for name in self._storage.names(f"{draft}/{partition}", "part-*")
+        ]
+        self._storage.move_missing(draft, self.path, [*(drafted - present), *files])

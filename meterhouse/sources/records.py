@@ -21,7 +21,7 @@ from meterhouse.storage import materialize
 log = logging.getLogger(__name__)
 
 # Records are numbered in blocks of this many lines, so that no task sorts a whole file.
-LINE_BLOCK = "line_no DIV 65536"
+LINE_BLOCK = "line_no DIV 16384"
 LOGGED_REJECTIONS = 50
 
 
@@ -38,6 +38,9 @@ def per_service(expression_for: Callable[[Service], str | int]) -> str:
     return f"if(service = '{YELLOW.name}', {expression_for(YELLOW)}, {expression_for(GREEN)})"
 
 
+LAYOUT_WIDTH = per_service(lambda service: len(service.columns))
+
+
 def _with_service(lines: DataFrame) -> DataFrame:
     filename = base_name("file_path")
     return derive(lines, filename=filename, service=file_service(filename))
@@ -89,10 +92,6 @@ class PositionalFormat:
         """The first column of the layout whose entry in `fields` is invalid, if any."""
         return per_service(lambda service: fields.first_invalid("fields", self._forms(service)))
 
-    def _diagnose(self, records: DataFrame) -> DataFrame:
-        width = per_service(lambda service: len(service.columns))
-        return _diagnose(records, width, self.invalid_column(), self.allows_surplus_fields)
-
     def _typed(self, records: DataFrame) -> DataFrame:
         def value(name: str) -> str:
             at = per_service(lambda s: s.columns.index(name) if name in s.columns else -1)
@@ -104,12 +103,16 @@ class PositionalFormat:
     def bad_records(self, lines: DataFrame) -> DataFrame:
         """Each bad record, with the `reason` and, for an invalid value, its `column_name`."""
         suspects = records_of(lines).where(f"NOT {self.is_plainly_good()}")
-        bad = self._diagnose(suspects).where("reason IS NOT NULL")
+        invalid = self.invalid_column()
+        checked = _diagnose(suspects, LAYOUT_WIDTH, invalid, self.allows_surplus_fields)
+        bad = checked.where("reason IS NOT NULL")
         return bad.select("file_path", "line_no", "reason", "column_name", "line_text")
 
     def good_records(self, lines: DataFrame) -> DataFrame:
         """Every record that is not among the bad ones, typed."""
-        return self._typed(self._diagnose(records_of(lines)).where("reason IS NULL"))
+        invalid = f"if({self.is_plainly_good()}, NULL, {self.invalid_column()})"
+        checked = _diagnose(records_of(lines), LAYOUT_WIDTH, invalid, self.allows_surplus_fields)
+        return self._typed(checked.where("reason IS NULL"))
 
     def parse_files(self, lines: DataFrame) -> ParsedFiles:
         """Type the records of all files, leaving out whole any file that has a bad one."""

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex
+_PARALLEL_MOVES = 8
 
 
 class Storage:
@@ -37,6 +41,20 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_missing(self, source: str, target: str, entries: Iterable[str]) -> None:
+        """Move entries of one folder to the same places in another, unless they are there.
+
+        The moves run side by side, because on an object store each of them is a copy.
+        """
+
+        def move_one(entry: str) -> None:
+            if not self.exists(f"{target}/{entry}"):
+                self.make_folder(f"{target}/{entry}".rpartition("/")[0])
+                self.move(f"{source}/{entry}", f"{target}/{entry}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move_one, entries))
+
     def create(self, path: str, text: str = "") -> None:
         """Write a new small file; an existing one is never replaced."""
         if self.exists(path):
@@ -100,3 +118,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors within a block; what a lost executor held is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,6 +10,7 @@ from meterhouse.functions.json import as_number, as_string, elements, first_or_s
 from meterhouse.operators.columns import derive, derive_once, summarize
 from meterhouse.operators.ranking import rank_all
 from meterhouse.sources.json import parse_json
+from meterhouse.sources.web import post_json
 from meterhouse.tips.scoring import CATEGORY_FEATURES, FEATURES, PREDICTION, Scorer
 
 Instance = dict[str, float | str | None]
@@ -28,6 +29,11 @@ _INSTANCE_FIELDS = [
 REQUEST_ROWS = 1_000
 
 
+def model_server(url: str) -> Callable[[], Predict]:
+    """The `connect` of `served_scorer` for a server that takes `instances` as JSON over HTTP."""
+    return lambda: lambda instances: post_json(url, {"instances": instances})["predictions"]
+
+
 def served_scorer(connect: Callable[[], Predict], request_rows: int = REQUEST_ROWS) -> Scorer:
     """A scorer that calls an outside model from the executors.
 

@@ -4,8 +4,9 @@ import uuid
 import pytest
 
 from meterhouse.session import build_session
-from meterhouse.sinks.catalog import scratch_dataset
+from meterhouse.sinks.catalog import Dataset
 from meterhouse.sources.database import Database
+from meterhouse.storage import scratch_path
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -57,7 +58,7 @@ def data_dir(request):
 
 @pytest.fixture
 def dataset(spark):
-    return scratch_dataset(spark, "test")
+    return Dataset(spark, f"test_{uuid.uuid4().hex}", scratch_path(spark, "a dataset"))
 
 
 @pytest.fixture

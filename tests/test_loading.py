@@ -101,6 +101,14 @@ def test_a_stopped_load_is_completed_and_a_repeated_one_adds_nothing(dataset, di
     assert dataset.read(YELLOW.table).count() == 4
 
 
+@both_dialects
+def test_repeats_in_different_parts_of_one_file_all_stay(dataset, dialect, tmp_path):
+    for part in ("part-0.csv.gz", "part-1.csv.gz"):
+        write_lines(tmp_path / f"{YELLOW.filename('2021-01')}.gz" / part, [header(YELLOW), line(A)])
+    assert load(dataset, dialect, tmp_path).isEmpty()
+    assert bag(loaded_records(dataset, dialect), *DAY_AND_FILE) == {(1, "01"): 2}
+
+
 def test_staging_holds_only_the_current_batch(dataset, tmp_path):
     deliver(tmp_path, "2021-01", [A, B])
     deliver(tmp_path, "2021-02", [C])

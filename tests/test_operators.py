@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import having_key, rows_to_insert, upsert
+from meterhouse.operators.joins import having_key, lacking_key, rows_to_insert
 from meterhouse.operators.pagerank import walk_shares
 from meterhouse.operators.quantiles import percentiles
 from meterhouse.operators.ranking import add_ordinal, rank_all
@@ -26,12 +26,11 @@ def test_one_merge_of_many_sources_equals_merging_them_in_turn(spark):
     assert bag(rows_to_insert(batch, "key", "source", stored)) == Counter(expected)
 
 
-def test_null_keys_are_equal_in_upserts_and_filters(spark):
-    stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key int, value string")
-    batch = spark.createDataFrame([(2, None), (3, "d"), (None, "e")], "key int, value string")
-    assert dict(upsert(stored, batch, ["key"]).collect()) == {1: "a", 2: None, 3: "d", None: "e"}
-    assert upsert(stored, batch, ["key"]).count() == 4
-    assert dict(having_key(stored, batch.select("key")).collect()) == {2: "b", None: "c"}
+def test_null_keys_are_equal_in_filters(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key int, value string")
+    keys = spark.createDataFrame([(2,), (2,), (3,), (None,)], "key int")
+    assert bag(having_key(rows, keys)) == Counter([(2, "b"), (None, "c")])
+    assert bag(lacking_key(rows, keys)) == Counter([(1, "a")])
 
 
 def test_ordinals_run_through_uneven_blocks(spark):
