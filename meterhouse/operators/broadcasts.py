@@ -1,4 +1,4 @@
-"""The one place where a table is broadcast."""
+"""Sizes of tables, and the one place where a table is broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 8 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate: the file sizes for a scan, and a huge number where it cannot tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Have a stored table sent to every task if its files take at most `BROADCAST_BYTES`.
 
     A larger table, or one of unknown size, is joined by a shuffle, in which adaptive execution
     splits the hot keys.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table

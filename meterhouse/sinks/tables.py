@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from meterhouse.functions.times import day_of, month_start
-from meterhouse.operators.broadcasts import broadcast_if_small
+from meterhouse.operators.broadcasts import broadcast_if_small, estimated_bytes
 from meterhouse.operators.columns import derive, no_rows
 from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.storage import Storage, cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_WRITE_BYTES = 16 * 2**20
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,13 +37,13 @@ class ConcurrentWriteError(RuntimeError):
 class Partitioning:
     """A partition column and the expression that derives it from a row.
 
-    Rows are handed to the writing tasks by `spread`, which may be finer than the partitions.
+    A partition's rows are written together, unless `spread` groups them more finely.
     """
 
     column: str
     data_type: DataType
     expression: str
-    spread: str
+    spread: str | None = None
 
     @property
     def folder(self) -> str:
@@ -52,7 +53,7 @@ class Partitioning:
 
 
 def by_day(time: str, column: str = "pickup_date") -> Partitioning:
-    return Partitioning(column, DateType(), day_of(time), spread=day_of(time))
+    return Partitioning(column, DateType(), day_of(time))
 
 
 def by_month(time: str, column: str = "pickup_month") -> Partitioning:
@@ -63,8 +64,7 @@ def by_month(time: str, column: str = "pickup_month") -> Partitioning:
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """For tables without a time; the column's name pins the number of buckets."""
-    bucket = f"pmod(hash({key}), {buckets})"
-    return Partitioning(f"bucket_of_{buckets}", IntegerType(), bucket, spread=bucket)
+    return Partitioning(f"bucket_of_{buckets}", IntegerType(), f"pmod(hash({key}), {buckets})")
 
 
 def files_of(located: DataFrame) -> set[str]:
@@ -161,14 +161,12 @@ class StoredTable:
     def replace(self, rows: DataFrame, parts: Collection[str], arranged: bool = False) -> None:
         """In one change, drop the rows of `parts` and add `rows`, which may derive from them.
 
-        Files are sized by adaptive execution, which also spreads a hot partition over many
-        tasks. Rows that are already `arranged` in tasks are written as they are.
+        Rows that are already `arranged` in tasks are written without a further shuffle.
         """
         column = self.partitioning.column
         placed = rows.selectExpr("*", f"{self.partitioning.expression} AS {column}")
         if not arranged:
-            placed = derive(placed, _spread=self.partitioning.spread)
-            placed = placed.hint("rebalance", "_spread").drop("_spread")
+            placed = self._arrange(placed)
         draft = self._storage.new_draft(self._journal)
         change = {
             "draft": draft.rsplit("/", 1)[1],
@@ -185,6 +183,16 @@ class StoredTable:
         self._finish(self._version, change)
         self._storage.discard(draft)
 
+    def _arrange(self, placed: DataFrame) -> DataFrame:
+        """Group rows for writing; a rebalance sizes the files and splits hot partitions."""
+        column, spread = self.partitioning.column, self.partitioning.spread
+        if spread:
+            return derive(placed, _spread=spread).hint("rebalance", "_spread").drop("_spread")
+        if estimated_bytes(placed) <= SMALL_WRITE_BYTES:
+            # A rebalance would leave one task to create all the small files, one after another.
+            return placed.repartition(self.spark.sparkContext.defaultParallelism, column)
+        return placed.hint("rebalance", column)
+
     def _present(self, parts: Collection[str]) -> set[str]:
         partitions = self.partitions() if parts else ()
         return {part for part in parts if part.partition("/")[0] in partitions}

@@ -13,6 +13,7 @@ from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality import queries as quality
 from meterhouse.reports import queries as reports
 from meterhouse.responses import queries as responses
+from meterhouse.sinks import tables
 from meterhouse.sinks.tables import StoredTable, by_day, by_month
 from meterhouse.sources.tables import files_between, read_raw_trips
 from meterhouse.storage import materialize
@@ -34,6 +35,7 @@ def largest_task(rows) -> int:
 def nothing_is_small(settings, monkeypatch):
     settings(autoBroadcastJoinThreshold=100)
     monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 100)
 
 
 @pytest.fixture
