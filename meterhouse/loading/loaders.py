@@ -39,11 +39,12 @@ def _for_each_service(
     files: Sequence[TripFile],
     load: Callable[[RawTable, Sequence[TripFile]], Result],
 ) -> list[Result]:
-    batches = [
-        (table, [file for file in files if file.service == table.service])
-        for table in set_up_tables(dataset, dialect)
-    ]
-    return run_together(dataset.spark, lambda batch: load(*batch), (b for b in batches if b[1]))
+    def load_own_files(table: RawTable) -> Result:
+        return load(table, [file for file in files if file.service == table.service])
+
+    delivering = {file.service for file in files}
+    tables = [table for table in set_up_tables(dataset, dialect) if table.service in delivering]
+    return run_together(dataset.spark, load_own_files, tables)
 
 
 def load_rowstore(
@@ -87,12 +88,13 @@ def load_partitioned(
     def load(table: RawTable, files: Sequence[TripFile]) -> DataFrame:
         months = sorted({file.month for file in files})
         folder = f"{landing}/{table.service.table}"
-        _land(dataset, files, folder)
-        columns = table.service.schema(PARTITIONED.format.types)
-        dataset.define_table(f"{table.service.table}_landed", columns, _LANDED_CSV, folder)
-        landed = (_external_lines(dataset, table.service, month, folder) for month in months)
-        parsed = PARTITIONED.format.parse_files(number_lines(reduce(DataFrame.union, landed)))
-        table.merge(_replace_month_tables(table, table.hashed(parsed.records), months))
+        with table.stored.exclusive():
+            _land(dataset, files, folder)
+            columns = table.service.schema(PARTITIONED.format.types)
+            dataset.define_table(f"{table.service.table}_landed", columns, _LANDED_CSV, folder)
+            landed = (_external_lines(dataset, table.service, month, folder) for month in months)
+            parsed = PARTITIONED.format.parse_files(number_lines(reduce(DataFrame.union, landed)))
+            table.merge(_replace_month_tables(table, table.hashed(parsed.records), months))
         return parsed.rejected
 
     files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))

@@ -81,8 +81,13 @@ class RawTable:
         )
 
     def load(self, records: DataFrame) -> None:
-        """Hash records into the staging table, which holds only this batch, and merge them."""
-        self.merge(self.dataset.reload_table(f"{self.service.table}_staging", self.hashed(records)))
+        """Hash records into the staging table, which holds only this batch, and merge them.
+
+        Loads of one table share the staging table, so they take turns.
+        """
+        with self.stored.exclusive():
+            staging = f"{self.service.table}_staging"
+            self.merge(self.dataset.reload_table(staging, self.hashed(records)))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the hashed rows whose hash neither this table nor an earlier file has."""

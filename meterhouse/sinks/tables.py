@@ -11,7 +11,8 @@ file is ever deleted: the files that a change replaces are kept beside its journ
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from meterhouse.functions.times import day_of, month_start
 from meterhouse.operators.broadcasts import broadcast_if_small, estimated_bytes
 from meterhouse.operators.columns import derive, no_rows
 from meterhouse.operators.joins import having_key, lacking_key
+from meterhouse.sinks.leases import lease
 from meterhouse.storage import Storage, cached
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -106,6 +108,13 @@ class StoredTable:
             self._schema = self.spark.read.parquet(self.path).drop(self.partitioning.column).schema
         return self._schema
 
+    @contextmanager
+    def exclusive(self) -> Iterator[None]:
+        """Wait until no other job is in this block, and go on from the state that it left."""
+        with lease(self._storage, f"{self._journal}/lease"):
+            self._resume()
+            yield
+
     def exists(self) -> bool:
         """Whether anything was ever written, even if it was no rows."""
         return self._written or bool(self.partitions())

@@ -34,6 +34,14 @@ class Storage:
         """Sorted names of the entries of `folder`; none if it does not exist."""
         return [path.rsplit("/", 1)[1] for path in self.glob(f"{folder}/{pattern}")]
 
+    def modification_times(self, folder: str) -> dict[str, float]:
+        """When each entry of `folder` was last written, in seconds on the file system's clock."""
+        listed = self._fs.listStatus(self._path(folder))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in listed}
+
+    def touch(self, path: str) -> None:
+        self._fs.create(self._path(path), True).close()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -19,9 +19,9 @@ def start_monthly_loads(
 ) -> list[StreamingQuery]:
     """Merge the monthly files that appear in `inbox` into the raw tables, one query per service.
 
-    A table's checkpoint lies beside it in the dataset. Spark runs one query per checkpoint and its
-    batches in turn, so each table has one load at a time. A malformed file fails its batch, which
-    is tried again at the next start, so no later month gets ahead of it.
+    A table's checkpoint lies beside it in the dataset, and a batch waits for any other load of
+    its table. A malformed file fails its batch, which is tried again at the next start, so no
+    later month gets ahead of it.
     """
     types = dialect.format.types
     return [

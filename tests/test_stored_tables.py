@@ -1,12 +1,15 @@
+import time
 from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 
+from meterhouse.session import run_together
+from meterhouse.sinks import leases
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.tables import ConcurrentWriteError, StoredTable, by_day, by_month
 from meterhouse.storage import Storage, scratch_path
-from tests.builders import bag, column, data_files, stopped_at
+from tests.builders import bag, column, data_files, stopped_at, write_lines
 
 DAYS = {1: "'2021-01-01'", 2: "'2021-01-01'", 3: "'2021-01-02'", 4: "NULL", 5: "'2021-01-03'"}
 
@@ -70,6 +73,23 @@ def test_the_second_of_two_overlapping_writers_fails(spark, reopen):
     assert column(reopen().read(), "value") == ["first"]
 
 
+def test_exclusive_writers_take_turns_and_outwait_a_dead_one(spark, reopen, tmp_path, monkeypatch):
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 2)
+    write_lines(tmp_path / "table/_journal/lease/of-a-killed-job", [])
+    steps = []
+
+    def write(table: StoredTable) -> None:
+        with table.exclusive():
+            steps.append("in")
+            time.sleep(3)
+            table.append(rows(spark, "new", 1))
+            steps.append("out")
+
+    run_together(spark, write, [reopen(), reopen()])
+    assert steps == ["in", "out", "in", "out"]
+    assert column(reopen().read(), "key") == [1, 1]
+
+
 def test_a_table_overwritten_with_nothing_exists_and_has_columns(spark, reopen):
     assert not reopen().exists()
     reopen().append(rows(spark, "old", 1, 4))
