@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm.groups import store
+from meterhouse.llm.groups import never_broadcast, store
 from meterhouse.sources.tables import table_path
 
 # Tells documents apart even where ids repeat or are null, and sorts by id with nulls last.
@@ -56,7 +56,7 @@ def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     losing = store(outcomes.where("NOT all_stay").drop("all_stay"), "losing-keys")
     rows = working_rows(docs)
-    untouched = own_columns(rows.join(losing, "doc_key", "left_anti"), docs)
+    untouched = own_columns(rows.join(never_broadcast(losing), "doc_key", "left_anti"), docs)
     thinned = losing.where("one_stays")
     if thinned.isEmpty():
         return untouched

@@ -46,19 +46,30 @@ def group_totals(
     return store(groups.where(having), "totals")
 
 
-def join_totals(
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that its join has one plan at every size."""
+    return table.hint("merge")
+
+
+def join_by_salt(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join salted `rows` to stored `totals` that were taken over them.
+    """Join salted `rows` to the `totals` taken over them, so that no task gets a whole group.
 
-    Totals within both the library's and the session's size limit are broadcast. Larger ones are
-    copied once for each salt of their group, so that no task receives a whole group.
+    A group's totals are copied once for each salt that it has.
     """
+    copies = totals.withColumn("salt", F.explode("salts")).drop("salts")
+    return rows.join(never_broadcast(copies), [*keys, "salt"], how)
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As `join_by_salt`, but totals within the library's and the session's limit are broadcast."""
     session_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(totals) <= min(BROADCAST_BYTES, session_limit):
         return rows.join(F.broadcast(totals.drop("salts")), list(keys), how)
-    copies = totals.withColumn("salt", F.explode("salts")).drop("salts")
-    return rows.join(copies, [*keys, "salt"], how)
+    return join_by_salt(rows, totals, keys, how)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from meterhouse.llm.decontamination import find_contamination
 from meterhouse.llm.documents import read_corpus_table
 from meterhouse.llm.exact_dedup import find_exact_duplicates
+from meterhouse.llm.language_model import fit_language_model, score_documents
+from meterhouse.llm.licenses import scan_licenses
 from meterhouse.llm.mixing import cyclic_weights, plan_mix
+from meterhouse.llm.passage_dedup import remove_repeated_passages
+from meterhouse.llm.pii import find_personal_data, pattern_examples, train_span_model
+from meterhouse.llm.pii_patterns import PATTERN_KINDS
 from meterhouse.llm.simhash import find_near_duplicates
 from meterhouse.llm.token_counts import count_tokens, load_piece_scores
 from meterhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -38,6 +43,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, data_dir), benchmark)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the row that stays."""
     return find_exact_duplicates(_documents(spark, data_dir))
@@ -55,6 +65,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of six sevenths of the corpus."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has too."""
+    return remove_repeated_passages(_documents(spark, data_dir))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its component of near duplicates."""
     return find_near_duplicates(_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans of personal data."""
+    docs = _documents(spark, data_dir)
+    found = find_personal_data(docs, train_span_model(pattern_examples(docs)))
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = (
+        f"CAST(size(filter(pattern_spans, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}"
+        for kind in PATTERN_KINDS
+    )
+    digest = f"sha2({joined.format('pattern_spans')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{joined.format('spans')} AS spans")
