@@ -47,6 +47,10 @@ DECISIVE_WORDS = _DENIALS | frozenset(
 
 _COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "search_log": 4}
 
+# Goes in front of every block. Zstandard does not entropy-code a few literals, so without it a
+# match could make a very short block larger.
+_BALLAST = bytes(range(256))
+
 
 @dataclass(frozen=True)
 class LicenseScan:
@@ -78,7 +82,7 @@ class _Compressor:
         self._zstd = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def size(self, block: bytes) -> int:
-        return len(self._zstd.compress(block))
+        return len(self._zstd.compress(_BALLAST + block))
 
 
 class _Template:
