@@ -34,7 +34,7 @@ _NOTICE_TYPE = pa.struct(
 )
 
 # Letters and numbers are words of their own, so that "GPLv3" reads like "GPL version 3".
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+_WORD = re.compile(r"[^\W\d_]+(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _DENIALS = frozenset({"not", "never", "longer"})
 
@@ -88,12 +88,18 @@ class _Compressor:
 class _Template:
     def __init__(self, name: str, wording: str, plain: _Compressor):
         self.name, self.words = name, [_canonical(word) for word in _WORD.findall(wording)]
+        self.abbreviations = {_canonical(word) for word in _WORD.findall(name)}
         self.compressor = _Compressor(self.words)
         itself = f" {' '.join(self.words)} ".encode()
         self.full_saving = plain.size(itself) - self.compressor.size(itself)
         # A power of two that is at least as long as any notice that can match.
         self.reach = max(16, 2 ** (3 * len(self.words) // 2).bit_length())
 
+    def is_changed_by(self, expected: str, found: str) -> bool:
+        """Whether an edit alters the meaning; adding the licence's own abbreviation does not."""
+        adds_meaning = found in DECISIVE_WORDS and found not in self.abbreviations
+        return expected[:1].isdigit() or expected in DECISIVE_WORDS or adds_meaning
+
 
 def align(template: Sequence[str], block: Sequence[str]) -> tuple[int, int, list[tuple[str, str]]]:
     """The stretch of `block` with the fewest word edits from `template`, and those edits.
@@ -147,7 +153,7 @@ class _Scanner:
             start, end, edits = align(template.words, block)
             if start == end or len(edits) > self.scan.max_difference * len(template.words):
                 return None
-            altered = any(old[:1].isdigit() or {old, new} & DECISIVE_WORDS for old, new in edits)
+            altered = any(template.is_changed_by(*edit) for edit in edits)
             if not altered and _DENIALS.isdisjoint(block[max(start - 2, 0) : start]):
                 return start, end, edits
             block[start:end] = [""] * (end - start)

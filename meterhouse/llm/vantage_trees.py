@@ -45,7 +45,7 @@ def _shard(fingerprints: DataFrame, max_distance: int, shard_points: int) -> Dat
 
     The vantage point of a shard is the hash of its number, which saves a pass to elect one.
     """
-    points = fingerprints.selectExpr("fingerprint", "1L AS shard", "0L AS visits")
+    points = store(fingerprints.selectExpr("fingerprint", "1L AS shard", "0L AS visits"), "shards")
     for depth in range(_MAX_DEPTH):
         measured = points.selectExpr("*", "bit_count(fingerprint ^ xxhash64(shard)) AS distance")
         radii = store(_radii(measured, max_distance, shard_points), "radii")
@@ -111,7 +111,7 @@ def hamming_links(
     spanning: bool = False,
     shard_points: int = SHARD_POINTS,
 ) -> DataFrame:
-    """The pairs `left` < `right` of a stored, distinct `fingerprint` column that are near.
+    """The pairs `left` < `right` of distinct values in the column `fingerprint` that are near.
 
     With `spanning`, each leaf passes on only enough links to connect the same components, so a
     dense cluster costs links in proportion to its size.
