@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.layouts import parse_filename, parse_month, service_named
 from meterhouse.loading import export, ingest, loaders, maintenance
 from meterhouse.loading.dialects import DIALECTS, ROWSTORE
-from meterhouse.loading.raw_tables import RawTable, describe_tables, set_up_tables
+from meterhouse.loading.raw_tables import RawTable, describe_tables, file_ledger, set_up_tables
 from meterhouse.plans import build, refresh
 from meterhouse.plans.marts import read_lookups
 from meterhouse.quality import files, profiles
 from meterhouse.responses.brands import REPORT_KEYS, report_brand_prices
+from meterhouse.responses.json_arrays import field_totals, load_json_arrays
 from meterhouse.retrieval import answers
 from meterhouse.retrieval.search import search_by_embedding
 from meterhouse.retrieval.store import open_store
@@ -33,11 +34,11 @@ from meterhouse.sources.database import CHUNK_ROWS, Database, raw_source, read_s
 from meterhouse.sources.deliveries import Months, find_trip_files, read_lines
 from meterhouse.sources.json import read_response_files
 from meterhouse.sources.tables import read_raw_trips, read_table, read_trip_records, trip_records
-from meterhouse.streaming.loads import start_monthly_loads
-from meterhouse.streaming.sinks import wait_for
+from meterhouse.streaming.loads import backfill_and_watch
 from meterhouse.tips import scoring, served, training
 
 FINDINGS = 3
+PREVIEW_ROWS = 50
 QUERY_PACKAGES = "loading plans quality reports responses retrieval streaming tips".split()
 
 Arguments = argparse.Namespace
@@ -91,13 +92,22 @@ def _database(args: Arguments) -> Database:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=60)
+    """Print the start of a result; Spark says so if there is more."""
+    rows.show(PREVIEW_ROWS, truncate=60)
+
+
+def _print_all(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _report_rejected(rejected: DataFrame) -> int:
-    count = rejected.count()
-    print(f"{count} file(s) rejected")
-    return FINDINGS if count else 0
+    if rejected.isEmpty():
+        return 0
+    print("Rejected files:")
+    _print_all(rejected.orderBy("file_path"))
+    return FINDINGS
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -116,7 +126,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     optional("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
     DATA,
     optional("--output", "folder for the result as Parquet; by default its first rows are shown"),
-    optional("--work-dir", "for stream_* queries: folder that keeps output and progress"),
+    optional("--work-dir", "folder for a stream's progress, or for the report of files left out"),
 )
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a model, check, report or stream on a folder of input tables."""
@@ -125,12 +135,14 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
     _show(store_result(result, args.output) if args.output else result)
 
 
-@command("inspect", DELIVERIES)
+@command("inspect", DELIVERIES, optional("--output", "folder to store both reports in as well"))
 def inspect_files(spark: SparkSession, args: Arguments) -> None:
-    """Show which loader would accept each delivered file, and which headers have drifted."""
+    """List which loader would accept each delivered file, and which headers have drifted."""
     lines = read_lines(spark, find_trip_files(spark, args.deliveries))
-    _show(files.file_verdicts(lines).orderBy("rowstore_ok", "file_path"))
-    _show(files.header_differences(lines).orderBy("file_path", "column_name"))
+    reports = {"verdicts": files.file_verdicts(lines), "headers": files.header_differences(lines)}
+    for name, report in reports.items():
+        report = store_result(report, f"{args.output}/{name}") if args.output else report
+        _print_all(report.orderBy("file_path"))
 
 
 @command(
@@ -192,12 +204,12 @@ def load(spark: SparkSession, args: Arguments) -> int:
     return _report_rejected(rejected)
 
 
-@command("backfill", *DATASET, DIALECT, DELIVERIES, SERVICE, *MONTH_RANGE, MULTI_LINE)
-def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Load a range of monthly files in one pass."""
-    dataset, dialect = _dataset(spark, args), DIALECTS[args.dialect]
-    loaders.backfill(
-        dataset, args.deliveries, args.service, args.first, args.last, dialect, args.multi_line
+@command("backfill", *DATASET, DIALECT, DELIVERIES, SERVICE, *MONTH_RANGE)
+def backfill(spark: SparkSession, args: Arguments) -> int:
+    """Validate and load a range of monthly files in one pass."""
+    dataset, chosen = _dataset(spark, args), (args.service, args.first, args.last)
+    return _report_rejected(
+        loaders.backfill(dataset, args.deliveries, *chosen, DIALECTS[args.dialect])
     )
 
 
@@ -206,31 +218,34 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     *DATASET,
     DIALECT,
     DELIVERIES,
-    MULTI_LINE,
+    optional("--backfill-through", "first backfill the months up to YYYY-MM", type=parse_month),
     optional("--interval", "keep running and look this often, such as '10 minutes'"),
 )
-def watch(spark: SparkSession, args: Arguments) -> None:
-    """Load the monthly files that have arrived since the last run."""
-    dataset, dialect = _dataset(spark, args), DIALECTS[args.dialect]
-    wait_for(start_monthly_loads(dataset, args.deliveries, dialect, args.interval, args.multi_line))
+def watch(spark: SparkSession, args: Arguments) -> int:
+    """Load the files that have arrived since the last run, and list all that stand rejected."""
+    dataset, past = _dataset(spark, args), Months(last=args.backfill_through or "")
+    ledger = backfill_and_watch(
+        dataset, args.deliveries, past, DIALECTS[args.dialect], args.interval
+    )
+    return _report_rejected(ledger.where("status = 'rejected'"))
 
 
-@command(
-    "withdraw",
-    *DATASET,
-    DIALECT,
-    DELIVERIES,
-    *MONTH_RANGE,
-    required("--file", "name of the file to withdraw"),
-    optional("--withdrawn-before", "other files that must stay out", nargs="*", default=()),
-)
-def withdraw(spark: SparkSession, args: Arguments) -> None:
-    """Undo the load of a file; --first and --last give the months that have been loaded."""
-    service, dialect = parse_filename(args.file)[0], DIALECTS[args.dialect]
-    loaded = find_trip_files(spark, args.deliveries, service, Months(args.first, args.last))
-    sources = dialect.format.parse_files(read_lines(spark, loaded)).records
-    table = RawTable(_dataset(spark, args), service, dialect)
-    maintenance.withdraw_file(table, args.file, sources, args.withdrawn_before)
+@command("ledger", *DATASET, DIALECT)
+def show_ledger(spark: SparkSession, args: Arguments) -> None:
+    """List what became of every file that was offered to the raw tables."""
+    _print_all(file_ledger(_dataset(spark, args), DIALECTS[args.dialect]).orderBy("file_path"))
+
+
+@command("withdraw", *DATASET, DIALECT, DELIVERIES, required("--file", "name of the monthly file"))
+def withdraw(spark: SparkSession, args: Arguments) -> int:
+    """Undo the load of a file, provided that all other loaded files can still be read."""
+    table = RawTable(_dataset(spark, args), parse_filename(args.file)[0], DIALECTS[args.dialect])
+    try:
+        maintenance.withdraw_delivered_file(table, args.file, args.deliveries)
+    except maintenance.UnreadableSourceError as refusal:
+        print(f"Nothing was withdrawn; {refusal}")
+        return FINDINGS
+    return 0
 
 
 @command(
@@ -283,6 +298,7 @@ def build_star_schema(spark: SparkSession, args: Arguments) -> int:
     required("--table", "folder of the stored trip table"),
     optional("--policy", "which records count", choices=("late", "high-water", "replace")),
     optional("--daily", "the table is partitioned by day, not by month", action="store_true"),
+    optional("--compact", "then apply corrections and merge small files", action="store_true"),
 )
 def refresh_table(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored trip table up to date; by default late and corrected records count."""
@@ -294,6 +310,8 @@ def refresh_table(spark: SparkSession, args: Arguments) -> None:
         refresh.upsert_trips(table, raw, lookups.payment_types)
     else:
         refresh.refresh_fact(table, raw, lookups)
+    if args.compact:
+        maintenance.compact(table)
 
 
 @command(
@@ -307,6 +325,12 @@ def brand_prices(spark: SparkSession, args: Arguments) -> None:
     _show(report_brand_prices(read_response_files(spark, args.responses), args.output, args.keys))
 
 
+@command("load-json", required("--input", "folder of files that each hold one JSON array"), OUTPUT)
+def load_json(spark: SparkSession, args: Arguments) -> None:
+    """Store JSON array files as a typed table, and list its fields with control totals."""
+    _print_all(field_totals(load_json_arrays(spark, args.input, args.output)).orderBy("field_path"))
+
+
 @command("train", DATA, required("--model", "folder to save the model in"))
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train a tip model on all eligible records."""

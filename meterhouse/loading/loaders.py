@@ -1,50 +1,73 @@
 """Repeatable loads of monthly trip files into the raw tables.
 
+Manual loads, backfills and scheduled loads all check every field in the same way. A file with a
+bad record changes nothing and holds up no other; it is logged, returned and kept in the ledger.
+
 However many files a load covers, each service takes one scan and one merge, with the same result
-as loading the files one by one in order of arrival. Loading a file again adds nothing.
+as loading the files one by one. Loading a file again adds nothing, and while it is unchanged it
+is not even read.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import TypeVar
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from meterhouse.functions.filenames import base_name, file_month
+from meterhouse.functions.filenames import file_month
 from meterhouse.layouts import Service
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE, Dialect
+from meterhouse.loading.landing import land, read_landed_lines
+from meterhouse.loading.ledger import BACKFILL, MANUAL, Run, settled_stamps
 from meterhouse.loading.raw_tables import RawTable, set_up_tables
-from meterhouse.operators.columns import derive
+from meterhouse.operators.columns import derive, no_rows
 from meterhouse.session import run_together
 from meterhouse.sinks.catalog import Dataset
-from meterhouse.sources.csv import read_monthly_files
-from meterhouse.sources.deliveries import (
-    Months,
-    TripFile,
-    find_trip_files,
-    locate_lines,
-    number_lines,
-    read_lines,
-    scan_lines,
-)
-
-Result = TypeVar("Result")
+from meterhouse.sources.deliveries import Months, TripFile, find_trip_files, read_lines
+from meterhouse.sources.records import REJECTIONS, ParsedFiles
+
+# Checks files and stores the accepted records hashed; gives the outcome and the stored batch.
+Stage = Callable[[RawTable, Sequence[TripFile]], tuple[ParsedFiles, DataFrame]]
 
 _LANDED_CSV = """csv OPTIONS (header true, escape '"', recursiveFileLookup true)"""
+_LANDED_LINES = "text OPTIONS (recursiveFileLookup true)"
+
 
+def _stage_in_one_table(
+    table: RawTable, files: Sequence[TripFile]
+) -> tuple[ParsedFiles, DataFrame]:
+    parsed = table.dialect.format.parse_files(read_lines(table.dataset.spark, files))
+    return parsed, table.stage(parsed.records)
 
-def _for_each_service(
+
+def load_files(
+    table: RawTable, files: Sequence[TripFile], run: Run, stage: Stage = _stage_in_one_table
+) -> DataFrame:
+    """Load the files that the ledger has not settled, in the table's turn; returns the rejected."""
+    with table.stored.exclusive():
+        settled = settled_stamps(table.stored, run)
+        due = [file for file in files if settled.get(file.file_path) != file.stamp]
+        if not due:
+            return no_rows(table.dataset.spark, StructType.fromDDL(REJECTIONS))
+        parsed, batch = stage(table, due)
+        table.merge(batch, parsed.verdicts, run, {file.file_path: file.stamp for file in due})
+    return parsed.rejected
+
+
+def _load_all_services(
     dataset: Dataset,
     dialect: Dialect,
     files: Sequence[TripFile],
-    load: Callable[[RawTable, Sequence[TripFile]], Result],
-) -> list[Result]:
-    def load_own_files(table: RawTable) -> Result:
-        return load(table, [file for file in files if file.service == table.service])
+    run: Run,
+    stage: Stage = _stage_in_one_table,
+) -> DataFrame:
+    def load_own_files(table: RawTable) -> DataFrame:
+        return load_files(
+            table, [file for file in files if file.service == table.service], run, stage
+        )
 
-    delivering = {file.service for file in files}
-    tables = [table for table in set_up_tables(dataset, dialect) if table.service in delivering]
-    return run_together(dataset.spark, load_own_files, tables)
+    rejected = run_together(dataset.spark, load_own_files, set_up_tables(dataset, dialect))
+    return reduce(DataFrame.union, rejected)
 
 
 def load_rowstore(
@@ -54,19 +77,25 @@ def load_rowstore(
     year: int | None = None,
     month: int | None = None,
 ) -> DataFrame:
-    """Validate every field of the delivered files and merge them by the seven-field hash.
+    """Merge delivered files, in order of arrival, by the seven-field hash; returns the rejected.
 
-    Without `service`, `year` and `month`, all files are loaded. A file with a bad record changes
-    nothing; such files are logged and returned, each with its first problem.
+    Without `service`, `year` and `month`, all files are loaded.
     """
+    files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))
+    return _load_all_services(dataset, ROWSTORE, files, MANUAL)
 
-    def load(table: RawTable, files: Sequence[TripFile]) -> DataFrame:
-        parsed = ROWSTORE.format.parse_files(read_lines(dataset.spark, files))
-        table.load(parsed.records)
-        return parsed.rejected
 
-    files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))
-    return reduce(DataFrame.union, _for_each_service(dataset, ROWSTORE, files, load))
+def backfill(
+    dataset: Dataset,
+    root: str,
+    service: Service | None = None,
+    first_month: str = Months.first,
+    last_month: str = Months.last,
+    dialect: Dialect = ROWSTORE,
+) -> DataFrame:
+    """Load a range of months (`YYYY-MM`, inclusive), oldest first; returns the rejected."""
+    files = find_trip_files(dataset.spark, root, service, Months(first_month, last_month))
+    return _load_all_services(dataset, dialect, files, BACKFILL)
 
 
 def load_partitioned(
@@ -79,94 +108,43 @@ def load_partitioned(
 ) -> DataFrame:
     """Land the delivered files, read them in place and merge them by the five-field hash.
 
-    Each month leaves an external table of its landed lines, such as `green_tripdata_2021_01_ext`,
-    and a table of its accepted, hashed rows, `green_tripdata_2021_01`. For ad-hoc queries,
-    `green_tripdata_landed` shows all landed files as unchecked columns. Surplus trailing fields
-    are ignored. Files are chosen, rejected and reported as in `load_rowstore`.
+    Each month leaves an external table of all its landed lines, such as
+    `green_tripdata_2021_01_ext`, and a table of the hashed rows that its latest load accepted,
+    `green_tripdata_2021_01`. For ad-hoc queries, `green_tripdata_landed` shows all landed files as
+    unchecked columns. Surplus trailing fields are ignored. Files are chosen as in `load_rowstore`.
     """
-
-    def load(table: RawTable, files: Sequence[TripFile]) -> DataFrame:
-        months = sorted({file.month for file in files})
-        folder = f"{landing}/{table.service.table}"
-        with table.stored.exclusive():
-            _land(dataset, files, folder)
-            columns = table.service.schema(PARTITIONED.format.types)
-            dataset.define_table(f"{table.service.table}_landed", columns, _LANDED_CSV, folder)
-            landed = (_external_lines(dataset, table.service, month, folder) for month in months)
-            parsed = PARTITIONED.format.parse_files(number_lines(reduce(DataFrame.union, landed)))
-            table.merge(_replace_month_tables(table, table.hashed(parsed.records), months))
-        return parsed.rejected
-
     files = find_trip_files(dataset.spark, deliveries, service, Months.of(year, month))
-    return reduce(DataFrame.union, _for_each_service(dataset, PARTITIONED, files, load))
-
-
-def _land(dataset: Dataset, files: Sequence[TripFile], folder: str) -> None:
-    """Copy files, decompressed and otherwise unchanged; landing one again replaces its copy."""
-    lines = scan_lines(dataset.spark, files)
-    if not all(file.path.endswith(".gz") for file in files):
-        # Several tasks may have read one uncompressed file, and its copy must be one file too.
-        lines = lines.repartition("file_path", "part")
-    place = ["file_month", "delivery", "part"]
-    placed = derive(
-        lines,
-        file_month=file_month(base_name("file_path")),
-        delivery="substring_index(file_path, '/', 1)",
+    return _load_all_services(
+        dataset, PARTITIONED, files, MANUAL, partial(_stage_by_month, landing)
     )
-    in_order = placed.sortWithinPartitions(*place, "split_start", "scan_order")
-    writer = in_order.select(*place, "line_text").write.partitionBy(*place).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").text(folder)
-
 
-def _external_lines(dataset: Dataset, service: Service, month: str, folder: str) -> DataFrame:
-    """Define a month's external table and scan it.
 
-    The table shows whole lines, because no mode of the CSV reader accepts surplus fields while
-    refusing missing ones.
-    """
-    table = f"{service.month_table(month)}_ext"
-    dataset.define_table(
-        table,
-        "value string, delivery string, part string",
-        "text",
-        f"{folder}/file_month={month}",
-        partition_by=["delivery", "part"],
+def _stage_by_month(
+    landing: str, table: RawTable, files: Sequence[TripFile]
+) -> tuple[ParsedFiles, DataFrame]:
+    dataset, service = table.dataset, table.service
+    months, folder = sorted({file.month for file in files}), f"{landing}/{service.table}"
+    land(dataset.spark, files, folder)
+    columns = service.schema(PARTITIONED.format.types)
+    dataset.define_table(f"{service.table}_landed", columns, _LANDED_CSV, folder)
+    # These show whole lines: no mode of the CSV reader takes surplus fields but no missing ones.
+    for month in months:
+        name, place = f"{service.month_table(month)}_ext", f"{folder}/file_month={month}"
+        dataset.define_table(name, "value string", _LANDED_LINES, place)
+    parsed = PARTITIONED.format.parse_files(
+        read_landed_lines(dataset.spark, service, files, folder)
     )
-    file_path = f"concat(delivery, '/{service.filename(month)}')"
-    return locate_lines(dataset.read(table), file_path, "part")
+    return parsed, _replace_month_tables(table, table.hashed(parsed.records), months)
 
 
 def _replace_month_tables(table: RawTable, hashed: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Write the tables of all months in one job, and return their rows."""
+    """Write the tables of all months in one job, to a new folder, and return their rows."""
     dataset, service = table.dataset, table.service
-    folder = dataset.path(f"{service.table}_months")
-    writer = derive(hashed, file_month=file_month("filename")).write.partitionBy("file_month")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    folder = dataset.path(f"{service.table}_months/{table.stored.version_number + 1:010d}")
+    by_month = derive(hashed, file_month=file_month("filename"))
+    by_month.write.partitionBy("file_month").parquet(folder, mode="overwrite")
     columns = hashed.schema.toNullable().toDDL()
     locations = {service.month_table(month): f"{folder}/file_month={month}" for month in months}
     for name, location in locations.items():
         dataset.define_table(name, columns, "parquet", location)
     return dataset.spark.read.schema(columns).parquet(*locations.values())
-
-
-def backfill(
-    dataset: Dataset,
-    root: str,
-    service: Service | None = None,
-    first_month: str = Months.first,
-    last_month: str = Months.last,
-    dialect: Dialect = ROWSTORE,
-    multi_line: bool = False,
-) -> None:
-    """Load the monthly files of a range of months (`YYYY-MM`, both ends included).
-
-    Leaving one month out would let later months claim its hashes, so here a malformed file fails
-    its service's whole range, before anything is merged.
-    """
-
-    def load(table: RawTable, files: Sequence[TripFile]) -> None:
-        types = dialect.format.types
-        table.load(read_monthly_files(dataset.spark, files, table.service, types, multi_line))
-
-    files = find_trip_files(dataset.spark, root, service, Months(first_month, last_month))
-    _for_each_service(dataset, dialect, files, load)

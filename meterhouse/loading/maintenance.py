@@ -1,47 +1,74 @@
 """Repairs to stored tables: withdrawing a bad file and compacting small files."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.filenames import parent_name
+from meterhouse.functions.filenames import base_name, parent_name
 from meterhouse.functions.numbers import exact
 from meterhouse.layouts import parse_filename
+from meterhouse.loading.ledger import read_ledger, withdrawal_entries
 from meterhouse.loading.raw_tables import RawTable
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import look_up, rows_to_insert
-from meterhouse.sinks.tables import StoredTable, files_of
+from meterhouse.sinks.tables import StoredTable
+from meterhouse.sources.deliveries import find_trip_files, read_lines
 from meterhouse.storage import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def withdraw_file(
-    table: RawTable, filename: str, sources: DataFrame, withdrawn_before: Collection[str] = ()
-) -> None:
-    """Leave the table as if `filename` had never been loaded.
+class UnreadableSourceError(RuntimeError):
+    """A loaded file cannot be read as it was loaded, so a withdrawal could lose its rows."""
 
-    Its rows are deleted, and each of its hashes goes to the oldest remaining file that has it.
-    `sources` are the records of the loaded files, as the loaders read them; `withdrawn_before`
-    names those among them that must stay out. Both steps are one change to the table, so a stop
-    cannot lose the list of freed hashes.
+
+def _check_sources(loaded: DataFrame, sources: DataFrame) -> None:
+    found = summarize(sources, ["file_path"], found="count(*)")
+    changed = loaded.join(found, "file_path", "left").where("record_count != coalesce(found, 0)")
+    if names := sorted(row.file_path for row in changed.collect()):
+        raise UnreadableSourceError(
+            f"missing, damaged or changed since loading: {', '.join(names)}"
+        )
+
+
+def withdraw_file(table: RawTable, filename: str, sources: DataFrame) -> None:
+    """Leave the table as if no delivery of `filename` had ever been loaded.
+
+    Its rows are deleted, and each of its hashes goes to the remaining file that has it and was
+    loaded first. `sources` must hold the records of all files that the ledger has as loaded, or
+    nothing changes. Rows and ledger change together, so a stop cannot lose the freed hashes.
     """
     if parse_filename(filename)[0] != table.service:
         raise ValueError(f"{filename} is not a file of {table.service.table}")
-    stored = table.stored
-    withdrawn = stored.locate().where(f"filename = '{filename}'")
-    files = files_of(withdrawn)
-    if not files:
-        return
-    freed = materialize(withdrawn.select("unique_row_id").distinct(), "freed")
-    remaining = sources.where(~sources["filename"].isin(filename, *withdrawn_before))
-    heirs = materialize(table.hashed(remaining).join(freed, "unique_row_id", "left_semi"), "heirs")
-    restored = rows_to_insert(heirs, "unique_row_id", "file_path").drop("file_path")
-    kept = stored.read(files).where(f"filename != '{filename}'")
-    stored.replace(kept.unionByName(restored), files)
+    stored, is_named = table.stored, f"{base_name('file_path')} = '{filename}'"
+    with stored.exclusive():
+        holding = read_ledger(stored).where("status = 'loaded' OR inserted_rows > 0")
+        holding = materialize(holding, "ledger")
+        withdrawn, remaining = holding.where(is_named), holding.where(f"NOT {is_named}")
+        rows = stored.read().where(f"filename = '{filename}'")
+        partitions = stored.partitions_of(rows)
+        if not partitions and withdrawn.isEmpty():
+            return
+        _check_sources(remaining, sources)
+        in_turn = look_up(
+            table.hashed(sources), "file_path", remaining, "file_path", {"turn": "turn"}
+        )
+        freed = materialize(rows.select("unique_row_id").distinct(), "freed")
+        heirs = in_turn.where("turn IS NOT NULL").join(freed, "unique_row_id", "left_semi")
+        restored = rows_to_insert(materialize(heirs, "heirs"), "unique_row_id", "turn")
+        kept = stored.read(partitions).where(f"filename != '{filename}'")
+        entries = withdrawal_entries(stored, withdrawn, restored)
+        stored.replace(kept.unionByName(restored.select(kept.columns)), partitions, report=entries)
+
+
+def withdraw_delivered_file(table: RawTable, filename: str, deliveries: str) -> None:
+    """`withdraw_file`, with the sources read from their delivery folders as the loaders do."""
+    spark = table.dataset.spark
+    lines = read_lines(spark, find_trip_files(spark, deliveries, table.service))
+    withdraw_file(table, filename, table.dialect.format.parse_files(lines).records)
 
 
 def file_totals(rows: DataFrame) -> DataFrame:
@@ -51,9 +78,9 @@ def file_totals(rows: DataFrame) -> DataFrame:
 
 
 def partition_totals(table: StoredTable) -> DataFrame:
-    """Control totals per partition of a trip table; compaction may only change `data_files`."""
+    """Control totals per partition of a raw table; compaction may only change `data_files`."""
     return summarize(
-        table.locate(),
+        derive(table.read(), data_file="_metadata.file_path"),
         [f"{table.partitioning.expression} AS {table.partitioning.column}"],
         row_count="count(*)",
         source_files="count(DISTINCT filename)",
@@ -64,28 +91,29 @@ def partition_totals(table: StoredTable) -> DataFrame:
 
 def partition_files(table: StoredTable) -> DataFrame:
     """Per partition `folder`: its number of `data_files` and their `bytes`; no data is read."""
-    folders = [f"{table.path}/{name}" for name in table.partitions()]
-    files = table.spark.read.format("binaryFile").load(folders)
+    files = table.spark.read.format("binaryFile").load(table.folders())
     located = files.selectExpr(f"{parent_name('path')} AS folder", "length")
     return summarize(located, ["folder"], data_files="count(*)", bytes="sum(length)")
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
-    """Rewrite the partitions that have more files than their size calls for, and return them.
+    """Rewrite the partitions with corrections or more files than they need, and return them.
 
     Merged files are smaller than their pieces were, so a large partition may take a second pass.
     """
     if target_bytes < 1:
         raise ValueError("the target file size must be positive")
-    compacted = set()
-    while True:
-        sized = derive(partition_files(table), wanted=f"ceil(bytes / {target_bytes})")
-        wanted = dict(sized.where("data_files > wanted").select("folder", "wanted").collect())
-        if wanted:
-            table.replace(_one_task_per_file(table, wanted), wanted, arranged=True)
-            compacted.update(wanted)
-        if max(wanted.values(), default=1) == 1:
-            return compacted
+    with table.exclusive():
+        compacted = table.apply_corrections()
+        while table.partitions():
+            sized = derive(partition_files(table), wanted=f"ceil(bytes / {target_bytes})")
+            wanted = dict(sized.where("data_files > wanted").select("folder", "wanted").collect())
+            if wanted:
+                table.replace(_one_task_per_file(table, wanted), wanted, arranged=True)
+                compacted.update(wanted)
+            if max(wanted.values(), default=1) == 1:
+                break
+    return compacted
 
 
 def _one_task_per_file(table: StoredTable, wanted: Mapping[str, int]) -> DataFrame:

@@ -1,18 +1,22 @@
 """The raw table of a service: insert-only, each row with its hash and the file that it came in."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.text import literal
 from meterhouse.functions.times import day_of, utc_instant, utc_wall_clock
 from meterhouse.layouts import SERVICES, TIMES, Service
 from meterhouse.loading.dialects import Dialect
+from meterhouse.loading.ledger import MANUAL, Run, load_entries, read_ledger
 from meterhouse.operators.columns import derive
 from meterhouse.operators.joins import rows_to_insert
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.tables import NULL_PARTITION
+from meterhouse.sources.records import ParsedFiles
 
 COLUMN_DESCRIPTIONS = {
     "unique_row_id": "MD5 of the fields that identify the record; a load skips hashes it has",
@@ -80,30 +84,41 @@ class RawTable:
             "file_path",
         )
 
-    def load(self, records: DataFrame) -> None:
-        """Hash records into the staging table, which holds only this batch, and merge them.
+    def stage(self, records: DataFrame) -> DataFrame:
+        """Hash records into the staging table, which then holds only them."""
+        return self.dataset.reload_table(f"{self.service.table}_staging", self.hashed(records))
 
-        Loads of one table share the staging table, so they take turns.
-        """
+    def load(self, records: DataFrame) -> None:
+        """Stage and merge records that are typed already. Loads of one table take turns."""
         with self.stored.exclusive():
-            staging = f"{self.service.table}_staging"
-            self.merge(self.dataset.reload_table(staging, self.hashed(records)))
+            self.merge(self.stage(records), ParsedFiles.of_records(records).verdicts, MANUAL, {})
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the hashed rows whose hash neither this table nor an earlier file has."""
-        known = self.stored.read(self.partitions_sharing(batch)) if self.stored.exists() else None
-        new_rows = rows_to_insert(batch, "unique_row_id", "file_path", known)
-        self.stored.append(new_rows.drop("file_path"))
+    def merge(
+        self, batch: DataFrame, verdicts: DataFrame, run: Run, stamps: Mapping[str, str]
+    ) -> None:
+        """Insert the hashed rows whose hash neither this table nor an earlier file has.
 
-    def partitions_sharing(self, rows: DataFrame) -> set[str]:
-        """The partitions that can hold a hash of these rows.
+        The verdicts and stamps of the batch's files enter the ledger in the same change.
+        """
+        known = self._rows_sharing_a_day(batch) if self.stored.partitions() else None
+        new_rows = rows_to_insert(derive(batch, turn=run.order), "unique_row_id", "turn", known)
+        entries = load_entries(self.stored, run, verdicts, stamps, new_rows)
+        self.stored.append(new_rows.drop("file_path", "turn"), report=entries)
+
+    def _rows_sharing_a_day(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that can have a hash of the batch.
 
         The hash covers both times but leaves out a null one, so a record with only a drop-off
-        hashes like one with that time as its only pickup. Both times therefore count.
+        hashes like one with that time as its only pickup. So the first time present counts.
         """
-        folders = (self.dialect.partitioning(self.service.own_name(time)).folder for time in TIMES)
-        found = rows.selectExpr(f"explode(array({', '.join(folders)}))").distinct().collect()
-        return {row[0] for row in found} | {f"{self.stored.partitioning.column}={NULL_PARTITION}"}
+        time = f"coalesce({', '.join(map(self.service.own_name, TIMES))})"
+        day = F.expr(f"unix_date({day_of(time)})")
+        found = batch.select(
+            F.expr(self.dialect.partitioning(time).folder), day
+        ).distinct().collect()
+        undated = f"{self.stored.partitioning.column}={NULL_PARTITION}"
+        nearby = self.stored.read({undated, *(partition for partition, _ in found)})
+        return nearby.where(day.isNull() | day.isin([number for _, number in found]))
 
     def records(self) -> DataFrame:
         """The stored rows in the shared columns, with wall-clock times and the hash in hex."""
@@ -130,6 +145,12 @@ def loaded_records(dataset: Dataset, dialect: Dialect) -> DataFrame:
     return reduce(DataFrame.union, (table.records() for table in set_up_tables(dataset, dialect)))
 
 
+def file_ledger(dataset: Dataset, dialect: Dialect) -> DataFrame:
+    """What became of every file that was offered to the raw tables of a dataset."""
+    ledgers = (read_ledger(table.stored) for table in set_up_tables(dataset, dialect))
+    return reduce(DataFrame.union, ledgers).drop("stamp", "turn")
+
+
 def describe_tables(dataset: Dataset) -> DataFrame:
     """The catalogue's columns of the raw tables, without partition columns, and the row counts."""
 

@@ -11,10 +11,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Have a stored table sent to every task if its files take at most `BROADCAST_BYTES`.
 
     A larger table, or one of unknown size, is joined by a shuffle, in which adaptive execution
     splits the hot keys.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table

@@ -55,7 +55,8 @@ def rows_to_insert(
     """What insert-only merges would add if the batch's sources were merged one by one, in order.
 
     A row is kept out when `stored` or an earlier source has its key; repeats within one source
-    all stay. `source` is a non-empty text that sorts in order of arrival.
+    all stay. `source` is a non-empty text that sorts in order of arrival. Only the stored keys
+    that the batch has too take part in the ranking.
 
     `batch` is a scan of Parquet files. A row's place in them salts the join, so that even a key
     with billions of copies is spread over many tasks, at no cost for the other keys.
@@ -64,6 +65,7 @@ def rows_to_insert(
     salted = batch.selectExpr("*", salt)
     claims = salted.select(key, source, "_salt")
     if stored is not None:
-        claims = claims.union(stored.selectExpr(key, "''", "0"))
+        known = stored.join(batch.select(key).distinct(), key, "left_semi")
+        claims = claims.union(known.selectExpr(key, "''", "0"))
     kept_out = materialize(later_claims(claims, [key], source, keep=["_salt"]), "kept-out")
     return salted.join(kept_out, claims.columns, "left_anti").selectExpr(*batch.columns)

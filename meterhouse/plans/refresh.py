@@ -10,19 +10,23 @@ The tables are partitioned by pickup month or day. A trip's id covers its pickup
 moves, and a batch is looked up only in its own partitions.
 """
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.functions.text import literal
 from meterhouse.layouts import Service, parse_filename
-from meterhouse.operators.columns import derive
+from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import keep_first
 from meterhouse.plans.marts import Lookups, trip_fact
 from meterhouse.plans.staging import stage_all
 from meterhouse.plans.trips import PREFERRED_RECORD, unique_trips
 from meterhouse.sinks.tables import NULL_PARTITION, StoredTable, by_day, by_month
-from meterhouse.sources.tables import RawTrips, count_by_file, files_between, list_filenames
+from meterhouse.sources.tables import RawTrips, files_between, list_filenames, trip_records
 from meterhouse.storage import Storage
 
 
@@ -93,36 +97,80 @@ def prefer_record(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return keep_first(stored.unionByName(batch), ["trip_id"], PREFERRED_RECORD)
 
 
-def _prefer_record_and_newest_month(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    both = derive(
-        stored.unionByName(batch),
+def _prefer_record_and_newest_month(*rivals: DataFrame) -> DataFrame:
+    together = derive(
+        reduce(DataFrame.unionByName, rivals),
         last_file_month="max(last_file_month) OVER (PARTITION BY trip_id)",
     )
-    return keep_first(both, ["trip_id"], PREFERRED_RECORD)
+    return keep_first(together, ["trip_id"], PREFERRED_RECORD)
+
+
+def _describe_files(fact: StoredTable, raw: RawTrips) -> dict[str, dict]:
+    """Per file: a `fingerprint` of its rows in any order, and the `partitions` that they reach."""
+    described = summarize(
+        derive(trip_records(raw), _hash="CAST(xxhash64(to_json(struct(*))) AS decimal(20,0))"),
+        ["filename"],
+        fingerprint="concat(count(*), ':', sum(_hash))",
+        partitions=f"array_sort(collect_set({fact.partitioning.folder}))",
+    )
+    return {row.filename: row.asDict() for row in described.collect()}
+
+
+class _TakenIn:
+    """The latest description of each file that a fact has taken in, kept in numbered notes."""
+
+    def __init__(self, fact: StoredTable):
+        self._storage, self._folder = Storage(fact.spark, fact.path), f"{fact.path}/_taken_in"
+        notes = self._storage.glob(f"{self._folder}/*.json")
+        self._count, self.files = len(notes), {}
+        for note in notes:
+            # An incomplete note is that of a stopped run, whose files come up again.
+            with suppress(json.JSONDecodeError):
+                self.files |= json.loads(self._storage.read_text(note))
+
+    def record(self, files: Mapping[str, dict]) -> None:
+        self._count += 1
+        self._storage.create(f"{self._folder}/{self._count:010d}.json", json.dumps(files))
+
+
+def _month_of_fact(raw: RawTrips, month: str, lookups: Lookups) -> DataFrame:
+    trips = trip_fact(files_between(raw, month, month), lookups)
+    return derive(trips, last_file_month=literal(month))
+
+
+def _rebuild(
+    fact: StoredTable, partitions: set[str], raw: RawTrips, files: Collection[str], lookups: Lookups
+) -> None:
+    wanted = F.expr(fact.partitioning.folder).isin(sorted(partitions))
+    months = (_month_of_fact(raw, month, lookups).where(wanted) for month in months_of(files))
+    fact.replace(_prefer_record_and_newest_month(*months), partitions)
 
 
 def refresh_fact(fact: StoredTable, raw: RawTrips, lookups: Lookups) -> list[str]:
-    """Take in the files that the fact has not seen, so that it equals a full rebuild.
+    """Take in new and changed files, so that the fact equals a full rebuild; returns their names.
 
-    Each trip also gets `last_file_month`, the newest file month with a record of it. After its
-    month is merged, a file is recorded under `_taken_in` with its row count, so that it comes up
-    again if it grows. Merging a month twice changes nothing, so a stop in between is harmless.
-    Returns the files taken in.
+    Each trip also gets `last_file_month`, the newest file month with a record of it. New files
+    are merged. A changed file may have lost or lowered records, so the partitions that it reached
+    or now reaches are rebuilt, and `raw` must then hold all files that reach them. Files are
+    recorded after their change, which can be repeated, so a stop in between is harmless.
     """
-    storage, ledger = Storage(fact.spark, fact.path), f"{fact.path}/_taken_in"
-    entries = {name: f"{name}.{count}-rows" for name, count in count_by_file(raw).items()}
-    recorded = set(storage.names(ledger))
-    new_files = [filename for filename, entry in entries.items() if entry not in recorded]
-    for month in months_of(new_files):
-        trips = trip_fact(files_between(raw, month, month), lookups)
-        batch = derive(trips, last_file_month=literal(month))
-        fact.merge(batch, ["trip_id"], _prefer_record_and_newest_month)
-        for filename in new_files:
-            if parse_filename(filename)[1] == month:
-                storage.create(f"{ledger}/{entries[filename]}")
+    taken, current = _TakenIn(fact), _describe_files(fact, raw)
+    due = {name: file for name, file in current.items() if taken.files.get(name) != file}
+    if changed := {name: file for name, file in due.items() if name in taken.files}:
+        stale = {p for name in changed for at in (taken.files, due) for p in at[name]["partitions"]}
+        files = [n for n, file in (taken.files | current).items() if stale & {*file["partitions"]}]
+        if missing := sorted(set(files) - current.keys()):
+            raise ValueError(f"correcting {sorted(changed)} needs the records of {missing} too")
+        _rebuild(fact, stale, raw, files, lookups)
+        taken.record(changed)
+    for month in months_of(due.keys() - changed.keys()):
+        fact.merge(
+            _month_of_fact(raw, month, lookups), ["trip_id"], _prefer_record_and_newest_month
+        )
+        taken.record({name: file for name, file in due.items() if parse_filename(name)[1] == month})
     if not fact.exists():
         fact.append(derive(trip_fact(raw, lookups), last_file_month="CAST(NULL AS string)"))
-    return new_files
+    return sorted(due)
 
 
 def upsert_trips(table: StoredTable, raw: RawTrips, payment_types: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """Datasets: catalogue databases whose tables lie together under one location."""
 
 import uuid
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,30 +52,19 @@ class Dataset:
                 LOCATION {literal(path)} COMMENT {literal(description)}"""
             )
         stored = StoredTable(self.spark, path, partitioning, schema, catalog_name=name)
-        if is_new and stored.partitions():
-            self.spark.catalog.recoverPartitions(name)
+        if is_new:
+            stored.register(stored.partitions())
         return stored
 
-    def define_table(
-        self,
-        table: str,
-        columns: str,
-        file_format: str,
-        location: str,
-        partition_by: Sequence[str] = (),
-    ) -> None:
+    def define_table(self, table: str, columns: str, file_format: str, location: str) -> None:
         """Create or replace a table over files that stay where they are."""
-        name = self.qualified(table)
-        partitioned = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        storage = Storage(self.spark, location)
+        name, storage = self.qualified(table), Storage(self.spark, location)
         storage.make_folder(location)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"""CREATE TABLE {name} ({columns}) USING {file_format} {partitioned}
+            f"""CREATE TABLE {name} ({columns}) USING {file_format}
             LOCATION {literal(storage.qualify(location))}"""
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
 
     def reload_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create an unpartitioned table unless it is present, and leave only `rows` in it."""

@@ -1,32 +1,34 @@
 """Partitioned Parquet tables whose changes survive a stop.
 
 Plain Parquet has no transactions: a job that dies while committing leaves half an append, or a
-partition deleted and not yet replaced. So every change is first written in full to a draft folder,
-then noted in a numbered journal entry, and only then moved into place. The moves can be repeated,
-and opening a table finishes the change that a stopped run had noted.
+partition deleted and not yet replaced. So every change is written in full to a folder of its own,
+and takes effect when one small, numbered version file names the folders that now make up each
+partition. Readers see the old rows or the new ones, and opening a table changes nothing.
 
-The table itself stays an ordinary partitioned folder that any Parquet reader can use. No stored
-file is ever deleted: the files that a change replaces are kept beside its journal entry, in
-`_journal/<version>.before`, so that a bad change can be inspected and undone.
+No stored file is ever deleted; the folders that a change replaces stay as history.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
+from meterhouse.functions.text import literal
 from meterhouse.functions.times import day_of, month_start
-from meterhouse.operators.broadcasts import broadcast_if_small, estimated_bytes
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, no_rows
 from meterhouse.operators.joins import having_key, lacking_key
+from meterhouse.operators.ranking import keep_first
 from meterhouse.sinks.leases import lease
-from meterhouse.storage import Storage, cached
+from meterhouse.storage import Storage, cached, materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SMALL_WRITE_BYTES = 16 * 2**20
+
+# A merge rewrites a partition once it lies in more folders than this, so that reads stay cheap.
+FOLDERS_PER_PARTITION = 32
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -69,18 +71,34 @@ def by_hash(key: str, buckets: int) -> Partitioning:
     return Partitioning(f"bucket_of_{buckets}", IntegerType(), f"pmod(hash({key}), {buckets})")
 
 
-def files_of(located: DataFrame) -> set[str]:
-    """The files that rows from `StoredTable.locate` lie in."""
-    return {row.data_file for row in located.select("data_file").distinct().collect()}
+@dataclass
+class _Version:
+    """What a version file says. Folders are named from the table's root, oldest first.
+
+    A row in `corrections` replaces any older row with its `key`. `unpublished` lists the changed
+    partitions that the catalogue may not know yet, and whether each was replaced.
+    """
+
+    schema: dict | None = None
+    rows: dict[str, list[str]] = field(default_factory=dict)
+    corrections: dict[str, list[str]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    reports: list[str] = field(default_factory=list)
+    unpublished: dict[str, bool] = field(default_factory=dict)
+
+    def mark_published(self) -> None:
+        """The later folders of the published partitions have been emptied into the first."""
+        for partition in self.unpublished.keys() & self.rows.keys():
+            del self.rows[partition][1:]
+        self.unpublished = {}
 
 
 class StoredTable:
-    """A table opened for writing; there must be one writer at a time.
+    """The newest version of a table; there must be one writer at a time.
 
-    A part is a partition, named by its folder as in `pickup_date=2021-01-31`, or a file, named by
-    folder and file name. Of two jobs that open the same state, the second to commit fails with
-    `ConcurrentWriteError` and changes nothing. `catalog_name` names a catalogue table on this
-    folder that is to be kept in step.
+    A partition is named as in `pickup_date=2021-01-31`. Of two jobs that open the same version,
+    the second to commit fails with `ConcurrentWriteError` and changes nothing. `catalog_name`
+    names a catalogue table that is to be kept in step, and which therefore takes no merges.
     """
 
     def __init__(
@@ -97,148 +115,224 @@ class StoredTable:
         self.catalog_name = catalog_name
         self._schema = schema
         self._storage = Storage(spark, path)
-        self._journal = f"{path}/_journal"
-        self._version = 0
-        self._written = False
-        self._resume()
+        self._number, self._version = self._newest_version()
 
     @property
     def schema(self) -> StructType:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self.path).drop(self.partitioning.column).schema
-        return self._schema
+        if self._version.schema:
+            return StructType.fromJson(self._version.schema)
+        return self._schema or self.spark.read.parquet(*self.folders() or [self.path]).schema
+
+    @property
+    def version_number(self) -> int:
+        return self._number
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
         """Wait until no other job is in this block, and go on from the state that it left."""
-        with lease(self._storage, f"{self._journal}/lease"):
-            self._resume()
+        with lease(self._storage, f"{self.path}/_versions/lease"):
+            self._number, self._version = self._newest_version()
+            self._publish()
             yield
 
     def exists(self) -> bool:
         """Whether anything was ever written, even if it was no rows."""
-        return self._written or bool(self.partitions())
+        return bool(self._version.schema or self._version.rows)
 
     def partitions(self) -> set[str]:
-        folders = set(self._storage.names(self.path, "*=*"))
-        if any(not name.startswith(f"{self.partitioning.column}=") for name in folders):
+        if any(not name.startswith(f"{self.partitioning.column}=") for name in self._version.rows):
             raise ValueError(f"{self.path} is not partitioned by {self.partitioning.column}")
-        return folders
+        return set(self._version.rows)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
         return {row[0] for row in rows.selectExpr(self.partitioning.folder).distinct().collect()}
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some parts; the files of other partitions are not even listed."""
-        present = self.partitions() if parts is None else self._present(parts)
-        if not present:
-            return no_rows(self.spark, self.schema)
-        partition = StructField(self.partitioning.column, self.partitioning.data_type)
-        reader = self.spark.read.schema(StructType([*self.schema, partition]))
-        paths = [f"{self.path}/{part}" for part in sorted(present)]
-        return reader.option("basePath", self.path).parquet(*paths).drop(partition.name)
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders in use, of all partitions or of some."""
+        listings = self._version.rows, self._version.corrections
+        return [path for listing in listings for path in self._paths(listing, partitions)]
 
-    def locate(self, parts: Collection[str] | None = None) -> DataFrame:
-        """Like `read`, with each row's `data_file`."""
-        return derive(self.read(parts), data_file="substring_index(input_file_name(), '/', -2)")
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; the files of the others are not even listed."""
+        rows = self._scan(self._paths(self._version.rows, partitions), self.schema)
+        if not (corrected := self._paths(self._version.corrections, partitions)):
+            return rows
+        corrections, key = self._scan(corrected, self.schema), self._version.key
+        newest = keep_first(derive(corrections, _file="_metadata.file_path"), key, ["_file DESC"])
+        standing = lacking_key(rows, broadcast_if_small(corrections).select(*key))
+        return standing.unionByName(newest.drop("_file"))
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace(rows, parts=())
+    def read_reports(self, schema: StructType) -> DataFrame:
+        """The rows of all reports that were stored with changes."""
+        return self._scan([f"{self.path}/{report}" for report in self._version.reports], schema)
+
+    def append(self, rows: DataFrame, report: DataFrame | None = None) -> None:
+        self.replace(rows, (), report=report)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay readable until the new ones are complete."""
         self.replace(rows, self.partitions())
 
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        arranged: bool = False,
+        report: DataFrame | None = None,
+    ) -> None:
+        """In one change, drop `partitions`, add `rows`, which may derive from them, and a `report`.
+
+        Rows that are already `arranged` in tasks are written without a further shuffle.
+        """
+        self._commit(derive(rows, holds="'rows'"), partitions, arranged, report)
+
     def merge(self, batch: DataFrame, key: Sequence[str], combine: Combine | None = None) -> None:
         """Upsert a batch that has one row per key; a key must determine its partition.
 
-        Only the files that hold a key of the batch are rewritten. The batch's rows replace the
-        stored ones, unless `combine(stored rows with these keys, batch)` is given to decide.
+        Only as many rows are written as the batch has: new keys are appended and the others
+        become corrections. The batch's rows replace the stored ones, unless
+        `combine(stored rows, their rivals in the batch)` is given to decide.
         """
+        if self.catalog_name:
+            raise ValueError(f"the catalogue could not apply corrections to {self.catalog_name}")
+        self._version.key = list(key)
         if not self.partitions():
             self.append(batch)
             return
         with cached(batch):
-            nearby = self.locate(self.partitions_of(batch)).select(*key, "data_file")
-            with cached(having_key(nearby, batch.select(*key))) as matches:
-                files = files_of(matches)
-                stored, matched = self.read(files), broadcast_if_small(matches).select(*key)
-                winners = combine(having_key(stored, matched), batch) if combine else batch
-                self.replace(lacking_key(stored, matched).unionByName(winners), files)
-
-    def replace(self, rows: DataFrame, parts: Collection[str], arranged: bool = False) -> None:
-        """In one change, drop the rows of `parts` and add `rows`, which may derive from them.
-
-        Rows that are already `arranged` in tasks are written without a further shuffle.
-        """
-        column = self.partitioning.column
-        placed = rows.selectExpr("*", f"{self.partitioning.expression} AS {column}")
+            nearby = self.read(self.partitions_of(batch))
+            known = materialize(having_key(batch.select(*key), nearby.select(*key)), "known-keys")
+            known = broadcast_if_small(known)
+            rivals = having_key(batch, known)
+            winners = combine(having_key(nearby, known), rivals) if combine else rivals
+            new_rows = derive(lacking_key(batch, known), holds="'rows'")
+            self._commit(new_rows.unionByName(derive(winners, holds="'corrections'")), ())
+        self.rewrite(
+            {p for p in self.partitions() if len(self.folders([p])) > FOLDERS_PER_PARTITION}
+        )
+
+    def rewrite(self, partitions: Collection[str]) -> None:
+        """Write partitions anew, each in one folder with its corrections applied."""
+        if partitions:
+            self.replace(self.read(partitions), partitions)
+
+    def apply_corrections(self) -> set[str]:
+        """Rewrite the partitions that have corrections, and return them."""
+        self.rewrite(corrected := set(self._version.corrections))
+        return corrected
+
+    def register(self, partitions: Collection[str]) -> None:
+        """Tell the catalogue about those of these partitions that it lacks."""
+        if added := [f"{self._clause(name)} {self._location(name)}" for name in partitions]:
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(added)}")
+
+    def _paths(
+        self, listing: Mapping[str, Sequence[str]], partitions: Collection[str] | None
+    ) -> list[str]:
+        chosen = sorted(self.partitions() if partitions is None else partitions)
+        return [f"{self.path}/{folder}" for name in chosen for folder in listing.get(name, ())]
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _version_file(self, number: int, kind: str) -> str:
+        return f"{self.path}/_versions/{number:010d}.{kind}"
+
+    def _newest_version(self) -> tuple[int, _Version]:
+        """Without version files, a plainly partitioned folder is taken as it is."""
+        numbers = [
+            int(name[:10]) for name in self._storage.names(f"{self.path}/_versions", "*.json")
+        ]
+        for number in reversed(numbers):
+            try:
+                noted = json.loads(self._storage.read_text(self._version_file(number, "json")))
+            except json.JSONDecodeError:
+                # The file is incomplete, so its change has not taken effect.
+                continue
+            version = _Version(**noted)
+            if version.unpublished and self._storage.exists(
+                self._version_file(number, "published")
+            ):
+                version.mark_published()
+            return numbers[-1], version
+        plain = {name: [name] for name in self._storage.names(self.path, "*=*")}
+        return max(numbers, default=0), _Version(rows=plain)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str],
+        arranged: bool = False,
+        report: DataFrame | None = None,
+    ) -> None:
+        """Write rows, each to the listing named in `holds`, and switch to the next version."""
+        column, number = self.partitioning.column, self._number + 1
+        version = _Version(**asdict(self._version))
+        version.schema = rows.drop("holds").schema.toNullable().jsonValue()
+        changed = version.unpublished
+        for partition in self.partitions() & set(replaced):
+            changed[partition] = True
+            del version.rows[partition]
+            version.corrections.pop(partition, None)
+
+        draft = self._storage.new_draft(self.path, f"{number:010d}")
+        placed = derive(rows, **{column: self.partitioning.expression})
         if not arranged:
-            placed = self._arrange(placed)
-        draft = self._storage.new_draft(self._journal)
-        change = {
-            "draft": draft.rsplit("/", 1)[1],
-            "replaces": sorted(self._present(parts)),
-            "schema": placed.drop(column).schema.toNullable().jsonValue(),
-        }
-        placed.write.partitionBy(column).parquet(draft)
+            # A rebalance sizes the files and splits hot partitions.
+            spread = derive(placed, _spread=self.partitioning.spread or column)
+            placed = spread.hint("rebalance", "_spread").drop("_spread")
+        placed.write.partitionBy("holds", column).parquet(draft)
+        for path in self._storage.glob(f"{draft}/holds=*/*=*"):
+            _, holds, partition = steps = path.split("/")[-3:]
+            listing = version.rows if holds == "holds=rows" else version.corrections
+            listing.setdefault(partition, []).append("/".join(steps))
+            changed.setdefault(partition, False)
+        if report is not None:
+            report.write.parquet(f"{draft}/report")
+            version.reports.append(f"{draft.rpartition('/')[2]}/report")
+        version.unpublished = changed if self.catalog_name else {}
+
         try:
-            self._storage.create(self._entry(self._version + 1, "json"), json.dumps(change))
+            self._storage.create(self._version_file(number, "json"), json.dumps(asdict(version)))
         except FileExistsError:
             self._storage.discard(draft)
             raise ConcurrentWriteError(f"another job has changed {self.path}") from None
-        self._version += 1
-        self._finish(self._version, change)
-        self._storage.discard(draft)
-
-    def _arrange(self, placed: DataFrame) -> DataFrame:
-        """Group rows for writing; a rebalance sizes the files and splits hot partitions."""
-        column, spread = self.partitioning.column, self.partitioning.spread
-        if spread:
-            return derive(placed, _spread=spread).hint("rebalance", "_spread").drop("_spread")
-        if estimated_bytes(placed) <= SMALL_WRITE_BYTES:
-            # A rebalance would leave one task to create all the small files, one after another.
-            return placed.repartition(self.spark.sparkContext.defaultParallelism, column)
-        return placed.hint("rebalance", column)
-
-    def _present(self, parts: Collection[str]) -> set[str]:
-        partitions = self.partitions() if parts else ()
-        return {part for part in parts if part.partition("/")[0] in partitions}
-
-    def _entry(self, version: int, kind: str) -> str:
-        return f"{self._journal}/{version:010d}.{kind}"
-
-    def _resume(self) -> None:
-        versions = [int(name[:10]) for name in self._storage.names(self._journal, "*.json")]
-        self._version = max(versions, default=0)
-        for version in reversed(versions):
-            try:
-                change = json.loads(self._storage.read_text(self._entry(version, "json")))
-            except json.JSONDecodeError:
-                # The run stopped while noting this change, so none of it was published.
-                continue
-            self._finish(version, change)
-            return
+        self._number, self._version = number, version
+        self._publish()
+
+    def _clause(self, partition: str) -> str:
+        value = partition.partition("=")[2]
+        value = None if value == NULL_PARTITION else value
+        return f"PARTITION ({self.partitioning.column} = {literal(value)})"
+
+    def _location(self, partition: str) -> str:
+        return f"LOCATION {literal(self.folders([partition])[0])}"
 
-    def _finish(self, version: int, change: dict) -> None:
-        """Publish a noted change, or whatever is left of it."""
-        self._schema = StructType.fromJson(change["schema"])
-        self._written = True
-        if self._storage.exists(self._entry(version, "done")):
+    def _publish(self) -> None:
+        """Bring the catalogue up to date, in steps that can be repeated and never hide a row.
+
+        It knows one folder for each partition, so appended files join the partition's first
+        folder, while a replaced partition is switched to its new one.
+        """
+        pending, table = self._version.unpublished, self.catalog_name
+        if not pending or not table:
             return
-        self._storage.move_missing(self.path, self._entry(version, "before"), change["replaces"])
-        self._move_in(f"{self._journal}/{change['draft']}")
-        if self.catalog_name:
-            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
-        self._storage.create(self._entry(version, "done"))
-
-    def _move_in(self, draft: str) -> None:
-        """Move new partitions in whole, and the files of the others one by one."""
-        drafted, present = set(self._storage.names(draft, "*=*")), self.partitions()
-        files = [
-            f"{partition}/{name}"
-            for partition in drafted & present
-            for name in self._storage.names(f"{draft}/{partition}", "part-*")
-        ]
-        self._storage.move_missing(draft, self.path, [*(drafted - present), *files])
+        present = sorted(pending.keys() & self.partitions())
+        self._storage.move_all(
+            (f"{folder}/{name}", f"{first}/{name}")
+            for first, *later in (self.folders([partition]) for partition in present)
+            for folder in later
+            for name in self._storage.names(folder, "part-*")
+        )
+        self.register(present)
+        for partition, was_replaced in pending.items():
+            clause = self._clause(partition)
+            if partition not in self._version.rows:
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clause}")
+            elif was_replaced:
+                self.spark.sql(f"ALTER TABLE {table} {clause} SET {self._location(partition)}")
+        self._storage.touch(self._version_file(self._number, "published"))
+        self._version.mark_published()

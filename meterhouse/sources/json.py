@@ -33,11 +33,6 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_records(
-    spark: SparkSession, path: str, schema: str | None = None, as_arrays: bool = False
-) -> DataFrame:
-    """Rows from JSON Lines or, with `as_arrays`, from files that each hold one array of objects.
-
-    Without a schema, the types are inferred from all records.
-    """
-    return spark.read.json(path, schema=schema, multiLine=as_arrays, mode="FAILFAST")
+def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Rows from JSON Lines. Without a schema, the types are inferred from all records."""
+    return spark.read.json(path, schema=schema, mode="FAILFAST")

@@ -15,22 +15,42 @@ from meterhouse.functions.filenames import base_name, file_service
 from meterhouse.layouts import GREEN, PLAIN_TYPES, TRIP_COLUMNS, YELLOW, ColumnTypes, Service
 from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, derive_once, summarize
-from meterhouse.operators.ranking import add_ordinal
+from meterhouse.operators.ranking import over
 from meterhouse.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# Records are numbered in blocks of this many lines, so that no task sorts a whole file.
+# Records are numbered in blocks of this many lines, so that no task needs a whole file.
 LINE_BLOCK = "line_no DIV 16384"
-LOGGED_REJECTIONS = 50
+
+REJECTIONS = "file_path string, bad_records long, line_no long, reason string, column_name string"
+
+_IS_RECORD = "line_no > 1 AND line_text != ''"
+_PROBLEM = "struct(line_no, reason, column_name)"
 
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The typed records of the accepted files, and one row for each file that was left out."""
+    """The typed `records` of the accepted files, and `verdicts` with one row for every file.
+
+    A verdict has the file's `record_count` and the columns of `REJECTIONS`, which describe its
+    first problem, if any.
+    """
 
     records: DataFrame
-    rejected: DataFrame
+    verdicts: DataFrame
+
+    @classmethod
+    def of_records(cls, records: DataFrame) -> "ParsedFiles":
+        """Files whose records are typed already, and so are all accepted."""
+        counts = summarize(records, ["file_path"], record_count="count(*)")
+        no_text = "CAST(NULL AS string)"
+        problem = {"line_no": "CAST(NULL AS bigint)", "reason": no_text, "column_name": no_text}
+        return cls(records, derive(counts, bad_records="0L", **problem))
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.verdicts.where("bad_records > 0").drop("record_count")
 
 
 def per_service(expression_for: Callable[[Service], str | int]) -> str:
@@ -48,7 +68,7 @@ def _with_service(lines: DataFrame) -> DataFrame:
 
 def records_of(lines: DataFrame) -> DataFrame:
     """The lines that are records, with their `filename` and `service`."""
-    return _with_service(lines.where("line_no > 1 AND line_text != ''"))
+    return _with_service(lines.where(_IS_RECORD))
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
@@ -116,33 +136,41 @@ class PositionalFormat:
 
     def parse_files(self, lines: DataFrame) -> ParsedFiles:
         """Type the records of all files, leaving out whole any file that has a bad one."""
-        rejected = _reject_files(self.bad_records(lines))
-        accepted = _without_files(records_of(lines), rejected)
-        return ParsedFiles(self._typed(with_fields(accepted)), rejected)
+        counted = lines.selectExpr("file_path", f"CAST({_IS_RECORD} AS int) AS records")
+        bad = self.bad_records(lines).selectExpr(
+            "file_path", "1 AS bad_records", f"{_PROBLEM} AS problem"
+        )
+        verdicts = _judge_files(counted.unionByName(bad, allowMissingColumns=True))
+        accepted = _without_rejected(records_of(lines), verdicts)
+        return ParsedFiles(self._typed(with_fields(accepted)), verdicts)
 
 
-def _reject_files(bad_records: DataFrame) -> DataFrame:
-    """The files that have bad records, each with its first problem; the first few are logged."""
+def _judge_files(findings: DataFrame) -> DataFrame:
+    """Sum `records`, `bad_records` and the first `problem` per file; log every rejected one."""
     summary = summarize(
-        bad_records,
+        findings,
         ["file_path"],
-        bad_records="count(*)",
-        problem="min(struct(line_no, reason, column_name))",
+        record_count="coalesce(sum(records), 0)",
+        bad_records="coalesce(sum(bad_records), 0)",
+        problem="min(problem)",
+    )
+    verdicts = materialize(summary.select("*", "problem.*").drop("problem"), "verdicts")
+    if log.isEnabledFor(logging.WARNING):
+        for file in verdicts.where("bad_records > 0").toLocalIterator():
+            log.warning(
+                "left out %s: %d bad record(s), the first on line %d (%s)",
+                file.file_path,
+                file.bad_records,
+                file.line_no,
+                " in ".join(filter(None, [file.reason, file.column_name])),
+            )
+    return verdicts
+
+
+def _without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return rows.join(
+        broadcast_if_small(verdicts).where("bad_records > 0"), "file_path", "left_anti"
     )
-    rejected = materialize(summary.select("file_path", "bad_records", "problem.*"), "rejected")
-    for file in rejected.orderBy("file_path").take(LOGGED_REJECTIONS):
-        log.warning(
-            "left out %s: %d bad record(s), the first on line %d (%s)",
-            file.file_path,
-            file.bad_records,
-            file.line_no,
-            " in ".join(filter(None, [file.reason, file.column_name])),
-        )
-    return rejected
-
-
-def _without_files(records: DataFrame, rejected: DataFrame) -> DataFrame:
-    return records.join(broadcast_if_small(rejected), "file_path", "left_anti")
 
 
 def _header_positions(lines: DataFrame) -> DataFrame:
@@ -176,17 +204,38 @@ def parse_files_by_name(lines: DataFrame, numbered_within: str = "file_path") ->
         f"array({', '.join(values.values())})", {c: forms.get(PLAIN_TYPES[c]) for c in values}
     )
     headers = broadcast_if_small(materialize(_header_positions(lines), "headers"))
-    records = records_of(lines)
-    checked = _diagnose(records.join(headers, "file_path"), "width", invalid, allows_surplus=False)
-    rejected = _reject_files(checked.where("reason IS NOT NULL"))
-
-    accepted = derive(_without_files(records, rejected), block=LINE_BLOCK)
-    block = ["block"] if numbered_within == "file_path" else ["file_path", "block"]
-    numbered = add_ordinal(accepted, [numbered_within], block, ["line_no"], "row_index")
-    typed = with_fields(numbered.join(headers, "file_path")).selectExpr(
+    checked = _diagnose(_with_service(lines).join(headers, "file_path"), "width", invalid, False)
+    parsed = checked.selectExpr(
         "file_path",
-        "row_index",
+        "filename",
+        "line_no",
+        f"{LINE_BLOCK} AS block",
+        f"{_IS_RECORD} AS is_record",
+        f"if({_IS_RECORD} AND reason IS NOT NULL, {_PROBLEM}, NULL) AS problem",
         per_service(lambda service: f"'{service.label}'") + " AS service_type",
         *(f"{fields.typed(value, PLAIN_TYPES[name])} AS {name}" for name, value in values.items()),
     )
-    return ParsedFiles(typed, rejected)
+    parsed = materialize(parsed, "parsed")
+    blocks = summarize(
+        parsed,
+        ["file_path", "filename", "block"],
+        first_line="min(line_no)",
+        records="count_if(is_record)",
+        gaps="collect_list(if(is_record, NULL, line_no))",
+        bad_records="count(problem)",
+        problem="min(problem)",
+    )
+    blocks = materialize(blocks, "blocks")
+    verdicts = _judge_files(blocks)
+
+    # A record's index follows from its line number, so no record is shuffled or sorted.
+    before = f"sum(records) {over([numbered_within], ['file_path', 'block'])} - records"
+    shifts = _without_rejected(blocks, verdicts).selectExpr(
+        "file_path", "block", "gaps", f"{before} - first_line AS shift"
+    )
+    shifts = broadcast_if_small(materialize(shifts, "shifts"))
+    index = "line_no + shift - size(filter(gaps, gap -> gap < line_no)) AS row_index"
+    numbered = parsed.where("is_record").join(shifts, ["file_path", "block"])
+    return ParsedFiles(
+        numbered.selectExpr("file_path", index, "service_type", *TRIP_COLUMNS), verdicts
+    )

@@ -30,6 +30,9 @@ SCHEMAS = {
     "release_notes": "note_id bigint, url string, fetched_at timestamp_ntz, body string",
     "chat_questions": "question_id bigint, system_message string, prompt string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "note_embeddings": "note_id bigint, embedding array<float>",
+    "question_embeddings": "question_id bigint, embedding array<float>",
+    "chat_responses": f"response_id bigint, question_id bigint, with_context boolean, {_RESPONSE}",
 }
 
 
@@ -73,15 +76,11 @@ def read_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_records(read_raw_trips(spark, data_dir))
 
 
-def count_by_file(raw: RawTrips) -> dict[str, int]:
-    """The number of records in each file, oldest month first: one entry per service and month."""
-    names = reduce(DataFrame.union, (rows.select("filename") for rows in raw.values()))
-    counts = names.groupBy("filename").count().collect()
-    return dict(sorted(counts, key=lambda row: (parse_filename(row.filename)[1], row.filename)))
-
-
 def list_filenames(raw: RawTrips) -> list[str]:
-    return list(count_by_file(raw))
+    """The files, oldest month first: one for each service and month."""
+    names = reduce(DataFrame.union, (rows.select("filename") for rows in raw.values()))
+    found = (row.filename for row in names.distinct().collect())
+    return sorted(found, key=lambda name: (parse_filename(name)[1], name))
 
 
 def files_between(raw: RawTrips, first_month: str, last_month: str) -> RawTrips:

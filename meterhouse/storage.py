@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex
 _PARALLEL_MOVES = 8
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 class Storage:
@@ -30,6 +33,16 @@ class Storage:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def stamps(self, pattern: str) -> dict[str, tuple[int, int]]:
+        """When each match was last written and its size; for a folder, those of its files."""
+        stamps = {}
+        for status in self._fs.globStatus(self._path(pattern)) or []:
+            path = status.getPath()
+            files = list(self._fs.listStatus(path)) if status.isDirectory() else [status]
+            written = max((file.getModificationTime() for file in files), default=0)
+            stamps[path.toString()] = written, sum(file.getLen() for file in files)
+        return stamps
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """Sorted names of the entries of `folder`; none if it does not exist."""
         return [path.rsplit("/", 1)[1] for path in self.glob(f"{folder}/{pattern}")]
@@ -46,22 +59,14 @@ class Storage:
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
+        self.make_folder(target.rpartition("/")[0])
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def move_missing(self, source: str, target: str, entries: Iterable[str]) -> None:
-        """Move entries of one folder to the same places in another, unless they are there.
-
-        The moves run side by side, because on an object store each of them is a copy.
-        """
-
-        def move_one(entry: str) -> None:
-            if not self.exists(f"{target}/{entry}"):
-                self.make_folder(f"{target}/{entry}".rpartition("/")[0])
-                self.move(f"{source}/{entry}", f"{target}/{entry}")
-
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """The moves run side by side, because on an object store each of them is a copy."""
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move_one, entries))
+            list(pool.map(lambda move: self.move(*move), moves))
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new small file; an existing one is never replaced."""
@@ -80,9 +85,9 @@ class Storage:
         finally:
             stream.close()
 
-    def new_draft(self, parent: str) -> str:
+    def new_draft(self, parent: str, label: str = "draft") -> str:
         """An unused path under `parent` that `discard` may remove."""
-        draft = f"{parent}/draft-{uuid.uuid4().hex}"
+        draft = f"{parent}/{label}-{uuid.uuid4().hex[:16]}"
         self._drafts.add(draft)
         return draft
 
@@ -99,6 +104,16 @@ class Storage:
         return folder.toString()
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified path, since Python tasks cannot reach Hadoop's.
+
+    Files on a mounted file system are memory-mapped.
+    """
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -111,9 +126,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts as long as this process."""
+    """An unused path under `spark.checkpoint.dir`, which lasts until the process or scope ends."""
     shared = _shared_folder(spark)
-    return f"{Storage(spark, shared).make_run_folder(shared)}/{label}-{uuid.uuid4().hex[:12]}"
+    storage = Storage(spark, shared)
+    path = storage.new_draft(storage.make_run_folder(shared), label)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.callback(storage.discard, path)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch data that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,33 +1,38 @@
 """Loading files and lines as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.loading.dialects import ROWSTORE, Dialect
-from meterhouse.loading.raw_tables import set_up_tables
+from meterhouse.loading.ledger import SCHEDULED
+from meterhouse.loading.loaders import backfill, load_files
+from meterhouse.loading.raw_tables import RawTable, file_ledger, set_up_tables
 from meterhouse.sinks.catalog import Dataset
-from meterhouse.sources.csv import stream_monthly_files
-from meterhouse.streaming.sinks import append_to_folder, for_each_batch
+from meterhouse.sources.deliveries import Months, list_trip_files, stream_arrivals
+from meterhouse.streaming.sinks import append_to_folder, for_each_batch, wait_for
 
 
 def start_monthly_loads(
-    dataset: Dataset,
-    inbox: str,
-    dialect: Dialect,
-    interval: str | None = None,
-    multi_line: bool = False,
+    dataset: Dataset, inbox: str, dialect: Dialect, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Merge the monthly files that appear in `inbox` into the raw tables, one query per service.
 
     A table's checkpoint lies beside it in the dataset, and a batch waits for any other load of
-    its table. A malformed file fails its batch, which is tried again at the next start, so no
-    later month gets ahead of it.
+    its table. Files that the ledger knows are passed over. A rejected file that is repaired in
+    place does not arrive again, so it is left to a manual load.
     """
-    types = dialect.format.types
+
+    def load(table: RawTable, arrivals: DataFrame) -> None:
+        arrived = {row.file_path for row in arrivals.collect()}
+        listed = list_trip_files(dataset.spark, inbox, table.service)
+        load_files(table, [file for file in listed if file.file_path in arrived], SCHEDULED)
+
     return [
         for_each_batch(
-            stream_monthly_files(dataset.spark, inbox, table.service, types, multi_line),
-            table.load,
+            stream_arrivals(dataset.spark, inbox, table.service),
+            partial(load, table),
             dataset.path(f"{table.service.table}_progress"),
             interval,
         )
@@ -35,6 +40,20 @@ def start_monthly_loads(
     ]
 
 
+def backfill_and_watch(
+    dataset: Dataset,
+    deliveries: str,
+    months: Months,
+    dialect: Dialect = ROWSTORE,
+    interval: str | None = None,
+) -> DataFrame:
+    """Backfill `months`, then take up the folder's other files; returns the ledger."""
+    if any(file.month in months for file in list_trip_files(dataset.spark, deliveries, None)):
+        backfill(dataset, deliveries, None, months.first, months.last, dialect)
+    wait_for(start_monthly_loads(dataset, deliveries, dialect, interval))
+    return file_ledger(dataset, dialect)
+
+
 def start_record_validation(
     lines: DataFrame, good_path: str, bad_path: str, checkpoint: str, interval: str | None = None
 ) -> list[StreamingQuery]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterhouse.sinks.tables import StoredTable
+from meterhouse.storage import scratch_scope
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -24,8 +25,13 @@ def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch to `apply`, which must have no further effect when it gets one twice."""
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
     writer = _writer(stream, checkpoint, interval).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(batch)).start()
+    return writer.foreachBatch(run_batch).start()
 
 
 def keep_totals(

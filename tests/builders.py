@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -82,6 +83,6 @@ def column(rows, name: str) -> list:
     return sorted(row[0] for row in rows.selectExpr(name).collect())
 
 
-def data_files(folder: str) -> set[Path]:
-    """The current Parquet files of a partitioned table on the local file system."""
-    return set(Path(folder.removeprefix("file:")).glob("*=*/*.parquet"))
+def data_files(rows) -> set[Path]:
+    """The Parquet files on the local file system that a table is read from."""
+    return {Path(unquote(urlparse(file).path)) for file in rows.inputFiles()}

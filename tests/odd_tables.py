@@ -18,6 +18,7 @@ MONTHS = ["2020-11", "2020-12", "2021-01"]
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -251,7 +252,16 @@ def _retrieval_tables(rng: random.Random) -> dict[str, list[tuple]]:
     vectors = [[rng.gauss(0, 1) for _ in range(4)] for _ in range(60)]
     vectors += [vectors[0]] * 30 + [[2 * x for x in vectors[1]], None, [], [1.0], [0.0] * 4]
     vectors += [[1.0, 1.0, 1.0, bad] for bad in (None, float("nan"), float("-inf"))]
+    saved = [vector and vector * 32 for vector in vectors[50:]]
+    texts = [*(text() for _ in range(30)), "unheard CACHE", "", "?!", None, ["cache"]]
+    replies = _responses(rng, [{"text": reply} for reply in texts * 2])
     return {
+        "note_embeddings": list(enumerate([*saved[:20], *saved[-8:], *saved[:8]])),
+        "question_embeddings": list(enumerate([*saved[:6], *saved[-4:], *saved[6:9]])),
+        "chat_responses": [
+            (n, rng.randrange(13), rng.choice([True, True, False, None]), *reply)
+            for n, reply in enumerate(replies)
+        ],
         "release_notes": notes,
         "chat_questions": [
             (n, rng.choice([None, "", "Be brief."]), prompt) for n, prompt in enumerate(prompts)

@@ -4,7 +4,6 @@ import pytest
 
 from meterhouse.cli import FINDINGS, main, named_queries
 from meterhouse.layouts import YELLOW
-from meterhouse.sources.json import read_json_records
 from meterhouse.sources.tables import read_raw_trips
 from tests.builders import column, deliver, trip, write_lines
 
@@ -57,6 +56,21 @@ def test_a_rejected_file_shows_in_the_exit_status(run, dataset, database, tmp_pa
     assert "the first on line 2 (too_few_fields)" in caplog.text
 
 
+def test_a_withdrawal_with_an_unreadable_source_changes_nothing(run, dataset, tmp_path, capsys):
+    place = {"dataset": dataset.name, "location": dataset.location}
+    deliver(tmp_path, "2021-01", [trip()])
+    deliver(tmp_path, "2021-02", [trip()])
+    assert run("backfill", **place, deliveries=tmp_path) == 0
+    # Damage after the load, made up for the test.
+    deliver(tmp_path, "2021-02", [trip(trip_distance="1.234")])
+    assert run(
+        "withdraw", **place, deliveries=tmp_path, file=YELLOW.filename("2021-01")
+    ) == FINDINGS
+    assert column(dataset.read(YELLOW.table), "filename") == [YELLOW.filename("2021-01")]
+    assert run("ledger", **place) == 0
+    assert capsys.readouterr().out.count("backfill\tloaded") == 2
+
+
 def test_database_commands(run, spark, database, odd_dir, lookup_dir, tmp_path):
     assert run("load-zones", file=f"{lookup_dir}/taxi_zone_lookup.csv", database=database.url) == 0
     raw = read_raw_trips(spark, odd_dir)
@@ -74,7 +88,8 @@ def test_brand_prices_from_response_files(run, spark, tmp_path):
     assert [(row.brand, str(row.avg_price)) for row in report] == [("Ash", "1.01"), ("N/A", "None")]
 
     write_lines(tmp_path / "array.json", [json.dumps(products, indent=1)])
-    assert read_json_records(spark, str(tmp_path / "array.json"), as_arrays=True).count() == 3
+    assert run("load-json", input=tmp_path / "array.json", output=tmp_path / "table") == 0
+    assert column(spark.read.parquet(str(tmp_path / "table")), "price") == ["1", "1.01", "9"]
 
 
 def test_a_trained_model_scores_a_file(run, spark, odd_dir, tmp_path):

@@ -9,11 +9,11 @@ import pytest
 from meterhouse.layouts import GREEN, YELLOW
 from meterhouse.loading import export, loaders, maintenance, queries
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
-from meterhouse.loading.raw_tables import RawTable, loaded_records
+from meterhouse.loading.raw_tables import RawTable, file_ledger, loaded_records
 from meterhouse.quality.files import quarantine
 from meterhouse.sinks.catalog import scratch_dataset
 from meterhouse.sinks.tables import StoredTable, by_day
-from meterhouse.sources.csv import read_csv, read_monthly_files
+from meterhouse.sources.csv import read_csv
 from meterhouse.sources.deliveries import Months, find_trip_files, read_lines
 from meterhouse.sources.records import records_of
 from meterhouse.sources.tables import read_table
@@ -94,11 +94,39 @@ def test_the_dialects_disagree_on_surplus_fields_and_refunds(spark, tmp_path):
 
 @both_dialects
 def test_a_stopped_load_is_completed_and_a_repeated_one_adds_nothing(dataset, dialect, tmp_path):
-    deliver(tmp_path, "2021-01", [A, A, trip(None), trip("2009-01-01 00:00:00")])
-    with stopped_at(Storage, "move", 2):
+    records = [A, A, trip(None), trip("2009-01-01 00:00:00")]
+    deliver(tmp_path, "2021-01", records)
+    with stopped_at(Storage, "move_all"):
         load(dataset, dialect, tmp_path)
+    deliver(tmp_path, "2021-01", records)
     load(dataset, dialect, tmp_path)
     assert dataset.read(YELLOW.table).count() == 4
+    assert bag(file_ledger(dataset, dialect), "status", "inserted_rows") == {("loaded", 4): 1}
+
+
+def test_the_ledger_names_every_rejected_file(dataset, tmp_path, caplog):
+    for number in range(60):
+        deliver(tmp_path / f"d{number}", "2021-01", ["cut sho"])
+    assert load(dataset, ROWSTORE, tmp_path).count() == caplog.text.count("left out") == 60
+    assert bag(file_ledger(dataset, ROWSTORE), "status", "first_bad_line") == {("rejected", 2): 60}
+
+
+def test_a_repair_replaces_the_landed_copy_and_old_deliveries_are_not_reread(dataset, tmp_path):
+    name, folder = YELLOW.filename("2021-01"), tmp_path / "day=1 é"
+    for part in ("part-0.csv.gz", "part-1.csv.gz"):
+        write_lines(folder / f"{name}.gz" / part, [header(YELLOW), line(A), "cut sho"])
+    assert column(load(dataset, PARTITIONED, tmp_path), "file_path") == [f"day=1 é/{name}"]
+    repair = f"{header(YELLOW)}\r\n{line(A)}\r\n{line(B)}".encode()
+    (folder / name).write_bytes(repair)
+    assert load(dataset, PARTITIONED, tmp_path).isEmpty()
+    (landed,) = data_files(dataset.read("yellow_tripdata_2021_01_ext"))
+    assert landed.read_bytes() == repair
+
+    deliver(tmp_path / "later", "2021-01", [B, C, C])
+    load(dataset, PARTITIONED, tmp_path)
+    assert column(dataset.read("yellow_tripdata_2021_01"), "left(file_path, 5)") == ["later"] * 3
+    stored = bag(loaded_records(dataset, PARTITIONED), "day(pickup_datetime)")
+    assert stored == {(1,): 1, (2,): 1, (3,): 2}
 
 
 @both_dialects
@@ -151,32 +179,24 @@ def test_a_backfill_equals_loading_month_by_month(spark, dialect, tmp_path):
     assert bag(stored, *DAY_AND_FILE) == expected
 
 
-def test_a_malformed_month_fails_the_backfill_before_any_change(dataset, tmp_path):
-    deliver(tmp_path, "2021-01", [A, line(B)[:25]])
-    deliver(tmp_path, "2021-02", [C])
-    with pytest.raises(Exception, match="yellow_tripdata_2021-01"):
-        loaders.backfill(dataset, str(tmp_path))
-    assert loaded_records(dataset, ROWSTORE).isEmpty()
-
-
-def test_withdrawing_a_file_restores_what_it_kept_out(spark, dataset, tmp_path):
+def test_withdrawing_a_file_restores_what_it_kept_out(dataset, tmp_path):
     deliver(tmp_path, "2021-01", [A, B, trip("2009-01-01 00:00:00")])
     deliver(tmp_path, "2021-02", [A, A, C])
     deliver(tmp_path, "2021-03", [A, B])
     loaders.backfill(dataset, str(tmp_path))
-    files = find_trip_files(spark, str(tmp_path))
-    sources = read_monthly_files(spark, files, YELLOW, ROWSTORE.format.types)
-    january, february = YELLOW.filename("2021-01"), YELLOW.filename("2021-02")
 
-    def withdraw(*arguments) -> Counter:
+    def withdraw(month: str) -> Counter:
         table = RawTable(dataset, YELLOW, ROWSTORE)
-        maintenance.withdraw_file(table, arguments[0], sources, arguments[1:])
+        maintenance.withdraw_delivered_file(table, YELLOW.filename(month), str(tmp_path))
         return bag(table.records(), *DAY_AND_FILE)
 
-    with stopped_at(Storage, "move", 2):
-        withdraw(january)
-    assert withdraw(january) == {(1, "02"): 2, (2, "03"): 1, (3, "02"): 1}
-    assert withdraw(february, january) == {(1, "03"): 1, (2, "03"): 1}
+    with stopped_at(StoredTable, "register"):
+        withdraw("2021-01")
+    assert withdraw("2021-01") == {(1, "02"): 2, (2, "03"): 1, (3, "02"): 1}
+    assert withdraw("2021-02") == {(1, "03"): 1, (2, "03"): 1}
+    assert dataset.read(YELLOW.table).count() == 2
+    ledger = bag(file_ledger(dataset, ROWSTORE), "status", "inserted_rows", "inserted_amount")
+    assert ledger == {("withdrawn", 0, 0): 2, ("loaded", 2, 16): 1}
 
 
 def test_compaction_merges_small_files_and_leaves_the_rest(spark, tmp_path):
@@ -187,18 +207,19 @@ def test_compaction_merges_small_files_and_leaves_the_rest(spark, tmp_path):
         "md5(string(id)) AS text", "if(id < 2900, TIMESTAMP_NTZ '2021-01-01', NULL) AS time"
     )
     reopen().append(rows.limit(1).selectExpr("text", "TIMESTAMP_NTZ '2021-01-02' AS time"))
-    untouched = data_files(str(tmp_path))
+    untouched = data_files(reopen().read())
     for _ in range(5):
         reopen().append(rows.selectExpr("md5(concat(text, uuid())) AS text", "time"))
     before = bag(reopen().read())
-    size = sum(file.stat().st_size for file in data_files(str(tmp_path)))
+    size = sum(file.stat().st_size for file in data_files(reopen().read()))
 
-    with stopped_at(Storage, "move", 3):
+    with stopped_at(Storage, "create"):
         maintenance.compact(reopen(), target_bytes=size * 2 // 3)
+    assert len(maintenance.compact(reopen(), target_bytes=size * 2 // 3)) == 2
     assert maintenance.compact(reopen(), target_bytes=size * 2 // 3) == set()
     assert column(maintenance.partition_files(reopen()), "data_files") == [1, 1, 2]
     assert maintenance.compact(reopen()) == {"pickup_date=2021-01-01"}
-    assert len(data_files(str(tmp_path))) == 3 and untouched < data_files(str(tmp_path))
+    assert len(data_files(reopen().read())) == 3 and untouched < data_files(reopen().read())
     assert bag(reopen().read()) == before
 
 

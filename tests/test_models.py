@@ -73,7 +73,7 @@ def test_high_water_builds(spark, lookups, reopen, months, fares):
 def test_a_stopped_build_does_not_move_the_mark_past_missing_trips(spark, lookups, reopen):
     days = [on(f"2021-0{month}-01", float(month)) for month in range(1, 6)]
     refresh.extend_fact(reopen(), raw_trips(spark, {"2021-01": days[:1]}), lookups)
-    with stopped_at(Storage, "move", 3):
+    with stopped_at(Storage, "create"):
         refresh.extend_fact(reopen(), raw_trips(spark, {"2021-01": days}), lookups)
     refresh.extend_fact(reopen(), raw_trips(spark, {"2021-01": days}), lookups)
     assert column(reopen().read(), "fare_amount") == [1, 2, 3, 4, 5]
@@ -88,7 +88,7 @@ def test_a_refresh_in_any_order_equals_a_rebuild(spark, odd_dir, lookups, reopen
     refresh.refresh_fact(reopen(daily=True), files_between(raw, "2021-01", "2021-01"), lookups)
     with stopped_at(Storage, "create", 4):
         refresh.refresh_fact(reopen(daily=True), raw, lookups)
-    assert len(refresh.refresh_fact(reopen(daily=True), raw, lookups)) == 3
+    assert len(refresh.refresh_fact(reopen(daily=True), raw, lookups)) == 2
     assert refresh.refresh_fact(reopen(daily=True), raw, lookups) == []
     assert bag(reopen(daily=True).read().drop("last_file_month")) == bag(trip_fact(raw, lookups))
 
@@ -99,6 +99,16 @@ def test_a_refresh_takes_a_file_in_again_when_it_has_grown(spark, lookups, reope
     assert column(reopen().read(), "fare_amount") == [1, 7]
 
 
+def test_a_refresh_follows_corrections_of_the_same_size(spark, lookups, reopen):
+    rival = {"2021-02": [trip(fare_amount=6.0)]}
+    moved = on("2020-06-01", 5.0)
+    for record, fares in [(trip(), [7]), (trip(fare_amount=9.0), [9]), (moved, [5, 6])]:
+        refresh.refresh_fact(reopen(), raw_trips(spark, {"2021-01": [record]} | rival), lookups)
+        assert column(reopen().read(), "fare_amount") == fares
+    with pytest.raises(ValueError, match="needs the records of"):
+        refresh.refresh_fact(reopen(), raw_trips(spark, {"2021-01": [trip()]}), lookups)
+
+
 def test_an_upsert_lets_even_a_refund_replace_its_charge(spark, lookups, reopen):
     files = {
         "2021-01": [trip(tip_amount=2.0), on("2021-01-06", 1.0)],

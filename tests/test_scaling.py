@@ -13,7 +13,6 @@ from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality import queries as quality
 from meterhouse.reports import queries as reports
 from meterhouse.responses import queries as responses
-from meterhouse.sinks import tables
 from meterhouse.sinks.tables import StoredTable, by_day, by_month
 from meterhouse.sources.tables import files_between, read_raw_trips
 from meterhouse.storage import materialize
@@ -35,7 +34,6 @@ def largest_task(rows) -> int:
 def nothing_is_small(settings, monkeypatch):
     settings(autoBroadcastJoinThreshold=100)
     monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(tables, "SMALL_WRITE_BYTES", 100)
 
 
 @pytest.fixture
@@ -111,6 +109,7 @@ def test_a_hot_hash_is_salted_in_a_merge(skewed, settings, monkeypatch):
 @pytest.mark.parametrize("partitioning", [by_day, by_month])
 def test_a_hot_day_is_written_by_many_tasks(spark, skewed, partitioning, tmp_path):
     dated = skewed.withColumn("day", F.expr("DATE '2021-01-01' + int(key % 59)"))
-    StoredTable(spark, str(tmp_path), partitioning("day")).append(dated)
-    sizes = [pq.read_metadata(file).num_rows for file in data_files(str(tmp_path))]
+    table = StoredTable(spark, str(tmp_path), partitioning("day"))
+    table.append(dated)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(table.read())]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10

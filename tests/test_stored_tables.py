@@ -1,14 +1,17 @@
 import time
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from meterhouse.loading.maintenance import compact
 from meterhouse.session import run_together
-from meterhouse.sinks import leases
+from meterhouse.sinks import leases, tables
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.tables import ConcurrentWriteError, StoredTable, by_day, by_month
-from meterhouse.storage import Storage, scratch_path
+from meterhouse.storage import Storage, materialize, scratch_path, scratch_scope
 from tests.builders import bag, column, data_files, stopped_at, write_lines
 
 DAYS = {1: "'2021-01-01'", 2: "'2021-01-01'", 3: "'2021-01-02'", 4: "NULL", 5: "'2021-01-03'"}
@@ -24,42 +27,73 @@ def reopen(spark, tmp_path):
     return lambda: StoredTable(spark, str(tmp_path / "table"), by_day("time"))
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, reopen):
-    table = reopen()
-    table.append(rows(spark, "old", 1, 3))
-    untouched = data_files(table.path)
-    table.append(rows(spark, "old", 2, 4))
-    table.merge(rows(spark, "new", 2, 4, 5), ["key"])
-    found = bag(spark.read.parquet(table.path), "key", "value")
-    assert found == Counter([(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new")])
-    assert untouched < data_files(table.path)
-    history = spark.read.parquet(f"{table.path}/_journal/0000000003.before")
-    assert column(history, "key") == [2, 4]
+def everything_in(folder: str) -> set[Path]:
+    return set(Path(folder.removeprefix("file:")).rglob("*"))
+
 
+@pytest.mark.parametrize("size", [1_000, 30_000])
+def test_a_merge_writes_as_many_rows_as_its_batch_whatever_the_table_s_size(spark, reopen, size):
+    def keyed(first: int, last: int, value: str):
+        time = "TIMESTAMP_NTZ '2021-01-01' + make_dt_interval(int(id % 3)) AS time"
+        return spark.range(first, last).selectExpr("id AS key", time, f"'{value}' AS value")
 
-@pytest.mark.parametrize("step", [*(("move", n) for n in range(1, 6)), ("create", 2)], ids=str)
-def test_reopening_finishes_a_merge_that_was_stopped_anywhere(spark, reopen, step):
+    table = reopen()
+    table.append(keyed(0, size, "old"))
+    before = everything_in(table.path)
+    table.merge(keyed(size - 10, size + 5, "new"), ["key"])
+    table.merge(keyed(size - 2, size + 1, "newer"), ["key"])
+    written = [file for file in everything_in(table.path) - before if file.suffix == ".parquet"]
+    assert before < everything_in(table.path)
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 18
+    assert bag(reopen().read(), "value") == {("old",): size - 10, ("new",): 12, ("newer",): 3}
+
+
+def test_corrections_are_folded_in_by_compaction_or_when_they_pile_up(spark, reopen, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_PARTITION", 2)
+    for value, keys in [("a", (1, 2, 3)), ("b", (1, 3)), ("c", (1,))]:
+        reopen().merge(rows(spark, value, *keys), ["key"])
+    assert len(reopen().folders()) == 3
+    assert compact(reopen()) == {"pickup_date=2021-01-02"}
+    found = bag(spark.read.parquet(*reopen().folders()), "key", "value")
+    assert found == Counter([(1, "c"), (2, "a"), (3, "b")])
+
+
+def test_a_stopped_merge_leaves_all_old_rows_and_a_rerun_completes_it(spark, reopen):
     reopen().append(rows(spark, "old", 1, 2, 3, 4))
-    with stopped_at(Storage, *step):
+    with stopped_at(Storage, "create"):
         reopen().merge(rows(spark, "new", 2, 4, 5), ["key"])
+    assert column(reopen().read(), "value") == ["old"] * 4
+    reopen().merge(rows(spark, "new", 2, 4, 5), ["key"])
     found = bag(reopen().read(), "key", "value")
     assert found == Counter([(1, "old"), (2, "new"), (3, "old"), (4, "new"), (5, "new")])
 
 
-def test_a_half_published_append_is_finished_once(spark, reopen):
-    reopen().append(rows(spark, "old", 1))
-    with stopped_at(Storage, "move", 2):
-        reopen().append(rows(spark, "new", 2, 2, 3, 4))
-    with stopped_at(Storage, "move", 2):
-        reopen()
-    assert column(reopen().read(), "key") == [1, 2, 2, 3, 4]
+@pytest.mark.parametrize(
+    "step", [(Storage, "move"), (StoredTable, "register"), (StoredTable, "_location", 4)], ids=str
+)
+def test_a_stopped_publication_hides_no_row_and_only_a_writer_finishes_it(spark, dataset, step):
+    def reopen() -> StoredTable:
+        return dataset.open_table("t", rows(spark, "", 1).schema, by_day("time"), "A test table")
+
+    reopen().append(rows(spark, "old", 1, 3, 4))
+    with stopped_at(*step):
+        replaced = {"pickup_date=2021-01-02", f"pickup_date={tables.NULL_PARTITION}"}
+        reopen().replace(rows(spark, "new", 2, 2, 4, 5), replaced)
+    files = everything_in(dataset.path("t"))
+    expected = Counter([(1, "old"), (2, "new"), (2, "new"), (4, "new"), (5, "new")])
+    assert bag(reopen().read(), "key", "value") == expected
+    assert everything_in(dataset.path("t")) == files
+    assert [key for key in column(dataset.read("t"), "key") if key in (1, 4)] == [1, 4]
+    with reopen().exclusive():
+        assert bag(dataset.read("t"), "key", "value") == expected
+    assert bag(reopen().read(), "key", "value") == expected
 
 
 def test_a_change_that_was_not_noted_has_no_effect(spark, reopen, tmp_path):
     reopen().append(rows(spark, "old", 1))
     with stopped_at(Storage, "create"):
         reopen().overwrite(rows(spark, "new", 3))
-    (tmp_path / "table/_journal/0000000002.json").write_text('{"draft": "dra')
+    (tmp_path / "table/_versions/0000000002.json").write_text('{"schema": {"ty')
     assert column(reopen().read(), "key") == [1]
     reopen().append(rows(spark, "new", 5))
     assert column(reopen().read(), "key") == [1, 5]
@@ -132,6 +166,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert path.startswith(shared)
 
 
+def test_a_scope_removes_its_own_scratch_data_only(spark):
+    lasting = data_files(materialize(spark.range(3), "lasting"))
+    with scratch_scope():
+        passing = data_files(materialize(spark.range(3), "passing"))
+        assert all(map(Path.exists, passing))
+    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

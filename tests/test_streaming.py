@@ -1,17 +1,20 @@
 """Streams fed in shuffled instalments, with a restart and a replayed batch in between."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from meterhouse.layouts import GREEN
+from meterhouse.loading import loaders
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
-from meterhouse.loading.raw_tables import loaded_records
+from meterhouse.loading.raw_tables import file_ledger, loaded_records
 from meterhouse.plans.expected_sql import FULL_FACT
 from meterhouse.retrieval.queries import ingest_document_store
+from meterhouse.sources.deliveries import Months
 from meterhouse.storage import Storage
 from meterhouse.streaming import expected_sql, queries
-from meterhouse.streaming.loads import start_monthly_loads
+from meterhouse.streaming.loads import backfill_and_watch, start_monthly_loads
 from meterhouse.streaming.sinks import wait_for
 from tests.builders import bag, column, data_files, deliver, stopped_at, trip
 from tests.expected import assert_matches_sql
@@ -67,25 +70,53 @@ def test_scheduled_runs_take_up_only_new_files(dataset, dialect, tmp_path):
     deliver(tmp_path, "2021-02", [repeated], GREEN)
     deliver(tmp_path, "2021-01", [old, repeated, repeated], GREEN, suffix="")
     run()
-    first_files = data_files(dataset.path(GREEN.table))
+    first_files = data_files(dataset.read(GREEN.table))
 
     deliver(tmp_path / "later", "2021-03", [repeated, late, late, trip(None)], GREEN)
-    with stopped_at(Storage, "move", 2):
+    with stopped_at(Storage, "move_all"):
         run()
     run()
     assert dataset.read("green_tripdata_staging").count() == 4
-    assert first_files < data_files(dataset.path(GREEN.table))
+    assert first_files < data_files(dataset.read(GREEN.table))
     records = loaded_records(dataset, dialect)
     stored = bag(records, "year(pickup_datetime)", "substr(filename, -6, 2)")
     assert stored == {(2020, "01"): 1, (2021, "01"): 2, (2009, "03"): 2, (None, "03"): 1}
 
 
-def test_a_repaired_file_is_loaded_in_its_turn(dataset, tmp_path):
-    # A damaged file, made up for the test.
-    deliver(tmp_path, "2021-01", ["cut sho"])
-    deliver(tmp_path, "2021-02", [trip()])
-    with pytest.raises(Exception, match="yellow_tripdata_2021-01"):
-        wait_for(start_monthly_loads(dataset, str(tmp_path), ROWSTORE))
-    deliver(tmp_path, "2021-01", [trip()])
-    wait_for(start_monthly_loads(dataset, str(tmp_path), ROWSTORE))
-    assert column(loaded_records(dataset, ROWSTORE), "filename") == ["yellow_tripdata_2021-01.csv"]
+LOADS = {
+    "manual": loaders.load_rowstore,
+    "backfill": loaders.backfill,
+    "scheduled": lambda dataset, folder: wait_for(start_monthly_loads(dataset, folder, ROWSTORE)),
+}
+
+
+@pytest.mark.parametrize("kind", LOADS)
+def test_every_kind_of_load_gives_the_same_verdicts(dataset, tmp_path, kind):
+    # Damaged values, made up for the test.
+    damage = [{"fare_amount": "NaN"}, {"fare_amount": "1e3"}, {"pickup_datetime": "2021"}]
+    for month, values in enumerate([*damage, {"trip_distance": "1.234"}, {}], 1):
+        deliver(tmp_path, f"2021-0{month}", [trip(), "", trip() | values])
+    LOADS[kind](dataset, str(tmp_path))
+    ledger = file_ledger(dataset, ROWSTORE).orderBy("file_path").drop("file_path").collect()
+    columns = ["fare_amount", "fare_amount", "tpep_pickup_datetime", "trip_distance"]
+    assert list(map(tuple, ledger)) == [
+        *((kind, "rejected", 2, 1, 4, "invalid_value", name, 0, 0) for name in columns),
+        (kind, "loaded", 2, 0, None, None, None, 2, 16),
+    ]
+    assert column(loaded_records(dataset, ROWSTORE), "substr(filename, -6, 2)") == ["05", "05"]
+
+
+def test_a_backfill_goes_by_month_and_the_watch_takes_up_the_rest(dataset, tmp_path):
+    deliver(tmp_path / "a", "2021-03", [trip(), trip("2021-03-01 00:00:00")])
+    deliver(tmp_path / "b", "2021-02", [trip()])
+    deliver(tmp_path / "c", "2021-01", [trip(), trip()])
+    deliver(tmp_path / "d", "2021-03", [])
+    expected = [
+        ("a", "scheduled", 1),
+        ("b", "backfill", 0),
+        ("c", "backfill", 2),
+        ("d", "scheduled", 0),
+    ]
+    for _ in range(2):
+        ledger = backfill_and_watch(dataset, str(tmp_path), Months(last="2021-02"))
+        assert bag(ledger, "left(file_path, 1)", "run_kind", "inserted_rows") == Counter(expected)
