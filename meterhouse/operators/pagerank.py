@@ -1,74 +1,73 @@
 """The long-run shares of a random walk over weighted edges."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import having_key, look_up
 from meterhouse.storage import materialize
 
-SMALL_GRAPH_NODES = 1_000
+# This many steps of the walk form one job, after which the shares are stored and compared.
+STEPS_PER_JOB = 8
 
+# The state that all jumps pass through, which spares them an edge for every pair of nodes.
+_JUMPING = "CAST(NULL AS bigint)"
 
-def walk_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_nodes: int = SMALL_GRAPH_NODES,
-) -> DataFrame:
-    """`node` and `score` for distinct `nodes` (node) and `edges` (source, target, weight).
 
-    With probability `damping` the walk follows an edge in proportion to its weight; otherwise,
-    and always from a node without edges, it jumps to any node. Edges to unknown nodes are
-    ignored. The edges are first summed per pair of nodes. A graph of at most `small_graph_nodes`
-    then fits a small matrix and is solved directly; a larger one is iterated with joins.
-    """
-    nodes = nodes.selectExpr("CAST(node AS bigint) AS node")
-    node_count = nodes.count()
+def _state(node: str, name: str) -> str:
+    return f"named_struct('node', {node}) AS {name}"
+
+
+def _steps(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each step from state `source` to state `target`."""
     links = summarize(edges, ["source", "target"], weight="CAST(sum(weight) AS double)")
     for end in ("source", "target"):
         links = having_key(links, nodes.selectExpr(f"node AS {end}"))
-    if node_count <= small_graph_nodes:
-        return _solve_directly(nodes, links, damping)
-    return _iterate(nodes, node_count, materialize(links, "links"), damping, tolerance)
-
+    links = materialize(links.where("weight > 0"), "links")
+    outgoing = materialize(summarize(links, ["source"], total="sum(weight)"), "outgoing")
 
-def _solve_directly(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        ids = np.unique(graph["source"])
-        flows = np.zeros((len(ids), len(ids)))
-        cells = ids.searchsorted(graph["source"]), ids.searchsorted(graph["target"])
-        np.add.at(flows, cells, graph["weight"].to_numpy())
-        outgoing = flows.sum(axis=1, keepdims=True)
-        steps = np.divide(flows, outgoing, out=flows, where=outgoing > 0)
-        # Jumps reach all nodes alike, so they only scale the solution.
-        visits = np.linalg.solve(np.eye(len(ids)) - damping * steps.T, np.ones(len(ids)))
-        return pd.DataFrame({"node": ids, "score": visits / visits.sum()})
+    def moves(rows: DataFrame, source: str, target: str, chance: str) -> DataFrame:
+        return rows.selectExpr(
+            _state(source, "source"), _state(target, "target"), f"{chance} AS chance"
+        )
 
-    graph = links.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS weight"))
-    return graph.groupBy().applyInPandas(solve, "node bigint, score double")
+    links = look_up(links, "source", outgoing, "source", {"total": "total"})
+    nodes = look_up(nodes, "node", outgoing, "source", {"total": "total"})
+    # A jump lingers half of the time, so that the shares cannot swing back and forth.
+    return (
+        moves(links, "source", "target", f"{damping}D * weight / total")
+        .union(moves(nodes, "node", _JUMPING, f"if(total IS NULL, 1D, 1 - {damping}D)"))
+        .union(moves(nodes, _JUMPING, "node", f"0.5D / {node_count}"))
+        .union(moves(nodes.sparkSession.range(1), _JUMPING, _JUMPING, "0.5D"))
+    )
 
 
-def _iterate(
-    nodes: DataFrame, node_count: int, links: DataFrame, damping: float, tolerance: float
+def walk_shares(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    outgoing = materialize(summarize(links, ["source"], total="sum(weight)"), "outgoing")
-    steps = look_up(links, "source", outgoing, "source", {"total": "total"})
-    steps = materialize(steps.selectExpr("source", "target", "weight / total AS chance"), "steps")
-    visits = derive(nodes, visits="1D")
-    total = float(node_count)
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-        arriving = look_up(steps, "source", visits, "node", {"visits": "visits"}).selectExpr(
-            "target AS node", f"{damping}D * chance * visits AS visits"
-        )
-        arriving = arriving.unionByName(derive(nodes, visits="1D"))
-        visits = materialize(summarize(arriving, ["node"], visits="sum(visits)"), "visits")
-        # Visits only grow, so the growth of their sum is the size of the whole change.
-        previous, total = total, visits.selectExpr("sum(visits)").first()[0]
-        if total - previous <= tolerance * (1 - damping) * total:
-            break
-    return visits.selectExpr("node", f"visits / {total}D AS score")
+    """`node` and `score` for distinct `nodes` (node) and `edges` (source, target, weight).
+
+    With probability `damping` the walk follows an edge in proportion to its weight; otherwise,
+    and always from a node without edges, it jumps to any node. Edges to unknown nodes are
+    ignored. Each step is a join and a sum, until the shares change by at most `tolerance` in all.
+    """
+    nodes = nodes.selectExpr("CAST(node AS bigint) AS node")
+    node_count = nodes.count()
+    if not node_count:
+        return derive(nodes, score="0D")
+    steps = broadcast_if_small(materialize(_steps(nodes, node_count, edges, damping), "steps"))
+    shares = nodes.selectExpr(_state("node", "source"), f"1D / {node_count} AS share")
+    while True:
+        walked = shares.select("source", "share")
+        for _ in range(STEPS_PER_JOB):
+            arrived = walked.join(steps, "source")
+            walked = summarize(arrived, ["target AS source"], share="sum(share * chance)")
+        before = shares.selectExpr("source", "0D AS share", "-share AS change")
+        compared = derive(walked, change="share").union(before)
+        shares = summarize(compared, ["source"], share="sum(share)", change="abs(sum(change))")
+        shares = materialize(shares, "shares")
+        at_nodes = "sum(share) FILTER (WHERE source.node IS NOT NULL)"
+        change, total = shares.selectExpr("sum(change)", at_nodes).first()
+        if change <= tolerance:
+            scores = shares.selectExpr("source.node", f"share / {total}D AS score")
+            return scores.where("node IS NOT NULL")

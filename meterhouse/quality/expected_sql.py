@@ -216,12 +216,20 @@ judged AS (
             ORDER BY file_path) > 1 THEN 'corrected'
         ELSE 'new' END AS status
     FROM good
+    UNION ALL SELECT file_path, 'unreadable' FROM bad_records
+    UNION ALL SELECT file_path, NULL FROM headers
 )
-SELECT file_path, count(*) FILTER (status = 'new') AS new_records,
+SELECT file_path, count(status) AS record_count, count(*) FILTER (status = 'new') AS new_records,
     count(*) FILTER (status = 'repeated') AS repeated_records,
     count(*) FILTER (status = 'corrected') AS corrected_records,
-    CASE WHEN 2 * new_records > count(*) THEN 'instalment'
-        WHEN repeated_records = count(*) THEN 'repeat' ELSE 'correction' END AS kind
+    count(*) FILTER (status = 'unreadable') AS unreadable_records,
+    CASE WHEN record_count = 0 THEN 'empty'
+        WHEN record_count = unreadable_records THEN 'unreadable'
+        WHEN 10 * new_records >= 9 * (record_count - unreadable_records) THEN 'instalment'
+        WHEN repeated_records = record_count - unreadable_records THEN 'repeat'
+        WHEN corrected_records > 0 AND 10 * new_records <= record_count - unreadable_records
+            THEN 'correction'
+        ELSE 'mixed' END AS kind
 FROM judged GROUP BY file_path"""
 
 FACT_RECONCILIATION = f"""WITH {MODELS},

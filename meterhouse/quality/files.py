@@ -8,7 +8,7 @@ from meterhouse.functions import fields
 from meterhouse.functions.hashes import surrogate_key
 from meterhouse.functions.text import literal
 from meterhouse.layouts import SCORING_TYPES, TIMES, TRIP_COLUMNS, Service
-from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
+from meterhouse.loading.dialects import PARTITIONED, ROWSTORE, Dialect
 from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import summarize
 from meterhouse.operators.joins import later_claims
@@ -153,14 +153,17 @@ def plan_chunks(lines: DataFrame, chunk_sizes: Sequence[int]) -> DataFrame:
     return chunks.selectExpr("filename", "chunk_size", "chunk_no", "row_count", *bounds)
 
 
-def delivery_novelty(lines: DataFrame) -> DataFrame:
-    """Per file: how many of its good records are new, repeated or corrected, and so what it is.
+def delivery_novelty(lines: DataFrame, dialect: Dialect = ROWSTORE) -> DataFrame:
+    """Per file: how many of its records are new, repeated, corrected or unreadable, and its kind.
 
     A record is repeated if an earlier file of the service has the same values, however they are
-    written, and corrected if an earlier file has its trip with other values.
+    written, and corrected if an earlier file has its trip with other values. A file is an
+    `instalment` if nine in ten of its readable records are new, a `repeat` if all are repeated,
+    a `correction` if it corrects some and at most one in ten is new, and otherwise `mixed`.
+    Without readable records it is `unreadable`, or `empty`.
     """
     trip = ["pickup_datetime", "pulocationid", "vendorid", "service"]
-    records = ROWSTORE.format.good_records(lines)
+    records = dialect.format.good_records(lines)
     variants = summarize(records, ["file_path", "service", *TRIP_COLUMNS], n="count(*)")
     same_values = f"OVER (PARTITION BY service, {', '.join(TRIP_COLUMNS)})"
     variants = variants.selectExpr(
@@ -171,16 +174,26 @@ def delivery_novelty(lines: DataFrame) -> DataFrame:
     )
     variants = materialize(variants, "variants")
     known = later_claims(variants, ["trip"], "file_path").selectExpr("*", "true AS is_known")
+    judged = variants.join(known, ["trip", "file_path"], "left")
+    every_line = lines.selectExpr(
+        "file_path", "line_no > 1 AND line_text != '' AS is_record", "0L AS n"
+    )
     counts = summarize(
-        variants.join(known, ["trip", "file_path"], "left"),
+        every_line.unionByName(judged, allowMissingColumns=True),
         ["file_path"],
+        record_count="count_if(is_record)",
         new_records="sum(if(is_known, 0, n))",
         repeated_records="sum(if(is_repeat, n, 0))",
         corrected_records="sum(if(is_known AND NOT is_repeat, n, 0))",
+        unreadable_records="count_if(is_record) - sum(n)",
     )
     kind = """CASE
-        WHEN new_records > repeated_records + corrected_records THEN 'instalment'
+        WHEN record_count = 0 THEN 'empty'
+        WHEN unreadable_records = record_count THEN 'unreadable'
+        WHEN new_records >= 9 * (repeated_records + corrected_records) THEN 'instalment'
         WHEN new_records + corrected_records = 0 THEN 'repeat'
-        ELSE 'correction'
+        WHEN corrected_records > 0 AND 9 * new_records <= repeated_records + corrected_records
+            THEN 'correction'
+        ELSE 'mixed'
     END"""
     return counts.selectExpr("*", f"{kind} AS kind")

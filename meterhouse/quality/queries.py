@@ -11,6 +11,7 @@ from meterhouse.plans import marts
 from meterhouse.plans.staging import stage_all
 from meterhouse.plans.trips import trip_values
 from meterhouse.quality import audits, checks, files, freshness, profiles
+from meterhouse.sinks.files import store_result
 from meterhouse.sources.records import parse_files_by_name
 from meterhouse.sources.tables import read_raw_trips, read_table, read_trip_records, trip_records
 from meterhouse.storage import scratch_path
@@ -27,9 +28,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_file_lines")
 
 
-def read_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all readable delivered files, matched by header name."""
-    return parse_files_by_name(_lines(spark, data_dir)).records
+def read_csv_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The typed records of all readable delivered files; `work_dir` gets a table of the others."""
+    parsed = parse_files_by_name(_lines(spark, data_dir))
+    report = f"{work_dir or scratch_path(spark, 'by-name')}/left_out"
+    store_result(parsed.rejected, report)
+    log.info("the files left out are listed in %s", report)
+    return parsed.records
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

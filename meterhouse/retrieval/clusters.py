@@ -5,7 +5,6 @@ and sums are computed on integer grids, where the order of additions cannot matt
 with MLlib's k-means, the result does not depend on how the rows are partitioned or retried.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +17,6 @@ from meterhouse.retrieval.vectors import list_array, unit_matrix, unit_slices
 from meterhouse.sinks.files import store_result
 from meterhouse.storage import cached
 
-log = logging.getLogger(__name__)
-
 _DISTANCE_GRID = 2.0**24
 _SUM_GRID = 2.0**50
 
@@ -96,16 +93,17 @@ def _assigned(vectors: DataFrame, clustering: Clustering) -> DataFrame:
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cluster_id int, distance double")
 
 
-def fit_clusters(
-    vectors: DataFrame, count: int, settled_share: float = 0.975, max_steps: int = 200
-) -> Clustering:
+def fit_clusters(vectors: DataFrame, count: int, settled_share: float = 0.975) -> Clustering:
     """Form `count` non-empty clusters, or one per direction if there are fewer directions.
 
     Steps are taken until `settled_share` of the vectors lie nearest to their own centre.
     """
     anchors = _seeds(vectors, count)
-    found = None
-    for _ in range(max_steps if len(anchors) else 0):
+    if not len(anchors):
+        return Clustering(anchors, anchors)
+    found, states = None, set()
+    while (state := (anchors.tobytes(), found and found.anchors.tobytes())) not in states:
+        states.add(state)
         sizes, sums, moved = _step(vectors, anchors, found.anchors if found else anchors)
         if found and moved <= (1 - settled_share) * sizes.sum():
             return found
@@ -118,9 +116,7 @@ def fit_clusters(
             worst = placed.orderBy(F.desc("distance"), "vec_id").limit(1).toArrow()
             found, anchors = None, anchors.copy()
             anchors[sizes.argmin()] = unit_matrix(worst["embedding"])[0]
-    if len(anchors):
-        log.warning("the clusters have not settled after %d steps", max_steps)
-    return found or Clustering(anchors, anchors)
+    raise RuntimeError("the clusters go round in a circle without settling")
 
 
 def build_index(vectors: DataFrame, path: str, count: int = 16) -> DataFrame:

@@ -1,37 +1,32 @@
-"""Nearest neighbours by cosine: exact for a few queries, and through an index for many.
-
-The index divides the vectors into cells around k-means centres, and a query is compared only with
-the members of its nearest cells. How many cells that takes depends on the data, so it is measured:
-a sample of queries is searched exactly, and the cheapest setting that comes close enough is used.
+"""Nearest neighbours by cosine: exact for a set of queries, and approximate for all vectors.
 
 Results have `vec_id`, `hit_rank`, `neighbor_id` and `score`.
 """
 
+import itertools
 import logging
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import top_per_group
-from meterhouse.retrieval.clusters import fit_clusters
-from meterhouse.retrieval.vectors import list_array, unit_matrix, unit_slices
-from meterhouse.storage import cached, materialize
+from meterhouse.retrieval.vectors import unit_matrix, unit_slices
+from meterhouse.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# The centres are sent to every task, so their number is bounded. Cells grow instead, and a large
-# cell is searched completely, in blocks.
-MAX_CELLS = 16_384
-BLOCK_ROWS = 8_192
-TRAINING_ROWS_PER_CELL = 64
-CALIBRATION_QUERIES = 256
+# The queries that are sent to the tasks together.
+BLOCK_ROWS = 4_096
+
+CELL_ROWS = 1_024
+CELLS_PER_TASK = 64
 
-_PAIRS = pa.schema({"vec_id": pa.int64(), "neighbor_id": pa.int64(), "score": pa.float64()})
+_PAIRS = "vec_id bigint, neighbor_id bigint, score double"
 
 
 def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,119 +41,121 @@ def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows[finite], columns[finite], values[finite]
 
 
-def _search_cells(
-    queries: DataFrame, members: DataFrame, count: int, skip_self: bool, block_rows: int
-) -> DataFrame:
-    """Rank, for each query, the members of the cells that it has a row for.
-
-    Both sides of a crowded cell are cut into blocks, and every pair of blocks is its own group.
-    """
-
-    def search_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asked) or not len(stored):
-            return _PAIRS.empty_table()
-        stored = stored.sort_by("vec_id")
-        member_ids, member_units = stored["vec_id"].to_numpy(), unit_matrix(stored["embedding"])
-        found = []
-        for rows, units in unit_slices(asked.to_batches()):
-            # Rounding makes equal members tie exactly, wherever they lie in the matrix.
-            ids, scores = rows["vec_id"].to_numpy(), (units @ member_units.T).round(12)
-            if skip_self:
-                scores[ids[:, None] == member_ids] = -np.inf
-            query, member, score = _best(scores, count)
-            found.append(pa.record_batch([ids[query], member_ids[member], score], _PAIRS))
-        return pa.Table.from_batches(found)
-
-    blocks = f"CAST(ceil(count(*) / {block_rows}) AS int)"
-    grid = summarize(queries, ["cell"], query_blocks=blocks).join(
-        summarize(members, ["cell"], member_blocks=blocks), "cell"
-    )
-    grid = broadcast_if_small(materialize(grid, "blocks"))
-
-    def in_blocks(rows: DataFrame, own: str, other: str):
-        placed = rows.join(grid, "cell").selectExpr(
-            "vec_id",
-            "embedding",
-            "cell",
-            f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+def _nearest_members(
+    queries: pa.Table, members: pa.Table, count: int, skip_self: bool
+) -> Iterator[pa.RecordBatch]:
+    members = members.sort_by("vec_id")
+    member_ids, member_units = members["vec_id"].to_numpy(), unit_matrix(members["embedding"])
+    for rows, units in unit_slices(queries.to_batches()):
+        # Rounding makes equal members tie exactly, wherever they lie in the matrix.
+        ids, scores = rows["vec_id"].to_numpy(), (units @ member_units.T).round(12)
+        if skip_self:
+            scores[ids[:, None] == member_ids] = -np.inf
+        query, member, score = _best(scores, count)
+        yield pa.record_batch(
+            {"vec_id": ids[query], "neighbor_id": member_ids[member], "score": score}
         )
-        return placed.groupBy("cell", "query_block", "member_block")
 
-    pairs = (
-        in_blocks(queries, "query", "member")
-        .cogroup(in_blocks(members, "member", "query"))
-        .applyInArrow(search_block, "vec_id bigint, neighbor_id bigint, score double")
-    )
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     ranked = top_per_group(pairs, ["vec_id"], ["score DESC", "neighbor_id"], count, "hit_rank")
-    return ranked.select("vec_id", "hit_rank", "neighbor_id", "score")
+    return ranked.select("vec_id", "hit_rank", *pairs.drop("vec_id").columns)
+
+
+def _cells(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Runs of at most `rows` rows; the last two share their rows, so that neither is tiny."""
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        while len(table) >= 2 * rows:
+            yield table[:rows]
+            table = table[rows:]
+        waiting = table.to_batches()
+    if waiting:
+        table = pa.Table.from_batches(waiting)
+        size = math.ceil(len(table) / math.ceil(len(table) / rows))
+        yield from (table[start : start + size] for start in range(0, len(table), size))
 
 
 def exact_neighbours(
     queries: DataFrame, vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The true nearest vectors of each query. The work is the product of the two sizes."""
-    queries = materialize(derive(queries, cell="0"), "queries")
-    return _search_cells(queries, derive(vectors, cell="0"), count, False, block_rows)
+    """The true nearest vectors of each query. The work is the product of the two sizes.
+
+    The queries go to the vectors in blocks of about `block_rows`, and only each task's best hits
+    are shuffled.
+    """
 
+    def search(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _cells(batches, block_rows):
+            yield from _nearest_members(asked, members, count, skip_self=False)
 
-def _cell_centres(vectors: DataFrame, size: int) -> np.ndarray:
-    cells = min(math.isqrt(size), MAX_CELLS)
-    share = min(1.0, cells * TRAINING_ROWS_PER_CELL / size)
-    with cached(vectors.sample(share, seed=0)) as training:
-        centres = fit_clusters(training, cells, settled_share=0.8).centres
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
+    queries = materialize(queries, "queries")
+    blocks = math.ceil(queries.count() / block_rows) or 1
+    asked = (queries.where(f"pmod(hash(vec_id), {blocks}) = {n}").toArrow() for n in range(blocks))
+    hits = (vectors.mapInArrow(partial(search, block), _PAIRS) for block in asked)
+    return reduce(DataFrame.union, (materialize(_ranked(each, count), "hits") for each in hits))
 
 
-def _probes_needed(vectors: DataFrame, centres: np.ndarray, count: int, shortfall: float) -> int:
-    """The fewest cells per query that lose at most `shortfall` of a sample's exact score sum."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES).toArrow()
-    ids, queries = sample["vec_id"].to_numpy(), unit_matrix(sample["embedding"])
-    settings = np.unique(np.geomspace(1, len(centres), 16).round().astype("int64"))
+def _search_one_tree(
+    members: DataFrame, tasks: int, tree: int, count: int, cell_rows: int
+) -> DataFrame:
+    """Sort the vectors by their sides of 63 random planes, and search each run of that order."""
 
-    def best_per_setting(batches):
-        probe_order = (-queries @ centres.T).argsort(axis=1).argsort(axis=1)
+    def add_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in unit_slices(batches):
-            scores = queries @ units.T
-            scores[ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
-            reached_at = probe_order[:, (units @ centres.T).argmax(axis=1)]
-            for probes in settings:
-                query, _, score = _best(np.where(reached_at < probes, scores, -np.inf), count)
-                found = {"probes": np.full(len(query), probes), "query": query, "score": score}
-                yield pa.record_batch(found)
-
-    found = vectors.mapInArrow(best_per_setting, "probes bigint, query bigint, score double")
-    best = top_per_group(found, ["probes", "query"], ["score DESC"], count, "hit_rank")
-    totals = dict(summarize(best, ["probes"], total="sum(score)").collect())
-    exact = totals.get(len(centres), 0.0)
-    enough = (n for n, total in totals.items() if abs(exact - total) <= shortfall * abs(exact))
-    return min(enough, default=len(centres))
+            planes = np.random.default_rng(tree).normal(size=(units.shape[1], 63))
+            yield rows.append_column("sides", pa.array((units @ planes > 0) @ 2 ** np.arange(63)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches, cell_rows):
+            yield from _nearest_members(cell, cell, count, skip_self=True)
+
+    placed = members.mapInArrow(add_sides, f"{members.schema.toDDL()}, sides bigint")
+    ordered = placed.repartitionByRange(tasks, "sides", "vec_id")
+    return ordered.sortWithinPartitions("sides", "vec_id").mapInArrow(search, _PAIRS)
+
+
+def _search_forest(members: DataFrame, count: int, recall: float, cell_rows: int) -> DataFrame:
+    """Add trees until one finds that `recall` of its good hits were known already.
+
+    The trees are independent, so that share estimates the recall before the last of them.
+    """
+    tasks = math.ceil(members.count() / (cell_rows * CELLS_PER_TASK)) or 1
+    best = members.sparkSession.range(0).selectExpr(
+        "id AS vec_id", "id AS neighbor_id", "0D AS score"
+    )
+    for tree in itertools.count():
+        found = _search_one_tree(members, tasks, tree, count, cell_rows)
+        earlier = derive(best.select(found.columns), is_new="false")
+        pairs = earlier.union(derive(found, is_new="true"))
+        merged = summarize(
+            pairs.repartition("vec_id"),
+            ["vec_id", "neighbor_id"],
+            score="max(score)",
+            is_hit="max(is_new)",
+            was_known="NOT min(is_new)",
+        )
+        best = materialize(_ranked(merged, count), "neighbours")
+        known = best.where("is_hit").selectExpr("coalesce(avg(int(was_known)), 1)").first()[0]
+        if known >= recall:
+            log.info("searched %d trees", tree + 1)
+            return best.select("vec_id", "hit_rank", "neighbor_id", "score")
 
 
 def approximate_neighbours(
-    vectors: DataFrame, count: int = 3, shortfall: float = 0.05, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, count: int = 3, recall: float = 0.9, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Near neighbours of every usable vector among the others.
+    """Near neighbours of every usable vector among the others, with their true cosines.
 
-    All scores are true cosines. Their sum is expected to be within `shortfall` of an exact search.
+    A random-projection tree divides all vectors into cells of at most `cell_rows`, which are
+    searched exactly. Each tree takes one shuffle and work in proportion to the table.
     """
     vectors = materialize(vectors, "vectors")
-    size = vectors.count()
-    if size == 0:
-        return exact_neighbours(vectors, vectors, count)
-    centres = _cell_centres(vectors, size)
-    probes = _probes_needed(vectors, centres, count, shortfall)
-    log.info("searching %d of %d cells per vector", probes, len(centres))
-
-    def nearest_cells(batches):
-        for rows, units in unit_slices(batches):
-            cells = (-units @ centres.T).argsort(axis=1, kind="stable")[:, :probes]
-            yield rows.append_column("cells", list_array(cells.astype("int32")))
-
-    placed = vectors.mapInArrow(nearest_cells, f"{vectors.schema.toDDL()}, cells array<int>")
-    placed = materialize(placed, "cells")
     # Ties go to the lowest id, so further copies of a vector are nobody's neighbours.
-    members = top_per_group(placed, ["embedding"], ["vec_id"], count + 1, "copy_no")
-    members = materialize(members.selectExpr("vec_id", "embedding", "cells[0] AS cell"), "members")
-    queries = placed.selectExpr("vec_id", "embedding", "explode(cells) AS cell")
-    return _search_cells(queries, members, count, True, block_rows)
+    members = top_per_group(vectors, ["embedding"], ["vec_id"], count + 1, "hit_rank")
+    members = materialize(members, "members")
+    originals = members.where(f"hit_rank <= {count}").withColumnRenamed("vec_id", "neighbor_id")
+    copies = vectors.join(members, "vec_id", "left_anti").join(originals, "embedding")
+    found = _search_forest(members.drop("hit_rank"), count, recall, cell_rows)
+    return found.union(copies.selectExpr("vec_id", "hit_rank", "neighbor_id", "1D"))

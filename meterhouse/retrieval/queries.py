@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.operators.broadcasts import broadcast_if_small
+from meterhouse.operators.joins import having_key
 from meterhouse.retrieval import answers, search, store
 from meterhouse.retrieval.clusters import build_index
 from meterhouse.retrieval.neighbours import approximate_neighbours
+from meterhouse.retrieval.support import compare_support
 from meterhouse.retrieval.vectors import usable_vectors
 from meterhouse.sources.tables import read_table
 from meterhouse.storage import materialize, scratch_path
 
+SAVED_VECTOR_LENGTH = 128
+
 _HIT_COLUMNS = ("question_id", "hit_rank", "note_id", "url", "score")
 
 
@@ -38,13 +43,40 @@ def retrieve_top_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.with_note_column(hits, notes, "url").select(*_HIT_COLUMNS)
 
 
+def _hits_of_saved_vectors(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    def vectors(table: str, owners: DataFrame, key: str) -> DataFrame:
+        saved = having_key(
+            read_table(spark, data_dir, table), broadcast_if_small(owners).select(key)
+        )
+        return usable_vectors(saved.withColumnRenamed(key, "vec_id"), SAVED_VECTOR_LENGTH)
+
+    notes = _current_notes(spark, data_dir)
+    hits = search.search_by_vectors(
+        vectors("question_embeddings", _questions(spark, data_dir), "question_id"),
+        vectors("note_embeddings", notes, "note_id"),
+    )
+    return search.with_note_column(hits, notes, column)
+
+
 def retrieve_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three notes whose stored embeddings are nearest to each question's."""
+    """The three current notes whose saved vectors are nearest to each question's."""
+    return _hits_of_saved_vectors(spark, data_dir, "url").select(*_HIT_COLUMNS)
+
+
+def retrieve_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three notes nearest to each question in a store that the library has embedded."""
     notes = _fresh_store(spark, data_dir)
     hits = search.search_by_embedding(_questions(spark, data_dir), notes)
     return search.with_note_column(hits, notes, "url").select(*_HIT_COLUMNS)
 
 
+def compare_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the retrieved notes support each question's saved answers, by use of context."""
+    responses = read_table(spark, data_dir, "chat_responses")
+    hits = _hits_of_saved_vectors(spark, data_dir, "body")
+    return compare_support(_questions(spark, data_dir), responses, hits)
+
+
 def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's prompt, with and without its retrieved notes."""
     questions, notes = _questions(spark, data_dir), _current_notes(spark, data_dir)

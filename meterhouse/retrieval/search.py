@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.text import has_word, words
-from meterhouse.operators.broadcasts import broadcast_if_small
+from meterhouse.operators.broadcasts import broadcast_if_small, is_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.ranking import top_per_group
 from meterhouse.retrieval.embedders import DEFAULT_EMBEDDER, Embedder
@@ -25,6 +25,13 @@ def _word_counts(rows: DataFrame, key: str, text: str) -> DataFrame:
     return summarize(occurrences, [key, "word"], uses="count(*)")
 
 
+def _by_word(postings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join salted postings to stored entries, which list the `salts` that their word has."""
+    if is_small(entries):
+        return postings.join(broadcast_if_small(entries).drop("salts"), "word")
+    return postings.join(derive(entries, salt="explode(salts)").drop("salts"), ["word", "salt"])
+
+
 def search_by_words(
     questions: DataFrame, notes: DataFrame, count: int = HITS_PER_QUESTION
 ) -> DataFrame:
@@ -34,19 +41,24 @@ def search_by_words(
     decimals, so that equal texts tie, and the lower `note_id` wins, however the sums were ordered.
     """
     postings = materialize(_word_counts(notes, "note_id", "body"), "postings")
-    rarity = summarize(postings, ["word"], rarity=f"ln(1 + {notes.count()} / count(*))")
+    # The salt spreads a common word's postings over all tasks.
+    salts = notes.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    postings = derive(postings, salt=f"pmod(hash(note_id), {salts})")
+    rarity = summarize(
+        postings, ["word"], rarity=f"ln(1 + {notes.count()} / count(*))", salts="collect_set(salt)"
+    )
     rarity = materialize(rarity, "vocabulary")
     note_lengths = summarize(
-        postings.join(rarity, "word"), ["note_id"], length="sqrt(sum(pow(uses * rarity, 2)))"
+        _by_word(postings, rarity), ["note_id"], length="sqrt(sum(pow(uses * rarity, 2)))"
     )
 
     asked = _word_counts(questions, "question_id", "prompt").join(rarity, "word")
     question_length = "sqrt(sum(pow(uses * rarity, 2)) OVER (PARTITION BY question_id))"
     asked = asked.selectExpr(
-        "question_id", "word", f"uses * rarity * rarity / {question_length} AS gain"
+        "question_id", "word", "salts", f"uses * rarity * rarity / {question_length} AS gain"
     )
     shared = summarize(
-        postings.join(broadcast_if_small(materialize(asked, "asked")), "word"),
+        _by_word(postings, materialize(asked, "asked")),
         ["question_id", "note_id"],
         gain="sum(uses * gain)",
     )
@@ -56,6 +68,14 @@ def search_by_words(
     return hits.select("question_id", "hit_rank", "note_id", "score")
 
 
+def search_by_vectors(
+    questions: DataFrame, notes: DataFrame, count: int = HITS_PER_QUESTION
+) -> DataFrame:
+    """Rank notes that point a question's way. Both sides are usable vectors with a `vec_id`."""
+    hits = exact_neighbours(questions, notes, count).where("score > 0")
+    return hits.selectExpr("vec_id AS question_id", "hit_rank", "neighbor_id AS note_id", "score")
+
+
 def search_by_embedding(
     questions: DataFrame,
     store: DataFrame,
@@ -64,14 +84,11 @@ def search_by_embedding(
 ) -> DataFrame:
     """Rank stored notes by their embeddings; `embedder` must be the one that filled the store."""
     asked = embedder(questions.where(has_word("prompt")), "prompt")
-    hits = exact_neighbours(
+    return search_by_vectors(
         asked.selectExpr("question_id AS vec_id", "embedding"),
         store.selectExpr("note_id AS vec_id", "embedding"),
         count,
     )
-    return hits.where("score > 0").selectExpr(
-        "vec_id AS question_id", "hit_rank", "neighbor_id AS note_id", "score"
-    )
 
 
 def with_note_column(hits: DataFrame, notes: DataFrame, column: str) -> DataFrame:

@@ -12,12 +12,16 @@ from meterhouse.operators.columns import summarize
 SLICE_ROWS = 1_024
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """The vectors that have a direction and the most common length (of two, the longer)."""
+def _commonest_length(embeddings: DataFrame) -> int:
     lengths = summarize(
         embeddings.where("embedding IS NOT NULL"), ["size(embedding) AS length"], n="count(*)"
     )
-    length = lengths.selectExpr("coalesce(max_by(length, struct(n, length)), 0)").first()[0]
+    return lengths.selectExpr("coalesce(max_by(length, struct(n, length)), 0)").first()[0]
+
+
+def usable_vectors(embeddings: DataFrame, length: int | None = None) -> DataFrame:
+    """The vectors that have a direction and `length`, by default the commonest (ties: longer)."""
+    length = length or _commonest_length(embeddings)
     return embeddings.select("vec_id", "embedding").where(
         f"""size(embedding) = {length}
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < float('inf'))

@@ -7,7 +7,7 @@ ridge regression in which each way of paying has its own slopes, with an offset
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -19,9 +19,8 @@ from meterhouse.session import run_together
 from meterhouse.storage import materialize
 from meterhouse.tips.scoring import FEATURES, PREDICTION, load_scorer, pipeline_scorer
 
-# Numeric features are clipped to these ranges, so that one wild value cannot bend the fit.
-_UPPER_BOUNDS = {"fare_amount": 500, "tolls_amount": 30, "trip_distance": 50, "passenger_count": 9}
-_ZONE_BUCKETS = 512
+# These features enter by their signed logarithm, so that one wild value cannot bend the fit.
+_LONG_TAILED = ("tolls_amount", "trip_distance", "passenger_count")
 
 _BACKTEST_SCHEMA = """
     file_month string, train_rows bigint, test_rows bigint, baseline_rmse double, model_rmse double
@@ -39,15 +38,9 @@ def eligible_rows(records: DataFrame) -> DataFrame:
 
 
 def tip_pipeline() -> Pipeline:
-    """Feature preparation and regression.
-
-    Zones are hashed, so the preparation needs no pass over the data and takes unseen zones; the
-    regression then needs a single pass.
-    """
-    values = {
-        name: f"least(greatest(coalesce({name}, 0), 0), {bound})"
-        for name, bound in _UPPER_BOUNDS.items()
-    }
+    """Feature preparation and regression. Each zone has its own weight, and an unseen one none."""
+    values = {"fare_amount": "coalesce(fare_amount, 0)"}
+    values |= {name: f"coalesce(sign({name}) * log1p(abs({name})), 0)" for name in _LONG_TAILED}
     code = "try_cast(payment_type AS bigint)"
     ways = {known: f"{code} = {known}" for known in PAYMENT_LABELS}
     ways["other"] = f"({code} IN {tuple(PAYMENT_LABELS)}) IS NOT TRUE"
@@ -58,17 +51,20 @@ def tip_pipeline() -> Pipeline:
     }
     prepared = ", ".join(f"{value} AS {name}" for name, value in terms.items())
     zones = {"from_zone": "pulocationid", "to_zone": "dolocationid"}
-    zone_names = ", ".join(f"CAST({column} AS string) AS {name}" for name, column in zones.items())
+    zone_names = ", ".join(
+        f"concat_ws('', 'z', {column}) AS {name}" for name, column in zones.items()
+    )
+    numbers, flags = ([f"{name}_{form}" for name in zones] for form in ("number", "flags"))
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {prepared}, {zone_names} FROM __THIS__"),
-            FeatureHasher(inputCols=list(zones), outputCol="zones", numFeatures=_ZONE_BUCKETS),
-            VectorAssembler(inputCols=[*terms, "zones"], outputCol="features"),
+            StringIndexer(inputCols=list(zones), outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=flags),
+            VectorAssembler(inputCols=[*terms, *flags], outputCol="features"),
             # Without standardization the penalty shrinks rare zones and hardly touches the fare.
             LinearRegression(
                 labelCol="tip_amount",
                 predictionCol=PREDICTION,
-                solver="normal",
                 regParam=0.05,
                 standardization=False,
             ),

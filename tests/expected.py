@@ -33,10 +33,18 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
+def _types(table: pa.Table) -> dict[str, str]:
+    def name(kind: pa.DataType) -> str:
+        return f"list<{name(kind.value_type)}>" if pa.types.is_list(kind) else str(kind)
+
+    return {column.name: name(column.type) for column in table.schema}
+
+
 def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
-    """Equal columns and equal rows in any order, repeats included."""
+    """Equal column names and types, and equal rows in any order, repeats included."""
     expected = run_sql(sql, data_dir)
     assert result.column_names == expected.column_names, expected.column_names
+    assert _types(result) == _types(expected)
     assert len(result) == len(expected), f"{len(result)} rows instead of {len(expected)}"
     for actual, wanted in zip(_sorted_rows(result), _sorted_rows(expected)):
         assert all(map(_same, actual, wanted)), f"{actual} instead of {wanted}"

@@ -78,8 +78,7 @@ def test_sample_depends_on_the_seed_but_not_on_the_order(spark):
     assert sorted(value for is_small, _, value in sample if is_small) == [0, 0, 1, 1]
 
 
-@pytest.mark.parametrize("small_graph_nodes", [0, 10], ids=["iterated", "solved"])
-def test_walk_shares_equal_a_long_walk(spark, small_graph_nodes):
+def test_walk_shares_equal_a_long_walk(spark):
     edges = [(0, 1, 2), (0, 1, 1), (0, 0, 1), (1, 2, 5), (1, 9, 7), (None, 1, 3)]
     follow = np.array([[0.25, 0.75, 0, 0], [0, 0, 1, 0], [0.25] * 4, [0.25] * 4])
     expected = np.linalg.matrix_power(0.85 * follow + 0.15 / 4, 500)[0]
@@ -87,6 +86,5 @@ def test_walk_shares_equal_a_long_walk(spark, small_graph_nodes):
         spark.range(4).toDF("node"),
         spark.createDataFrame(edges, "source bigint, target bigint, weight int"),
         tolerance=1e-5,
-        small_graph_nodes=small_graph_nodes,
     )
     assert [score for _, score in sorted(shares.collect())] == pytest.approx(expected, abs=1e-5)

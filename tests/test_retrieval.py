@@ -62,7 +62,7 @@ def test_only_new_texts_are_embedded_and_a_rebuild_clears(spark, tmp_path):
 def test_embedding_search_equals_brute_force(spark, data_dir):
     stored = queries.ingest_document_store(spark, data_dir).toPandas()
     questions = read_table(spark, data_dir, "chat_questions").dropna(subset="prompt")
-    hits = queries.retrieve_by_embedding(spark, data_dir).toPandas().sort_values("hit_rank")
+    hits = queries.retrieve_from_store(spark, data_dir).toPandas().sort_values("hit_rank")
     assert len(hits)
     for question in DEFAULT_EMBEDDER(questions, "prompt").collect():
         scores = pd.Series(np.stack(stored.embedding) @ question.embedding, stored.note_id)

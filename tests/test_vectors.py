@@ -49,7 +49,7 @@ def test_approximate_neighbours_come_close_to_the_exact_ones(spark, data_dir):
     assert sum(true_scores) >= 0.9 * exact
 
 
-def test_a_cell_cut_into_blocks_is_searched_completely(spark):
+def test_queries_in_blocks_are_searched_completely(spark):
     vectors = np.random.default_rng(0).normal(size=(50, 3)).astype("float32")
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = exact_neighbours(table(spark, vectors[:20]), table(spark, vectors), 4, block_rows=7)
@@ -57,9 +57,19 @@ def test_a_cell_cut_into_blocks_is_searched_completely(spark):
     assert found == np.argsort(-units[:20] @ units.T)[:, :4].ravel().tolist()
 
 
+def test_trees_of_many_cells_reach_the_recall(spark):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(30, 12)).repeat(30, axis=0) + draw.normal(0, 0.4, (900, 12))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = np.argsort(3 * np.eye(900) - units @ units.T)[:, :3]
+    hits = approximate_neighbours(table(spark, vectors), cell_rows=100).collect()
+    assert len(hits) == 2700
+    assert np.mean([hit.neighbor_id in exact[hit.vec_id] for hit in hits]) >= 0.9
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 60])
 def test_copies_find_the_lowest_other_ids(spark, size):
-    hits = approximate_neighbours(table(spark, [[1, 2]] * size), block_rows=16)
+    hits = approximate_neighbours(table(spark, [[1, 2]] * size), cell_rows=16)
     assert bag(hits, "vec_id", "hit_rank", "neighbor_id") == Counter(
         (own, rank, other)
         for own in range(size)
