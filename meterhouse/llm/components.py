@@ -57,7 +57,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).drop("degree")
         if unsettled.isEmpty():
             return links.toDF("node", "component")
-        links = _with_parent(_with_parent(links, unsettled, "high", "low"), unsettled, "low", "high")
+        links = _with_parent(
+            _with_parent(links, unsettled, "high", "low"), unsettled, "low", "high"
+        )
         moved = links.selectExpr(
             "IF(high_parent <> low, high_parent, high) AS one_end",
             "coalesce(low_parent, low) AS other_end",

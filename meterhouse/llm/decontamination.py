@@ -144,7 +144,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     searched = rows.withColumn("leaks", _leaks_of_text(items.where(number == 0), search))
     for block in range(1, count):
         leak = F.explode(_leaks_of_text(items.where(number == block), search)).alias("leak")
-        more = rows.select("doc_key", leak).groupBy("doc_key").agg(F.collect_set("leak").alias("more"))
+        more = rows.select("doc_key", leak).groupBy("doc_key").agg(
+            F.collect_set("leak").alias("more")
+        )
         searched = searched.join(store(more, "leaks"), "doc_key", "left")
         leaks = F.coalesce(F.concat("leaks", "more"), "leaks")
         searched = searched.withColumn("leaks", leaks).drop("more")

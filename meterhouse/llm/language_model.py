@@ -98,7 +98,9 @@ class LanguageModel:
         half = len(tables) // 2
         grams = [table.reshape(length, -1) for length, table in enumerate(tables[:half], 1)]
         common = CommonGrams(grams, [table.view(np.int64) for table in tables[half:]])
-        return LanguageModel(folder, *sizes.tolist(), Smoothing(*smoothing.view(np.float64)), common)
+        return LanguageModel(
+            folder, *sizes.tolist(), Smoothing(*smoothing.view(np.float64)), common
+        )
 
 
 def _shard_path(folder: str, shard: int) -> str:
@@ -131,7 +133,9 @@ def _unpack(packed: bytes) -> np.ndarray:
     return (folded >> 1) ^ -(folded & 1)
 
 
-def _by_shard(grams: np.ndarray, common: CommonGrams, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+def _by_shard(
+    grams: np.ndarray, common: CommonGrams, shards: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """The places of each shard's n-grams, with equal words and equal n-grams side by side."""
     routes = common.route(grams, shards)
     places = np.argsort(routes << 38 | grams[0] >> 44 << 18 | gram_keys(grams) >> 46)
@@ -188,10 +192,10 @@ def _nominate(texts: DataFrame, fitting: Fitting) -> tuple[int, list[np.ndarray]
     reported = texts.mapInArrow(report, "words array<long>, count long")
     totals = store(reported.groupBy("words").agg(F.sum("count").alias("count")), "nominees")
     tokens = totals.agg(F.max("count")).first()[0] or 0
-    chosen = {tuple(row.words) for row in totals.where(totals["count"] >= half_share * tokens).collect()}
-    chosen.add((int(BOUNDARY),))
+    nominated = totals.where(totals["count"] >= half_share * tokens).collect()
+    chosen = sorted({(int(BOUNDARY),), *(tuple(row.words) for row in nominated)})
     return tokens, [
-        np.array(sorted(g for g in chosen if len(g) == n), np.int64).reshape(-1, n).T.view(np.uint64)
+        np.array([gram for gram in chosen if len(gram) == n], np.int64).reshape(-1, n).T.view("u8")
         for n in range(1, fitting.order)
     ]
 
@@ -251,7 +255,9 @@ def fit_language_model(
             for shard, places in _by_shard(grams, common, shards):
                 firsts, runs = equal_runs(*grams[:, places])
                 distinct = places[firsts]
-                parcels.append(_parcel(shard, grams[:, distinct], ranks[:, distinct], np.bincount(runs)))
+                parcels.append(
+                    _parcel(shard, grams[:, distinct], ranks[:, distinct], np.bincount(runs))
+                )
             yield pa.RecordBatch.from_pylist(parcels)
 
     def build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
@@ -266,7 +272,9 @@ def fit_language_model(
     parcels = texts.mapInArrow(send_counts, _PARCELS).unionByName(every_shard, True)
     built = store(parcels.groupBy("shard").applyInArrow(build_shard, "own_words long"), "shards")
     word_types = len(common.words) + built.agg(F.sum("own_words")).first()[0]
-    model = LanguageModel(folder, shards, tokens, min(word_types, tokens), fitting.smoothing, common)
+    model = LanguageModel(
+        folder, shards, tokens, min(word_types, tokens), fitting.smoothing, common
+    )
     model.save()
     return model
 
@@ -314,7 +322,9 @@ def _answer(parcels: DataFrame, model: LanguageModel) -> DataFrame:
                 if parcel["shard"] not in (None, opened):
                     opened = parcel["shard"]
                     trie = NgramTrie.open(_shard_path(model.folder, opened), model.order)
-                replies.append(parcel["numbers"] if parcel["shard"] is None else reply(parcel, trie))
+                replies.append(
+                    parcel["numbers"] if parcel["shard"] is None else reply(parcel, trie)
+                )
             yield batch.select(["chunk", "doc_ids"]).append_column("numbers", replies)
 
     # A model of few shards is opened by several tasks each, so that all have work.

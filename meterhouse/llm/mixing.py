@@ -54,7 +54,9 @@ def _words_per_weight(sources: DataFrame, budget_share: float, max_epochs: int)
 
 def _refine(sizes: DataFrame, sources: DataFrame, shift: int) -> DataFrame:
     """Narrow each source's `boundary` to the sub-bucket in which its `remainder` runs out."""
-    rows = join_totals(sizes, sources.select("origin", "salts", "boundary", "remainder"), ["origin"])
+    rows = join_totals(
+        sizes, sources.select("origin", "salts", "boundary", "remainder"), ["origin"]
+    )
     inside = rows.where(F.shiftright("draw", shift + _BUCKET_BITS) == F.col("boundary"))
     histogram = inside.groupBy(
         "origin", "remainder", F.shiftright("draw", shift).alias("boundary")
@@ -127,7 +129,13 @@ def plan_mix(
     """
     sizes, sources = _plan_sources(docs, weights, budget_share, max_epochs, seed)
     return _with_copies(sizes, sources).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "origin.source", "copies"
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * copies AS taken",
+        "origin.source",
+        "copies",
     )
 
 
@@ -144,4 +152,6 @@ def mix_sources(
     """
     _, sources = _plan_sources(docs, weights, budget_share, max_epochs, seed)
     taken = _with_copies(_drawn_rows(docs, seed), sources).where("copies > 0")
-    return own_columns(taken.selectExpr("*", "explode(sequence(1, copies)) AS epoch"), docs, "epoch")
+    return own_columns(
+        taken.selectExpr("*", "explode(sequence(1, copies)) AS epoch"), docs, "epoch"
+    )

@@ -81,7 +81,8 @@ class CommonGrams:
         return self.grams[0][0] if self.grams else np.zeros(0, np.uint64)
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
-        return np.append(self.counts[0], 0)[index_in(words, self.words)]
+        """The count of each word that is common, and 0 for the others."""
+        return np.append(self.counts[:1], 0)[index_in(words, self.words)]
 
     def route(self, grams: np.ndarray, shards: int) -> np.ndarray:
         """The shard of each n-gram: that of its shortest ending that is not common."""
@@ -162,7 +163,9 @@ class _Level:
     @staticmethod
     def read(arrays: Iterator[np.ndarray]) -> "_Level":
         sequences = [EliasFano(PackedInts(next(arrays)), next(arrays)) for _ in range(2)]
-        values = [_Logarithms(next(arrays).view(np.int64), PackedInts(next(arrays))) for _ in range(2)]
+        values = [
+            _Logarithms(next(arrays).view(np.int64), PackedInts(next(arrays))) for _ in range(2)
+        ]
         return _Level(*sequences, *values)
 
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -191,7 +194,11 @@ class NgramTrie:
 
     @staticmethod
     def build(
-        grams: np.ndarray, counts: np.ndarray, common: CommonGrams, tokens: int, smoothing: Smoothing
+        grams: np.ndarray,
+        counts: np.ndarray,
+        common: CommonGrams,
+        tokens: int,
+        smoothing: Smoothing,
     ) -> "NgramTrie":
         """The trie of the `grams` routed to one shard; an n-gram may come more than once."""
         order, own = grams.shape
@@ -210,7 +217,7 @@ class NgramTrie:
             if depth == 0:
                 word_counts = PackedInts.pack(totals)
                 shares, backoffs = np.maximum(totals, 1) / (tokens + 1), np.ones(len(edges))
-                strengths = smoothing.strength(common.word_counts(vocabulary)) if order > 1 else None
+                strengths = smoothing.strength(common.word_counts(vocabulary))
                 predicted = words
             else:
                 previous = words if depth == 1 else previous[parents]

@@ -143,9 +143,10 @@ def _verified_links(tiles: DataFrame, nodes: DataFrame, search: PassageSearch) -
 
 
 def _tiles_within_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each bucket into blocks. Its pivot joins them all, which unites a crowd of near copies."""
+    """Deal each bucket into blocks. Its pivot joins them all, which unites many near copies."""
     blocks = f"ceil(bucket_load / {block_bytes})"
-    own = f"IF(node = pivot, sequence(0, {blocks} - 1), array(pmod(xxhash64(bucket, node), {blocks})))"
+    drawn = f"pmod(xxhash64(bucket, node), {blocks})"
+    own = f"IF(node = pivot, sequence(0, {blocks} - 1), array({drawn}))"
     dealt = members.selectExpr("bucket", "node", f"explode({own}) AS block")
     return dealt.withColumn("tile", F.xxhash64("bucket", "block"))
 
@@ -209,7 +210,9 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     repeated = join_totals(linked, classes, ["component"])
     repeated = store(repeated.select("digest", "salts", "keeper", "class_id"), "classes")
     places = suspects.select("doc_key", "start", "end", "digest", "salt")
-    return join_totals(places, repeated, ["digest"]).withColumn("removed", F.expr("doc_key <> keeper"))
+    return join_totals(places, repeated, ["digest"]).withColumn(
+        "removed", F.expr("doc_key <> keeper")
+    )
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

@@ -119,7 +119,9 @@ class Passages:
     ) -> np.ndarray:
         bounds = np.column_stack([firsts, firsts + lengths - search.shingle_words + 1]).ravel()
         keys = [
-            combine(*(np.minimum.reduceat(shingles * multiplier, bounds)[::2] for multiplier in band))
+            combine(
+                *(np.minimum.reduceat(shingles * multiplier, bounds)[::2] for multiplier in band)
+            )
             for band in permutations(bands * rows).reshape(bands, rows)
         ]
         return np.column_stack(keys).view(np.int64)

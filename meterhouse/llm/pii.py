@@ -46,7 +46,9 @@ def pattern_examples(docs: DataFrame) -> DataFrame:
 
     def snip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for each in _per_anchored_text(batch["text"], _pattern_snippets) for s in each]
+            found = [
+                s for each in _per_anchored_text(batch["text"], _pattern_snippets) for s in each
+            ]
             texts = pa.array([text for text, _ in found], pa.string())
             spans = pa.array([spans for _, spans in found], _SPANS_TYPE)
             yield pa.record_batch({"text": texts, "spans": spans})
@@ -73,7 +75,9 @@ def _added_spans(text: str, base: Sequence[Span], model: SpanModel) -> list[Span
     ordered = sorted(span[1:] for span in base)
     starts = [start for start, _ in ordered]
     reaches = [0, *accumulate((end for _, end in ordered), max)]
-    return [span for span in model.find(text) if reaches[bisect_right(starts, span.start)] < span.end]
+    return [
+        span for span in model.find(text) if reaches[bisect_right(starts, span.start)] < span.end
+    ]
 
 
 def _all_spans(text: str, model: SpanModel) -> list[list[Span]]:

@@ -24,12 +24,24 @@ _RECIPES = [
     ),
     ("ip", ["1##.##.#.1##", "##.1##.##.#", "%%%%:%%%::%%:%%%%", "%%%%:" * 7 + "%%"], _ANYWHERE),
     ("card", ["4" + "#" * 15, "5### #### #### ####", "4###-####-####-####"], _ANYWHERE),
-    ("card", ["37## ###### #####", "37" + "#" * 13, "4###.####.####.####"], ["card {}", "Card: {}"]),
-    ("phone", ["+1 (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####"], _ANYWHERE),
+    (
+        "card",
+        ["37## ###### #####", "37" + "#" * 13, "4###.####.####.####"],
+        ["card {}", "Card: {}"],
+    ),
+    (
+        "phone",
+        ["+1 (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####"],
+        _ANYWHERE,
+    ),
     ("phone", ["(###) ###-####", "###-###-####", "###.###.####"], ["{}", "call {}", "Phone: {}"]),
     ("phone", ["0## #### ####", "0### ######", "###-####"], ["call {}", "Tel. {}", "phone: {}"]),
     ("national_id", ["###-##-####"], ["{}", "SSN {}", "social security number is {}"]),
-    ("iban", ["DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "DE" + "#" * 20], ["{}", "IBAN {}"]),
+    (
+        "iban",
+        ["DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "DE" + "#" * 20],
+        ["{}", "IBAN {}"],
+    ),
     ("birth_date", ["19##-0#-1#", "1#/0#/19##", "2# ! 19##"], ["born {}", "born on {}", "DOB: {}"]),
     (
         "address",
@@ -41,25 +53,57 @@ _RECIPES = [
     (
         "name",
         ["! !", "! !", "! ^. !", "! !-!"],
-        ["my name is {}", "Name: {}", "Dear {},", "contact {}", "Regards, {}", "Patient {}", "signed {}"],
+        [
+            "my name is {}",
+            "Name: {}",
+            "Dear {},",
+            "contact {}",
+            "Regards, {}",
+            "Patient {}",
+            "signed {}",
+        ],
+    ),
+    (
+        "secret",
+        ["AKIA^^^#^^^^#^^^^^^^", "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32],
+        _ANYWHERE,
     ),
-    ("secret", ["AKIA^^^#^^^^#^^^^^^^", "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32], _ANYWHERE),
     (
         "secret",
         ["%" * 40, "%" * 32, "%" * 18, "*" * 24, "*" * 12, "!##", "~####"],
         ["password={}", "Password: {}", 'token = "{}"', "api_key={}", "secret: '{}'", "token={}"],
     ),
-    (None, ["#", "##", "###", "19##", "20##", "#.#", "##.##", "#,###", "##\\%", "$##.##"], _ANYWHERE),
+    (
+        None,
+        ["#", "##", "###", "19##", "20##", "#.#", "##.##", "#,###", "##\\%", "$##.##"],
+        _ANYWHERE,
+    ),
     (
         None,
         ["#", "#.#", "#.#.#", "#.##.#"],
         ["Version {}.", "the ! License, version {}.", "! ! ! {}", "^^ ^^-^^ {}.", "section {}"],
     ),
-    (None, ["20##-0#-1#", "1#/0#/20##", "2# ! 19##", "1#:##", "19##-20##"], ["{}", "on {}", "since {}"]),
-    (None, ["#" * 6, "#" * 10, "#" * 16, "#### #### #### ####", "978-#-###-#####-#"], ["{}", "order {}"]),
+    (
+        None,
+        ["20##-0#-1#", "1#/0#/20##", "2# ! 19##", "1#:##", "19##-20##"],
+        ["{}", "on {}", "since {}"],
+    ),
+    (
+        None,
+        ["#" * 6, "#" * 10, "#" * 16, "#### #### #### ####", "978-#-###-#####-#"],
+        ["{}", "order {}"],
+    ),
     (None, ["3##.##.4##.#", "#.#.#.#.#", "+##", "+# ###", "## ## ## ##", "@~", "~@~"], _ANYWHERE),
-    (None, ["%" * 40, "%" * 32, "%" * 8, "^##", "~#"], ["commit {}", "checksum {}", "model {}", "{}"]),
-    (None, ["Dear Customer", "Contact Us", "## ! !", "### !", "the dot", "key: ~", "a dot on"], _ANYWHERE),
+    (
+        None,
+        ["%" * 40, "%" * 32, "%" * 8, "^##", "~#"],
+        ["commit {}", "checksum {}", "model {}", "{}"],
+    ),
+    (
+        None,
+        ["Dear Customer", "Contact Us", "## ! !", "### !", "the dot", "key: ~", "a dot on"],
+        _ANYWHERE,
+    ),
 ]
 
 _SYMBOLS = {

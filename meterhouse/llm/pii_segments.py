@@ -29,7 +29,9 @@ Features = tuple[tuple, ...]
 
 def _describe(token: str) -> tuple[str, str, str, str]:
     """A token's lower case, its shape with and without the lengths of numbers, and its digits."""
-    shape = _CLASSES.sub(lambda run: str(min(len(run[1]), 20)) if run[1] else "Aa"[not run[2]], token)
+    shape = _CLASSES.sub(
+        lambda run: str(min(len(run[1]), 20)) if run[1] else "Aa"[not run[2]], token
+    )
     outline = re.sub("[0-9]+", "9", shape)
     if "@" in outline[1:]:
         shape = outline = "a@a.a" if "." in outline.partition("@")[2] else "a@a"
@@ -55,7 +57,7 @@ def _check(span: str, digits: str) -> str:
 
 
 class Stretch:
-    """Tokens that lie within an entity's length of an anchor, so that no entity crosses its ends."""
+    """Tokens within an entity's length of an anchor, so that no entity crosses its ends."""
 
     def __init__(self, text: str, places: list[tuple[int, int]], anchors: list[int]):
         first = max(anchors[0] - MAX_TOKENS + 1, 0)
@@ -79,7 +81,9 @@ class Stretch:
         final, outline, digits, anchored = self._tokens[last + 3], (), "", False
         for first in range(last, max(last - MAX_TOKENS, -1), -1):
             opening, start = self._tokens[first + 3], self.places[first][0]
-            if first < last and "\n" in self._text[self.places[first][1] : self.places[first + 1][0]]:
+            if first < last and "\n" in self._text[
+                self.places[first][1] : self.places[first + 1][0]
+            ]:
                 return
             outline, digits = (opening[2], *outline), opening[3] + digits
             anchored = anchored or first in self._anchors

@@ -38,7 +38,9 @@ class SpanModel:
         """The score of the segments that end with token `last`, by length less one and label."""
         scores = np.full((min(last + 1, MAX_TOKENS), len(self.kinds) + 1), -np.inf)
         if candidates := dict(stretch.segments_ending(last)):
-            numbers = [[self.features.get(name, 0) for name in each] for each in candidates.values()]
+            numbers = [
+                [self.features.get(name, 0) for name in each] for each in candidates.values()
+            ]
             scores[np.array(list(candidates)) - 1, 1:] = self.weights[numbers].sum(axis=1)
         scores[0, 0] = 0
         return scores
@@ -85,7 +87,9 @@ def _lattices(
             for length, names in stretch.segments_ending(last):
                 candidates[stretch.places[last - length + 1][0], end] = last, length - 1
                 features.append([numbers.setdefault(name, len(numbers)) for name in names])
-        inside = [s for s in spans if s.end > stretch.places[0][0] and s.start < stretch.places[-1][1]]
+        inside = [
+            s for s in spans if s.end > stretch.places[0][0] and s.start < stretch.places[-1][1]
+        ]
         inside.sort(key=lambda span: span.start)
         disjoint = all(one.end <= other.start for one, other in zip(inside, inside[1:]))
         if candidates and disjoint and all(span[1:] in candidates for span in inside):

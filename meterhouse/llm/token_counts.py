@@ -122,7 +122,9 @@ def _count_chunk(texts: pa.Array, endings: Endings, unknown_score: float) -> pa.
     parts = pc.split_pattern(texts, " ")
     encoded = pc.dictionary_encode(parts.flatten())
     order = pc.sort_indices(encoded.dictionary)
-    trie = _Trie.of_sorted([SPACE_MARK + word for word in encoded.dictionary.take(order).to_pylist()])
+    trie = _Trie.of_sorted(
+        [SPACE_MARK + word for word in encoded.dictionary.take(order).to_pylist()]
+    )
     counts = np.empty(len(order), np.int64)
     counts[order.to_numpy()] = trie.terminal_counts(endings, unknown_score)
     codes = Ragged(encoded.indices.to_numpy(), parts.value_lengths().to_numpy())

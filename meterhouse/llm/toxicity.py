@@ -164,7 +164,9 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str) -> C
     return scores(text)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """`doc_id`, `score` from 0 to 1 and `predicted` (1 from `threshold` up) for every row.
 
     Only the text counts, all of it, so equal texts and repeated rows score alike. Null and

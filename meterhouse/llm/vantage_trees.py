@@ -37,7 +37,9 @@ def _radii(points: DataFrame, max_distance: int, shard_points: int) -> DataFrame
     histogram = points.groupBy("shard", "distance").count()
     cuts = histogram.withColumns({"size": size, "larger": F.greatest(inner, outer)})
     useful = cuts.where((F.col("size") > shard_points) & (F.col("larger") < F.col("size")))
-    return useful.groupBy("shard").agg(F.min(F.struct("larger", "distance")).distance.alias("radius"))
+    return useful.groupBy("shard").agg(
+        F.min(F.struct("larger", "distance")).distance.alias("radius")
+    )
 
 
 def _shard(fingerprints: DataFrame, max_distance: int, shard_points: int) -> DataFrame:

@@ -44,7 +44,9 @@ def documents(spark, rows: Iterable[tuple], partitions: int = 3):
     """Rows of id, text and optionally source as a table that also has clashing columns."""
     padded = [(*row, "web")[:3] for row in rows]
     types = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
-    columns = [pa.array([row[at] for row in padded], kind) for at, kind in enumerate(types.values())]
+    columns = [
+        pa.array([row[at] for row in padded], kind) for at, kind in enumerate(types.values())
+    ]
     extras = [pa.array(["extra"] * len(padded), pa.string())] * len(CLASHING)
     table = pa.table([*columns, *extras], [*types, *CLASHING])
     return spark.createDataFrame(table).coalesce(partitions)

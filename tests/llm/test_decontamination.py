@@ -49,7 +49,8 @@ def benchmark_items(spark):
 def test_leaks_match_brute_force(spark, benchmark_items, block_bytes):
     rows, search = planted_rows(), LeakSearch(block_bytes=block_bytes)
     found = find_contamination(documents(spark, rows), benchmark_items, search).collect()
-    assert bag((*row[:3], frozenset(row.item_ids), row[4]) for row in found) == bag(brute_force(rows))
+    unordered = [(*row[:3], frozenset(row.item_ids), row[4]) for row in found]
+    assert bag(unordered) == bag(brute_force(rows))
     verdicts = {row.doc_id: row.item_ids for row in found}
     assert [verdicts[n] for n in (30, 31, 32, 33, 34, 9004)] == [[4], [5], [], [8], [0, 7], [20]]
 

@@ -51,7 +51,15 @@ def test_groups_match_brute_force(spark, without_broadcasts):
 
 
 def test_the_filter_keeps_one_whole_row_of_each_group(spark):
-    rows = [(1, "a b", "y"), (1, "a b", "x"), (2, "ab"), (2, "c"), (None, "d"), (None, "d"), (3, None)]
+    rows = [
+        (1, "a b", "y"),
+        (1, "a b", "x"),
+        (2, "ab"),
+        (2, "c"),
+        (None, "d"),
+        (None, "d"),
+        (3, None),
+    ]
     docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterhouse.llm.elias_fano import EliasFano, PackedInts
-from meterhouse.llm.language_model import Fitting, LanguageModel, fit_language_model, score_documents
+from meterhouse.llm.language_model import (
+    Fitting,
+    LanguageModel,
+    fit_language_model,
+    score_documents,
+)
 from meterhouse.llm.ngram_trie import QUANTUM, Smoothing
 from tests.llm.corpus import ODD_ROWS, blank_split, documents, prose
 
@@ -59,8 +64,15 @@ class PlainModel:
         return len(counts), sum(c > 0 for c in counts), base, score
 
 
-TRAINING = [*((n, f"{prose(n, 30)} The Same phrase again {prose(n % 7, 9)}") for n in range(150)), *ODD_ROWS]
-UNSEEN = [(200, "the same phrase again"), (201, "again phrase same the"), (202, "never seen ka THE")]
+TRAINING = [
+    *((n, f"{prose(n, 30)} The Same phrase again {prose(n % 7, 9)}") for n in range(150)),
+    *ODD_ROWS,
+]
+UNSEEN = [
+    (200, "the same phrase again"),
+    (201, "again phrase same the"),
+    (202, "never seen ka THE"),
+]
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])

@@ -28,7 +28,10 @@ def test_alignment_matches_brute_force(template, block):
 
 
 def licenses_of(spark, texts, scan=LicenseScan()):
-    return [row.licenses for row in sorted(scan_licenses(documents(spark, enumerate(texts)), scan).collect())]
+    return [
+        row.licenses
+        for row in sorted(scan_licenses(documents(spark, enumerate(texts)), scan).collect())
+    ]
 
 
 def test_every_template_is_told_from_the_others_at_any_place(spark):
@@ -40,7 +43,10 @@ def test_every_template_is_told_from_the_others_at_any_place(spark):
 def test_wording_decides(spark):
     cases = {
         "RELEASED UNDER THE\n# MIT licence!": ["MIT"],
-        "Available under the GPLv3. All rights reserved.": ["GPL-3.0", "LicenseRef-All-Rights-Reserved"],
+        "Available under the GPLv3. All rights reserved.": [
+            "GPL-3.0",
+            "LicenseRef-All-Rights-Reserved",
+        ],
         "Licensed under the Apache License, Version 1.1": [],
         "This is not licensed under the MIT License": [],
         "Licensed under CC BY-NC 2.5": [],
@@ -56,7 +62,8 @@ def test_notices_give_their_places_and_differences_and_odd_rows_have_none(spark)
     assert [each[:4] for each in odd] == [(doc_id, None, [], 0) for doc_id, *_ in ODD_ROWS]
     assert (row.license, row.n_notices) == ("GPL-3.0", 3)
     first = row.notices[0]
-    assert (text[first.start : first.end], first.differences, first.similarity) == (grant, [">gpl"], 7 / 8)
+    assert text[first.start : first.end] == grant
+    assert (first.differences, first.similarity) == ([">gpl"], 7 / 8)
 
 
 def test_own_templates_need_a_cue(spark):

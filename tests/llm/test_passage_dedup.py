@@ -17,10 +17,13 @@ def test_bands_are_the_most_selective_that_reach_the_recall():
 
 def test_copied_stretches_go_wherever_they_lie_and_all_else_stays(spark):
     passages = [prose(500 + n, 50) for n in range(20)]
-    originals = [(n, f"{prose(n, 90)} {text} {prose(100 + n, 70)}") for n, text in enumerate(passages)]
+    originals = [
+        (n, f"{prose(n, 90)} {text} {prose(100 + n, 70)}") for n, text in enumerate(passages)
+    ]
+    shouted = [text.upper().replace(" ", "\n", n) for n, text in enumerate(passages)]
     copies = [
-        (20 + n, f"é\U0001f600 - {prose(200 + n, n)} {text.upper().replace(' ', '\n', n)} {prose(300 + n, 60)}")
-        for n, text in enumerate(passages)
+        (20 + n, f"é\U0001f600 - {prose(200 + n, n)} {text} {prose(300 + n, 60)}")
+        for n, text in enumerate(shouted)
     ]
     whole, unique = prose(600, 80), prose(601, 80)
     rows = [

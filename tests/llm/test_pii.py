@@ -69,13 +69,16 @@ def test_forward_backward_matches_enumeration():
         np.add.at(segments, tuple(zip(*path)), weight)
         np.add.at(used, tuple(zip(*steps)), weight)
     found_segments, found_moves = expected_counts(potentials, moves)
-    assert np.allclose(found_segments[0], segments / total) and np.allclose(found_moves, used / total)
+    assert np.allclose(found_segments[0], segments / total)
+    assert np.allclose(found_moves, used / total)
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     (stretch,), draw = stretches("ab 12 3 cd 4.5 e"), np.random.default_rng(seed)
-    names = {name for last in range(6) for _, each in stretch.segments_ending(last) for name in each}
+    names = {
+        name for last in range(6) for _, each in stretch.segments_ending(last) for name in each
+    }
     features = {name: number for number, name in enumerate(sorted(names, key=repr))}
     model = SpanModel("xy", features, draw.normal(size=(len(names), 2)), draw.normal(size=(3, 3)))
     scores = [model.scores_ending(stretch, last) for last in range(6)]
@@ -108,7 +111,7 @@ def test_held_out_spans_are_found_exactly(model):
 
 def test_masks_cover_patterns_and_learnt_spans_but_no_harmless_numbers(spark, model):
     cases = {
-        "é\U0001f600 ask kim@example.com or +1 (555) 010-0199": "é\U0001f600 ask <EMAIL> or <PHONE>",
+        "é\U0001f600 kim@example.com or +1 (555) 010-0199": "é\U0001f600 <EMAIL> or <PHONE>",
         "Hi, my name is Jane Doe and I live at 221 Baker Street.": (
             "Hi, my name is <NAME> and I live at <ADDRESS>."
         ),

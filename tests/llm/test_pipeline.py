@@ -28,7 +28,10 @@ COLUMNS = {
 def write_tables(folder, docs=(), labels=(), items=()) -> str:
     extras = {name: pa.string() for name in CLASHING if name != "TEXT"}
     tables = {
-        "documents": ({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()} | extras, docs),
+        "documents": (
+            {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()} | extras,
+            docs,
+        ),
         "labels": ({"doc_id": pa.int64(), "toxic": pa.int32()}, labels),
         "benchmark": ({"item_id": pa.int64(), "text": pa.string()}, items),
     }

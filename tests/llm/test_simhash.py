@@ -28,7 +28,9 @@ def test_components_match_brute_force(spark, without_broadcasts):
     expected = []
     for at, group in components_of(range(len(rows)), links).items():
         first = min(group, key=lambda member: (rows[member][0] is None, rows[member][0], member))
-        expected.append((rows[at][0], f"{prints[at]:016x}", rows[first][0], len(group), at == first))
+        expected.append(
+            (rows[at][0], f"{prints[at]:016x}", rows[first][0], len(group), at == first)
+        )
     assert bag(find_near_duplicates(documents(spark, rows)).collect()) == bag(expected)
 
 

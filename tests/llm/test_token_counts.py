@@ -12,7 +12,16 @@ from meterhouse.llm.token_counts import (
 )
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-SCORES = {"▁": -3.0, "a": -2.0, "b": -2.5, "c": -2.25, "▁a": -2.125, "ab": -9.5, "bc": -1.5, "▁ab": -8.0}
+SCORES = {
+    "▁": -3.0,
+    "a": -2.0,
+    "b": -2.5,
+    "c": -2.25,
+    "▁a": -2.125,
+    "ab": -9.5,
+    "bc": -1.5,
+    "▁ab": -8.0,
+}
 
 
 def test_the_likeliest_segmentation_counts_not_the_greedy_one(spark):

@@ -32,7 +32,9 @@ def labels(spark, rows):
 def train(spark, rows, partitions=3, training=TRAINING):
     known = [*((doc_id, toxic) for doc_id, _, toxic in rows if doc_id < 2000), (None, 1), (5, None)]
     docs = documents(spark, [*(row[:2] for row in rows), *ODD_ROWS], partitions)
-    return train_toxicity_model(docs, labels(spark, [*known, (9001, 0), (9005, 0), (9005, 0)]), training)
+    return train_toxicity_model(
+        docs, labels(spark, [*known, (9001, 0), (9005, 0), (9005, 0)]), training
+    )
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,7 @@ def test_held_out_words_and_skip_grams_are_recognised_with_few_weights(spark, mo
 
 def test_training_ignores_order_and_partitions(spark, model):
     again = train(spark, ROWS[::-1], partitions=1)
-    assert dict(zip(again.coordinates, again.weights)) == dict(zip(model.coordinates, model.weights))
+    assert bag(zip(again.coordinates, again.weights)) == bag(zip(model.coordinates, model.weights))
 
 
 def test_odd_rows_get_scores_and_the_filter_follows_them(spark, model):
