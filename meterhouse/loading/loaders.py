@@ -8,6 +8,7 @@ as loading the files one by one. Loading a file again adds nothing, and while it
 is not even read.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -140,9 +141,9 @@ def _stage_by_month(
 def _replace_month_tables(table: RawTable, hashed: DataFrame, months: Sequence[str]) -> DataFrame:
     """Write the tables of all months in one job, to a new folder, and return their rows."""
     dataset, service = table.dataset, table.service
-    folder = dataset.path(f"{service.table}_months/{table.stored.version_number + 1:010d}")
+    folder = dataset.path(f"{service.table}_months/{uuid.uuid4().hex}")
     by_month = derive(hashed, file_month=file_month("filename"))
-    by_month.write.partitionBy("file_month").parquet(folder, mode="overwrite")
+    by_month.write.partitionBy("file_month").parquet(folder)
     columns = hashed.schema.toNullable().toDDL()
     locations = {service.month_table(month): f"{folder}/file_month={month}" for month in months}
     for name, location in locations.items():

@@ -116,7 +116,7 @@ def fit_clusters(vectors: DataFrame, count: int, settled_share: float = 0.975) -
             worst = placed.orderBy(F.desc("distance"), "vec_id").limit(1).toArrow()
             found, anchors = None, anchors.copy()
             anchors[sizes.argmin()] = unit_matrix(worst["embedding"])[0]
-    raise RuntimeError("the clusters go round in a circle without settling")
+    raise RuntimeError("the clusters return to an earlier state without settling")
 
 
 def build_index(vectors: DataFrame, path: str, count: int = 16) -> DataFrame:
