@@ -98,7 +98,8 @@ def _plan_sources(
             break
     # The boundary document goes to the side that leaves the source nearer to its target. Without
     # a boundary, the remainder never ran out.
-    threshold = f"""CASE WHEN target = 0 THEN 0 WHEN boundary IS NULL THEN {2**_HASH_BITS}
+    threshold = f"""CASE WHEN target = epochs * source_size THEN 0
+        WHEN boundary IS NULL THEN {2**_HASH_BITS}
         ELSE shiftleft(boundary + IF(2 * remainder >= words, 1, 0), {shift}) END AS threshold"""
     kept = ["origin", "salts", "source_size", "target", "epochs"]
     return sizes, sources.selectExpr(*kept, threshold)

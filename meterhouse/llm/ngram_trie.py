@@ -23,10 +23,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 
 from meterhouse.llm.elias_fano import EliasFano, PackedInts
 from meterhouse.llm.words import combine, find_sorted
+from meterhouse.storage import task_file_system
 
 # Stands for the end of a text, and for what precedes its first word.
 BOUNDARY = np.uint64(0)
@@ -92,15 +92,9 @@ class CommonGrams:
         return keys % np.uint64(shards)
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
 def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> None:
     """Write an Arrow file that appears whole, so that a repeated task does no harm."""
-    system, target = _file_system(path)
+    system, target = task_file_system(path)
     draft = f"{target}.{uuid.uuid4().hex}.draft"
     schema = pa.schema({"words": pa.uint64()})
     with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, schema) as writer:
@@ -111,7 +105,7 @@ def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> None:
 
 def read_arrays(path: str) -> Iterator[np.ndarray]:
     """Views of the mapped file on a mounted file system; from other stores it is read."""
-    system, source = _file_system(path)
+    system, source = task_file_system(path)
     with system.open_input_file(source) as file:
         return (chunk.to_numpy() for chunk in pa.ipc.open_file(file).read_all()["words"].chunks)
 

@@ -102,3 +102,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = f"sha2({joined.format('pattern_spans')}, 256) AS base_sha256"
     return found.selectExpr("doc_id", *counts, digest, f"{joined.format('spans')} AS spans")
+
+
+REPORTS = (
+    token_counts,
+    source_mix,
+    benchmark_contamination,
+    license_scan,
+    exact_dedup,
+    toxicity_scores,
+    language_model_scores,
+    passage_dedup,
+    simhash_dedup,
+    personal_data,
+)

@@ -1,6 +1,6 @@
 """Near duplicates by SimHash (Charikar, "Similarity Estimation Techniques from Rounding")."""
 
-from itertools import repeat
+from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,14 @@ _VOTE_BLOCK = 2**15
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words)))))
     digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
-    hashes = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 8)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTE_BLOCK):
-        bits = np.unpackbits(hashes[start : start + _VOTE_BLOCK]).reshape(-1, 64)
+    votes, voters = np.zeros(64, np.int64), 0
+    for block in batched(digests, _VOTE_BLOCK):
+        bits = np.unpackbits(np.frombuffer(b"".join(block), np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+        voters += len(block)
+    return np.packbits(2 * votes > voters).tobytes()
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

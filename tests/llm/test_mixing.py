@@ -40,7 +40,7 @@ def test_odd_rows_are_planned_and_written_alike(spark):
     for source, taken in taken_by_source(plan).items():
         own = [row for row in plan if row.source == source]
         assert abs(taken - own[0].target) <= max(row["size"] for row in own) / 2 + 1
-        assert all(row.taken <= 3 * row["size"] for row in own)
+        assert all(row.copies <= 3 and row.taken == row.copies * row["size"] for row in own)
 
     mixed = mix_sources(documents(spark, rows[::-1], partitions=1), shares)
     assert mixed.columns == [name for name in docs.columns if name != "epoch"] + ["epoch"]

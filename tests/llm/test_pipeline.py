@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from meterhouse.llm import queries
+from meterhouse.llm.__main__ import main
 from meterhouse.llm.groups import store
 from tests.llm.corpus import CLASHING, ODD_ROWS, bag, prose
 
@@ -93,3 +94,9 @@ def test_personal_data_is_listed_by_kind_and_digested(spark, tmp_path):
             (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
         ]
     )
+
+
+def test_the_command_line_stores_a_report(spark, tmp_path):
+    folder = write_tables(tmp_path, [(1, "Released under the MIT License.")])
+    main(["license_scan", "--data", folder, "--output", f"{folder}/report"])
+    assert spark.read.parquet(f"{folder}/report").first().license == "MIT"
