@@ -247,7 +247,9 @@ kept AS (
 )
 SELECT r.service_type, r.pickup_month, r.n AS raw_rows, r.n - staged_n AS no_vendor_rows,
     staged_n - coalesce(k.n, 0) AS superseded_rows, coalesce(k.n, 0) AS fact_rows,
-    r.amount AS raw_amount, r.amount - staged_amount AS no_vendor_amount,
-    staged_amount - coalesce(k.amount, 0) AS superseded_amount, coalesce(k.amount, 0) AS fact_amount
+    r.amount::decimal(28,6) AS raw_amount,
+    (r.amount - staged_amount)::decimal(28,6) AS no_vendor_amount,
+    (staged_amount - coalesce(k.amount, 0))::decimal(28,6) AS superseded_amount,
+    coalesce(k.amount, 0)::decimal(28,6) AS fact_amount
 FROM raw r LEFT JOIN kept k
     ON r.service_type = k.service_type AND r.pickup_month IS NOT DISTINCT FROM k.pickup_month"""

@@ -44,7 +44,8 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir) -> None:
     """Equal column names and types, and equal rows in any order, repeats included."""
     expected = run_sql(sql, data_dir)
     assert result.column_names == expected.column_names, expected.column_names
-    assert _types(result) == _types(expected)
+    other_types = _types(result).items() ^ _types(expected).items()
+    assert not other_types, sorted(other_types)
     assert len(result) == len(expected), f"{len(result)} rows instead of {len(expected)}"
     for actual, wanted in zip(_sorted_rows(result), _sorted_rows(expected)):
         assert all(map(_same, actual, wanted)), f"{actual} instead of {wanted}"
