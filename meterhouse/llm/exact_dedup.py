@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.documents import keep_chosen, working_rows
-from meterhouse.llm.groups import group_totals, join_totals, store, with_salt, with_totals
+from meterhouse.llm.groups import group_totals, join_by_salt, store, with_salt, with_totals
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -26,7 +26,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     shared = group_totals(rows, keys, having="size > 1", size=F.count("*")).drop("size")
     shared = store(shared.withColumn("subpart", F.monotonically_increasing_id()), "parts")
     goes_on = F.col("subpart").isNotNull() & (F.length("rest") > width)
-    split = join_totals(rows, shared, keys, "left").withColumns(
+    split = join_by_salt(rows, shared, keys, "left").withColumns(
         {
             "part": F.col("subpart"),
             "rest": F.when(goes_on, F.substr("rest", F.lit(width + 1))),
@@ -65,7 +65,10 @@ def _verdicts(docs: DataFrame, digit_bytes: tuple[int, ...], **carried: Column)
         {"best": rank, "group_size": F.lit(1).cast("long")}
     )
     copies = with_totals(
-        classes.where("part IS NOT NULL"), ["level", "part"], best=F.min(rank), group_size=F.count("*")
+        classes.where("part IS NOT NULL"),
+        ["level", "part"],
+        best=F.min(rank),
+        group_size=F.count("*"),
     )
     return alone.unionByName(copies).withColumn("kept", F.col("place") == F.col("best.place"))
 

@@ -2,8 +2,8 @@
 
 A passage is a paragraph, which is a line of at least `min_words` words, or an *excerpt* of about
 half as many. A copied stretch that lies within a longer paragraph, or runs over a line break,
-leaves the paragraphs dissimilar. Excerpts catch those: they start where winnowing (Schleimer,
-Wilkerson and Aiken) finds the smallest shingle of a window, so any `min_words` words that two
+leaves the paragraphs dissimilar. Excerpts catch those: winnowing (Schleimer, Wilkerson and
+Aiken) picks the one with the smallest hash in each window, so any `min_words` words that two
 texts share contain the same excerpt in both, and neighbouring excerpts leave no gap.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterhouse.llm.words import Ragged, combine, hash_runs, permutations
+from meterhouse.llm.words import Ragged, combine, hash_runs, permutations, scramble
 
 # Shared shingles are compared in dense matrices of at most this many cells.
 _MATRIX_CELLS = 2**22
@@ -102,11 +102,21 @@ class Passages:
 
     @staticmethod
     def _winnow(shingles: np.ndarray, by_text: Ragged, search: PassageSearch) -> np.ndarray:
-        placed = shingles >> 32 << 32 | np.arange(len(shingles), dtype=np.uint64)
+        """The first words of the excerpts whose hash is the smallest in some window."""
+        span = search.excerpt_words - search.shingle_words + 1
+        sums = np.cumsum(np.append(np.uint64(0), shingles))
+        hashes = scramble(sums[span:] - sums[:-span])
+        placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
         minima = _window_minima(placed, search.min_words // 2)
         words_left = np.repeat(by_text.counts, by_text.counts) - by_text.positions
-        chosen = minima[np.flatnonzero(words_left >= search.min_words)].astype(np.uint32)
-        return chosen[np.diff(chosen.astype(np.int64), prepend=-1) > 0].astype(np.int64)
+        chosen = (minima[np.flatnonzero(words_left >= search.min_words)] % 2**32).astype(np.int64)
+        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+
+        # Where a text repeats a short phrase, every repeat ties. A few of them cover it as well.
+        alike = (np.diff(hashes[chosen]) == 0) & (np.diff(chosen) < search.excerpt_words)
+        cells = words_left[chosen] // max(search.min_words // 4, 1)
+        spare = alike[:-1] & alike[1:] & (np.diff(cells) == 0)[:-1]
+        return np.delete(chosen, np.flatnonzero(spare) + 1)
 
     @staticmethod
     def _band_keys(

@@ -1,10 +1,12 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterhouse.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
-from meterhouse.llm.passages import PassageSearch
+from meterhouse.llm.passages import Passages, PassageSearch
 from tests.llm.corpus import ODD_ROWS, bag, components_of, documents, prose, shingle_set
 
 
@@ -15,6 +17,14 @@ def test_bands_are_the_most_selective_that_reach_the_recall():
         PassageSearch(threshold=0.1, max_hashes=4).tune_bands()
 
 
+@pytest.mark.parametrize("period", [1, 3, 20, 1000])
+def test_excerpts_are_few_and_leave_no_gap_however_a_text_repeats(period):
+    text = "\n".join((prose(1, period).split() * 1000)[:1000])
+    firsts = Passages(pa.array([text]), PassageSearch()).firsts
+    assert len(firsts) < 100 and firsts[0] < 25 and firsts[-1] >= 950
+    assert np.diff(firsts).max() <= 26
+
+
 def test_copied_stretches_go_wherever_they_lie_and_all_else_stays(spark):
     passages = [prose(500 + n, 50) for n in range(20)]
     originals = [
