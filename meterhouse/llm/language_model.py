@@ -2,20 +2,18 @@
 
 No n-gram is pruned, so the model grows with the corpus and is never broadcast. It is a folder of
 tries of bounded size. Both counting and scoring send each n-gram to its shard, packed into one
-compressed parcel for each chunk of text and shard, and scoring sends sums per document back.
-Words are known by their 64-bit hashes.
+parcel for each chunk of text and shard, and scoring sends sums per document back. Words are known
+by their 64-bit hashes.
 """
 
-import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,23 +26,27 @@ from meterhouse.llm.ngram_trie import (
     CommonGrams,
     NgramTrie,
     Smoothing,
+    distinct_grams,
     equal_runs,
     gram_keys,
     index_in,
     read_arrays,
     write_arrays,
 )
-from meterhouse.llm.words import Ragged, chunks, hash_runs, list_array
+from meterhouse.llm.parcels import cut_bytes, join_bytes, pack_rows, unpack_rows
+from meterhouse.llm.words import Ragged, chunk_slices, chunks, hash_runs, list_array
 from meterhouse.storage import Storage, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
-CHUNK_BYTES = 8 * 2**20
+# A task works on this much text, or this much of the parcels that it receives, at a time.
+CHUNK_BYTES = 4 * 2**20
 
 # Logarithms of counts are summed as multiples of this, so that no sum depends on its order.
 _COUNT_QUANTUM = 2.0**-30
 
-_PARCELS = "shard long, ranks binary, hashes binary, numbers binary"
+_PARCELS = "shard long, size long, numbers binary, hashes binary"
+_ORIGIN = "chunk binary, doc_ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class LanguageModel:
 
     @property
     def order(self) -> int:
-        return len(self.common.grams) + 1
+        return self.common.order
 
     @property
     def start_backoff(self) -> float:
@@ -119,51 +121,49 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
     return grams, tokens
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small integers by byte planes, leaving out the planes that none of them needs."""
-    folded = (numbers.ravel() << 1) ^ (numbers.ravel() >> 63)
-    planes = max(-(-int(folded.max(initial=0)).bit_length() // 8), 1)
-    content = folded.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
-    return bytes([planes]) + zstandard.compress(content, 1)
+def _seal(
+    grams: np.ndarray, numbers: np.ndarray, shards: np.ndarray, common: CommonGrams
+) -> pa.RecordBatch:
+    """A parcel for each run of `shards`, in which each n-gram travels with one of the `numbers`.
 
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    folded = sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
-    return (folded >> 1) ^ -(folded & 1)
-
-
-def _by_shard(
-    grams: np.ndarray, common: CommonGrams, shards: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of each shard's n-grams, with equal words and equal n-grams side by side."""
-    routes = common.route(grams, shards)
-    places = np.argsort(routes << 38 | grams[0] >> 44 << 18 | gram_keys(grams) >> 46)
-    firsts, _ = equal_runs(routes[places])
-    return zip(routes[places[firsts]].tolist(), np.split(places, firsts[1:]))
+    Common words travel as their ranks and the others as hashes.
+    """
+    firsts, runs = equal_runs(shards)
+    words = grams.T.ravel()
+    ranks = index_in(words, common.words)
+    rare = np.flatnonzero(ranks < 0)
+    return pa.record_batch(
+        {
+            "shard": shards[firsts],
+            "size": np.bincount(runs),
+            "numbers": pack_rows(np.column_stack([ranks.reshape(-1, len(grams)), numbers]), firsts),
+            "hashes": cut_bytes(words[rare], np.searchsorted(rare, firsts * len(grams))),
+        }
+    )
 
 
-def _parcel(shard: int, grams: np.ndarray, ranks: np.ndarray, numbers: np.ndarray) -> dict:
-    """Common words travel as their `ranks`, the others as hashes, and each n-gram has a number."""
-    hashes = grams[ranks < 0].tobytes()
-    return {"shard": shard, "ranks": _pack(ranks), "hashes": hashes, "numbers": _pack(numbers)}
+def _unseal(parcels: pa.RecordBatch, common: CommonGrams) -> tuple[np.ndarray, np.ndarray]:
+    rows = unpack_rows(parcels["numbers"], common.order + 1)
+    ranks = rows[:, :-1].ravel()
+    words = np.append(common.words, BOUNDARY)[ranks]
+    words[np.flatnonzero(ranks < 0)] = join_bytes(parcels["hashes"], np.uint64)
+    return words.reshape(-1, common.order).T.copy(), rows[:, -1].copy()
 
 
-def _word_ranks(grams: np.ndarray, common: CommonGrams) -> np.ndarray:
-    return index_in(grams.ravel(), common.words).reshape(grams.shape)
+def _portions(batches: Iterable[pa.RecordBatch]) -> Batches:
+    for batch in batches:
+        yield from (batch[part] for part in chunk_slices(batch["numbers"], CHUNK_BYTES))
 
 
-def _open_parcel(parcel: dict, common: CommonGrams) -> tuple[np.ndarray, np.ndarray]:
-    numbers = _unpack(parcel["numbers"])
-    ranks = _unpack(parcel["ranks"]).reshape(-1, len(numbers))
-    grams = np.empty(ranks.shape, np.uint64)
-    grams[ranks >= 0] = common.words[ranks[ranks >= 0]]
-    grams[ranks < 0] = np.frombuffer(parcel["hashes"], np.uint64)
-    return grams, numbers
+def _by_shard(grams: np.ndarray, common: CommonGrams, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards of the n-grams in order, and their places, which rise within each shard."""
+    placed = np.sort(common.route(grams, shards) << 32 | np.arange(grams.shape[1]))
+    return placed >> 32, placed & (2**32 - 1)
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, copies = distinct_grams(grams)
+    return distinct, np.bincount(copies, counts).astype(np.int64)
 
 
 def _nominate(texts: DataFrame, fitting: Fitting) -> tuple[int, list[np.ndarray]]:
@@ -218,14 +218,27 @@ def _find_common(texts: DataFrame, fitting: Fitting) -> tuple[int, CommonGrams]:
     counts = [np.zeros(nominated.shape[1], np.int64) for nominated in nominees]
     for length, place, total in counted.groupBy("length", "place").sum("count").collect():
         counts[length - 1][place] = total
-    keep = [
-        (total >= fitting.common_share * tokens) | (gram_keys(nominated) == BOUNDARY)
-        for nominated, total in zip(nominees, counts)
-    ]
-    return tokens, CommonGrams(
-        [nominated[:, kept] for nominated, kept in zip(nominees, keep)],
-        [total[kept] for total, kept in zip(counts, keep)],
-    )
+    grams, totals = [], []
+    for nominated, total in zip(nominees, counts):
+        is_common = (total >= fitting.common_share * tokens) | (gram_keys(nominated) == BOUNDARY)
+        ranked = np.flatnonzero(is_common)[np.argsort(-total[is_common], kind="stable")]
+        grams.append(nominated[:, ranked])
+        totals.append(total[ranked])
+    return tokens, CommonGrams(grams, totals)
+
+
+def _received_counts(
+    batches: Batches, common: CommonGrams, room: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's n-grams and counts. Repeats are summed whenever they have doubled the `room`."""
+    grams, counts = np.zeros((common.order, 0), np.uint64), np.zeros(0, np.int64)
+    for parcels in _portions(batch.drop_null() for batch in batches):
+        more_grams, more_counts = _unseal(parcels, common)
+        grams, counts = np.hstack([grams, more_grams]), np.hstack([counts, more_counts])
+        if len(counts) > 2 * room:
+            grams, counts = _summed(grams, counts)
+            room = max(room, len(counts))
+    return grams, counts
 
 
 def fit_language_model(
@@ -251,19 +264,12 @@ def fit_language_model(
     def send_counts(batches: Batches) -> Batches:
         for chunk in chunks(batches, CHUNK_BYTES):
             grams, _ = _ngrams(chunk["text"], fitting.order)
-            ranks, parcels = _word_ranks(grams, common), []
-            for shard, places in _by_shard(grams, common, shards):
-                firsts, runs = equal_runs(*grams[:, places])
-                distinct = places[firsts]
-                parcels.append(
-                    _parcel(shard, grams[:, distinct], ranks[:, distinct], np.bincount(runs))
-                )
-            yield pa.RecordBatch.from_pylist(parcels)
+            grams, counts = _summed(grams, np.ones(grams.shape[1]))
+            routes, places = _by_shard(grams, common, shards)
+            yield _seal(grams.take(places, axis=1), counts[places], routes, common)
 
     def build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
-        nothing = np.zeros((fitting.order, 0), np.uint64), np.zeros(0, np.int64)
-        received = (_open_parcel(row, common) for row in _rows(batches) if row["numbers"])
-        grams, counts = (np.concatenate(parts, axis=-1) for parts in zip(nothing, *received))
+        grams, counts = _received_counts(batches, common, fitting.shard_tokens)
         trie = NgramTrie.build(grams, counts, common, tokens, fitting.smoothing)
         trie.write(_shard_path(folder, key[0].as_py()))
         yield pa.record_batch({"own_words": [trie.word_types - len(common.words)]})
@@ -280,72 +286,78 @@ def fit_language_model(
 
 
 def _ask(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each chunk's n-grams, numbered by document, and a cover with its ids and token counts."""
+    """Each chunk's parcels, and a cover without a shard that has its ids and token counts.
+
+    A document's first n-gram in a parcel carries its place in the chunk, from 1; the others 0.
+    A shard has readers in proportion to its share of a chunk, so hot n-grams overload no task.
+    """
+    tasks = shuffle_partitions(rows)
 
     def send(batches: Batches) -> Batches:
         for number, chunk in enumerate(chunks(batches, CHUNK_BYTES)):
             grams, tokens = _ngrams(chunk["text"], model.order)
-            ranks, owners = _word_ranks(grams, model.common), tokens.owners
+            routes, places = _by_shard(grams, model.common, model.shards)
+            owners, marks = tokens.owners[places], np.zeros(len(places), np.int64)
+            firsts, _ = equal_runs(routes, owners)
+            marks[firsts] = owners[firsts] + 1
+            parcels = _seal(grams.take(places, axis=1), marks, routes, model.common)
+            lengths = pack_rows(tokens.counts[:, None], np.array([0]))
+            cover = pa.record_batch([[None], [len(places)], lengths, [None]], parcels.schema)
+            post = pa.concat_batches([cover, parcels])
+
             doc_ids = chunk["doc_id"].to_pylist()
             origin = repr((TaskContext.get().partitionId(), number, doc_ids)).encode()
             name = xxhash.xxh3_128_digest(origin + tokens.counts.tobytes())
-            parcels = [
-                _parcel(shard, grams[:, places], ranks[:, places], owners[places])
-                for shard, places in _by_shard(grams, model.common, model.shards)
-            ]
-            cover = {"shard": None, "ranks": None, "hashes": None, "numbers": _pack(tokens.counts)}
-            batch = pa.RecordBatch.from_pylist([{**cover, "doc_ids": None}, *parcels])
-            ids = pa.array([doc_ids, *[None] * len(parcels)], pa.list_(pa.int64()))
-            yield batch.set_column(4, "doc_ids", ids).append_column("chunk", [name] * len(batch))
+            readers = -(-post["size"].to_numpy() * tasks // len(places))
+            listed = np.append(len(doc_ids), np.zeros(len(parcels), np.int64))
+            yield (
+                post.append_column("reader", pa.array(int.from_bytes(name[:7]) % readers))
+                .append_column("chunk", pa.repeat(name, len(post)))
+                .append_column("doc_ids", list_array(chunk["doc_id"], listed))
+            )
 
-    return rows.mapInArrow(send, f"{_PARCELS}, doc_ids array<long>, chunk binary")
+    return rows.mapInArrow(send, f"{_PARCELS}, reader long, {_ORIGIN}")
 
 
-def _answer(parcels: DataFrame, model: LanguageModel) -> DataFrame:
+def _reply(parcels: pa.RecordBatch, trie: NgramTrie, common: CommonGrams) -> pa.Array:
     """Per parcel and document: its place, tokens, known tokens, count logarithms and score."""
-
-    def reply(parcel: dict, trie: NgramTrie) -> bytes:
-        grams, owners = _open_parcel(parcel, model.common)
-        counts, scores = trie.look_up(grams)
-        logarithms = np.rint(np.log10(counts + 1) / _COUNT_QUANTUM).astype(np.int64)
-        sums = np.zeros((4, owners.max() + 1), np.int64)
-        for total, values in zip(sums, (np.ones_like(counts), np.sign(counts), logarithms, scores)):
-            np.add.at(total, owners, values)
-        present = np.flatnonzero(sums[0])
-        return _pack(np.vstack([np.diff(present, prepend=0), sums[:, present]]))
-
-    def answer(batches: Batches) -> Batches:
-        opened = trie = None
-        for batch in batches:
-            replies = []
-            for parcel in batch.drop_columns("doc_ids").to_pylist():
-                if parcel["shard"] not in (None, opened):
-                    opened = parcel["shard"]
-                    trie = NgramTrie.open(_shard_path(model.folder, opened), model.order)
-                replies.append(
-                    parcel["numbers"] if parcel["shard"] is None else reply(parcel, trie)
-                )
-            yield batch.select(["chunk", "doc_ids"]).append_column("numbers", replies)
-
-    # A model of few shards is opened by several tasks each, so that all have work.
-    readers = math.ceil(shuffle_partitions(parcels) / model.shards)
-    reader = F.expr(f"IF(shard IS NULL, xxhash64(chunk), pmod(xxhash64(chunk), {readers}))")
-    dealt = parcels.repartition("shard", reader).sortWithinPartitions("shard")
-    return dealt.mapInArrow(answer, "chunk binary, doc_ids array<long>, numbers binary")
-
-
-def _add_up(batches: Batches) -> Batches:
-    """Sum the replies for each chunk, which follow its cover."""
-    for _, rows in itertools.groupby(_rows(batches), key=lambda row: row["chunk"]):
-        cover = next(rows)
-        sums = np.zeros((4, len(cover["doc_ids"])), np.int64)
-        for row in rows:
-            reply = _unpack(row["numbers"]).reshape(5, -1)
-            sums[:, np.cumsum(reply[0])] += reply[1:]
-        if not np.array_equal(sums[0], _unpack(cover["numbers"])):
-            raise RuntimeError("the documents changed between attempts; store them before scoring")
-        names = ["doc_id", "n_tokens", "n_known", "count_units", "score_units"]
-        yield pa.record_batch([pa.array(cover["doc_ids"], pa.int64()), *sums], names)
+    grams, marks = _unseal(parcels, common)
+    distinct, copies = distinct_grams(grams)
+    counts, scores = trie.look_up(distinct)
+    logarithms = np.rint(np.log10(counts + 1) / _COUNT_QUANTUM).astype(np.int64)
+    starts, sizes = np.flatnonzero(marks), parcels["size"].to_numpy()
+    sums = [np.add.reduceat(each[copies], starts) for each in (np.sign(counts), logarithms, scores)]
+    rows = np.column_stack([marks[starts] - 1, np.diff(starts, append=len(marks)), *sums])
+    return pack_rows(rows, np.searchsorted(starts, np.cumsum(sizes) - sizes))
+
+
+def _answer(post: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace the numbers of each parcel by its shard's reply; covers pass through."""
+
+    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
+        shard = key[0].as_py()
+        path = None if shard is None else _shard_path(model.folder, shard)
+        trie = path and NgramTrie.open(path, model.order)
+        for parcels in _portions(batches):
+            numbers = _reply(parcels, trie, model.common) if trie else parcels["numbers"]
+            yield parcels.select(["chunk", "doc_ids"]).append_column("numbers", numbers)
+
+    return post.groupBy("shard", "reader").applyInArrow(answer, f"{_ORIGIN}, numbers binary")
+
+
+def _add_up(post: pa.Table) -> pa.Table:
+    """Sum the replies for one chunk, and check them against its cover."""
+    is_cover = pc.list_value_length(post["doc_ids"]).to_numpy() > 0
+    cover, replies = post.filter(is_cover), post.filter(~is_cover)
+    doc_ids = pc.list_flatten(cover["doc_ids"])
+    places, *columns = unpack_rows(replies["numbers"].combine_chunks(), 5).T
+    sums = np.zeros((4, places.max(initial=0) + 1), np.int64)
+    for total, values in zip(sums, columns):
+        np.add.at(total, places, values)
+    if not np.array_equal(sums[0], unpack_rows(cover["numbers"].combine_chunks(), 1).ravel()):
+        raise RuntimeError("the documents changed between attempts; store them before scoring")
+    names = ["doc_id", "n_tokens", "n_known", "count_units", "score_units"]
+    return pa.table([doc_ids, *sums], names)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -356,8 +368,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     each scored, a null id stays null, other columns are ignored and an empty table gives no rows.
     """
     replies = _answer(_ask(working_rows(docs).select("doc_id", "text"), model), model)
-    gathered = replies.repartition("chunk").sortWithinPartitions("chunk", F.isnull("doc_ids"))
-    sums = gathered.mapInArrow(
+    sums = replies.groupBy("chunk").applyInArrow(
         _add_up, "doc_id long, n_tokens long, n_known long, count_units long, score_units long"
     )
     tokens, unknown = F.col("n_tokens"), F.col("n_tokens") - F.col("n_known")

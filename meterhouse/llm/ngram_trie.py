@@ -61,6 +61,21 @@ def _extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return combine(keys + np.uint64(1), words)
 
 
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams without repeats, and where each of the given ones is among them.
+
+    Those of one predicted word lie together. Only parts of hashes are sorted, so now and then a
+    repeat remains.
+    """
+    contexts = gram_keys(grams[1:]) if len(grams) > 1 else grams[0] << 32
+    order = np.argsort(grams[0] >> 32 << 32 | contexts >> 32)
+    ordered = grams.take(order, axis=1)
+    firsts, runs = equal_runs(*ordered)
+    copies = np.empty_like(runs)
+    copies[order] = runs
+    return ordered.take(firsts, axis=1), copies
+
+
 def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The first place of each value in `known`, or -1."""
     return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
@@ -76,6 +91,10 @@ class CommonGrams:
     grams: Sequence[np.ndarray]
     counts: Sequence[np.ndarray]
 
+    @property
+    def order(self) -> int:
+        return len(self.grams) + 1
+
     @property
     def words(self) -> np.ndarray:
         return self.grams[0][0] if self.grams else np.zeros(0, np.uint64)
@@ -89,7 +108,7 @@ class CommonGrams:
         keys = grams[0]
         for common, words in zip(self.grams, grams[1:]):
             keys = np.where(index_in(keys, gram_keys(common)) >= 0, _extend(keys, words), keys)
-        return keys % np.uint64(shards)
+        return (keys % np.uint64(shards)).view(np.int64)
 
 
 def write_arrays(path: str, arrays: Sequence[np.ndarray]) -> None:

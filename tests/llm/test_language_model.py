@@ -14,7 +14,8 @@ from meterhouse.llm.language_model import (
     score_documents,
 )
 from meterhouse.llm.ngram_trie import QUANTUM, Smoothing
-from tests.llm.corpus import ODD_ROWS, blank_split, documents, prose
+from meterhouse.llm.parcels import pack_rows, unpack_rows
+from tests.llm.corpus import ODD_ROWS, bag, blank_split, documents, prose
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**45), max_size=200)
 END = None
@@ -32,6 +33,16 @@ def test_compact_sequences_round_trip_and_find_successors(values, others):
     assert list(equal) == list(np.isin(targets, values))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2)), min_size=1))
+def test_parcels_round_trip_alone_and_together(groups):
+    rows = np.array([row for group in groups for row in group], np.int64).reshape(-1, 2)
+    parcels = pack_rows(rows, np.cumsum([0, *map(len, groups[:-1])]))
+    assert unpack_rows(parcels, 2).tolist() == rows.tolist()
+    for at, group in enumerate(groups):
+        assert list(map(tuple, unpack_rows(parcels[at : at + 1], 2))) == group
+
+
 class PlainModel:
     """The documented formula over a dictionary of counts."""
 
@@ -96,6 +107,18 @@ def test_a_sharded_model_matches_plain_counts(spark, tmp_path, order):
     assert order == 1 or by_id[200] > by_id[201] + 3
 
 
+def test_many_copies_of_a_text_are_counted_in_full_and_scored_alike(spark):
+    rows = [(n, prose(1, 150) if n % 3 else prose(n, 5)) for n in range(90)]
+    fitting = Fitting(shard_tokens=40, common_share=0.5)
+    docs = documents(spark, rows).repartition(12)
+    model = fit_language_model(docs, fitting=fitting)
+    scored = bag(row[1:5] for row in score_documents(docs, model).collect())
+    (tokens, known, base, score), copies = scored.most_common(1)[0]
+    wanted = PlainModel(dict(rows).values(), fitting).scores(prose(1, 150))
+    assert (copies, tokens, known, base) == (60, 151, 151, pytest.approx(wanted[2], rel=1e-9))
+    assert score == pytest.approx(wanted[3], abs=QUANTUM * tokens)
+
+
 def test_an_untrained_model_knows_nothing_and_no_folder_is_overwritten(spark):
     model = fit_language_model(documents(spark, []))
     scored = score_documents(documents(spark, [(1, "two words")]), model).first()
