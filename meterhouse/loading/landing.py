@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.layouts import Service
-from meterhouse.sources.deliveries import TripFile, locate_lines, number_lines
+from meterhouse.sources.deliveries import TripFile, locate_lines
 from meterhouse.storage import Storage, task_file_system
 
 
@@ -57,11 +57,11 @@ def land(spark: SparkSession, files: Sequence[TripFile], folder: str) -> None:
     storage.discard(draft)
 
 
-def read_landed_lines(
-    spark: SparkSession, service: Service, files: Sequence[TripFile], folder: str
+def scan_landed_lines(
+    spark: SparkSession, service: Service, folder: str, files: Sequence[TripFile]
 ) -> DataFrame:
-    """The numbered lines of the landed copies of these files, read in place."""
+    """The located lines of the landed copies of these files, read in place."""
     reader = spark.read.schema("value string, file_month string, delivery string")
     text = reader.option("basePath", folder).text([f"{folder}/{_place_of(file)}" for file in files])
     file_path = f"format_string('%s/{service.filename('%s')}', delivery, file_month)"
-    return number_lines(locate_lines(text, file_path, "_metadata.file_name"))
+    return locate_lines(text, file_path, "_metadata.file_name")

@@ -3,10 +3,8 @@
 Entries are stored in the same change as the rows that they describe, so a stop cannot part them.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -46,16 +44,10 @@ def _credits(rows: DataFrame) -> DataFrame:
     return summarize(rows, ["file_path"], inserted_rows="count(*)", inserted_amount=amount)
 
 
-def load_entries(
-    table: StoredTable, run: Run, verdicts: DataFrame, stamps: Mapping[str, str], rows: DataFrame
-) -> DataFrame:
+def load_entries(table: StoredTable, run: Run, verdicts: DataFrame, rows: DataFrame) -> DataFrame:
     """The entries of the next change to `table`, a load that adds `rows`."""
-    columns = {"file_path": stamps.keys(), "stamp": stamps.values()}
-    stamped = pa.table(
-        {name: pa.array(list(values), pa.string()) for name, values in columns.items()}
-    )
     judged = derive(
-        verdicts.join(table.spark.createDataFrame(stamped), "file_path", "left"),
+        verdicts,
         turn=_turn(table, run.order),
         run_kind=f"'{run.kind}'",
         status="if(bad_records > 0, 'rejected', 'loaded')",

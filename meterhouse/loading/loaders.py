@@ -3,9 +3,8 @@
 Manual loads, backfills and scheduled loads all check every field in the same way. A file with a
 bad record changes nothing and holds up no other; it is logged, returned and kept in the ledger.
 
-However many files a load covers, each service takes one scan and one merge, with the same result
-as loading the files one by one. Loading a file again adds nothing, and while it is unchanged it
-is not even read.
+However many files a load covers, each service takes one merge, with the same result as loading the
+files one by one. Loading a file again adds nothing, and while it is unchanged it is not even read.
 """
 
 import uuid
@@ -18,13 +17,20 @@ from pyspark.sql.types import StructType
 from meterhouse.functions.filenames import file_month
 from meterhouse.layouts import Service
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE, Dialect
-from meterhouse.loading.landing import land, read_landed_lines
+from meterhouse.loading.landing import land, scan_landed_lines
 from meterhouse.loading.ledger import BACKFILL, MANUAL, Run, settled_stamps
 from meterhouse.loading.raw_tables import RawTable, set_up_tables
 from meterhouse.operators.columns import derive, no_rows
 from meterhouse.session import run_together
 from meterhouse.sinks.catalog import Dataset
-from meterhouse.sources.deliveries import Months, TripFile, find_trip_files, read_lines
+from meterhouse.sources.checked_files import read_checked
+from meterhouse.sources.deliveries import (
+    Months,
+    TripFile,
+    check_unchanged,
+    find_trip_files,
+    scan_lines,
+)
 from meterhouse.sources.records import REJECTIONS, ParsedFiles
 
 # Checks files and stores the accepted records hashed; gives the outcome and the stored batch.
@@ -37,7 +43,7 @@ _LANDED_LINES = "text OPTIONS (recursiveFileLookup true)"
 def _stage_in_one_table(
     table: RawTable, files: Sequence[TripFile]
 ) -> tuple[ParsedFiles, DataFrame]:
-    parsed = table.dialect.format.parse_files(read_lines(table.dataset.spark, files))
+    parsed = read_checked(partial(scan_lines, table.dataset.spark), files, table.dialect.format)
     return parsed, table.stage(parsed.records)
 
 
@@ -51,7 +57,8 @@ def load_files(
         if not due:
             return no_rows(table.dataset.spark, StructType.fromDDL(REJECTIONS))
         parsed, batch = stage(table, due)
-        table.merge(batch, parsed.verdicts, run, {file.file_path: file.stamp for file in due})
+        check_unchanged(table.dataset.spark, due)
+        table.merge(batch, parsed.verdicts, run)
     return parsed.rejected
 
 
@@ -132,9 +139,8 @@ def _stage_by_month(
     for month in months:
         name, place = f"{service.month_table(month)}_ext", f"{folder}/file_month={month}"
         dataset.define_table(name, "value string", _LANDED_LINES, place)
-    parsed = PARTITIONED.format.parse_files(
-        read_landed_lines(dataset.spark, service, files, folder)
-    )
+    scan = partial(scan_landed_lines, dataset.spark, service, folder)
+    parsed = read_checked(scan, files, PARTITIONED.format)
     return parsed, _replace_month_tables(table, table.hashed(parsed.records), months)
 
 

@@ -1,6 +1,7 @@
 """Repairs to stored tables: withdrawing a bad file and compacting small files."""
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from meterhouse.loading.raw_tables import RawTable
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import look_up, rows_to_insert
 from meterhouse.sinks.tables import StoredTable
-from meterhouse.sources.deliveries import find_trip_files, read_lines
+from meterhouse.sources.checked_files import read_checked
+from meterhouse.sources.deliveries import find_trip_files, scan_lines
 from meterhouse.storage import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -67,8 +69,9 @@ def withdraw_file(table: RawTable, filename: str, sources: DataFrame) -> None:
 def withdraw_delivered_file(table: RawTable, filename: str, deliveries: str) -> None:
     """`withdraw_file`, with the sources read from their delivery folders as the loaders do."""
     spark = table.dataset.spark
-    lines = read_lines(spark, find_trip_files(spark, deliveries, table.service))
-    withdraw_file(table, filename, table.dialect.format.parse_files(lines).records)
+    files = find_trip_files(spark, deliveries, table.service)
+    sources = read_checked(partial(scan_lines, spark), files, table.dialect.format)
+    withdraw_file(table, filename, sources.records)
 
 
 def file_totals(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The raw table of a service: insert-only, each row with its hash and the file that it came in."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -91,18 +90,16 @@ class RawTable:
     def load(self, records: DataFrame) -> None:
         """Stage and merge records that are typed already. Loads of one table take turns."""
         with self.stored.exclusive():
-            self.merge(self.stage(records), ParsedFiles.of_records(records).verdicts, MANUAL, {})
+            self.merge(self.stage(records), ParsedFiles.of_records(records).verdicts, MANUAL)
 
-    def merge(
-        self, batch: DataFrame, verdicts: DataFrame, run: Run, stamps: Mapping[str, str]
-    ) -> None:
+    def merge(self, batch: DataFrame, verdicts: DataFrame, run: Run) -> None:
         """Insert the hashed rows whose hash neither this table nor an earlier file has.
 
-        The verdicts and stamps of the batch's files enter the ledger in the same change.
+        The verdicts on the batch's files enter the ledger in the same change.
         """
         known = self._rows_sharing_a_day(batch) if self.stored.partitions() else None
         new_rows = rows_to_insert(derive(batch, turn=run.order), "unique_row_id", "turn", known)
-        entries = load_entries(self.stored, run, verdicts, stamps, new_rows)
+        entries = load_entries(self.stored, run, verdicts, new_rows)
         self.stored.append(new_rows.drop("file_path", "turn"), report=entries)
 
     def _rows_sharing_a_day(self, batch: DataFrame) -> DataFrame:
@@ -113,9 +110,8 @@ class RawTable:
         """
         time = f"coalesce({', '.join(map(self.service.own_name, TIMES))})"
         day = F.expr(f"unix_date({day_of(time)})")
-        found = batch.select(
-            F.expr(self.dialect.partitioning(time).folder), day
-        ).distinct().collect()
+        folder = F.expr(self.dialect.partitioning(time).folder)
+        found = batch.select(folder, day).distinct().collect()
         undated = f"{self.stored.partitioning.column}={NULL_PARTITION}"
         nearby = self.stored.read({undated, *(partition for partition, _ in found)})
         return nearby.where(day.isNull() | day.isin([number for _, number in found]))

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     # Jobs that run the same plan for each month or batch then reuse its compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so a stage over wide rows would be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Loading the ICU tables takes seconds, and nothing here needs more than Java's lower-casing.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

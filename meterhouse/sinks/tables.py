@@ -22,6 +22,7 @@ from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, no_rows
 from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.operators.ranking import keep_first
+from meterhouse.session import run_together
 from meterhouse.sinks.leases import lease
 from meterhouse.storage import Storage, cached, materialize
 
@@ -284,15 +285,16 @@ class StoredTable:
             # A rebalance sizes the files and splits hot partitions.
             spread = derive(placed, _spread=self.partitioning.spread or column)
             placed = spread.hint("rebalance", "_spread").drop("_spread")
-        placed.write.partitionBy("holds", column).parquet(draft)
-        for path in self._storage.glob(f"{draft}/holds=*/*=*"):
-            _, holds, partition = steps = path.split("/")[-3:]
+        writers = {"data": placed.write.partitionBy("holds", column)}
+        if report is not None:
+            writers["report"] = report.write
+            version.reports.append(f"{draft.rpartition('/')[2]}/report")
+        run_together(self.spark, lambda name: writers[name].parquet(f"{draft}/{name}"), writers)
+        for path in self._storage.glob(f"{draft}/data/holds=*/*=*"):
+            *_, holds, partition = steps = path.split("/")[-4:]
             listing = version.rows if holds == "holds=rows" else version.corrections
             listing.setdefault(partition, []).append("/".join(steps))
             changed.setdefault(partition, False)
-        if report is not None:
-            report.write.parquet(f"{draft}/report")
-            version.reports.append(f"{draft.rpartition('/')[2]}/report")
         version.unpublished = changed if self.catalog_name else {}
 
         try:

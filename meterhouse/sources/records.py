@@ -5,10 +5,11 @@ matched to the service's layout either by position, whatever the header says, or
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from meterhouse.functions import fields
 from meterhouse.functions.filenames import base_name, file_service
@@ -50,7 +51,7 @@ class ParsedFiles:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.verdicts.where("bad_records > 0").drop("record_count")
+        return self.verdicts.where("bad_records > 0").select(StructType.fromDDL(REJECTIONS).names)
 
 
 def per_service(expression_for: Callable[[Service], str | int]) -> str:
@@ -112,65 +113,42 @@ class PositionalFormat:
         """The first column of the layout whose entry in `fields` is invalid, if any."""
         return per_service(lambda service: fields.first_invalid("fields", self._forms(service)))
 
-    def _typed(self, records: DataFrame) -> DataFrame:
+    def diagnose(self, records: DataFrame) -> DataFrame:
+        """Add `fields` and, for a bad record, the `reason` and any invalid `column_name`."""
+        invalid = f"if({self.is_plainly_good()}, NULL, {self.invalid_column()})"
+        return _diagnose(records, LAYOUT_WIDTH, invalid, self.allows_surplus_fields)
+
+    def type_valid(self, records: DataFrame) -> DataFrame:
+        """The valid ones of these records, with the shared columns in place of `line_text`."""
+
         def value(name: str) -> str:
             at = per_service(lambda s: s.columns.index(name) if name in s.columns else -1)
             return f"{fields.typed(f'get(fields, {at})', self.types[name])} AS {name}"
 
-        place = ["file_path", "line_no", "filename", "service"]
-        return records.selectExpr(*place, *map(value, TRIP_COLUMNS))
+        valid = self.diagnose(records).where("reason IS NULL")
+        return valid.selectExpr(*records.drop("line_text").columns, *map(value, TRIP_COLUMNS))
 
     def bad_records(self, lines: DataFrame) -> DataFrame:
         """Each bad record, with the `reason` and, for an invalid value, its `column_name`."""
         suspects = records_of(lines).where(f"NOT {self.is_plainly_good()}")
-        invalid = self.invalid_column()
-        checked = _diagnose(suspects, LAYOUT_WIDTH, invalid, self.allows_surplus_fields)
-        bad = checked.where("reason IS NOT NULL")
+        bad = self.diagnose(suspects).where("reason IS NOT NULL")
         return bad.select("file_path", "line_no", "reason", "column_name", "line_text")
 
     def good_records(self, lines: DataFrame) -> DataFrame:
         """Every record that is not among the bad ones, typed."""
-        invalid = f"if({self.is_plainly_good()}, NULL, {self.invalid_column()})"
-        checked = _diagnose(records_of(lines), LAYOUT_WIDTH, invalid, self.allows_surplus_fields)
-        return self._typed(checked.where("reason IS NULL"))
-
-    def parse_files(self, lines: DataFrame) -> ParsedFiles:
-        """Type the records of all files, leaving out whole any file that has a bad one."""
-        counted = lines.selectExpr("file_path", f"CAST({_IS_RECORD} AS int) AS records")
-        bad = self.bad_records(lines).selectExpr(
-            "file_path", "1 AS bad_records", f"{_PROBLEM} AS problem"
-        )
-        verdicts = _judge_files(counted.unionByName(bad, allowMissingColumns=True))
-        accepted = _without_rejected(records_of(lines), verdicts)
-        return ParsedFiles(self._typed(with_fields(accepted)), verdicts)
+        return self.type_valid(records_of(lines.select("file_path", "line_no", "line_text")))
 
 
-def _judge_files(findings: DataFrame) -> DataFrame:
-    """Sum `records`, `bad_records` and the first `problem` per file; log every rejected one."""
-    summary = summarize(
-        findings,
-        ["file_path"],
-        record_count="coalesce(sum(records), 0)",
-        bad_records="coalesce(sum(bad_records), 0)",
-        problem="min(problem)",
-    )
-    verdicts = materialize(summary.select("*", "problem.*").drop("problem"), "verdicts")
-    if log.isEnabledFor(logging.WARNING):
-        for file in verdicts.where("bad_records > 0").toLocalIterator():
+def log_rejections(verdicts: Iterable[Mapping]) -> None:
+    for file in verdicts:
+        if file["bad_records"]:
             log.warning(
                 "left out %s: %d bad record(s), the first on line %d (%s)",
-                file.file_path,
-                file.bad_records,
-                file.line_no,
-                " in ".join(filter(None, [file.reason, file.column_name])),
+                file["file_path"],
+                file["bad_records"],
+                file["line_no"],
+                " in ".join(filter(None, [file["reason"], file["column_name"]])),
             )
-    return verdicts
-
-
-def _without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return rows.join(
-        broadcast_if_small(verdicts).where("bad_records > 0"), "file_path", "left_anti"
-    )
 
 
 def _header_positions(lines: DataFrame) -> DataFrame:
@@ -225,17 +203,28 @@ def parse_files_by_name(lines: DataFrame, numbered_within: str = "file_path") ->
         bad_records="count(problem)",
         problem="min(problem)",
     )
-    blocks = materialize(blocks, "blocks")
-    verdicts = _judge_files(blocks)
-
     # A record's index follows from its line number, so no record is shuffled or sorted.
-    before = f"sum(records) {over([numbered_within], ['file_path', 'block'])} - records"
-    shifts = _without_rejected(blocks, verdicts).selectExpr(
-        "file_path", "block", "gaps", f"{before} - first_line AS shift"
+    blocks = derive(
+        blocks.repartition(numbered_within),
+        accepted=f"max(bad_records) OVER (PARTITION BY {numbered_within}, file_path) = 0",
     )
-    shifts = broadcast_if_small(materialize(shifts, "shifts"))
-    index = "line_no + shift - size(filter(gaps, gap -> gap < line_no)) AS row_index"
+    upto = f"sum(if(accepted, records, 0)) {over([numbered_within], ['file_path', 'block'])}"
+    blocks = materialize(derive(blocks, shift=f"{upto} - records - first_line"), "blocks")
+    shifts = broadcast_if_small(blocks).where("accepted")
     numbered = parsed.where("is_record").join(shifts, ["file_path", "block"])
-    return ParsedFiles(
-        numbered.selectExpr("file_path", index, "service_type", *TRIP_COLUMNS), verdicts
+    index = "line_no + shift - size(filter(gaps, gap -> gap < line_no)) AS row_index"
+
+    verdicts = summarize(
+        blocks,
+        ["file_path"],
+        record_count="sum(records)",
+        bad_records="sum(bad_records)",
+        problem="min(problem)",
     )
+    files = ParsedFiles(
+        numbered.selectExpr("file_path", index, "service_type", *TRIP_COLUMNS),
+        verdicts.select("*", "problem.*").drop("problem"),
+    )
+    if log.isEnabledFor(logging.WARNING):
+        log_rejections(files.rejected.toLocalIterator())
+    return files

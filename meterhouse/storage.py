@@ -33,15 +33,18 @@ class Storage:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def _stamp(self, status) -> tuple[int, int]:
+        files = list(self._fs.listStatus(status.getPath())) if status.isDirectory() else [status]
+        written = max((file.getModificationTime() for file in files), default=0)
+        return written, sum(file.getLen() for file in files)
+
+    def stamp(self, path: str) -> tuple[int, int]:
+        """When a file was last written and its size; for a folder, those of its files."""
+        return self._stamp(self._fs.getFileStatus(self._path(path)))
+
     def stamps(self, pattern: str) -> dict[str, tuple[int, int]]:
-        """When each match was last written and its size; for a folder, those of its files."""
-        stamps = {}
-        for status in self._fs.globStatus(self._path(pattern)) or []:
-            path = status.getPath()
-            files = list(self._fs.listStatus(path)) if status.isDirectory() else [status]
-            written = max((file.getModificationTime() for file in files), default=0)
-            stamps[path.toString()] = written, sum(file.getLen() for file in files)
-        return stamps
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return {status.getPath().toString(): self._stamp(status) for status in found}
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """Sorted names of the entries of `folder`; none if it does not exist."""

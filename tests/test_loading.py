@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,14 @@ import pytest
 from meterhouse.layouts import GREEN, YELLOW
 from meterhouse.loading import export, loaders, maintenance, queries
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
+from meterhouse.loading.ledger import MANUAL
 from meterhouse.loading.raw_tables import RawTable, file_ledger, loaded_records
 from meterhouse.quality.files import quarantine
 from meterhouse.sinks.catalog import scratch_dataset
 from meterhouse.sinks.tables import StoredTable, by_day
+from meterhouse.sources.checked_files import read_checked
 from meterhouse.sources.csv import read_csv
-from meterhouse.sources.deliveries import Months, find_trip_files, read_lines
+from meterhouse.sources.deliveries import Months, find_trip_files, read_lines, scan_lines
 from meterhouse.sources.records import records_of
 from meterhouse.sources.tables import read_table
 from meterhouse.storage import Storage
@@ -60,6 +63,47 @@ def test_lines_are_numbered_through_splits_and_parts(spark, tmp_path, settings):
     )
 
 
+def test_verdicts_hold_through_splits_parts_and_any_header(spark, tmp_path, settings):
+    settings(files_maxPartitionBytes=700)
+    name, head, good = YELLOW.filename("2021-01"), header(YELLOW), [line(A), "", line(B)] * 6
+    deliveries = {
+        "usual": [[head, *good], [head], [head, *good]],
+        "blank header": [["", *good]],
+        "record as header": [[head, *good], [line(A), *good]],
+        "no lines": [[]],
+        "header twice": [[head, head, *good]],
+        "late damage": [[head, *good], [line(A), *good, " ", *good, "cut sho"]],
+    }
+    for folder, parts in deliveries.items():
+        for number, lines in enumerate(parts):
+            write_lines(tmp_path / folder / name / f"part-{number}.csv", lines)
+    files = find_trip_files(spark, str(tmp_path))
+    parsed = read_checked(partial(scan_lines, spark), files, ROWSTORE.format)
+    folder = "substring_index(file_path, '/', 1)"
+    assert bag(parsed.verdicts, folder, "record_count", "bad_records", "line_no") == Counter(
+        [
+            ("usual", 24, 0, None),
+            ("blank header", 12, 0, None),
+            ("record as header", 24, 0, None),
+            ("no lines", 0, 0, None),
+            ("header twice", 13, 1, 2),
+            ("late damage", 38, 2, 38),
+        ]
+    )
+    expected = {("usual",): 24, ("blank header",): 12, ("record as header",): 24}
+    assert bag(parsed.records, folder) == expected
+
+
+def test_a_file_that_changes_during_its_load_changes_no_table(dataset, tmp_path):
+    deliver(tmp_path, "2021-01", [A])
+    table = RawTable(dataset, YELLOW, ROWSTORE)
+    files = find_trip_files(dataset.spark, str(tmp_path))
+    deliver(tmp_path, "2021-01", [A, B])
+    with pytest.raises(OSError, match="changed while being loaded"):
+        loaders.load_files(table, files, MANUAL)
+    assert not table.stored.exists()
+
+
 def test_files_are_chosen_by_service_and_month(spark, tmp_path):
     for service, month in [(YELLOW, "2020-12"), (YELLOW, "2021-01"), (GREEN, "2021-02")]:
         deliver(tmp_path, month, [], service)
