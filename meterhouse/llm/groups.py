@@ -1,8 +1,9 @@
 """Totals of groups of any size, handed back to their rows without a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.broadcasts import BROADCAST_BYTES, estimated_bytes
@@ -11,18 +12,24 @@ from meterhouse.storage import materialize
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` into shared scratch space and free the shuffle files that it took.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each write in the block free the shuffle files that it took.
 
     Nothing reads those files again, so a job of many steps needs the disk of its largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` into shared scratch space, where they survive the loss of executors."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
