@@ -1,6 +1,6 @@
 """Turn raw documents into a training mix: filter, deduplicate, decontaminate and weigh.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir FOLDER]
 
 The data folder holds `documents`, `labels` and `benchmark`. Each stage takes what the one before
 it kept and returns rows with the same columns, whatever those are named; the last adds `epoch`.
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.llm.decontamination import drop_contaminated
 from meterhouse.llm.documents import read_corpus_table
 from meterhouse.llm.exact_dedup import drop_exact_duplicates
-from meterhouse.llm.groups import store
+from meterhouse.llm.groups import freeing_shuffles
 from meterhouse.llm.mixing import cyclic_weights, mix_sources
 from meterhouse.llm.queries import toxicity_model
 from meterhouse.llm.simhash import drop_near_duplicates
 from meterhouse.llm.toxicity import drop_toxic
 from meterhouse.session import build_session
+from meterhouse.storage import Storage, scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to shared storage and rereading it."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result to shared storage and rereading it.
+
+    Results in `work_dir` stay, and a later run with the same folder and data goes on after the
+    last complete stage. Without one they lie in scratch space. All else that a stage stores is
+    freed once its result is written.
+    """
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    storage, docs = Storage(spark, work_dir), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        marks = f"{work_dir}/{name}-*/_complete"
+        if not storage.glob(marks):
+            attempt = storage.new_draft(work_dir, name)
+            with scratch_scope(), freeing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempt)
+            storage.touch(f"{attempt}/_complete")
+        docs = spark.read.parquet(storage.glob(marks)[0].rpartition("/")[0])
     return docs
 
 
@@ -69,8 +82,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="new folder for the mix, written as Parquet")
+    parser.add_argument("--work-dir", help="folder that keeps each stage's result, for restarts")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+    run(build_session(), options.data_dir, options.work_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
