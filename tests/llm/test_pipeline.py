@@ -74,6 +74,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.text for row in mixed} <= {row.text for row in docs.collect()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, begun = write_tables(tmp_path, [(n, "text") for n in range(4)]), []
+
+    def drop_first(spark, docs, data_dir):
+        begun.append(docs.count())
+        condition = "raise_error('stopped')" if begun == [4, 3] else f"doc_id > {4 - begun[-1]}"
+        return store(docs, "own").where(f"CAST({condition} AS boolean)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{folder}/work")
+    kept = corpus_pipeline.run(spark, folder, f"{folder}/work")
+    assert begun == [4, 3, 3] and sorted(row.doc_id for row in kept.collect()) == [2, 3]
+
+
 def test_held_out_documents_are_scored_but_not_learnt_from(spark, tmp_path):
     rows = [(n, f"shared only{n}") for n in range(30)]
     held_out = {n for n in range(30) if zlib.crc32(str(n).encode()) % 7 == 2}
