@@ -34,7 +34,7 @@ from meterhouse.llm.ngram_trie import (
     write_arrays,
 )
 from meterhouse.llm.parcels import cut_bytes, join_bytes, pack_rows, unpack_rows
-from meterhouse.llm.words import Ragged, chunk_slices, chunks, hash_runs, list_array
+from meterhouse.llm.words import Ragged, chunk_slices, chunks, hash_runs, list_array, utf8_of
 from meterhouse.storage import Storage, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -111,7 +111,7 @@ def _shard_path(folder: str, shard: int) -> str:
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
     """The n-gram that ends at each token, and the tokens: words with A-Z lowered, then an end."""
-    words, _ = hash_runs(texts, pc.ascii_lower)
+    words = hash_runs(utf8_of(pc.ascii_lower(texts)))
     tokens = Ragged(np.insert(words.values, np.cumsum(words.counts), BOUNDARY), words.counts + 1)
     grams = np.empty((order, len(tokens.values)), np.uint64)
     grams[0] = tokens.values

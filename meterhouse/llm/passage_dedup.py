@@ -76,7 +76,7 @@ def _suspects(docs: DataFrame, search: PassageSearch) -> DataFrame:
             collides[(keys.starts[owners] + slots)[slots < keys.counts[owners]]] = True
             buckets = passages.buckets.where(collides)
             chosen = np.flatnonzero(buckets.counts)
-            starts, ends = (edges[chosen] for edges in passages.spans(texts))
+            starts, ends = (edges[chosen] for edges in passages.spans())
             owners = passages.owners[chosen]
             located = zip(passages.firsts[chosen], passages.lengths[chosen])
             digests = [xxhash.xxh3_128_digest(passages.words[at : at + n]) for at, n in located]

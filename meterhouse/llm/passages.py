@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterhouse.llm.words import Ragged, combine, hash_runs, permutations, scramble
+from meterhouse.llm.words import Ragged, combine, hash_words, permutations, scramble, word_spans
 
 # Shared shingles are compared in dense matrices of at most this many cells.
 _MATRIX_CELLS = 2**22
@@ -71,11 +71,10 @@ class Passages:
 
     def __init__(self, texts: pa.Array, search: PassageSearch):
         lines = pc.split_pattern(texts, "\n")
-        runs, self._is_word = hash_runs(lines.flatten())
-        by_line = runs.where(self._is_word)
+        by_line = hash_words(lines.flatten())
         lines_by_text = Ragged(by_line.counts, lines.value_lengths().to_numpy())
         by_text = Ragged(by_line.values, lines_by_text.sums(by_line.counts).astype(np.int64))
-        self.words = by_line.values
+        self._texts, self.words = texts, by_line.values
 
         padded = np.append(self.words, np.zeros(search.shingle_words, np.uint64))
         size = len(self.words) + 1
@@ -136,14 +135,10 @@ class Passages:
         ]
         return np.column_stack(keys).view(np.int64)
 
-    def spans(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each passage starts and ends in its text, in code points."""
-        points = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
-        blank = (points == 0x20) | ((points >= 0x09) & (points <= 0x0D))
-        edges = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)[self._is_word]
-        sizes = np.array([len(text) + 1 for text in texts])
-        before = (np.cumsum(sizes) - sizes)[self.owners]
-        return edges[self.firsts, 0] - before, edges[self.firsts + self.lengths - 1, 1] - before
+        starts, ends = word_spans(self._texts)
+        return starts[self.firsts], ends[self.firsts + self.lengths - 1]
 
 
 def similar_pairs(sets: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:

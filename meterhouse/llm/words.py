@@ -1,12 +1,11 @@
 """Words and shingles of a batch of texts as flat arrays of 64-bit hashes, for use in tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Tasks work on this much text at a time, which bounds their temporary arrays.
 CHUNK_BYTES = 2 * 2**20
@@ -16,6 +15,10 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+_ASCII_PUNCTUATION = b"".join(
+    symbol for symbol in map(int.to_bytes, range(128)) if not (symbol.isalnum() or symbol.isspace())
+)
+
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers `start`, `start + 1`, ... of every range, one range after the other."""
@@ -77,35 +80,65 @@ def map_chunks(
     return pa.concat_arrays([function(texts[part]) for part in chunk_slices(texts, limit)])
 
 
-def letters_only(words: pa.Array) -> pa.Array:
-    """Lower-case words and delete all but their letters, marks and digits."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
+def utf8_of(texts: pa.Array) -> Sequence[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
-def hash_runs(
-    texts: pa.Array, normalize: Callable[[pa.Array], pa.Array] = letters_only
-) -> tuple[Ragged, np.ndarray]:
-    """Hash each run of non-blank characters after `normalize`, and say which are not left empty.
+def _letters_only(texts: pa.Array) -> list[bytes]:
+    """Lower-case texts and delete all but their letters, marks, digits and ASCII white space."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]+", "")
+    return [text.translate(None, _ASCII_PUNCTUATION) for text in utf8_of(lowered)]
 
-    Only the distinct runs are normalized and hashed.
-    """
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = pc.dictionary_encode(lists.flatten())
-    codes = Ragged(encoded.indices.to_numpy(), lists.value_lengths().to_numpy().astype(np.int64))
-    is_run = pc.binary_length(encoded.dictionary).to_numpy() > 0
-    if not is_run.all():
-        codes = codes.where(is_run[codes.values])
-    words = normalize(encoded.dictionary).cast(pa.large_binary())
-    digests = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
-    hashes = np.fromiter(digests, np.uint64, len(words))
-    is_word = pc.binary_length(words).to_numpy() > 0
-    return Ragged(hashes[codes.values], codes.counts), is_word[codes.values]
+
+def _is_blank(codes: np.ndarray) -> np.ndarray:
+    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+
+
+def _hash_stretches(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of `content` eight bytes at a time; it must go on for seven after each."""
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def blocks(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return scramble(eights[places] << np.maximum(64 - 8 * bytes_left, 0).view(np.uint64))
+
+    sums = blocks(starts, lengths) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    later = blocks(starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(sums, owners, combine(later, skipped.view(np.uint64)))
+    return scramble(sums)
+
+
+def hash_runs(texts: Sequence[bytes]) -> Ragged:
+    """The runs of non-blank bytes of each text."""
+    content = b" ".join([b"", *texts, b" " * 7])
+    blank = _is_blank(np.frombuffer(content, np.uint8))
+    before, last = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+    text_edges = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    starts = before + 1
+    counts = np.diff(np.searchsorted(starts, text_edges))
+    return Ragged(_hash_stretches(content, starts, last - before), counts)
 
 
 def hash_words(texts: pa.Array) -> Ragged:
     """The words of each text, ignoring case and punctuation."""
-    runs, is_word = hash_runs(texts)
-    return runs.where(is_word)
+    return hash_runs(_letters_only(texts))
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of `hash_words` starts and ends in its text, in code points.
+
+    Dropping case and punctuation leaves every blank, so a word lies between the same two.
+    """
+    points = " ".join(["", *texts.to_pylist(), ""]).encode("utf-32-le")
+    letters = b" ".join([b"", *_letters_only(texts), b""])
+    blanks = np.flatnonzero(_is_blank(np.frombuffer(points, np.uint32)))
+    words = np.flatnonzero(np.diff(np.flatnonzero(_is_blank(np.frombuffer(letters, np.uint8)))) > 1)
+    text_starts = np.cumsum(np.append(1, pc.utf8_length(texts).to_numpy() + 1))
+    starts, ends = blanks[words] + 1, blanks[words + 1]
+    before = np.repeat(text_starts[:-1], np.diff(np.searchsorted(starts, text_starts)))
+    return starts - before, ends - before
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
