@@ -1,13 +1,14 @@
 """Totals of groups of any size, handed back to their rows without a hot key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.broadcasts import BROADCAST_BYTES, estimated_bytes
-from meterhouse.storage import materialize
+from meterhouse.sinks.files import store_result
+from meterhouse.storage import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,6 +33,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `steps` returns, and then free all that it stored on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(), freeing_shuffles(spark):
+        return store_result(steps(), path)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -27,14 +27,21 @@ from meterhouse.llm.ngram_trie import (
     NgramTrie,
     Smoothing,
     distinct_grams,
-    equal_runs,
     gram_keys,
     index_in,
     read_arrays,
     write_arrays,
 )
 from meterhouse.llm.parcels import cut_bytes, join_bytes, pack_rows, unpack_rows
-from meterhouse.llm.words import Ragged, chunk_slices, chunks, hash_runs, list_array, utf8_of
+from meterhouse.llm.words import (
+    Ragged,
+    chunk_slices,
+    chunks,
+    equal_runs,
+    hash_runs,
+    list_array,
+    utf8_of,
+)
 from meterhouse.storage import Storage, scratch_path
 
 Batches = Iterator[pa.RecordBatch]

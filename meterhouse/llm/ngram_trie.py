@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meterhouse.llm.elias_fano import EliasFano, PackedInts
-from meterhouse.llm.words import combine, find_sorted
+from meterhouse.llm.words import combine, equal_runs, find_sorted
 from meterhouse.storage import task_file_system
 
 # Stands for the end of a text, and for what precedes its first word.
@@ -189,14 +189,6 @@ class _Level:
         return np.where(equal & (places <= ends[runs]), places - 1, -1)
 
 
-def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal neighbouring rows starts, and the run of each row."""
-    starts = np.arange(len(columns[0])) == 0
-    for column in columns:
-        starts[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(starts), np.cumsum(starts) - 1
-
-
 @dataclass(frozen=True)
 class NgramTrie:
     """A sorted `vocabulary` of hashes, the exact `word_counts` of the first level, and levels."""

@@ -2,9 +2,9 @@
 
 1. Only band keys are shuffled at first, and passages whose keys nobody shares go no further.
 2. Equal passages become one node, so copies cost no comparisons.
-3. The nodes of each bucket are compared by exact Jaccard similarity, in blocks of bounded size.
-4. Linked nodes form components. The first document of each keeps its passages; the others lose
-   theirs.
+3. The paragraphs of a bucket are compared by exact Jaccard similarity, in blocks of bounded size,
+   and linked ones form components. Where a bucket has unequal stretches, their equal windows do.
+4. The first document of each component keeps its passages; the others lose theirs.
 """
 
 import itertools
@@ -12,28 +12,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.components import LINKS, connected_components, spanning_links, with_component
+from meterhouse.llm.components import LINKS, connected_components, with_component
 from meterhouse.llm.documents import DOC_KEY, held_column, working_rows
 from meterhouse.llm.groups import (
     group_totals,
+    join_by_salt,
     join_totals,
     never_broadcast,
     store,
+    store_outcome,
     with_salt,
     with_totals,
 )
-from meterhouse.llm.passages import Passages, PassageSearch, similar_pairs
-from meterhouse.llm.words import chunks, hash_words, list_array, shingles
+from meterhouse.llm.passages import Passages, PassageSearch, similar_links
+from meterhouse.llm.words import chunk_slices, chunks, hash_words, list_array, shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
 
 # In sizing blocks a passage counts as this long at least, which bounds a block's members too.
 _LEAST_LOAD = 4096
 
+# A repeated part of a node: from its word `skipped` up to its word `reach`.
+_CLASS_COLUMNS = ["digest", "salts", "skipped", "reach", "class_id", "keeper"]
+
+_CUT = "text string, spans array<struct<start: bigint, end: bigint>>"
+_CUT_TYPE = pa.struct(
+    {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
+)
+
 
 def _without_lone_keys(batches: Batches) -> Batches:
     """Drop the sorted rows whose bucket differs from those of both their neighbours.
@@ -61,41 +70,40 @@ def _colliding_keys(rows: DataFrame, search: PassageSearch) -> DataFrame:
     sketches = rows.select("tag", "text").mapInArrow(sketch, "tag long, buckets array<long>")
     keys = store(sketches, "bands").select("tag", F.posexplode("buckets").alias("slot", "bucket"))
     shared = keys.orderBy("bucket", "tag").mapInArrow(_without_lone_keys, "tag long, slot int")
-    return store(shared.groupBy("tag").agg(F.collect_set("slot").alias("slots")), "collisions")
+    return shared.groupBy("tag").agg(F.collect_set("slot").alias("slots"))
 
 
 def _suspects(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages that collide: their place, `digest` of words, colliding `buckets` and `text`."""
+    """The passages that collide: their place, their colliding `buckets`, and what is compared."""
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            passages, texts = Passages(chunk["text"], search), chunk["text"].to_pylist()
+            passages = Passages(chunk["text"], search)
             keys, slots = passages.buckets_by_text, chunk["slots"].flatten().to_numpy()
             owners = np.repeat(np.arange(len(chunk)), chunk["slots"].value_lengths().to_numpy())
             collides = np.zeros(len(keys.values), bool)
             collides[(keys.starts[owners] + slots)[slots < keys.counts[owners]]] = True
             buckets = passages.buckets.where(collides)
             chosen = np.flatnonzero(buckets.counts)
-            starts, ends = (edges[chosen] for edges in passages.spans())
-            owners = passages.owners[chosen]
-            located = zip(passages.firsts[chosen], passages.lengths[chosen])
-            digests = [xxhash.xxh3_128_digest(passages.words[at : at + n]) for at, n in located]
-            cut = [texts[owner][start:end] for owner, start, end in zip(owners, starts, ends)]
+            windows = passages.window_hashes(chosen)
             yield pa.record_batch(
                 {
-                    "doc_key": chunk["doc_key"].take(owners),
-                    "start": starts,
-                    "end": ends,
-                    "digest": pa.array(digests, pa.binary()),
+                    "doc_key": chunk["doc_key"].take(passages.owners[chosen]),
+                    "start": passages.starts[chosen],
+                    "length": passages.lengths[chosen],
+                    "digest": pa.array(passages.digests(chosen), pa.binary()),
                     "buckets": list_array(pa.array(buckets.values), buckets.counts[chosen]),
-                    "text": pa.array(cut, pa.string()),
+                    "text": passages.paragraph_texts(chosen),
+                    "windows": list_array(pa.array(windows.values.view(np.int64)), windows.counts),
                 }
             )
 
     # Two documents with the same tag only make a few more passages suspect.
     rows = working_rows(docs).select("doc_key", "text", F.xxhash64("doc_key").alias("tag"))
-    schema = f"{DOC_KEY}, start long, end long, digest binary, buckets array<long>, text string"
-    colliding = rows.join(never_broadcast(_colliding_keys(rows, search)), "tag")
+    schema = f"""{DOC_KEY}, start long, length long, digest binary, buckets array<long>,
+        text string, windows array<long>"""
+    keys = store_outcome(docs.sparkSession, lambda: _colliding_keys(rows, search), "collisions")
+    colliding = rows.join(never_broadcast(keys), "tag")
     suspects = colliding.mapInArrow(extract, schema)
     suspects = store(suspects.withColumn("place", F.monotonically_increasing_id()), "suspects")
     return with_salt(suspects, "place")
@@ -127,16 +135,15 @@ def _verified_links(tiles: DataFrame, nodes: DataFrame, search: PassageSearch) -
             sequences = shingles(hash_words(chunk["text"]), search.shingle_words).split()
             yield from zip(chunk["tile"].to_pylist(), chunk["node"].to_pylist(), sequences)
 
-    def compare(batches: Batches) -> Iterator[np.ndarray]:
+    def compare(batches: Batches) -> Iterator[tuple[int, int]]:
         for _, members in itertools.groupby(shingle_sets(batches), key=lambda member: member[0]):
             _, ids, sequences = zip(*members)
-            one, other = similar_pairs([np.unique(s) for s in sequences], search.threshold)
-            if len(one):
-                yield np.vstack(spanning_links(np.take(ids, one), np.take(ids, other)))
+            for one, other in similar_links(sequences, search.threshold):
+                yield ids[one], ids[other]
 
     def verify(batches: Batches) -> Batches:
-        for links in itertools.batched(compare(batches), 1000):
-            yield pa.record_batch(list(np.hstack(links)), ["left", "right"])
+        for links in itertools.batched(compare(batches), 10_000):
+            yield pa.record_batch(list(np.array(links).T), ["left", "right"])
 
     texts = tiles.select("tile", "node").join(nodes.select("node", "text"), "node")
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, LINKS)
@@ -184,8 +191,53 @@ def _components(nodes: DataFrame, search: PassageSearch) -> DataFrame:
     return connected_components(_verified_links(between, nodes, search).union(components))
 
 
+def _similar_paragraphs(nodes: DataFrame, search: PassageSearch) -> DataFrame:
+    """The paragraphs whose component spans several documents."""
+    slim = nodes.select("digest", "salts", "node", "earliest", "latest", "skipped", "reach")
+    linked = with_salt(store(with_component(slim, _components(nodes, search)), "nodes"), "node")
+    classes = group_totals(
+        linked,
+        ["component"],
+        having="keeper <> last_holder",
+        keeper=F.min("earliest"),
+        last_holder=F.max("latest"),
+        class_id=F.min(F.xxhash64("digest")),
+    )
+    return join_totals(linked, classes, ["component"]).select(_CLASS_COLUMNS)
+
+
+def _equal_stretches(nodes: DataFrame) -> DataFrame:
+    """The stretches that several documents have in full."""
+    classes = nodes.withColumns({"class_id": F.xxhash64("digest"), "keeper": F.col("earliest")})
+    return classes.where("earliest <> latest").select(_CLASS_COLUMNS)
+
+
+def _equal_windows(nodes: DataFrame, search: PassageSearch) -> DataFrame:
+    """What unequal stretches of one bucket have in common, as they do where a copy ends."""
+    nodes = with_salt(nodes.withColumn("bucket", F.col("buckets")[0]), "node")
+    contested = group_totals(nodes, ["bucket"], having="size > 1", size=F.count("*"))
+    rivals = join_totals(nodes, contested, ["bucket"])
+    rivals = store(rivals.select("digest", "salts", "node", "earliest", "windows"), "rivals")
+    windows = rivals.select("node", "earliest", F.posexplode("windows").alias("shift", "hash"))
+    windows = with_salt(windows, "node")
+    shared = group_totals(
+        windows,
+        ["hash"],
+        having="keeper <> last_holder",
+        keeper=F.min("earliest"),
+        last_holder=F.max("earliest"),
+    )
+    matches = join_totals(windows, shared, ["hash"])
+    parts = matches.groupBy("node", "keeper").agg(
+        F.min("shift").alias("skipped"),
+        (F.max("shift") + search.min_words).alias("reach"),
+        F.min("hash").alias("class_id"),
+    )
+    return parts.join(rivals, "node").select(_CLASS_COLUMNS)
+
+
 def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages of the components that span several documents, with their `keeper`."""
+    """The words from `start` to `end` of each repeated passage, and the `keeper` of its class."""
     suspects = _suspects(docs, search)
     nodes = group_totals(
         suspects,
@@ -193,94 +245,105 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         node=F.min("place"),
         earliest=F.min("doc_key"),
         latest=F.max("doc_key"),
+        reach=F.first("length"),
         buckets=F.first("buckets"),
         text=F.first("text"),
+        windows=F.first("windows"),
         load=F.max(F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD))),
+        is_paragraph=F.max(F.isnotnull("text")),
+    ).withColumn("skipped", F.lit(0))
+    paragraphs, stretches = nodes.where("is_paragraph"), nodes.where("NOT is_paragraph")
+    classes = (
+        _similar_paragraphs(paragraphs, search)
+        .union(_equal_stretches(stretches))
+        .union(_equal_windows(stretches, search))
     )
-    slim = nodes.select("digest", "salts", "node", "earliest", "latest")
-    linked = with_salt(store(with_component(slim, _components(nodes, search)), "nodes"), "node")
-    classes = group_totals(
-        linked,
-        ["component"],
-        having="keeper <> last_holder",
-        keeper=F.min("earliest"),
-        last_holder=F.max("latest"),
-        class_id=F.min("digest"),
-    )
-    repeated = join_totals(linked, classes, ["component"])
-    repeated = store(repeated.select("digest", "salts", "keeper", "class_id"), "classes")
-    places = suspects.select("doc_key", "start", "end", "digest", "salt")
-    return join_totals(places, repeated, ["digest"]).withColumn(
-        "removed", F.expr("doc_key <> keeper")
+    places = suspects.select("doc_key", "start", "digest", "salt")
+    return join_by_salt(places, classes, ["digest"]).selectExpr(
+        "doc_key",
+        "start + skipped AS start",
+        "start + reach AS end",
+        "class_id",
+        "keeper",
+        "doc_key <> keeper AS removed",
     )
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """`doc_id`, `start`, `end`, `class_id`, `keep_id` and `removed` for each repeated passage.
+    """`doc_id`, `start_word`, `end_word`, `class_id`, `keep_id` and `removed` for each repeat.
 
-    Places are code points, end exclusive. A class is a component of similar passages, and
-    `keep_id` is the document that keeps it. Passages of one document may overlap.
+    Words are counted from 0, end exclusive. A class is a component of matching passages, and
+    `keep_id` is the first document that has one of them. Passages of one document may overlap.
     """
     return _repeats(docs, search).selectExpr(
         "doc_key.doc_id",
-        "start",
-        "end",
-        "lower(hex(class_id)) AS class_id",
+        "start AS start_word",
+        "end AS end_word",
+        "class_id",
         "keeper.doc_id AS keep_id",
         "removed",
     )
 
 
 def _removals(repeats: DataFrame) -> DataFrame:
-    """For each document with a repeat, its removed passages merged into disjoint `spans`."""
+    """Per document with a repeat: its removed passages merged into disjoint `spans` of words."""
     in_order = Window.partitionBy("doc_key", "removed").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = repeats.repartition("doc_key").withColumn("opens", F.col("start") > reach)
-    numbered = opens.withColumn("stretch", F.count_if("opens").over(in_order))
-    stretches = numbered.groupBy("doc_key", "removed", "stretch").agg(
+    numbered = opens.withColumn("cut", F.count_if("opens").over(in_order))
+    merged = numbered.groupBy("doc_key", "removed", "cut").agg(
         F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"),
         F.min("keeper").alias("keeper"),
     )
     removed = F.col("removed")
-    return stretches.groupBy("doc_key").agg(
+    return merged.groupBy("doc_key").agg(
         F.array_sort(F.collect_list(F.when(removed, F.col("span")))).alias("spans"),
         F.array_sort(F.collect_set(F.when(removed, F.col("keeper.doc_id")))).alias("keep_ids"),
     )
 
 
 def _cut_out(texts: pa.Array, removals: pa.Array) -> pa.Array:
-    def cut(text: str, spans: list[dict]) -> str:
-        edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
-        return "".join(text[start:end] for start, end in itertools.batched(edges, 2))
+    """Each text without its spans of words, and those spans in code points."""
+
+    def cut(text: str, words: np.ndarray, removed: list[dict]) -> tuple[str, list]:
+        spans = [(words[span["start"], 0], words[span["end"] - 1, 1]) for span in removed]
+        edges = [0, *itertools.chain(*spans), len(text)]
+        return "".join(text[start:end] for start, end in itertools.batched(edges, 2)), spans
 
-    pairs = zip(texts.to_pylist(), removals.to_pylist())
-    return pa.array([text and cut(text, spans) for text, spans in pairs], pa.string())
+    def of_part(part: slice) -> pa.Array:
+        words = word_spans(texts[part]).split()
+        cuts = map(cut, texts[part].to_pylist(), words, removals[part].to_pylist())
+        return pa.array(list(cuts), _CUT_TYPE)
+
+    return pa.concat_arrays(list(map(of_part, chunk_slices(texts))))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row's `doc_id` and its `text` without the passages that an earlier document has.
 
     `repeated` says whether it shares a passage with any other document, also as the keeper.
-    `n_removed`, `removed_chars` and `removed_spans` describe the cuts, and `keep_ids` names the
-    first keeper of each. Case and punctuation are ignored. A stretch of `min_words` copied words
-    is always found; up to half as many may remain at each end of it, and stretches of over half
-    as many may be found too.
+    `n_removed`, `removed_chars` and `removed_spans` describe the cuts in code points, and
+    `keep_ids` names the first keeper of each. A word goes if its paragraph is similar to one of
+    an earlier document, or if it lies within `min_words` words that an earlier document has too.
+    Case and punctuation are ignored.
 
     The smallest id keeps a passage, null last, and repeats within that document stay. Repeated
     rows count as one document and are cut alike. Null, empty and short texts come back unchanged,
     long ones are searched in full, other columns are ignored and an empty table gives no rows.
     """
-    removals = store(_removals(_repeats(docs, search)), "removals")
-    spans = F.coalesce("spans", F.array())
-    cleaned = F.arrow_udf(_cut_out, "string")(F.when(F.size(spans) > 0, F.col("text")), spans)
-    chars = F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])
+    spark = docs.sparkSession
+    removals = store_outcome(spark, lambda: _removals(_repeats(docs, search)), "removals")
     rows = working_rows(docs).withColumn("has_text", held_column(docs, "text").isNotNull())
-    return rows.join(never_broadcast(removals), "doc_key", "left").select(
+    rows = rows.join(never_broadcast(removals), "doc_key", "left")
+    spans = F.coalesce("spans", F.array())
+    is_cut = F.size(spans) > 0
+    cut = F.arrow_udf(_cut_out, _CUT)(F.when(is_cut, F.col("text")).otherwise(""), spans)
+    return rows.withColumn("cut", cut).select(
         "doc_id",
         F.col("spans").isNotNull().alias("repeated"),
         F.size(spans).cast("long").alias("n_removed"),
-        chars.alias("removed_chars"),
-        spans.alias("removed_spans"),
+        F.expr("aggregate(cut.spans, 0L, (total, s) -> total + s.end - s.start) AS removed_chars"),
+        F.col("cut.spans").alias("removed_spans"),
         F.coalesce("keep_ids", F.array()).alias("keep_ids"),
-        F.when(F.col("has_text"), F.coalesce(cleaned, "text")).alias("text"),
+        F.when(is_cut, F.col("cut.text")).when(F.col("has_text"), F.col("text")).alias("text"),
     )

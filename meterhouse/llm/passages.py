@@ -1,10 +1,12 @@
 """Cutting texts into passages, their MinHash bands, and exact comparison within a task.
 
-A passage is a paragraph, which is a line of at least `min_words` words, or an *excerpt* of about
-half as many. A copied stretch that lies within a longer paragraph, or runs over a line break,
-leaves the paragraphs dissimilar. Excerpts catch those: winnowing (Schleimer, Wilkerson and
-Aiken) picks the one with the smallest hash in each window, so any `min_words` words that two
-texts share contain the same excerpt in both, and neighbouring excerpts leave no gap.
+A passage is a *paragraph*, which is a line of at least `min_words` words, or a *window* of just
+that many words anywhere in a text. Paragraphs match if they are similar. Windows match if they are
+equal, and so catch a copy that lies within a longer paragraph or runs over a line break.
+
+A window has one band: the smallest hash of its excerpts, which are half as long. As in winnowing
+(Schleimer, Wilkerson and Aiken), neighbouring windows mostly have the same, so they travel
+together as one *stretch*.
 """
 
 import math
@@ -14,8 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from meterhouse.llm.words import Ragged, combine, hash_words, permutations, scramble, word_spans
+import xxhash
+
+from meterhouse.llm.components import spanning_links
+from meterhouse.llm.words import (
+    Ragged,
+    combine,
+    equal_runs,
+    hash_words,
+    permutations,
+    ranges,
+    scramble,
+)
 
 # Shared shingles are compared in dense matrices of at most this many cells.
 _MATRIX_CELLS = 2**22
@@ -63,10 +75,22 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _band_keys(
+    shingles: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    bands, rows = search.tune_bands()
+    bounds = np.column_stack([firsts, firsts + lengths - search.shingle_words + 1]).ravel()
+    keys = [
+        combine(*(np.minimum.reduceat(shingles * multiplier, bounds)[::2] for multiplier in band))
+        for band in permutations(bands * rows).reshape(bands, rows)
+    ]
+    return np.column_stack(keys)
+
+
 class Passages:
-    """The passages of some texts, in order of their `owners`.
+    """The paragraphs and stretches of some texts, in order of their `owners`.
 
-    `firsts` and `lengths` locate each in `words`; `buckets` holds its band keys.
+    Each has `lengths` words from word `starts` of its text; `buckets` holds its band keys.
     """
 
     def __init__(self, texts: pa.Array, search: PassageSearch):
@@ -74,75 +98,86 @@ class Passages:
         by_line = hash_words(lines.flatten())
         lines_by_text = Ragged(by_line.counts, lines.value_lengths().to_numpy())
         by_text = Ragged(by_line.values, lines_by_text.sums(by_line.counts).astype(np.int64))
-        self._texts, self.words = texts, by_line.values
+        self._search, self._lines, self._words = search, lines.flatten(), by_line.values
 
-        padded = np.append(self.words, np.zeros(search.shingle_words, np.uint64))
-        size = len(self.words) + 1
+        padded = np.append(self._words, np.zeros(search.shingle_words, np.uint64))
+        size = len(self._words) + 1
         shingles = combine(*(padded[shift : size + shift] for shift in range(search.shingle_words)))
-        is_long = by_line.counts >= search.min_words
-        paragraphs = by_line.starts[is_long], by_line.counts[is_long]
-        anchors = self._winnow(shingles, by_text, search)
-        excerpts = anchors, np.full(len(anchors), search.excerpt_words)
-
-        # A copied stretch has identical excerpts, for which one band is enough.
-        bands, rows = search.tune_bands()
-        keys = np.zeros((len(paragraphs[0]) + len(anchors), bands), np.int64)
-        keys[: is_long.sum()] = self._band_keys(shingles, *paragraphs, bands, rows, search)
-        keys[is_long.sum() :, :1] = ~self._band_keys(shingles, *excerpts, 1, rows, search)
-        counts = np.repeat([bands, 1], [is_long.sum(), len(anchors)])
-
-        firsts, lengths = (np.concatenate(pair) for pair in zip(paragraphs, excerpts))
+        self._shingle_sums = np.cumsum(np.append(np.uint64(0), shingles))
+
+        long_lines = np.flatnonzero(by_line.counts >= search.min_words)
+        paragraphs = by_line.starts[long_lines], by_line.counts[long_lines]
+        band_keys = _band_keys(shingles, *paragraphs, search)
+        *stretches, minima = self._stretches(by_text)
+        keys = Ragged(
+            np.append(band_keys, minima).view(np.int64),
+            np.repeat([band_keys.shape[1], 1], [len(long_lines), len(minima)]),
+        )
+
+        firsts, lengths = (np.concatenate(pair) for pair in zip(paragraphs, stretches))
         order = np.argsort(firsts, kind="stable")
-        self.firsts, self.lengths = firsts[order], lengths[order]
-        self.owners = np.searchsorted(np.cumsum(by_text.counts), self.firsts, "right")
-        self.buckets = Ragged(keys[order][np.arange(bands) < counts[order, None]], counts[order])
-        per_text = np.bincount(self.owners, counts[order], len(texts)).astype(np.int64)
+        self._firsts, self.lengths = firsts[order], lengths[order]
+        self._line_numbers = np.append(long_lines, np.full(len(minima), -1))[order]
+        self.owners = np.searchsorted(np.cumsum(by_text.counts), self._firsts, "right")
+        self.starts = self._firsts - by_text.starts[self.owners]
+        counts = keys.counts[order]
+        self.buckets = Ragged(keys.values[ranges(keys.starts[order], counts)], counts)
+        per_text = np.bincount(self.owners, counts, len(texts)).astype(np.int64)
         self.buckets_by_text = Ragged(self.buckets.values, per_text)
 
-    @staticmethod
-    def _winnow(shingles: np.ndarray, by_text: Ragged, search: PassageSearch) -> np.ndarray:
-        """The first words of the excerpts whose hash is the smallest in some window."""
-        span = search.excerpt_words - search.shingle_words + 1
-        sums = np.cumsum(np.append(np.uint64(0), shingles))
-        hashes = scramble(sums[span:] - sums[:-span])
-        placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        minima = _window_minima(placed, search.min_words // 2)
-        words_left = np.repeat(by_text.counts, by_text.counts) - by_text.positions
-        chosen = (minima[np.flatnonzero(words_left >= search.min_words)] % 2**32).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-
-        # Where a text repeats a short phrase, every repeat ties. A few of them cover it as well.
-        alike = (np.diff(hashes[chosen]) == 0) & (np.diff(chosen) < search.excerpt_words)
-        cells = words_left[chosen] // max(search.min_words // 4, 1)
-        spare = alike[:-1] & alike[1:] & (np.diff(cells) == 0)[:-1]
-        return np.delete(chosen, np.flatnonzero(spare) + 1)
-
-    @staticmethod
-    def _band_keys(
-        shingles: np.ndarray,
-        firsts: np.ndarray,
-        lengths: np.ndarray,
-        bands: int,
-        rows: int,
-        search: PassageSearch,
-    ) -> np.ndarray:
-        bounds = np.column_stack([firsts, firsts + lengths - search.shingle_words + 1]).ravel()
-        keys = [
-            combine(
-                *(np.minimum.reduceat(shingles * multiplier, bounds)[::2] for multiplier in band)
-            )
-            for band in permutations(bands * rows).reshape(bands, rows)
+    def _rolling_hashes(self, words: int) -> np.ndarray:
+        """A hash of the shingles of so many `words`, from each word on."""
+        span = words - self._search.shingle_words + 1
+        return scramble(self._shingle_sums[span:] - self._shingle_sums[:-span])
+
+    def _stretches(self, by_text: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, length and band key of each stretch. All its windows overlap."""
+        min_words, excerpts = self._search.min_words, self._search.min_words // 2
+        windows = ranges(by_text.starts, np.maximum(by_text.counts - min_words + 1, 0))
+        minima = _window_minima(self._rolling_hashes(self._search.excerpt_words), excerpts)[windows]
+        firsts, _ = equal_runs(minima, windows - np.arange(len(windows)))
+        # Only where a text repeats a short phrase does a run go on, and have to be divided.
+        pieces = -(-np.diff(firsts, append=len(windows)) // excerpts)
+        firsts = np.repeat(firsts, pieces) + excerpts * ranges(np.zeros_like(pieces), pieces)
+        return windows[firsts], np.diff(firsts, append=len(windows)) + min_words - 1, minima[firsts]
+
+    def digests(self, chosen: np.ndarray) -> list[bytes]:
+        """A digest of each chosen passage's words, and of whether it is a paragraph."""
+        located = np.column_stack([self._firsts, self.lengths, self._line_numbers >= 0])[chosen]
+        return [
+            xxhash.xxh3_128_digest(self._words[first : first + length], seed=kind)
+            for first, length, kind in located.tolist()
         ]
-        return np.column_stack(keys).view(np.int64)
 
-    def spans(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each passage starts and ends in its text, in code points."""
-        starts, ends = word_spans(self._texts)
-        return starts[self.firsts], ends[self.firsts + self.lengths - 1]
+    def paragraph_texts(self, chosen: np.ndarray) -> pa.Array:
+        """The text of each chosen paragraph, and null for a stretch."""
+        numbers = self._line_numbers[chosen]
+        return self._lines.take(pa.array(numbers, mask=numbers < 0))
 
+    def window_hashes(self, chosen: np.ndarray) -> Ragged:
+        """The windows of each chosen stretch, and none for a paragraph."""
+        min_words = self._search.min_words
+        counts = (self.lengths[chosen] - min_words + 1) * (self._line_numbers[chosen] < 0)
+        return Ragged(self._rolling_hashes(min_words)[ranges(self._firsts[chosen], counts)], counts)
 
-def similar_pairs(sets: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within one block of shingle sets whose exact Jaccard similarity is high enough."""
+
+def similar_links(sequences: Sequence[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Enough links to connect those of a block whose exact Jaccard similarity is high enough.
+
+    Mostly all are near copies of the first, and then no other pair needs to be compared.
+    """
+    first, *others = (set(shingles.tolist()) for shingles in sequences)
+    star = [
+        (0, number)
+        for number, other in enumerate(others, 1)
+        if (shared := len(first & other)) / (len(first) + len(other) - shared) >= threshold
+    ]
+    if len(others) in (1, len(star)):
+        return star
+    return list(zip(*spanning_links(*_similar_pairs(list(map(np.unique, sequences)), threshold))))
+
+
+def _similar_pairs(sets: Sequence[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(shingles) for shingles in sets])
     _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders[codes] > 1

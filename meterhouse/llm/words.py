@@ -25,6 +25,14 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal neighbouring rows starts, and the run of each row."""
+    starts = np.arange(len(columns[0])) == 0
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(starts), np.cumsum(starts) - 1
+
+
 @dataclass(frozen=True)
 class Ragged:
     """A list of sequences: their `values` end to end, and the `counts` of values in each."""
@@ -126,8 +134,8 @@ def hash_words(texts: pa.Array) -> Ragged:
     return hash_runs(_letters_only(texts))
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of `hash_words` starts and ends in its text, in code points.
+def word_spans(texts: pa.Array) -> Ragged:
+    """The start and end of each word of `hash_words` in its text, in code points.
 
     Dropping case and punctuation leaves every blank, so a word lies between the same two.
     """
@@ -136,9 +144,9 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     blanks = np.flatnonzero(_is_blank(np.frombuffer(points, np.uint32)))
     words = np.flatnonzero(np.diff(np.flatnonzero(_is_blank(np.frombuffer(letters, np.uint8)))) > 1)
     text_starts = np.cumsum(np.append(1, pc.utf8_length(texts).to_numpy() + 1))
-    starts, ends = blanks[words] + 1, blanks[words + 1]
-    before = np.repeat(text_starts[:-1], np.diff(np.searchsorted(starts, text_starts)))
-    return starts - before, ends - before
+    spans = np.column_stack([blanks[words] + 1, blanks[words + 1]])
+    counts = np.diff(np.searchsorted(spans[:, 0], text_starts))
+    return Ragged(spans - np.repeat(text_starts[:-1], counts)[:, None], counts)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

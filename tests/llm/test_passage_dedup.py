@@ -1,12 +1,12 @@
 import itertools
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from meterhouse.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from meterhouse.llm.passages import Passages, PassageSearch
+from meterhouse.llm.words import ranges
 from tests.llm.corpus import ODD_ROWS, bag, components_of, documents, prose, shingle_set
 
 
@@ -18,11 +18,32 @@ def test_bands_are_the_most_selective_that_reach_the_recall():
 
 
 @pytest.mark.parametrize("period", [1, 3, 20, 1000])
-def test_excerpts_are_few_and_leave_no_gap_however_a_text_repeats(period):
+def test_stretches_are_few_and_hold_each_window_once_however_a_text_repeats(period):
     text = "\n".join((prose(1, period).split() * 1000)[:1000])
-    firsts = Passages(pa.array([text]), PassageSearch()).firsts
-    assert len(firsts) < 100 and firsts[0] < 25 and firsts[-1] >= 950
-    assert np.diff(firsts).max() <= 26
+    passages = Passages(pa.array([text]), PassageSearch())
+    assert len(passages.starts) < 100 and passages.lengths.max() < 75
+    assert ranges(passages.starts, passages.lengths - 49).tolist() == list(range(951))
+
+
+def test_exactly_the_words_of_copied_windows_go(spark, without_broadcasts):
+    draw, pool = random.Random(5), [*prose(7, 500).split(), *["la"] * 80]
+    # The first text is both one paragraph and one window.
+    texts = [pool[100:150], [*pool[90:160], "end"]]
+    for n in range(40):
+        starts = [draw.randrange(len(pool)) for _ in range(3)]
+        pieces = [[*pool[at : at + draw.randint(30, 70)], f"own{n}x{at}"] for at in starts]
+        texts.append(list(itertools.chain(*pieces)))
+    expected, seen = [], set()
+    for words in texts:
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        gone = {at + k for at, window in enumerate(windows) if window in seen for k in range(50)}
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+        seen.update(windows)
+    assert 10 < sum(map(list.__eq__, texts, expected)) < 30
+
+    docs = documents(spark, enumerate([" ".join(texts[0]), *map("\n".join, texts[1:])]))
+    found = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.text.split() for row in found] == expected
 
 
 def test_copied_stretches_go_wherever_they_lie_and_all_else_stays(spark):
@@ -55,7 +76,7 @@ def test_copied_stretches_go_wherever_they_lie_and_all_else_stays(spark):
     for row in (row for row in cut if row.keep_ids != [50]):
         before, (span,) = dict(copies)[row.doc_id], row.removed_spans
         removed = before[span.start : span.end].lower().split()
-        assert len(removed) >= 26 and " ".join(removed[1:-1]) in passages[row.doc_id - 20]
+        assert passages[row.doc_id - 20] in " ".join(removed) in originals[row.doc_id - 20][1]
         assert row.text == before[: span.start] + before[span.end :]
         assert row.removed_chars == span.end - span.start
 
@@ -82,7 +103,7 @@ def test_crowded_buckets_lose_no_link_between_similar_paragraphs(spark, without_
 
     search = PassageSearch(recall=0.999999, block_bytes=20_000)
     found = find_repeated_passages(documents(spark, enumerate(texts)), search).collect()
-    paragraphs = [row for row in found if row.end - row.start == len(texts[row.doc_id])]
+    paragraphs = [row for row in found if (row.start_word, row.end_word) == (0, 100)]
     assert {row.doc_id: row.keep_id for row in paragraphs} == {
         doc_id: min(group) for doc_id, group in groups.items() if len(group) > 1
     }

@@ -22,7 +22,9 @@ def test_words_ignore_case_and_punctuation_and_know_their_places(texts):
     array = pa.array(texts, pa.string())
     assert_one_hash_for_each_word(hash_words(array), list(map(plain_words, texts)))
     runs = [run for text in texts for run in re.finditer(r"[^ \t\n]+", text)]
-    assert list(zip(*word_spans(array))) == [run.span() for run in runs if plain_words(run[0])]
+    places = word_spans(array)
+    assert places.values.tolist() == [list(run.span()) for run in runs if plain_words(run[0])]
+    assert places.counts.tolist() == [len(plain_words(text)) for text in texts]
 
 
 def test_every_byte_of_a_run_and_its_place_count():
