@@ -141,6 +141,7 @@ def fit_toxicity_weights(
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
+    """The weights of `fit_toxicity_weights`, ready to be sent to the tasks that score."""
     return ToxicityModel.from_table(fit_toxicity_weights(docs, labels, training))
 
 
