@@ -64,6 +64,7 @@ v. 2.0.""",
 
 
 def standard_templates() -> list[tuple[str, str]]:
+    """One-line grants, notices and SPDX tags. A tag that lists several licences gives the first."""
     templates = [(key, f"under {name}") for key, names in _NAMES.items() for name in names]
     for short, full, version in _GNU:
         key = f"{short}-{float(version)}"
@@ -83,4 +84,6 @@ def standard_templates() -> list[tuple[str, str]]:
                 (f"CC-{short}-{version}", f"under CC {short} {version}"),
                 (f"CC-{short}-{version}", f"under a Creative Commons {full} {version}"),
             ]
-    return [*templates, *_NOTICES.items()]
+    templates += _NOTICES.items()
+    listed = sorted({key for key, _ in templates if not key.startswith("LicenseRef")})
+    return templates + [(key, f"SPDX-License-Identifier: {key}") for key in listed]

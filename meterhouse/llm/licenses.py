@@ -98,7 +98,8 @@ class _Template:
     def is_changed_by(self, expected: str, found: str) -> bool:
         """Whether an edit alters the meaning; adding the licence's own abbreviation does not."""
         adds_meaning = found in DECISIVE_WORDS and found not in self.abbreviations
-        return expected[:1].isdigit() or expected in DECISIVE_WORDS or adds_meaning
+        loses_meaning = expected in DECISIVE_WORDS or expected in self.abbreviations
+        return expected[:1].isdigit() or loses_meaning or adds_meaning
 
 
 def align(template: Sequence[str], block: Sequence[str]) -> tuple[int, int, list[tuple[str, str]]]:

@@ -50,6 +50,9 @@ def test_wording_decides(spark):
         "Licensed under the Apache License, Version 1.1": [],
         "This is not licensed under the MIT License": [],
         "Licensed under CC BY-NC 2.5": [],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0 OR MIT": ["GPL-2.0"],
+        "# SPDX-License-Identifier: ZPL-2.0": [],
         "My driving license expired, and all tables were reserved.": [],
     }
     assert licenses_of(spark, cases) == list(cases.values())
