@@ -77,10 +77,12 @@ def read_checked(scan: Scan, files: Sequence[TripFile], rules: PositionalFormat)
     judged = _judge_files(_check_blocks(located, rules)).toArrow()
     by_path = {verdict["file_path"]: verdict for verdict in judged.to_pylist()}
     verdicts = {
-        file: by_path.get(file.file_path, _NO_LINES)
+        file: by_path.pop(file.file_path, _NO_LINES)
         | {"file_path": file.file_path, "stamp": file.stamp}
         for file in files
     }
+    if by_path:
+        raise ValueError(f"the scan found files that were not listed: {sorted(by_path)}")
     log_rejections(verdicts.values())
 
     # A header drops out as invalid; only where it would pass must the lines be numbered.
