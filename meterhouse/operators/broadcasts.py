@@ -1,4 +1,4 @@
-"""Sizes of tables, and the one place where a table is broadcast."""
+"""Sizes of tables, and the one place where a table that can grow is broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -15,6 +15,7 @@ from meterhouse.layouts import SERVICES, TRIP_COLUMNS
 from meterhouse.loading.dialects import DIALECTS, PARTITIONED, ROWSTORE
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import having_key, later_claims
+from meterhouse.operators.sieves import Sieve
 from meterhouse.plans.trips import trip_id
 from meterhouse.storage import materialize
 
@@ -76,11 +77,13 @@ def hash_collisions(records: DataFrame) -> DataFrame:
 def duplicate_groups(records: DataFrame) -> DataFrame:
     """The trips that have several records, and whether those are copies or differ.
 
-    Most trips have one record, so the repeated keys are found first, from the key columns alone.
+    Most trips have one record, so the repeated keys are found first, from the key columns alone,
+    and only the records that may have such a key are shuffled.
     """
     key = ["pickup_datetime", "pulocationid", "vendorid", "service_type"]
     values = [name for name in TRIP_COLUMNS if name not in key]
     records = records.where("vendorid IS NOT NULL")
+    records = Sieve.of_repeated(records.select(key)).passing(records)
     repeated = summarize(records, key, n="count(*)").where("n > 1").drop("n")
     copies = summarize(records, [*key, "filename", *values], n="count(*)")
     groups = summarize(
