@@ -13,8 +13,10 @@ from meterhouse.functions.numbers import exact
 from meterhouse.layouts import parse_filename
 from meterhouse.loading.ledger import read_ledger, withdrawal_entries
 from meterhouse.loading.raw_tables import RawTable
+from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import look_up, rows_to_insert
+from meterhouse.operators.sieves import Sieve
 from meterhouse.sinks.tables import StoredTable
 from meterhouse.sources.checked_files import read_checked
 from meterhouse.sources.deliveries import find_trip_files, scan_lines
@@ -59,7 +61,8 @@ def withdraw_file(table: RawTable, filename: str, sources: DataFrame) -> None:
             table.hashed(sources), "file_path", remaining, "file_path", {"turn": "turn"}
         )
         freed = materialize(rows.select("unique_row_id").distinct(), "freed")
-        heirs = in_turn.where("turn IS NOT NULL").join(freed, "unique_row_id", "left_semi")
+        claimants = Sieve.of(freed, ["unique_row_id"]).passing(in_turn.where("turn IS NOT NULL"))
+        heirs = claimants.join(broadcast_if_small(freed), "unique_row_id", "left_semi")
         restored = rows_to_insert(materialize(heirs, "heirs"), "unique_row_id", "turn")
         kept = stored.read(partitions).where(f"filename != '{filename}'")
         entries = withdrawal_entries(stored, withdrawn, restored)

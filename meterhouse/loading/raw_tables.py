@@ -2,20 +2,24 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.functions.filenames import file_month
 from meterhouse.functions.text import literal
-from meterhouse.functions.times import day_of, utc_instant, utc_wall_clock
+from meterhouse.functions.times import day_of, month_start, utc_instant, utc_wall_clock
 from meterhouse.layouts import SERVICES, TIMES, Service
 from meterhouse.loading.dialects import Dialect
 from meterhouse.loading.ledger import MANUAL, Run, load_entries, read_ledger
+from meterhouse.operators.broadcasts import is_small
 from meterhouse.operators.columns import derive
 from meterhouse.operators.joins import rows_to_insert
+from meterhouse.operators.sieves import Sieve
 from meterhouse.sinks.catalog import Dataset
 from meterhouse.sinks.tables import NULL_PARTITION
 from meterhouse.sources.records import ParsedFiles
+from meterhouse.storage import materialize
 
 COLUMN_DESCRIPTIONS = {
     "unique_row_id": "MD5 of the fields that identify the record; a load skips hashes it has",
@@ -43,6 +47,17 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
+def _new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows to insert. One whose hash no other row has is taken without being shuffled."""
+    key = "unique_row_id"
+    if is_small(batch.select(key)):
+        return rows_to_insert(batch, key, "turn", stored)
+    sieve = Sieve.of_repeated(*(rows.select(key) for rows in (batch, stored) if rows is not None))
+    contested = materialize(sieve.passing(batch), "contested")
+    rivals = None if stored is None else sieve.passing(stored)
+    return sieve.stopped(batch).unionByName(rows_to_insert(contested, key, "turn", rivals))
+
+
 class RawTable:
     """A service's raw table in a dataset, created with its descriptions unless it is present."""
 
@@ -98,9 +113,15 @@ class RawTable:
         The verdicts on the batch's files enter the ledger in the same change.
         """
         known = self._rows_sharing_a_day(batch) if self.stored.partitions() else None
-        new_rows = rows_to_insert(derive(batch, turn=run.order), "unique_row_id", "turn", known)
+        new_rows = _new_rows(derive(batch, turn=run.order), known)
         entries = load_entries(self.stored, run, verdicts, new_rows)
-        self.stored.append(new_rows.drop("file_path", "turn"), report=entries)
+        bulk = None if is_small(batch) else self._is_in_file_month()
+        self.stored.append(new_rows.drop("file_path", "turn"), entries, bulk)
+
+    def _is_in_file_month(self) -> Column:
+        """A batch lies file by file, so of these rows a task has only a few partitions."""
+        first_day = f"try_cast({file_month('filename')} AS date)"
+        return F.expr(f"{month_start(self.stored.partitioning.expression)} = {first_day}")
 
     def _rows_sharing_a_day(self, batch: DataFrame) -> DataFrame:
         """The stored rows that can have a hash of the batch.

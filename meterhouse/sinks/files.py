@@ -2,6 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from meterhouse.session import with_settings
+
+OPEN_FILES = 100
+
+
+def without_write_sort(rows: DataFrame) -> DataFrame:
+    """Have a partitioned write keep a file open per partition, so that no task sorts and spills.
+
+    A task that meets more than `OPEN_FILES` partitions sorts the rest of its rows.
+    """
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)})
+
 
 def store_result(rows: DataFrame, path: str) -> DataFrame:
     """Keep a result as Parquet for later steps, and return it as stored."""

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
 from meterhouse.functions.text import literal
@@ -23,6 +23,7 @@ from meterhouse.operators.columns import derive, no_rows
 from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.operators.ranking import keep_first
 from meterhouse.session import run_together
+from meterhouse.sinks.files import without_write_sort
 from meterhouse.sinks.leases import lease
 from meterhouse.storage import Storage, cached, materialize
 
@@ -168,8 +169,15 @@ class StoredTable:
         """The rows of all reports that were stored with changes."""
         return self._scan([f"{self.path}/{report}" for report in self._version.reports], schema)
 
-    def append(self, rows: DataFrame, report: DataFrame | None = None) -> None:
-        self.replace(rows, (), report=report)
+    def append(
+        self, rows: DataFrame, report: DataFrame | None = None, bulk: Column | None = None
+    ) -> None:
+        """In one change, add `rows` and a `report`.
+
+        Rows that meet the condition `bulk` are written by the tasks that hold them, without a
+        shuffle. That suits rows of which a task has many in each of a few partitions.
+        """
+        self._commit(derive(rows, holds="'rows'"), (), report=report, bulk=bulk)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay readable until the new ones are complete."""
@@ -262,12 +270,22 @@ class StoredTable:
         plain = {name: [name] for name in self._storage.names(self.path, "*=*")}
         return max(numbers, default=0), _Version(rows=plain)
 
+    def _arrange(self, rows: DataFrame, bulk: Column | None = None) -> DataFrame:
+        """Deal the rows, other than the `bulk`, to the tasks that are to write them."""
+        if bulk is not None:
+            stays = bulk.eqNullSafe(True)
+            return without_write_sort(rows.where(stays).union(self._arrange(rows.where(~stays))))
+        # A rebalance sizes the files and splits hot partitions.
+        spread = derive(rows, _spread=self.partitioning.spread or self.partitioning.column)
+        return spread.hint("rebalance", "_spread").drop("_spread")
+
     def _commit(
         self,
         rows: DataFrame,
         replaced: Collection[str],
         arranged: bool = False,
         report: DataFrame | None = None,
+        bulk: Column | None = None,
     ) -> None:
         """Write rows, each to the listing named in `holds`, and switch to the next version."""
         column, number = self.partitioning.column, self._number + 1
@@ -282,9 +300,7 @@ class StoredTable:
         draft = self._storage.new_draft(self.path, f"{number:010d}")
         placed = derive(rows, **{column: self.partitioning.expression})
         if not arranged:
-            # A rebalance sizes the files and splits hot partitions.
-            spread = derive(placed, _spread=self.partitioning.spread or column)
-            placed = spread.hint("rebalance", "_spread").drop("_spread")
+            placed = self._arrange(placed, bulk)
         writers = {"data": placed.write.partitionBy("holds", column)}
         if report is not None:
             writers["report"] = report.write

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from meterhouse.layouts import YELLOW
+from meterhouse.loading.dialects import DIALECTS
+from meterhouse.loading.maintenance import withdraw_file
+from meterhouse.loading.raw_tables import RawTable, file_ledger
 from meterhouse.operators import broadcasts, sieves
 from meterhouse.operators.columns import derive
 from meterhouse.operators.sieves import Sieve
@@ -77,3 +80,15 @@ def test_only_the_records_of_repeated_trips_are_shuffled_to_group_them(spark, ra
     with shuffling_under(spark, 0.3):
         groups = duplicate_groups(trip_records(raw))
         assert bag(groups, "row_count", "file_count", "kind") == {(2, 2, "values_differ"): RESENT}
+
+
+def test_a_load_and_a_withdrawal_shuffle_only_contested_and_late_rows(spark, raw, dataset):
+    table = RawTable(dataset, YELLOW, DIALECTS["rowstore"])
+    records = derive(trip_records(raw), file_path="filename")
+    with shuffling_under(spark, 0.3):
+        table.load(records)
+        assert bag(table.records(), "filename") == {(JANUARY,): TRIPS, (FEBRUARY,): TRIPS}
+        withdraw_file(table, JANUARY, records)
+    assert bag(table.records(), "filename") == {(FEBRUARY,): TRIPS + RESENT}
+    credited = bag(file_ledger(dataset, table.dialect), "inserted_rows")
+    assert credited == {(0,): 1, (TRIPS + RESENT,): 1}
