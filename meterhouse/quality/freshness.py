@@ -1,11 +1,14 @@
 """How late records are, and what a high-water build loses because of that."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.filenames import file_month
 from meterhouse.functions.times import month_start
 from meterhouse.operators.columns import derive, summarize
 from meterhouse.operators.joins import look_up
+from meterhouse.plans.trips import TRIP_KEY
 from meterhouse.sources.tables import RawTrips, trip_records
 from meterhouse.storage import materialize
 
@@ -62,11 +65,20 @@ def past_high_water(raw: RawTrips) -> RawTrips:
 
 
 def compare_with_rebuild(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trips of a full rebuild that the stored fact is `missing` or has `stale`."""
+    """The trips of a full rebuild that the stored fact is `missing` or has `stale`.
+
+    A fact that was just built is partitioned and sorted by the columns that its id is made of, so
+    a join on those needs no shuffle. Only the trips with a null among them are joined by id.
+    """
     values = f"struct({', '.join(name for name in rebuilt.columns if name != 'trip_id')})"
-    pairs = rebuilt.selectExpr("trip_id", f"{values} AS rebuilt").join(
-        stored.selectExpr("trip_id", f"{values} AS stored"), "trip_id", "left"
-    )
+
+    def paired(condition: str, key: Sequence[str]) -> DataFrame:
+        left = rebuilt.where(condition).selectExpr("trip_id", *TRIP_KEY, f"{values} AS rebuilt")
+        right = stored.where(condition).selectExpr(*key, f"{values} AS stored")
+        return left.join(right, list(key), "left").select("trip_id", "rebuilt", "stored")
+
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
+    pairs = paired(complete, TRIP_KEY).union(paired(f"NOT ({complete})", ["trip_id"]))
     return pairs.where("NOT rebuilt <=> stored").selectExpr(
         "trip_id",
         "if(stored IS NULL, 'missing', 'stale') AS finding",

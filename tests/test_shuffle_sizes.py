@@ -12,7 +12,9 @@ from meterhouse.loading.raw_tables import RawTable, file_ledger
 from meterhouse.operators import broadcasts, sieves
 from meterhouse.operators.columns import derive
 from meterhouse.operators.sieves import Sieve
+from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality.audits import duplicate_groups
+from meterhouse.quality.freshness import compare_with_rebuild, past_high_water
 from meterhouse.sources.tables import trip_records
 from meterhouse.storage import materialize
 from tests.builders import bag, raw_trips, trip
@@ -92,3 +94,11 @@ def test_a_load_and_a_withdrawal_shuffle_only_contested_and_late_rows(spark, raw
     assert bag(table.records(), "filename") == {(FEBRUARY,): TRIPS + RESENT}
     credited = bag(file_ledger(dataset, table.dialect), "inserted_rows")
     assert credited == {(0,): 1, (TRIPS + RESENT,): 1}
+
+
+def test_a_comparison_shuffles_each_fact_only_to_build_it(spark, raw, sample_dir):
+    lookups = read_lookups(spark, sample_dir)
+    with shuffling_under(spark, 2.3):
+        stored = trip_fact(past_high_water(raw), lookups).where("month(pickup_datetime) = 1")
+        differences = compare_with_rebuild(trip_fact(raw, lookups), stored)
+        assert bag(differences, "finding") == {("missing",): TRIPS, ("stale",): RESENT}
