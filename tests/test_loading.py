@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from meterhouse.functions import fields
 from meterhouse.layouts import GREEN, YELLOW
 from meterhouse.loading import export, loaders, maintenance, queries
 from meterhouse.loading.dialects import PARTITIONED, ROWSTORE
@@ -63,6 +64,16 @@ def test_lines_are_numbered_through_splits_and_parts(spark, tmp_path, settings):
     )
 
 
+def test_accepted_files_are_typed_without_a_second_check(spark, tmp_path):
+    name = YELLOW.filename("2021-01")
+    write_lines(tmp_path / "d" / name / "part-0.csv", [header(YELLOW), line(A), "", line(B)])
+    (tmp_path / "d" / name / "part-1.csv").write_bytes(b"no \xff text\n" + line(C).encode())
+    files = find_trip_files(spark, str(tmp_path))
+    records = read_checked(partial(scan_lines, spark), files, PARTITIONED.format).records
+    assert column(records, "day(pickup_datetime)") == [1, 2, 3]
+    assert fields.TIME not in records._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_verdicts_hold_through_splits_parts_and_any_header(spark, tmp_path, settings):
     settings(files_maxPartitionBytes=700)
     name, head, good = YELLOW.filename("2021-01"), header(YELLOW), [line(A), "", line(B)] * 6
