@@ -15,8 +15,11 @@ from meterhouse.operators.sieves import Sieve
 from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality.audits import duplicate_groups
 from meterhouse.quality.freshness import compare_with_rebuild, past_high_water
+from meterhouse.sinks.files import write_csv
 from meterhouse.sources.tables import trip_records
 from meterhouse.storage import materialize
+from meterhouse.streaming.loads import start_monthly_loads
+from meterhouse.streaming.sinks import wait_for
 from tests.builders import bag, raw_trips, trip
 
 TRIPS, RESENT = 3_000, 60
@@ -102,3 +105,18 @@ def test_a_comparison_shuffles_each_fact_only_to_build_it(spark, raw, sample_dir
         stored = trip_fact(past_high_water(raw), lookups).where("month(pickup_datetime) = 1")
         differences = compare_with_rebuild(trip_fact(raw, lookups), stored)
         assert bag(differences, "finding") == {("missing",): TRIPS, ("stale",): RESENT}
+
+
+def write_file(raw, filename: str, folder: Path) -> None:
+    records = raw[YELLOW].where(f"filename = '{filename}'").drop("filename")
+    write_csv(records, str(folder / filename))
+
+
+@pytest.mark.parametrize("dialect", DIALECTS.values(), ids=DIALECTS)
+def test_scheduled_loads_do_not_shuffle_a_file_s_own_month(spark, raw, dataset, dialect, tmp_path):
+    with shuffling_under(spark, 0.3):
+        for filename in (FEBRUARY, JANUARY):
+            write_file(raw, filename, tmp_path)
+            wait_for(start_monthly_loads(dataset, str(tmp_path), dialect))
+    stored = bag(dataset.read(YELLOW.table), "filename")
+    assert stored == {(JANUARY,): TRIPS - RESENT, (FEBRUARY,): TRIPS + RESENT}
