@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterhouse.layouts import YELLOW
+from meterhouse.loading import loaders
 from meterhouse.loading.dialects import DIALECTS
 from meterhouse.loading.maintenance import withdraw_file
 from meterhouse.loading.raw_tables import RawTable, file_ledger
@@ -120,3 +121,11 @@ def test_scheduled_loads_do_not_shuffle_a_file_s_own_month(spark, raw, dataset,
             wait_for(start_monthly_loads(dataset, str(tmp_path), dialect))
     stored = bag(dataset.read(YELLOW.table), "filename")
     assert stored == {(JANUARY,): TRIPS - RESENT, (FEBRUARY,): TRIPS + RESENT}
+
+
+def test_a_backfill_does_not_shuffle_a_file_s_own_month(spark, raw, dataset, tmp_path):
+    for filename in (JANUARY, FEBRUARY):
+        write_file(raw, filename, tmp_path)
+    with shuffling_under(spark, 0.3):
+        loaders.backfill(dataset, str(tmp_path))
+    assert bag(dataset.read(YELLOW.table), "filename") == {(JANUARY,): TRIPS, (FEBRUARY,): TRIPS}
