@@ -14,14 +14,16 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
 from meterhouse.functions.text import literal
 from meterhouse.functions.times import day_of, month_start
 from meterhouse.operators.broadcasts import broadcast_if_small
-from meterhouse.operators.columns import derive, no_rows
+from meterhouse.operators.columns import derive, no_rows, summarize
 from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.operators.ranking import keep_first
+from meterhouse.operators.sieves import Sieve
 from meterhouse.session import run_together
 from meterhouse.sinks.files import without_write_sort
 from meterhouse.sinks.leases import lease
@@ -32,6 +34,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A merge rewrites a partition once it lies in more folders than this, so that reads stay cheap.
 FOLDERS_PER_PARTITION = 32
 
+# A merge does not shuffle a partition's new rows if each task has this many of them on average.
+BULK_ROWS = 10_000
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -157,13 +162,11 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are not even listed."""
-        rows = self._scan(self._paths(self._version.rows, partitions), self.schema)
-        if not (corrected := self._paths(self._version.corrections, partitions)):
+        rows, corrections = self._scan_partitions(partitions)
+        if corrections is None:
             return rows
-        corrections, key = self._scan(corrected, self.schema), self._version.key
-        newest = keep_first(derive(corrections, _file="_metadata.file_path"), key, ["_file DESC"])
-        standing = lacking_key(rows, broadcast_if_small(corrections).select(*key))
-        return standing.unionByName(newest.drop("_file"))
+        sieve = Sieve.of(corrections, self._version.key)
+        return sieve.stopped(rows).unionByName(self._corrected(sieve.passing(rows), corrections))
 
     def read_reports(self, schema: StructType) -> DataFrame:
         """The rows of all reports that were stored with changes."""
@@ -206,17 +209,18 @@ class StoredTable:
         if self.catalog_name:
             raise ValueError(f"the catalogue could not apply corrections to {self.catalog_name}")
         self._version.key = list(key)
-        if not self.partitions():
-            self.append(batch)
-            return
         with cached(batch):
-            nearby = self.read(self.partitions_of(batch))
-            known = materialize(having_key(batch.select(*key), nearby.select(*key)), "known-keys")
-            known = broadcast_if_small(known)
-            rivals = having_key(batch, known)
-            winners = combine(having_key(nearby, known), rivals) if combine else rivals
-            new_rows = derive(lacking_key(batch, known), holds="'rows'")
-            self._commit(new_rows.unionByName(derive(winners, holds="'corrections'")), ())
+            shares = self._rows_per_task(batch)
+            large = sorted(partition for partition, rows in shares.items() if rows >= BULK_ROWS)
+            bulk = F.expr(self.partitioning.folder).isin(large) if large else None
+            if not self.partitions():
+                self.append(batch, bulk=bulk)
+                return
+            new_rows, winners = self._match(batch, shares.keys(), combine)
+            changes = derive(new_rows, holds="'rows'").unionByName(
+                derive(winners, holds="'corrections'")
+            )
+            self._commit(changes, (), bulk=bulk & F.expr("holds = 'rows'") if large else None)
         self.rewrite(
             {p for p in self.partitions() if len(self.folders([p])) > FOLDERS_PER_PARTITION}
         )
@@ -236,6 +240,45 @@ class StoredTable:
         if added := [f"{self._clause(name)} {self._location(name)}" for name in partitions]:
             self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(added)}")
 
+    def _scan_partitions(
+        self, partitions: Collection[str] | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows as they were first written, and their corrections if there are any."""
+        rows = self._scan(self._paths(self._version.rows, partitions), self.schema)
+        corrected = self._paths(self._version.corrections, partitions)
+        return rows, self._scan(corrected, self.schema) if corrected else None
+
+    def _corrected(self, rows: DataFrame, corrections: DataFrame | None) -> DataFrame:
+        """The newest correction of each key, and those of `rows` that have none."""
+        if corrections is None:
+            return rows
+        key = self._version.key
+        newest = keep_first(derive(corrections, _file="_metadata.file_path"), key, ["_file DESC"])
+        standing = lacking_key(rows, broadcast_if_small(corrections).select(*key))
+        return standing.unionByName(newest.drop("_file"))
+
+    def _rows_per_task(self, rows: DataFrame) -> dict[str, float]:
+        """For each partition of these rows, how many of them the tasks that have any hold."""
+        placed = rows.selectExpr(f"{self.partitioning.folder} AS name")
+        placed = derive(placed, task="spark_partition_id()")
+        shares = summarize(placed, ["name", "task"], n="count(*)")
+        return dict(summarize(shares, ["name"], n="avg(n)").collect())
+
+    def _match(
+        self, batch: DataFrame, partitions: Collection[str], combine: Combine | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The batch's rows with new keys, and the rows that its other keys are to have."""
+        key = self._version.key
+        # Corrections add no keys, so the stored keys are known without applying them.
+        rows, corrections = self._scan_partitions(partitions)
+        sieve = Sieve.of_repeated(batch.select(*key), rows.select(*key))
+        contested, nearby = sieve.passing(batch), self._corrected(sieve.passing(rows), corrections)
+        known = materialize(having_key(contested.select(*key), nearby.select(*key)), "known-keys")
+        known = broadcast_if_small(known)
+        rivals = having_key(contested, known)
+        winners = combine(having_key(nearby, known), rivals) if combine else rivals
+        return sieve.stopped(batch).unionByName(lacking_key(contested, known)), winners
+
     def _paths(
         self, listing: Mapping[str, Sequence[str]], partitions: Collection[str] | None
     ) -> list[str]:

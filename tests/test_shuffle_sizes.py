@@ -13,9 +13,11 @@ from meterhouse.loading.raw_tables import RawTable, file_ledger
 from meterhouse.operators import broadcasts, sieves
 from meterhouse.operators.columns import derive
 from meterhouse.operators.sieves import Sieve
+from meterhouse.plans import refresh
 from meterhouse.plans.marts import read_lookups, trip_fact
 from meterhouse.quality.audits import duplicate_groups
 from meterhouse.quality.freshness import compare_with_rebuild, past_high_water
+from meterhouse.sinks import tables
 from meterhouse.sinks.files import write_csv
 from meterhouse.sources.tables import trip_records
 from meterhouse.storage import materialize
@@ -129,3 +131,20 @@ def test_a_backfill_does_not_shuffle_a_file_s_own_month(spark, raw, dataset, tmp
     with shuffling_under(spark, 0.3):
         loaders.backfill(dataset, str(tmp_path))
     assert bag(dataset.read(YELLOW.table), "filename") == {(JANUARY,): TRIPS, (FEBRUARY,): TRIPS}
+
+
+@pytest.fixture
+def fact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BULK_ROWS", 100)
+    return refresh.open_trip_table(spark, str(tmp_path / "fact"))
+
+
+def assert_resent_records_won(fact) -> None:
+    found = bag(fact.read(), "tip_amount", "length(store_and_fwd_flag)")
+    assert found == {(None, 1024): 2 * TRIPS - RESENT, (1, 1024): RESENT}
+
+
+def test_a_refresh_shuffles_new_trips_once(spark, raw, fact, sample_dir):
+    with shuffling_under(spark, 1.3):
+        refresh.refresh_fact(fact, raw, read_lookups(spark, sample_dir))
+    assert_resent_records_won(fact)
