@@ -148,3 +148,10 @@ def test_a_refresh_shuffles_new_trips_once(spark, raw, fact, sample_dir):
     with shuffling_under(spark, 1.3):
         refresh.refresh_fact(fact, raw, read_lookups(spark, sample_dir))
     assert_resent_records_won(fact)
+
+
+def test_an_upserted_table_is_read_without_shuffling_it(spark, raw, fact, sample_dir):
+    with shuffling_under(spark, 1.3):
+        refresh.upsert_trips(fact, raw, read_lookups(spark, sample_dir).payment_types)
+    with shuffling_under(spark, 0.3):
+        assert_resent_records_won(fact)
