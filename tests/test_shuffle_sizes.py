@@ -23,6 +23,7 @@ from meterhouse.sources.tables import trip_records
 from meterhouse.storage import materialize
 from meterhouse.streaming.loads import start_monthly_loads
 from meterhouse.streaming.sinks import wait_for
+from meterhouse.streaming.trips import start_fact_updates
 from tests.builders import bag, raw_trips, trip
 
 TRIPS, RESENT = 3_000, 60
@@ -155,3 +156,13 @@ def test_an_upserted_table_is_read_without_shuffling_it(spark, raw, fact, sample
         refresh.upsert_trips(fact, raw, read_lookups(spark, sample_dir).payment_types)
     with shuffling_under(spark, 0.3):
         assert_resent_records_won(fact)
+
+
+def test_a_stream_shuffles_new_trips_once(spark, raw, fact, sample_dir, tmp_path):
+    inbox, lookups = str(tmp_path / "inbox"), read_lookups(spark, sample_dir)
+    with shuffling_under(spark, 1.3):
+        for filename in (JANUARY, FEBRUARY):
+            raw[YELLOW].where(f"filename = '{filename}'").write.parquet(inbox, mode="append")
+            stream = {YELLOW: spark.readStream.schema(raw[YELLOW].schema).parquet(inbox)}
+            wait_for([start_fact_updates(stream, lookups, fact, str(tmp_path / "progress"))])
+    assert_resent_records_won(fact)
