@@ -50,9 +50,11 @@ COLUMN_DESCRIPTIONS = {
 def _new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The rows to insert. One whose hash no other row has is taken without being shuffled."""
     key = "unique_row_id"
-    if is_small(batch.select(key)):
+    # The planner takes the hash column for a fraction of its size, so the whole batch is judged.
+    if is_small(batch):
         return rows_to_insert(batch, key, "turn", stored)
-    sieve = Sieve.of_repeated(*(rows.select(key) for rows in (batch, stored) if rows is not None))
+    hashes = [rows.select(key) for rows in (batch, stored) if rows is not None]
+    sieve = Sieve.of_repeated(*hashes, always=True)
     contested = materialize(sieve.passing(batch), "contested")
     rivals = None if stored is None else sieve.passing(stored)
     return sieve.stopped(batch).unionByName(rows_to_insert(contested, key, "turn", rivals))

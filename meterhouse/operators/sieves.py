@@ -35,7 +35,8 @@ def _words(hashes: DataFrame) -> DataFrame:
 class Sieve:
     """A filter on the columns `key`, nulls being equal.
 
-    For keys that are few enough to be broadcast it has no `words`, and all rows pass.
+    For keys that are few enough to be broadcast it has no `words`, and all rows pass, unless it
+    is built `always`.
     """
 
     key: StructType
@@ -50,10 +51,10 @@ class Sieve:
         return cls(keys.schema, _words(keys.select(_hash(keys.schema))))
 
     @classmethod
-    def of_repeated(cls, *tables: DataFrame) -> "Sieve":
+    def of_repeated(cls, *tables: DataFrame, always: bool = False) -> "Sieve":
         """A sieve for the keys that these tables together have more than once."""
         keys = reduce(DataFrame.unionByName, tables)
-        if is_small(keys):
+        if not always and is_small(keys):
             return cls(keys.schema)
         counts = summarize(keys.select(_hash(keys.schema)), ["_hash"], n="count(*)")
         return cls(keys.schema, materialize(_words(counts.where("n > 1")), "sieve"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.functions.text import identifier, literal
+from meterhouse.sinks.files import TABLE_COMPRESSION
 from meterhouse.sinks.tables import Partitioning, StoredTable
 from meterhouse.storage import Storage, scratch_path
 
@@ -69,7 +70,7 @@ class Dataset:
     def reload_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Create an unpartitioned table unless it is present, and leave only `rows` in it."""
         name = self.qualified(table)
-        rows.write.parquet(self.path(table), mode="overwrite")
+        rows.write.options(**TABLE_COMPRESSION).parquet(self.path(table), mode="overwrite")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toNullable().toDDL()})
             USING parquet LOCATION {literal(self.path(table))}"""

@@ -6,6 +6,9 @@ from meterhouse.session import with_settings
 
 OPEN_FILES = 100
 
+# Hex hashes are most of a trip table's bytes. Zstandard halves them and Snappy does not.
+TABLE_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def without_write_sort(rows: DataFrame) -> DataFrame:
     """Have a partitioned write keep a file open per partition, so that no task sorts and spills.

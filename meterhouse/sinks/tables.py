@@ -25,7 +25,7 @@ from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.operators.ranking import keep_first
 from meterhouse.operators.sieves import Sieve
 from meterhouse.session import run_together
-from meterhouse.sinks.files import without_write_sort
+from meterhouse.sinks.files import TABLE_COMPRESSION, without_write_sort
 from meterhouse.sinks.leases import lease
 from meterhouse.storage import Storage, cached, materialize
 
@@ -344,7 +344,7 @@ class StoredTable:
         placed = derive(rows, **{column: self.partitioning.expression})
         if not arranged:
             placed = self._arrange(placed, bulk)
-        writers = {"data": placed.write.partitionBy("holds", column)}
+        writers = {"data": placed.write.options(**TABLE_COMPRESSION).partitionBy("holds", column)}
         if report is not None:
             writers["report"] = report.write
             version.reports.append(f"{draft.rpartition('/')[2]}/report")

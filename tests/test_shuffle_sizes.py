@@ -166,3 +166,25 @@ def test_a_stream_shuffles_new_trips_once(spark, raw, fact, sample_dir, tmp_path
             stream = {YELLOW: spark.readStream.schema(raw[YELLOW].schema).parquet(inbox)}
             wait_for([start_fact_updates(stream, lookups, fact, str(tmp_path / "progress"))])
     assert_resent_records_won(fact)
+
+
+def test_a_scheduled_load_stores_hex_text_at_about_half_its_size(raw, dataset, tmp_path):
+    for filename in (JANUARY, FEBRUARY):
+        write_file(raw, filename, tmp_path)
+    wait_for(start_monthly_loads(dataset, str(tmp_path), DIALECTS["rowstore"]))
+    counts = {YELLOW.table: 2 * TRIPS, f"{YELLOW.table}_staging": 2 * TRIPS + RESENT}
+    for table, rows in counts.items():
+        assert bag(dataset.read(table), "length(store_and_fwd_flag)") == {(1024,): rows}
+        files = Path(dataset.path(table).removeprefix("file:")).rglob("*.parquet")
+        assert 0 < sum(file.stat().st_size for file in files) < 0.7 * RECORD_BYTES
+
+
+def test_a_load_of_middling_size_does_not_shuffle_whole_hashes(spark, dataset, monkeypatch):
+    monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 200_000)
+    one_trip = trip_records(raw_trips(spark, {"2021-01": [trip()]}))
+    numbered = spark.range(0, 20_000, 1, 2).crossJoin(one_trip.hint("broadcast"))
+    records = derive(numbered, fare_amount="double(id)", file_path="filename").drop("id")
+    table = RawTable(dataset, YELLOW, DIALECTS["rowstore"])
+    with shuffling_under(spark, 0.1):
+        table.load(records)
+    assert bag(table.records(), "fare_amount") == {(fare,): 1 for fare in range(20_000)}
