@@ -43,10 +43,10 @@ class Sieve:
     words: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, key: Sequence[str]) -> "Sieve":
+    def of(cls, table: DataFrame, key: Sequence[str], always: bool = False) -> "Sieve":
         """A sieve for all keys of a stored table."""
         keys = table.select(*key)
-        if is_small(table):
+        if not always and is_small(table):
             return cls(keys.schema)
         return cls(keys.schema, _words(keys.select(_hash(keys.schema))))
 

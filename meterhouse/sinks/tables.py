@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
 from meterhouse.functions.text import literal
 from meterhouse.functions.times import day_of, month_start
-from meterhouse.operators.broadcasts import broadcast_if_small
+from meterhouse.operators.broadcasts import broadcast_if_small, is_small
 from meterhouse.operators.columns import derive, no_rows, summarize
 from meterhouse.operators.joins import having_key, lacking_key
 from meterhouse.operators.ranking import keep_first
@@ -37,6 +37,9 @@ FOLDERS_PER_PARTITION = 32
 # A merge does not shuffle a partition's new rows if each task has this many of them on average.
 BULK_ROWS = 10_000
 
+# A batch only grazes a partition that gets less than this share of its rows, as late rows do.
+GRAZING_SHARE = 0.1
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -210,13 +213,13 @@ class StoredTable:
             raise ValueError(f"the catalogue could not apply corrections to {self.catalog_name}")
         self._version.key = list(key)
         with cached(batch):
-            shares = self._rows_per_task(batch)
+            sizes, shares = self._count_rows(batch)
             large = sorted(partition for partition, rows in shares.items() if rows >= BULK_ROWS)
             bulk = F.expr(self.partitioning.folder).isin(large) if large else None
             if not self.partitions():
                 self.append(batch, bulk=bulk)
                 return
-            new_rows, winners = self._match(batch, shares.keys(), combine)
+            new_rows, winners = self._match(batch, sizes, combine)
             changes = derive(new_rows, holds="'rows'").unionByName(
                 derive(winners, holds="'corrections'")
             )
@@ -257,21 +260,40 @@ class StoredTable:
         standing = lacking_key(rows, broadcast_if_small(corrections).select(*key))
         return standing.unionByName(newest.drop("_file"))
 
-    def _rows_per_task(self, rows: DataFrame) -> dict[str, float]:
-        """For each partition of these rows, how many of them the tasks that have any hold."""
+    def _count_rows(self, rows: DataFrame) -> tuple[dict[str, int], dict[str, float]]:
+        """How many of these rows each partition gets: in all, and per task that has any."""
         placed = rows.selectExpr(f"{self.partitioning.folder} AS name")
         placed = derive(placed, task="spark_partition_id()")
         shares = summarize(placed, ["name", "task"], n="count(*)")
-        return dict(summarize(shares, ["name"], n="avg(n)").collect())
+        found = summarize(shares, ["name"], total="sum(n)", share="avg(n)").collect()
+        return {row.name: row.total for row in found}, {row.name: row.share for row in found}
+
+    def _keys_in_reach(self, batch: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """All stored keys that the batch has too, and some others.
+
+        The keys of grazed partitions are sieved where they lie. Otherwise a few late rows in each
+        batch would have the keys of the whole history shuffled again.
+        """
+        key, few = self._version.key, GRAZING_SHARE * sum(sizes.values())
+
+        def stored(partitions: Collection[str]) -> DataFrame:
+            return self._scan(self._paths(self._version.rows, partitions), self.schema)
+
+        grazed = sorted(name for name in self.partitions() & sizes.keys() if sizes[name] < few)
+        history = stored(grazed)
+        if grazed and not is_small(history):
+            late = batch.where(F.expr(self.partitioning.folder).isin(grazed))
+            history = Sieve.of(late, key, always=True).passing(history)
+        return stored(sizes.keys() - grazed).unionByName(history).select(*key)
 
     def _match(
-        self, batch: DataFrame, partitions: Collection[str], combine: Combine | None
+        self, batch: DataFrame, sizes: Mapping[str, int], combine: Combine | None
     ) -> tuple[DataFrame, DataFrame]:
         """The batch's rows with new keys, and the rows that its other keys are to have."""
         key = self._version.key
         # Corrections add no keys, so the stored keys are known without applying them.
-        rows, corrections = self._scan_partitions(partitions)
-        sieve = Sieve.of_repeated(batch.select(*key), rows.select(*key))
+        rows, corrections = self._scan_partitions(sizes.keys())
+        sieve = Sieve.of_repeated(batch.select(*key), self._keys_in_reach(batch, sizes))
         contested, nearby = sieve.passing(batch), self._corrected(sieve.passing(rows), corrections)
         known = materialize(having_key(contested.select(*key), nearby.select(*key)), "known-keys")
         known = broadcast_if_small(known)

@@ -188,3 +188,26 @@ def test_a_load_of_middling_size_does_not_shuffle_whole_hashes(spark, dataset, m
     with shuffling_under(spark, 0.1):
         table.load(records)
     assert bag(table.records(), "fare_amount") == {(fare,): 1 for fare in range(20_000)}
+
+
+def test_late_rows_do_not_have_the_keys_of_earlier_months_shuffled(spark, fact, monkeypatch):
+    def rows(first: int, count: int, month: str, state: str):
+        return spark.range(first, first + count, 1, 2).selectExpr(
+            "md5(string(nullif(id, 0))) AS trip_id",
+            f"TIMESTAMP_NTZ '{month}-01' AS pickup_datetime",
+            f"'{state}' AS state",
+        )
+
+    def counting(*keys):
+        compared.extend(table.count() for table in keys)
+        return of_repeated(*keys)
+
+    compared, of_repeated = [], Sieve.of_repeated
+    monkeypatch.setattr(Sieve, "of_repeated", counting)
+    fact.merge(rows(0, 200_000, "2021-01", "old"), ["trip_id"])
+    batch = rows(200_000, TRIPS, "2021-02", "new").union(rows(-10, RESENT, "2021-01", "late"))
+    with shuffling_under(spark, 0.1):
+        fact.merge(batch, ["trip_id"])
+    assert TRIPS < sum(compared) < 2 * TRIPS
+    kept = 200_000 - (RESENT - 10)
+    assert bag(fact.read(), "state") == {("old",): kept, ("late",): RESENT, ("new",): TRIPS}
