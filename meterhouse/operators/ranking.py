@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from meterhouse.operators.broadcasts import broadcast_if_small
 from meterhouse.operators.columns import derive, summarize
+from meterhouse.operators.sieves import Sieve
 from meterhouse.storage import materialize
 
 
@@ -31,6 +32,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of `keep_first`, with little but those of repeated keys sorted and shuffled.
+
+    `rows` is read three times and must not change. The result is only as well spread over the
+    tasks as `rows` is.
+    """
+    sieve = Sieve.of_repeated(rows.select(*keys))
+    return sieve.stopped(rows).unionByName(keep_first(sieve.passing(rows), keys, order))
+
+
 def add_ordinal(
     rows: DataFrame, group: Sequence[str], block: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -52,8 +52,8 @@ def trip_fact(raw: RawTrips, lookups: Lookups) -> DataFrame:
     return fact_of_staged(stage_all(raw), lookups)
 
 
-def fact_of_staged(staged: DataFrame, lookups: Lookups) -> DataFrame:
-    trips = unique_trips(staged, lookups.payment_types)
+def fact_of_staged(staged: DataFrame, lookups: Lookups, in_place: bool = False) -> DataFrame:
+    trips = unique_trips(staged, lookups.payment_types, in_place=in_place)
     zones = zone_dimension(lookups.zones)
     named = with_zone(trips, zones, "pickup", "borough", "zone")
     named = with_zone(named, zones, "dropoff", "borough", "zone")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.hashes import surrogate_key
 from meterhouse.operators.columns import derive
 from meterhouse.operators.joins import look_up
-from meterhouse.operators.ranking import keep_first
+from meterhouse.operators.ranking import keep_first, keep_first_in_place
 from meterhouse.plans.staging import STAGED_COLUMNS
 
 # The pickup comes first because it tells trips apart best, which makes sorting by the key cheap.
@@ -38,12 +38,15 @@ def with_payment_label(rows: DataFrame, payment_types: DataFrame) -> DataFrame:
 
 
 def unique_trips(
-    staged: DataFrame, payment_types: DataFrame, keep: Sequence[str] = ()
+    staged: DataFrame, payment_types: DataFrame, keep: Sequence[str] = (), in_place: bool = False
 ) -> DataFrame:
-    """The preferred record of each trip, with its `trip_id` and the lookup's payment label."""
+    """The preferred record of each trip, with its `trip_id` and the lookup's payment label.
+
+    With `in_place`, a trip's only record is not shuffled, which suits evenly spread records.
+    """
     columns = ["vendorid", "service_type", *STAGED_COLUMNS[1:]]
     records = _with_payment_code(staged).selectExpr(*columns, *keep)
-    trips = keep_first(records, TRIP_KEY, PREFERRED_RECORD)
+    trips = (keep_first_in_place if in_place else keep_first)(records, TRIP_KEY, PREFERRED_RECORD)
     return with_payment_label(trips, payment_types).selectExpr(
         f"{trip_id()} AS trip_id", *columns, "payment_type_description", *keep
     )

@@ -25,7 +25,7 @@ def start_fact_updates(
     """
 
     def apply(staged: DataFrame) -> None:
-        fact.merge(fact_of_staged(staged, lookups), ["trip_id"], prefer_record)
+        fact.merge(fact_of_staged(staged, lookups, in_place=True), ["trip_id"], prefer_record)
 
     return for_each_batch(stage_all(raw), apply, checkpoint, interval)
 

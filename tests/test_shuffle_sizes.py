@@ -14,12 +14,12 @@ from meterhouse.operators import broadcasts, sieves
 from meterhouse.operators.columns import derive
 from meterhouse.operators.sieves import Sieve
 from meterhouse.plans import refresh
-from meterhouse.plans.marts import read_lookups, trip_fact
+from meterhouse.plans.marts import Lookups, read_lookups, trip_fact
 from meterhouse.quality.audits import duplicate_groups
 from meterhouse.quality.freshness import compare_with_rebuild, past_high_water
 from meterhouse.sinks import tables
 from meterhouse.sinks.files import write_csv
-from meterhouse.sources.tables import trip_records
+from meterhouse.sources.tables import SCHEMAS, trip_records
 from meterhouse.storage import materialize
 from meterhouse.streaming.loads import start_monthly_loads
 from meterhouse.streaming.sinks import wait_for
@@ -211,3 +211,22 @@ def test_late_rows_do_not_have_the_keys_of_earlier_months_shuffled(spark, fact,
     assert TRIPS < sum(compared) < 2 * TRIPS
     kept = 200_000 - (RESENT - 10)
     assert bag(fact.read(), "state") == {("old",): kept, ("late",): RESENT, ("new",): TRIPS}
+
+
+def test_a_stream_shuffles_only_the_records_of_repeated_trips(spark, raw, fact, tmp_path):
+    def lookup(table: str, row: tuple):
+        return materialize(spark.createDataFrame([row], SCHEMAS[table]).coalesce(1), table)
+
+    zones = lookup("taxi_zone_lookup", (1, "North", "Quay", None))
+    lookups = Lookups(zones, lookup("payment_type_lookup", (1, "Card")))
+    january = raw[YELLOW].where(f"filename = '{JANUARY}'")
+    first_hour = january.where("tpep_pickup_datetime < TIMESTAMP_NTZ '2021-01-01 01:00:00'")
+    repeats = first_hour.union(derive(first_hour, tip_amount="2D"))
+    inbox = str(tmp_path / "inbox")
+    with shuffling_under(spark, 0.3):
+        for batch in (january.union(repeats), raw[YELLOW].where(f"filename = '{FEBRUARY}'")):
+            batch.write.parquet(inbox, mode="append")
+            stream = {YELLOW: spark.readStream.schema(raw[YELLOW].schema).parquet(inbox)}
+            wait_for([start_fact_updates(stream, lookups, fact, str(tmp_path / "progress"))])
+    assert_resent_records_won(fact)
+    assert bag(fact.read()) == bag(trip_fact({YELLOW: spark.read.parquet(inbox)}, lookups))
